@@ -1,0 +1,31 @@
+"""Judging saved classifiers on the latest transactions, to pick the one to keep using."""
+
+from pyspark.sql import DataFrame
+
+from txn_analytics.models.saved import SavedModels
+from txn_analytics.operators.cleaning import normalize
+from txn_analytics.operators.evaluation import classifier_metrics
+from txn_analytics.operators.splits import latest
+from txn_analytics.runtime import materialize, small_frame
+from txn_analytics.schemas import BOOLEAN, CONFUSION_COUNTS, DETECTION_RATES, LONG, STRING, doubles, struct
+from txn_analytics.settings import DEFAULTS
+
+_METRICS = struct(CONFUSION_COUNTS, doubles("accuracy"), DETECTION_RATES, doubles("roc_auc_value"))
+BACKTEST_RESULTS = struct(struct(model_name=STRING, test_rows=LONG), _METRICS, is_best=BOOLEAN)
+
+
+def backtest(models: SavedModels, raw: DataFrame, test_share: float = DEFAULTS.test_share) -> DataFrame:
+    """One row of metrics per model. The best has the highest F1 and, among equals, the first name."""
+    scored = models.score(latest(normalize(raw), test_share), ["class"], among=raw)
+    # Rounding lets scores tie that differ only by the order of additions.
+    verdicts = scored.selectExpr(
+        "model_name", "int(class > 0) as actual_class", "predicted_class", "round(score, 12) as score"
+    )
+    metrics = dict.fromkeys(sorted(models.models), dict.fromkeys(_METRICS.names, 0))
+    metrics |= {row.model_name: row for row in classifier_metrics(materialize(verdicts)).collect()}
+    best = max(metrics, key=lambda name: metrics[name]["f1_value"], default=None)
+    rows = [
+        (name, sum(row[cell] for cell in CONFUSION_COUNTS.names), *(row[column] for column in _METRICS.names), name == best)
+        for name, row in metrics.items()
+    ]
+    return small_frame(raw.sparkSession, rows, BACKTEST_RESULTS)
