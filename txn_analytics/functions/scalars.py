@@ -45,6 +45,11 @@ def standardized(value: str, mean: float | None, deviation: float | None) -> str
     return f"(({value} - {number(mean)}) / {number(deviation or 1.0)})"
 
 
+def steady_mean(value: str) -> str:
+    """The aggregate ``avg``, except that equal values give exactly that value, whatever their sum rounds to."""
+    return f"if(min({value}) = max({value}), min({value}), avg({value}))"
+
+
 def hour_of_day(seconds: str) -> str:
     """The fractional hour, from 0 up to 24, of a non-negative time in seconds."""
     return f"({seconds} / 3600D % 24D)"

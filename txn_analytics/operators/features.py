@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txn_analytics.functions import vectors
-from txn_analytics.functions.scalars import at_most, hour_bucket, hour_of_day, number, standardized
+from txn_analytics.functions.scalars import at_most, hour_bucket, hour_of_day, number, standardized, steady_mean
 from txn_analytics.operators.cleaning import Cleaned, fill_gaps, raise_negatives
 from txn_analytics.operators.ordering import Numbered
 from txn_analytics.operators.quantiles import MEDIAN, column_quantiles
@@ -47,7 +47,9 @@ class AmountStatistics:
     @classmethod
     def fit(cls, cleaned: DataFrame, rows: int) -> "AmountStatistics":
         by_hour = cleaned.where("amount is not null").groupBy(F.expr(hour_bucket("time_seconds")).alias("hour"))
-        moments = by_hour.agg(F.count("*").alias("n"), F.avg("amount").alias("mean"), F.var_pop("amount").alias("var"))
+        moments = by_hour.agg(
+            F.count("*").alias("n"), F.expr(steady_mean("amount")).alias("mean"), F.var_pop("amount").alias("var")
+        )
         hours, cap = concurrently(
             cleaned.sparkSession, moments.collect, lambda: column_quantiles(cleaned, ["amount"], [CAP_LEVEL], rows).at(0)
         )

@@ -11,7 +11,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txn_analytics.functions.scalars import at_most, finite, is_finite, null_count, number, standardized, strings
+from txn_analytics.functions.scalars import (
+    at_most,
+    finite,
+    is_finite,
+    null_count,
+    number,
+    standardized,
+    steady_mean,
+    strings,
+)
 from txn_analytics.functions.vectors import as_array
 from txn_analytics.operators.cleaning import fill_gaps
 from txn_analytics.operators.features import CAP_LEVEL
@@ -49,7 +58,7 @@ def column_moments(frame: DataFrame, columns: Sequence[str], keys: Sequence[str]
             F.expr("count(value) as value_count"),
             F.expr("min(value) as min_value"),
             F.expr("max(value) as max_value"),
-            F.expr("if(min(value) = max(value), min(value), avg(value)) as mean_value"),
+            F.expr(f"{steady_mean('value')} as mean_value"),
             F.expr("if(min(value) = max(value), 0D, stddev_pop(value)) as std_value"),
         )
     )
