@@ -28,6 +28,6 @@ def test_a_small_majority_is_left_whole_with_its_stray_classes(spark):
 
 @pytest.mark.parametrize(("rows", "honest", "fraud"), [(50_000, 200, 100), (1000, 280, 20), (100, 97, 2), (0, 0, 0)])
 def test_the_sample_takes_up_to_a_third_of_fraud(spark, rows, honest, fraud):
-    drawn = to_pandas(fraud_rich_sample(population(spark, rows)), "time_seconds", "source_row_id")
+    drawn = to_pandas(fraud_rich_sample(population(spark, rows)).frame, "time_seconds", "source_row_id")
     assert np.bincount(drawn["class"], minlength=2).tolist() == [honest, fraud]
     assert drawn.row_no.tolist() == list(range(honest + fraud))

@@ -10,6 +10,11 @@ def number(value: float | None) -> str:
     return "double(null)" if value is None else f"double('{float(value)!r}')"
 
 
+def integers(values: Iterable[int]) -> str:
+    """An array literal of whole numbers. As one string it parses quickly even with a million entries."""
+    return f"from_json('{list(values)}', 'array<bigint>')"
+
+
 def strings(names: Iterable[str]) -> str:
     """An array literal of plain names, such as column names."""
     return "array(" + ", ".join(f"'{name}'" for name in names) + ")"

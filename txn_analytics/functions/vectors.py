@@ -9,19 +9,19 @@ def as_array(columns: Sequence[str]) -> str:
 
 
 def _total(template: str, columns: Sequence[str]) -> str:
-    return "(" + " + ".join(template.format(column) for column in columns) + ")"
+    return "(" + " + ".join(["0D", *(template.format(column) for column in columns)]) + ")"
 
 
 def magnitude(columns: Sequence[str]) -> str:
-    """The Euclidean length of the non-null entries."""
-    return f"sqrt{_total('coalesce({0} * {0}, 0D)', columns)}"
+    """The Euclidean length."""
+    return f"sqrt{_total('{0} * {0}', columns)}"
 
 
 def mean_absolute(columns: Sequence[str]) -> str:
-    """The mean absolute value of the non-null entries; null if there are none."""
-    return f"try_divide({_total('coalesce(abs({0}), 0D)', columns)}, {_total('int({0} is not null)', columns)})"
+    """The mean absolute value; null if there are no columns."""
+    return f"try_divide({_total('abs({0})', columns)}, {len(columns)})"
 
 
-def positive_share(columns: Sequence[str]) -> str:
-    """The share of all entries that are above 0."""
-    return f"({_total('if({0} > 0, 1D, 0D)', columns)} / {len(columns)})"
+def positive_count(columns: Sequence[str]) -> str:
+    """The number of entries above 0."""
+    return _total("double({0} > 0)", columns)

@@ -15,16 +15,19 @@ import numpy as np
 
 from txn_analytics.models.matrix import Examples, prefix
 
-# A step is settled once a replay moves its weights by no more than this.
-_SETTLED = 1e-11
-# Curvature is measured at this many steps. Gradients are too, for as long as the guess is still rough.
-_KNOTS = 24
+# A step is settled once a replay moves its weights by no more than this. Under the hinge loss, a larger
+# move could still carry a row across the kink.
+_SETTLED, _SETTLED_AT_HINGE = 1e-9, 1e-12
+# While replays move the weights by more than this, the guess is rough, and gradients are measured only at knots.
 _ROUGH, _ROUGH_PASSES = 1e-2, 8
+_FEW_KNOTS, _KNOTS = 8, 24
+# Beyond this many rows, curvature is estimated from every few of them. Gradients always use all.
+_CURVATURE_ROWS, _LONGEST_STRIDE = 2_000_000, 16
 # Half the width, in margin, over which the hinge's kink is spread to give it a curvature.
 _KINK_WIDTH = 0.1
-# The hinge's gradient jumps when a row crosses its margin. A replay follows this many rows exactly.
+# The hinge's gradient jumps when a row crosses the kink. A replay follows this many rows exactly.
 _TRACKED_ROWS = 128
-_TILE_ROWS = 512
+_TILE_ROWS = 256
 
 
 def signed_rows(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -34,7 +37,8 @@ def signed_rows(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 def logistic_pull(margins: np.ndarray) -> np.ndarray:
     """The probability that a logistic model gives to the wrong class."""
-    return 1 / (1 + np.exp(np.minimum(margins, 500)))
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(margins))
 
 
 @dataclass(frozen=True)
@@ -51,8 +55,9 @@ class Descent:
         """For each number of training rows, the final weights followed by the bias."""
         paths = [_Path(self, size, np.zeros((self.steps + 1, len(examples.features) + 1))) for size in sizes]
         while unsettled := [path for path in paths if path.settled < self.steps]:
-            for path, measured in zip(unsettled, _measure_all(examples, unsettled)):
-                path.replay(*measured)
+            probes = [path.next_probe() for path in unsettled]
+            for path, probe, measured in zip(unsettled, probes, _measure_all(examples, probes)):
+                path.replay(probe, *measured)
         return [path.weights[-1] for path in paths]
 
     def pull(self, margins: np.ndarray) -> np.ndarray:
@@ -66,98 +71,126 @@ class Descent:
         return pull * (1 - pull)
 
 
-@dataclass
-class _Path:
-    """A guess at the weights before every step, which is known to be right up to step ``settled``."""
+@dataclass(frozen=True)
+class _Probe:
+    """What one pass measures for one model: the pull at the weights of ``steps``, and the curvature at ``knots``.
+
+    Attributes:
+        doubt: About how far these weights may be from the true ones.
+    """
 
     descent: Descent
     rows: int
-    weights: np.ndarray
-    settled: int = 0
-    passes: int = 0
-    moved: float = np.inf
-    rough: bool = True
-
-    def knots(self) -> np.ndarray:
-        """Open steps, closer together at the start, where the weights move fastest."""
-        span = self.descent.steps - 1 - self.settled
-        return self.settled + np.unique(np.rint(span * np.linspace(0, 1, _KNOTS if self.passes else 1) ** 2)).astype(int)
+    steps: np.ndarray
+    at_steps: np.ndarray
+    knots: np.ndarray
+    at_knots: np.ndarray
+    doubt: float
 
-    def probes(self) -> np.ndarray:
-        return self.knots() if self.rough else np.arange(self.settled, self.descent.steps)
+    def measure(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A block's pulls and curvatures, and its most swaying rows as (sway, cost, signed row)."""
+        features, labels = prefix(block, self.rows)
+        rows, costs = signed_rows(features, labels), np.where(labels > 0, self.descent.fraud_weight, 1.0)
+        pulls, sway = self.pulls(rows, costs)
+        swaying = np.column_stack([column[sway > 0] for column in (sway, costs, rows)])
+        return pulls, self.curvatures(rows, costs), _most_swaying(swaying)
 
-    def sums(self, rows: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Over some signed rows: pull at each probe, curvature at each knot, and each row's sway on the path."""
-        descent, at_probes, at_knots = self.descent, self.weights[self.probes()], self.weights[self.knots()]
-        width = rows.shape[1]
-        pulls, curvatures = np.zeros_like(at_probes), np.zeros((len(at_knots), width, width))
-        sway = np.zeros(len(rows))
+    def pulls(self, rows: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The summed negative gradient of some signed rows at each step, and how much each row sways the path."""
+        descent, pulls, sway = self.descent, np.zeros_like(self.at_steps), np.zeros(len(rows))
         for start in range(0, len(rows), _TILE_ROWS):
             tile = slice(start, start + _TILE_ROWS)
-            margins = at_probes @ rows[tile].T
+            margins = self.at_steps @ rows[tile].T
             pulls += descent.pull(margins) @ (rows[tile] * costs[tile, None])
             if descent.hinge:
                 # A row sways the path by how hard it pulls and for how long it lingers at the kink.
                 length = np.linalg.norm(rows[tile], axis=1)
-                reach = length * (4 * descent.rate * costs[tile] * length / self.rows + min(self.moved, _ROUGH))
-                lingers = np.count_nonzero((margins > 1 - reach) & (margins < 1 + reach), axis=0)
+                reach = length * (4 * descent.rate * costs[tile] * length / self.rows + self.doubt)
+                lingers = ((margins > 1 - reach) & (margins < 1 + reach)).sum(axis=0, dtype=np.int32)
                 sway[tile] = costs[tile] * length**2 * (lingers + 0.01)
-        for curvature, bends in zip(curvatures, descent.curvature(at_knots @ rows.T) * costs):
-            bent = np.flatnonzero(bends > 1e-12)
-            scaled = rows[bent] * np.sqrt(bends[bent, None])
+        return pulls, sway
+
+    def curvatures(self, rows: np.ndarray, costs: np.ndarray) -> np.ndarray:
+        """Their summed Hessian at each knot. It only steers the guesses, so an estimate will do."""
+        curvatures = np.zeros((len(self.knots), rows.shape[1], rows.shape[1]))
+        stride = min(self.rows // _CURVATURE_ROWS + 1, _LONGEST_STRIDE)
+        rows, costs = rows[::stride].astype(np.float32), stride * costs[::stride].astype(np.float32)
+        for curvature, bends in zip(curvatures, self.descent.curvature(self.at_knots.astype(np.float32) @ rows.T)):
+            bent = np.flatnonzero(bends)
+            scaled = rows.take(bent, axis=0) * np.sqrt(bends[bent] * costs[bent])[:, None]
             curvature += scaled.T @ scaled
-        return pulls, curvatures, sway
+        return curvatures
 
-    def measure(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A block's pulls and curvatures, and its most swaying rows as (sway, cost, signed row)."""
-        features, labels = prefix(block, self.rows)
-        rows, costs = signed_rows(features, labels), np.where(labels > 0, self.descent.fraud_weight, 1.0)
-        pulls, curvatures, sway = self.sums(rows, costs)
-        return pulls, curvatures, _most_swaying(np.column_stack((sway, costs, rows))[sway > 0])
-
-    def replay(self, pulls: np.ndarray, curvatures: np.ndarray, tracked: np.ndarray) -> None:
-        """Retake the open steps from what a pass measured, and settle those that did not move."""
-        descent, probes, steps = self.descent, self.probes(), np.arange(self.settled, self.descent.steps)
-        costs, rows = tracked[:, 1], tracked[:, 2:]
-        tracked_pulls, tracked_curvatures, _ = self.sums(rows, costs)
-        pulls = _interpolate(pulls - tracked_pulls, probes, steps)
-        curvatures = _interpolate(curvatures - tracked_curvatures, self.knots(), steps)
-        if descent.hinge and not self.rough and self.moved < 100 * descent.rate / self.rows:
-            # Moves this small change the side of hardly any row, so the measured pulls hold as they are.
-            curvatures[:] = 0
-        anchors = _interpolate(self.weights[probes], probes, steps)
+
+@dataclass
+class _Path:
+    """A guess at the weights before every step, which is known to be right up to step ``settled``."""
+
+    descent: Descent
+    rows: int
+    weights: np.ndarray
+    curvatures: np.ndarray | None = None
+    settled: int = 0
+    passes: int = 0
+    moved: float = np.inf
+    rough: bool = True
+
+    def next_probe(self) -> _Probe:
+        # Knots lie closer together at the start, where the weights move fastest. Once the guess hardly
+        # moves, the curvature measured before stays good enough.
+        count = 1 if not self.passes else _FEW_KNOTS if self.moved > 10 * _ROUGH else _KNOTS
+        span = self.descent.steps - 1 - self.settled
+        knots = self.settled + np.unique(np.rint(span * np.linspace(0, 1, count) ** 2)).astype(int)
+        steps = knots if self.rough else np.arange(self.settled, self.descent.steps)
+        knots = knots if self.moved > _ROUGH / 10 else knots[:0]
+        doubt = min(self.moved, _ROUGH)
+        return _Probe(self.descent, self.rows, steps, self.weights[steps], knots, self.weights[knots], doubt)
+
+    def replay(self, probe: _Probe, pulls: np.ndarray, curvatures: np.ndarray, tracked: np.ndarray) -> None:
+        """Retake the open steps from what a pass measured. The tracked rows' share is worked out afresh."""
+        descent, costs, rows = self.descent, tracked[:, 1], tracked[:, 2:]
+        pulls = _interpolate(pulls - probe.pulls(rows, costs)[0], probe.steps, descent.steps)
+        anchors = _interpolate(probe.at_steps, probe.steps, descent.steps)
+        if len(probe.knots):
+            self.curvatures = _interpolate(curvatures - probe.curvatures(rows, costs), probe.knots, descent.steps)
+        # Moves this small carry hardly any row across the hinge's kink, so the measured pulls hold as they are.
+        # Otherwise the limit only keeps a replay finite where the guess is far off.
+        limit = 0 if descent.hinge and not self.rough and self.moved < 100 * descent.rate / self.rows else 1
         penalties = np.append(np.full(rows.shape[1] - 1, descent.penalty), 0.0)
 
         weights = self.weights.copy()
-        for step, pull, curvature, anchor in zip(steps, pulls, curvatures, anchors):
+        for step in range(self.settled, descent.steps):
             here = weights[step]
-            # The limit keeps a replay finite where the guess is far off; it is idle near the true path.
-            pull = pull - curvature @ np.clip(here - anchor, -1, 1) + (descent.pull(rows @ here) * costs) @ rows
+            correction = self.curvatures[step] @ (here - anchors[step]).clip(-limit, limit)
+            pull = pulls[step] - correction + (descent.pull(rows @ here) * costs) @ rows
             weights[step + 1] = here + descent.rate * (pull / self.rows - penalties * here)
+        self._adopt(weights)
 
+    def _adopt(self, weights: np.ndarray) -> None:
         moves = np.abs(weights - self.weights).max(axis=1)
         self.weights, self.moved, self.passes = weights, moves.max(), self.passes + 1
         if self.rough:
             self.rough = self.moved > _ROUGH and self.passes < _ROUGH_PASSES
-        else:
-            # The first step that moved was taken from a right one, so it is right too: every pass gains ground.
-            self.settled = int(np.argmax(moves > _SETTLED)) if self.moved > _SETTLED else descent.steps
+            return
+        # The first step that moved was taken from a right one, so it is right too: every pass gains ground.
+        moving = np.flatnonzero(moves > (_SETTLED_AT_HINGE if self.descent.hinge else _SETTLED))
+        self.settled = int(moving[0]) if len(moving) else self.descent.steps
 
 
-def _measure_all(examples: Examples, paths: Sequence[_Path]) -> list[tuple[np.ndarray, ...]]:
+def _measure_all(examples: Examples, probes: Sequence[_Probe]) -> list[tuple[np.ndarray, ...]]:
     def merge(left: list, right: list) -> list:
         return [(a[0] + b[0], a[1] + b[1], _most_swaying(np.vstack((a[2], b[2])))) for a, b in zip(left, right)]
 
-    return examples.blocks.reduce(lambda block: [path.measure(block) for path in paths], merge)
+    return examples.blocks.reduce(lambda block: [probe.measure(block) for probe in probes], merge)
 
 
 def _most_swaying(rows: np.ndarray) -> np.ndarray:
     return rows[np.argsort(-rows[:, 0])[:_TRACKED_ROWS]]
 
 
-def _interpolate(values: np.ndarray, known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """``values``, given at the ``known`` steps, linearly interpolated to the ``wanted`` ones."""
-    places = np.interp(wanted, known, np.arange(len(known)))
+def _interpolate(values: np.ndarray, known: np.ndarray, steps: int) -> np.ndarray:
+    """``values``, given at the ``known`` steps, linearly interpolated to all steps."""
+    places = np.interp(np.arange(steps), known, np.arange(len(known)))
     below, above = np.floor(places).astype(int), np.ceil(places).astype(int)
     fractions = (places - below).reshape(-1, *[1] * (values.ndim - 1))
     return values[below] + fractions * (values[above] - values[below])

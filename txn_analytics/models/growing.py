@@ -17,6 +17,7 @@ import numpy as np
 from txn_analytics.models.matrix import Examples, unpack
 from txn_analytics.models.scoring import Node, Tree, TreeEnsemble, route
 from txn_analytics.models.thresholds import CANDIDATES, SLACK, bin_sums, candidate_levels, candidates_from
+from txn_analytics.operators.blocks import uniform_hash
 from txn_analytics.operators.quantiles import group_quantiles
 
 _LEAST_GAIN = 1e-12
@@ -69,7 +70,7 @@ class Sapling:
         rows = np.flatnonzero(row_nos < self.train_rows)
         if self.seed is None:
             return rows
-        times = _POISSON.searchsorted(_uniform(row_nos[rows], self.seed))
+        times = _POISSON.searchsorted(uniform_hash(row_nos[rows], self.seed))
         # One row is drawn for certain, so that even a tiny table leaves no tree empty.
         return rows.repeat(np.maximum(times, row_nos[rows] == self.seed % self.train_rows))
 
@@ -79,14 +80,6 @@ class Sapling:
         return self.train_rows, self.seed, node_no, *((node.feature, node.threshold) for node in ancestors)
 
 
-def _uniform(row_nos: np.ndarray, seed: int) -> np.ndarray:
-    """A number in [0, 1) for each row that depends only on its number and the seed (SplitMix64)."""
-    state = row_nos.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed)
-    state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return (state >> np.uint64(11)) / 2.0**53
-
-
 class Candidates(NamedTuple):
     """A node's totals and, per considered feature and threshold, what would go left."""
 
@@ -144,7 +137,7 @@ class _Level:
         def groups(block: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             for slot, rows in self.members(block):
                 if shares[slot] < 1:
-                    rows = rows[_uniform(block[-1][rows], slot) < shares[slot]]
+                    rows = rows[uniform_hash(block[-1][rows], slot) < shares[slot]]
                 yield from enumerate(self.values(block, slot, rows), start=slot * width)
 
         levels = _DENSE_LEVELS if sample else candidate_levels(CANDIDATES)

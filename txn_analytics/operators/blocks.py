@@ -38,6 +38,19 @@ def matrix_of(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
+def uniform_hash(numbers: np.ndarray, seed: int = 0) -> np.ndarray:
+    """For each whole number, a fraction in [0, 1) that looks random but depends only on it and the seed (SplitMix64)."""
+    state = numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed)
+    state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return (state >> np.uint64(11)) / 2.0**53
+
+
+def rows_of(batches: Batches) -> Iterator[tuple]:
+    """The rows of Arrow batches as tuples; meant for rows that each carry a whole array."""
+    return (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+
+
 @dataclass(frozen=True)
 class Blocks:
     """A table whose partitions reach tasks as matrices of shape (columns, rows), with NaN for null."""
@@ -78,12 +91,17 @@ class Blocks:
         decode = self.decode
         return self.frame.mapInArrow(lambda batches: task(decode(batches)), schema)
 
-    def reduce(self, summarize: Callable[[np.ndarray], Any], merge: Callable[[Any, Any], Any] = add) -> Any:
-        """Summarize every block and merge the summaries in a tree. None if there are no rows."""
-        partials = self.map(lambda blocks: _merged(map(summarize, blocks), merge), "partial binary")
+    def merge_levels(self) -> Iterator[int]:
+        """The shrinking numbers of partial results on the way from one per partition to at most ``FAN_IN``."""
         count = self.partitions
         while count > FAN_IN:
             count = math.ceil(count / FAN_IN)
+            yield count
+
+    def reduce(self, summarize: Callable[[np.ndarray], Any], merge: Callable[[Any, Any], Any] = add) -> Any:
+        """Summarize every block and merge the summaries in a tree. None if there are no rows."""
+        partials = self.map(lambda blocks: _merged(map(summarize, blocks), merge), "partial binary")
+        for count in self.merge_levels():
             partials = partials.repartition(count).mapInArrow(
                 lambda batches: _merged(_unpickled(batches), merge), "partial binary"
             )

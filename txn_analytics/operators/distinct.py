@@ -1,0 +1,46 @@
+"""Exact distinct counts of many numeric columns at once.
+
+The measures are nearly all different, so SQL's ``count(distinct)`` would push one row per cell through
+two hash tables and a shuffle. Here the values travel as packed arrays, to buckets chosen by their hash.
+Equal values meet in one bucket, and a bucket stays small even beside a value that fills the table,
+because every block sends each of its values once.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from txn_analytics.operators.blocks import Batches, Blocks, uniform_hash
+
+BUCKET_VALUES = 1_000_000
+
+
+def distinct_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``distinct_count``, the number of different finite values, for each ``column_no`` that has any."""
+    buckets = frame.count() // BUCKET_VALUES + 1
+
+    def scatter(blocks: Iterator[np.ndarray]) -> Batches:
+        for block in blocks:
+            for column_no, column in enumerate(block):
+                values = np.unique(column[np.isfinite(column)] + 0.0)
+                homes = (uniform_hash(values.view(np.uint64)) * buckets).astype(np.int64)
+                order = np.argsort(homes)
+                used, starts = np.unique(homes[order], return_index=True)
+                packed = pa.ListArray.from_arrays(np.append(starts, len(values)), values[order])
+                yield pa.record_batch({"column_no": np.full(len(used), column_no), "bucket": used, "packed": packed})
+
+    def count(key: tuple, bucket: pa.Table) -> pa.Table:
+        values = bucket["packed"].combine_chunks().flatten().to_numpy()
+        return pa.table({"column_no": [key[0]], "found": [len(np.unique(values))]})
+
+    return (
+        Blocks.of(frame, columns)
+        .map(scatter, "column_no long, bucket long, packed array<double>")
+        .groupBy("column_no", "bucket")
+        .applyInArrow(count, "column_no long, found long")
+        .groupBy("column_no")
+        .agg(F.sum("found").alias("distinct_count"))
+    )

@@ -13,7 +13,7 @@ from txn_analytics.functions.scalars import at_most, hour_bucket, hour_of_day, n
 from txn_analytics.operators.cleaning import Cleaned, fill_gaps, raise_negatives
 from txn_analytics.operators.ordering import Numbered
 from txn_analytics.operators.quantiles import MEDIAN, column_quantiles
-from txn_analytics.operators.rolling import ROLLING_FEATURES, add_rolling_features
+from txn_analytics.operators.rolling import add_rolling_features
 from txn_analytics.operators.splits import Split
 from txn_analytics.runtime import concurrently
 from txn_analytics.schemas import FEATURES, MEASURES
@@ -29,9 +29,6 @@ _ROW_FEATURES = {
     "hour_of_day": hour_of_day("time_seconds"),
     "hour_sin": f"sin({_ANGLE})",
     "hour_cos": f"cos({_ANGLE})",
-    "v_magnitude": vectors.magnitude(MEASURES),
-    "pca_abs_mean": vectors.mean_absolute(MEASURES),
-    "pca_positive_share": vectors.positive_share(MEASURES),
 }
 
 
@@ -78,9 +75,18 @@ def derive_features(cleaned: Cleaned) -> Numbered:
     series, statistics = concurrently(
         cleaned.frame.sparkSession, cleaned.in_time_order, lambda: AmountStatistics.fit(cleaned.frame, cleaned.rows)
     )
-    derived = {**_ROW_FEATURES, **statistics.features(), **{name: name for name in ROLLING_FEATURES}}
+    rolled = add_rolling_features(series)
+    # Cleaning leaves gaps only in measures that have no value at all.
+    filled = [name for name in MEASURES if cleaned.medians[name] is not None]
+    derived = {
+        **_ROW_FEATURES,
+        **statistics.features(),
+        "v_magnitude": vectors.magnitude(filled),
+        "pca_abs_mean": vectors.mean_absolute(filled),
+        "pca_positive_share": f"{vectors.positive_count(filled)} / {len(MEASURES)}",
+    }
     columns = (f"{derived.get(name, name)} as {name}" for name in FEATURES.names)
-    return Numbered(add_rolling_features(series).selectExpr(*columns, "row_no"), cleaned.rows)
+    return Numbered(rolled.selectExpr(*columns, "row_no"), cleaned.rows)
 
 
 def derive_train_fitted_features(split: Split) -> DataFrame:

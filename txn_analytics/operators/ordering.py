@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txn_analytics.functions.scalars import integers
 from txn_analytics.runtime import materialize
 
 # monotonically_increasing_id keeps the partition above this many bits and the position in it below.
@@ -36,7 +37,7 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str]) -> Numbered:
     range_no = f"int(shiftright(_slot, {_POSITION_BITS}))"
     sizes = dict(placed.groupBy(F.expr(range_no)).count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
-    row_no = f"from_json('{starts}', 'array<bigint>')[{range_no}] + (_slot & {(1 << _POSITION_BITS) - 1})"
+    row_no = f"{integers(starts)}[{range_no}] + (_slot & {(1 << _POSITION_BITS) - 1})"
     return Numbered(placed.withColumn("row_no", F.expr(row_no)).drop("_slot"), starts[-1])
 
 

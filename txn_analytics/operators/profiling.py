@@ -23,6 +23,7 @@ from txn_analytics.functions.scalars import (
 )
 from txn_analytics.functions.vectors import as_array
 from txn_analytics.operators.cleaning import fill_gaps
+from txn_analytics.operators.distinct import distinct_counts
 from txn_analytics.operators.features import CAP_LEVEL
 from txn_analytics.operators.quantiles import column_quantiles
 from txn_analytics.runtime import concurrently, small_frame
@@ -66,8 +67,7 @@ def column_moments(frame: DataFrame, columns: Sequence[str], keys: Sequence[str]
 
 def profile_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's moments and exact number of distinct values."""
-    distinct = _cells(frame, columns).groupBy("column_no").agg(F.count_distinct("value").alias("distinct_count"))
-    figures = column_moments(frame, columns).join(distinct, "column_no")
+    figures = column_moments(frame, columns).join(distinct_counts(frame, columns), "column_no", "left")
     counts = ("missing_count", "value_count", "distinct_count")
     return _for_every_column(figures, columns, counts).select(
         "column_name", *counts, "min_value", "max_value", "mean_value", "std_value"

@@ -21,8 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from txn_analytics.operators import blocks as block_limits
-from txn_analytics.operators.blocks import Batches, Blocks
+from txn_analytics.operators.blocks import Batches, Blocks, matrix_of, rows_of
 
 MEDIAN = Fraction(1, 2)
 
@@ -179,8 +178,7 @@ class _Search:
     def merge(self, batches: Batches) -> Iterator[tuple[int, int, _Histogram]]:
         """Reduce side: one histogram for each run of rows with the same group and origin."""
         limits = self.limits()
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for (group, origin), run in groupby(rows, key=lambda row: row[:2]):
+        for (group, origin), run in groupby(rows_of(batches), key=lambda row: row[:2]):
             parts = [
                 _Histogram(shift, np.frombuffer(cells, np.int64), np.frombuffer(counts, np.int64))
                 for _, _, shift, cells, counts in run
@@ -228,9 +226,7 @@ def _gathered(histograms: DataFrame, origins: int) -> DataFrame:
 def _narrow(blocks: Blocks, groups: Groups, search: _Search) -> pa.Table:
     """One pass over the data, after which ``search`` holds smaller cells."""
     histograms = blocks.map(lambda partition: search.count(partition, groups), _COUNTS_SCHEMA)
-    origins = blocks.partitions
-    while origins > block_limits.FAN_IN:
-        origins = math.ceil(origins / block_limits.FAN_IN)
+    for origins in blocks.merge_levels():
         histograms = _gathered(histograms, origins).mapInArrow(lambda run: _encode(search.merge(run)), _COUNTS_SCHEMA)
     found = _gathered(histograms, 1).mapInArrow(lambda run: search.locate(run), _FOUND_SCHEMA).toArrow()
 
@@ -238,6 +234,6 @@ def _narrow(blocks: Blocks, groups: Groups, search: _Search) -> pa.Table:
     search.shifts[:] = search.remaining[:] = 0
     search.shifts[seen] = found["shift"].to_numpy()
     search.remaining[seen] = found["remaining"].to_numpy()
-    search.cells[seen] = block_limits.matrix_of(found["cells"], search.cells.shape[1])
-    search.ranks[seen] = block_limits.matrix_of(found["ranks"], search.ranks.shape[1])
+    search.cells[seen] = matrix_of(found["cells"], search.cells.shape[1])
+    search.ranks[seen] = matrix_of(found["ranks"], search.ranks.shape[1])
     return found

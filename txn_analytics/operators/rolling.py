@@ -20,7 +20,7 @@ def add_rolling_features(series: Numbered) -> DataFrame:
     are also sent to the next one, so every window is complete within its own partition.
     """
     frame, rows = series
-    runs_wanted = 8 * frame.sparkSession.sparkContext.defaultParallelism
+    runs_wanted = 64 * frame.sparkSession.sparkContext.defaultParallelism
     length = min(max(rows // runs_wanted, _SHORTEST_RUN), _LONGEST_RUN)
     own = f"(row_no div {length})"
     runs = f"if(row_no % {length} > {length - WINDOW_ROWS}, array({own}, {own} + 1), array({own}))"

@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txn_analytics.operators.ordering import Numbered, number_rows, time_order
 from txn_analytics.settings import DEFAULTS, MAJORITY_LIMIT
 
 
@@ -54,10 +55,8 @@ def undersample_majority(frame: DataFrame, limit: int = MAJORITY_LIMIT, seed: in
     return frame.where("class = 1").unionByName(lottery.draw(limit, 0))
 
 
-def fraud_rich_sample(frame: DataFrame, size: int = DEFAULTS.cluster_sample, seed: int = DEFAULTS.seed) -> DataFrame:
-    """Up to ``size`` random rows, a third of them fraud if there is that much, with ``row_no`` in time order."""
+def fraud_rich_sample(frame: DataFrame, size: int = DEFAULTS.cluster_sample, seed: int = DEFAULTS.seed) -> Numbered:
+    """Up to ``size`` random rows, a third of them fraud if there is that much, numbered by time."""
     lottery = _class_lottery(frame, seed)
     fraud = min(lottery.size(1), size // 3 or 1)
-    drawn = lottery.draw(fraud, 1).unionByName(lottery.draw(size - fraud, 0))
-    # This window has no partition key, but it sees at most ``size`` rows.
-    return drawn.withColumn("row_no", F.expr("row_number() over (order by time_seconds nulls last, source_row_id) - 1"))
+    return number_rows(lottery.draw(fraud, 1).unionByName(lottery.draw(size - fraud, 0)), time_order())

@@ -56,7 +56,8 @@ def majority_undersample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """300 random transactions, up to a third of them fraud, for inspection."""
-    return fraud_rich_sample(normalized_rows(spark, data_dir))
+    sample = fraud_rich_sample(normalized_rows(spark, data_dir)).frame
+    return sample.withColumn("row_no", sample["row_no"].cast("int"))
 
 
 def _keep_scaler(spark: SparkSession, matrix: ModelMatrix) -> DataFrame:

@@ -20,7 +20,7 @@ from txn_analytics.queries.common import (
     raw_rows,
 )
 from txn_analytics.queries.loading import INGESTED_ROWS_SQL
-from txn_analytics.runtime import concurrently, scratch_folder, small_frame
+from txn_analytics.runtime import concurrently, small_frame
 from txn_analytics.schemas import CLASSIFICATION_FEATURES, FEATURES, TRANSACTIONS
 from txn_analytics.sources.warehouse import Warehouse
 
@@ -46,7 +46,7 @@ _REPORT_COLUMNS = (
 
 def data_preparation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole preparation job on the deliveries and return the stored feature table."""
-    prepared = run_preparation(spark, data_dir, scratch_folder(spark, "warehouse"), form="deliveries")
+    prepared = run_preparation(spark, data_dir, Warehouse.scratch(spark).root, form="deliveries")
     return prepared.features.frame.selectExpr(*FEATURES.names)
 
 

@@ -1,7 +1,6 @@
 """Helpers for running multi-step jobs: shared scratch space, bounded collects and parallel actions."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,12 +12,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from txn_analytics.sources.files import Location
+from txn_analytics.sources.files import OwnLocation
 
-_SPREAD_FROM_BYTES = 1 << 20
-_SPLIT_BYTES = 64 << 20
+# Inputs of this size are worth all cores, yet may be a single Parquet row group, which only one task can read.
+_SPREAD_BYTES = range(1 << 20, 128 << 20)
 
-_scratch_owner: ContextVar[list[Location] | None] = ContextVar("scratch_owner", default=None)
+_scratch_owner: ContextVar[list[OwnLocation] | None] = ContextVar("scratch_owner", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,9 +35,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnLocation:
     """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/txn-analytics/{purpose}-{uuid.uuid4().hex}"
+    return OwnLocation.new(spark, f"{shared_folder(spark)}/txn-analytics/{purpose}")
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -48,7 +47,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     used rather than a row checkpoint because most later passes need only a few of the columns.
     The table is removed when the enclosing ``scratch_scope`` ends, or else the application.
     """
-    folder = Location(frame.sparkSession, scratch_folder(frame.sparkSession, "stage"))
+    folder = scratch_folder(frame.sparkSession, "stage")
     stored = _write_and_read(frame, folder, frame.sparkSession)
     owner = _scratch_owner.get()
     if owner is None:
@@ -61,7 +60,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what is materialized within the block when it ends, so that long-running jobs leave nothing behind."""
-    folders: list[Location] = []
+    folders: list[OwnLocation] = []
     token = _scratch_owner.set(folders)
     try:
         yield
@@ -77,14 +76,14 @@ def staged(frame: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
 
     A micro-batch belongs to its stream's private session; this carries it over to the job's own.
     """
-    folder = Location(spark, scratch_folder(spark, "stage"))
+    folder = scratch_folder(spark, "stage")
     try:
         yield _write_and_read(frame, folder, spark)
     finally:
         folder.remove()
 
 
-def _write_and_read(frame: DataFrame, folder: Location, spark: SparkSession) -> DataFrame:
+def _write_and_read(frame: DataFrame, folder: OwnLocation, spark: SparkSession) -> DataFrame:
     frame.write.option("parquet.enable.dictionary", "false").parquet(folder.path)
     return spark.read.schema(frame.schema).parquet(folder.path)
 
@@ -93,7 +92,7 @@ def spread(frame: DataFrame) -> DataFrame:
     """Deal a small input over all cores ahead of costly row-wise work; a large one is split well already."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return frame.repartition(cores) if _SPREAD_FROM_BYTES < size < cores * _SPLIT_BYTES else frame
+    return frame.repartition(cores) if size in _SPREAD_BYTES else frame
 
 
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:

@@ -9,6 +9,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Wide models can generate methods that the JVM refuses to compile; beyond this size Spark splits them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Training runs many distinct stages again and again, more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -3,7 +3,7 @@
 import json
 import math
 import uuid
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
@@ -17,8 +17,8 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
+    def __truediv__(self, name: str) -> Self:
+        return type(self)(self._spark, f"{self.path}/{name}")
 
     def uri(self) -> str:
         """The full, escaped form in which Spark's file sources report this path."""
@@ -51,7 +51,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Write a new file that appears whole or not at all. An existing file is never replaced."""
-        draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        draft = OwnLocation.new(self._spark, f"{self.path}.draft")
         stream = self._system.create(draft._path, False)
         try:
             stream.write(text.encode())
@@ -61,6 +61,14 @@ class Location:
             draft.remove()
             raise FileExistsError(f"{self.path} was written by another job")
 
+
+class OwnLocation(Location):
+    """A path that this run named and alone writes to. No other kind of path is ever removed."""
+
+    @classmethod
+    def new(cls, spark: SparkSession, prefix: str) -> Self:
+        return cls(spark, f"{prefix}-{uuid.uuid4().hex}")
+
     def remove(self) -> None:
         self._system.delete(self._path, True)
 

@@ -5,7 +5,6 @@ replayed batch. Here every write goes to a new folder, and a small JSON manifest
 that make up the table. A table has one writer at a time and any number of readers.
 """
 
-import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from txn_analytics.runtime import small_frame, staged
-from txn_analytics.sources.files import Documents, Location
+from txn_analytics.sources.files import Documents, Location, OwnLocation
 
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true", "escape": '"', "mode": "FAILFAST"}}
 
@@ -58,7 +57,7 @@ class StoredTable:
         self.spec = spec
         self._root = Location(spark, folder)
         self._manifests = Documents(spark, f"{self._root.path}/_manifests")
-        self._written: set[str] = set()
+        self._written: dict[str, OwnLocation] = {}
 
     def declare(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -121,30 +120,34 @@ class StoredTable:
             return
         before = self._manifest()
         kept = {name: part for name, part in before.folders.items() if replaced is not None and part not in replaced}
-        added = self._write(rows, f"{before.version + 1:08d}-{uuid.uuid4().hex[:12]}")
+        added = self._write(self._conform(rows), OwnLocation.new(self.spark, f"{self._root.path}/{before.version + 1:08d}"))
         self._publish(before, kept | added, batch)
         # A stream would otherwise fill the disk. Only what this object wrote is removed, and only once
         # it is two versions old, so that running readers can finish.
-        for name in self._written - before.folders.keys():
-            (self._root / name).remove()
-        self._written = (self._written & before.folders.keys()) | added.keys()
-
-    def _write(self, rows: DataFrame, name: str) -> dict[str, int | None]:
-        spec, target = self.spec, self._root / name
-        sources = {**spec.defaults, **{column: column for column in rows.columns}}
-        rows = rows.selectExpr(
+        for name in self._written.keys() - before.folders.keys() - added.keys():
+            self._written.pop(name).remove()
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the declared columns, in their order and of their types."""
+        values = {name: default for name, default in self.spec.defaults.items() if name not in rows.columns}
+        return rows.selectExpr(
             *(
-                f"cast({sources.get(column.name, column.name)} as {column.dataType.simpleString()}) as {column.name}"
-                for column in spec.schema
+                f"cast({values.get(column.name, column.name)} as {column.dataType.simpleString()}) as {column.name}"
+                for column in self.spec.schema
             )
         )
-        options = _FORMAT_OPTIONS[spec.file_format]
+
+    def _write(self, rows: DataFrame, target: OwnLocation) -> dict[str, int | None]:
+        """Write ``rows`` and return the new folders, relative to the table, with their partitions."""
+        spec, name = self.spec, target.path.rpartition("/")[2]
+        writer = rows.selectExpr("*", f"{spec.partition} as part").write.partitionBy("part") if spec.partition else rows.write
+        writer.options(**_FORMAT_OPTIONS[spec.file_format]).save(target.path, spec.file_format)
         if not spec.partition:
-            rows.write.options(**options).save(target.path, spec.file_format)
+            self._written[name] = target
             return {name: None}
-        parted = rows.selectExpr("*", f"{spec.partition} as part")
-        parted.write.options(**options).save(target.path, spec.file_format, partitionBy="part")
-        return {f"{name}/{part}": int(part.removeprefix("part=")) for part in target.names("part=*")}
+        parts = target.names("part=*")
+        self._written |= {f"{name}/{part}": target / part for part in parts}
+        return {f"{name}/{part}": int(part.removeprefix("part=")) for part in parts}
 
     def _manifest(self) -> _Manifest:
         version = self._manifests.version()

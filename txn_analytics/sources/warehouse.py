@@ -64,7 +64,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        return cls(spark, scratch_folder(spark, "warehouse").path)
 
     def table(self, name: str, spec: TableSpec | None = None) -> StoredTable:
         """One of the declared tables, or any other table by its ``spec``."""

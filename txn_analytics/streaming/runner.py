@@ -5,15 +5,25 @@ in the same step that publishes the rows, so a replay changes nothing. No stream
 transaction may be resent or delayed by any amount and must still count.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txn_analytics.runtime import scratch_scope
 from txn_analytics.sources.tables import Batch
 from txn_analytics.sources.warehouse import Warehouse
 
+# State without a watermark grows with the data, so it must not live on the executors' heaps.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def start_stream(
     rows: DataFrame,
@@ -29,11 +39,23 @@ def start_stream(
         with scratch_scope():
             handle(batch_rows, Batch(name, number))
 
-    trigger = {"processingTime": f"{round(every_minutes * 60_000)} milliseconds"} if every_minutes else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", warehouse.stream_folder(name))
-        .trigger(**trigger)
-        .foreachBatch(each_batch)
-        .start()
-    )
+    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", warehouse.stream_folder(name))
+    if every_minutes:
+        writer = writer.trigger(processingTime=f"{round(every_minutes * 60_000)} milliseconds")
+    else:
+        writer = writer.trigger(availableNow=True)
+    with _state_on_disk(rows.sparkSession):
+        return writer.foreachBatch(each_batch).start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Default to RocksDB while a stream starts, which is when it copies the session's settings."""
+    added = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    for name, value in added.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
