@@ -5,7 +5,7 @@ from tests import brute_force
 from tests.builders import odd_examples, plain_matrix
 from tests.comparison import assert_same_rows, to_pandas
 from txn_analytics.models import neighbors
-from txn_analytics.models.neighbors import NeighborIndex
+from txn_analytics.models.neighbors import NeighborIndex, vote
 from txn_analytics.operators.splits import expanding_folds
 
 
@@ -39,7 +39,7 @@ def test_a_crowded_point_is_spread_over_shards_and_ties_go_to_the_lower_id(spark
 def test_fewer_training_rows_than_neighbors_all_vote(spark):
     matrix = plain_matrix(spark, np.array([[0.0], [1.0], [2.0], [9.0], [5.0]]), np.array([1, 1, 0, 0, 1]))
     index = NeighborIndex(matrix)
-    (verdict,) = index.verdicts([matrix.split.holdout]).collect()
+    (verdict,) = vote(index.exact([matrix.split.holdout])).collect()
     assert (verdict.score, verdict.predicted_class, verdict.farthest_distance) == (0.5, 1, 5.0)
     assert to_pandas(index.approximate(), "place").distance.tolist() == [3, 4, 4, 5]
 

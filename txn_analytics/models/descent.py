@@ -149,21 +149,25 @@ class _Path:
     def replay(self, probe: _Probe, pulls: np.ndarray, curvatures: np.ndarray, tracked: np.ndarray) -> None:
         """Retake the open steps from what a pass measured. The tracked rows' share is worked out afresh."""
         descent, costs, rows = self.descent, tracked[:, 1], tracked[:, 2:]
-        pulls = _interpolate(pulls - probe.pulls(rows, costs)[0], probe.steps, descent.steps)
-        anchors = _interpolate(probe.at_steps, probe.steps, descent.steps)
+
+        def tracked_pull(weights: np.ndarray) -> np.ndarray | float:
+            return (descent.pull(rows @ weights) * costs) @ rows if len(rows) else 0.0
+
+        others = np.array([pull - tracked_pull(weights) for pull, weights in zip(pulls, probe.at_steps)])
+        pulls, anchors = (_interpolate(known, probe.steps, descent.steps) for known in (others, probe.at_steps))
         if len(probe.knots):
             self.curvatures = _interpolate(curvatures - probe.curvatures(rows, costs), probe.knots, descent.steps)
-        # Moves this small carry hardly any row across the hinge's kink, so the measured pulls hold as they are.
-        # Otherwise the limit only keeps a replay finite where the guess is far off.
-        limit = 0 if descent.hinge and not self.rough and self.moved < 100 * descent.rate / self.rows else 1
-        penalties = np.append(np.full(rows.shape[1] - 1, descent.penalty), 0.0)
+        # Tiny moves carry hardly any row across the hinge's kink, so then the measured pulls hold as they are.
+        corrects = not descent.hinge or self.rough or self.moved > 100 * descent.rate / self.rows
+        decay = 1 - descent.rate * np.append(np.full(rows.shape[1] - 1, descent.penalty), 0.0)
 
         weights = self.weights.copy()
         for step in range(self.settled, descent.steps):
-            here = weights[step]
-            correction = self.curvatures[step] @ (here - anchors[step]).clip(-limit, limit)
-            pull = pulls[step] - correction + (descent.pull(rows @ here) * costs) @ rows
-            weights[step + 1] = here + descent.rate * (pull / self.rows - penalties * here)
+            pull = pulls[step] + tracked_pull(weights[step])
+            if corrects:
+                # tanh leaves small distances as they are, and keeps the replay finite where the guess is far off.
+                pull -= self.curvatures[step] @ np.tanh(weights[step] - anchors[step])
+            weights[step + 1] = decay * weights[step] + descent.rate / self.rows * pull
         self._adopt(weights)
 
     def _adopt(self, weights: np.ndarray) -> None:

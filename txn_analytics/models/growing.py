@@ -193,8 +193,8 @@ class Grower:
     def grow(self, saplings: Sequence[Sapling]) -> list[Tree]:
         rules, open_nodes = self._rules, [(tree, 1) for tree in range(len(saplings))]
         while open_nodes:
-            surveyed, open_nodes = zip(open_nodes, self.survey(saplings, open_nodes)), []
-            for (tree, node_no), candidates in surveyed:
+            measured, open_nodes = zip(open_nodes, self.candidates(saplings, open_nodes)), []
+            for (tree, node_no), candidates in measured:
                 nodes = saplings[tree].nodes
                 nodes.update(self._split(node_no, candidates))
                 for child_no in {2 * node_no, 2 * node_no + 1} & nodes.keys():
@@ -203,7 +203,7 @@ class Grower:
                         open_nodes.append((tree, child_no))
         return [sapling.nodes for sapling in saplings]
 
-    def survey(self, saplings: Sequence[Sapling], nodes: Sequence[tuple[int, int]]) -> list[Candidates]:
+    def candidates(self, saplings: Sequence[Sapling], nodes: Sequence[tuple[int, int]]) -> list[Candidates]:
         """The candidate splits of the given leaves, each named by tree position and node number."""
         level = _Level(saplings, nodes, np.array([self._features(saplings[tree], node_no) for tree, node_no in nodes]))
         regions = [saplings[tree].region(node_no) for tree, node_no in nodes]

@@ -26,7 +26,7 @@ class Centres(NamedTuple):
     rounds: int
 
 
-def random_centres(frame: DataFrame, columns: Sequence[str], count: int, seed: int) -> np.ndarray:
+def random_points(frame: DataFrame, columns: Sequence[str], count: int, seed: int) -> np.ndarray:
     """The coordinates of ``count`` different rows, or of all if there are fewer."""
     drawn = Lottery(frame, seed).draw(count).selectExpr("source_row_id", as_array(columns)).collect()
     return np.array([point for _, point in sorted(drawn)], dtype=float).reshape(-1, len(columns))

@@ -56,11 +56,14 @@ class ModelMatrix:
     def features(self) -> Sequence[str]:
         return self.scaler.features
 
+    def require_training_rows(self) -> None:
+        if not self.split.train_rows:
+            raise ValueError("there are no transactions to train on")
+
     @contextmanager
     def examples(self) -> Iterator[Examples]:
         """The training rows, cached for as long as the block runs."""
-        if not self.split.train_rows:
-            raise ValueError("there are no transactions to train on")
+        self.require_training_rows()
         with Blocks.of(self.split.train, [*self.features, self.target, "row_no"]).cached() as blocks:
             yield Examples(blocks, self.features)
 

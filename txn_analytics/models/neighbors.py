@@ -1,9 +1,9 @@
 """Nearest training rows of held-out rows, exactly or nearly.
 
 Training rows are divided into cells around k-means centres, and the cells are laid out in shards of
-equal size; a crowded cell simply spans several shards. A held-out row is sent only to the shards with
-cells that it has to look into, and only its nearest few rows come back from each: pairs are compared
-inside tasks and never become rows. Neither side is broadcast.
+equal size; a crowded cell simply spans several shards. A held-out row is shuffled only to the shards
+with cells that it has to look into, and only its nearest few rows come back from each: pairs are
+compared inside tasks and never become rows. Neither side is broadcast.
 
 The approximate search looks into the few nearest cells. The exact one uses such a look to get a radius
 and then visits every cell that can reach into it (Lu, Shen, Chen and Ooi, VLDB 2012).
@@ -11,8 +11,7 @@ and then visits every cell that can reach into it (Lu, Shen, Chen and Ooi, VLDB
 
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
@@ -20,302 +19,197 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txn_analytics.models.kmeans import fit_centres, random_centres
+from txn_analytics.models.kmeans import fit_centres, random_points
 from txn_analytics.models.matrix import ModelMatrix
-from txn_analytics.operators.blocks import Batches, Blocks
+from txn_analytics.models.shards import (
+    PAIRS_SCHEMA,
+    ROW_COLUMNS,
+    Layout,
+    Probe,
+    Rows,
+    Shard,
+    home_cells,
+    squared_distances,
+)
+from txn_analytics.operators.blocks import Batches, Blocks, rows_of, uniform_hash
 from txn_analytics.operators.splits import Fold
 from txn_analytics.runtime import materialize
 from txn_analytics.settings import DEFAULTS
 
 NEIGHBORS = 7
-# One task holds at most this many training rows and serves at most this many held-out rows.
+# One task holds at most about this many training rows, and serves at most about this many held-out rows.
 SHARD_ROWS = 131_072
 MAX_CELLS = 16_384
 
 _CENTRE_ROUNDS = 2
 _CALIBRATION_ROWS = 400
-_RADIUS_CELLS = 4
-_TILE_CELLS = 1 << 19
-
-# Below the features, a block of either side holds these columns; held-out rows have the last two as well.
-_ORIGIN = ("source_row_id", "row_no", "label")
-_ID, _ROW_NO, _LABEL, _VISIBLE, _RADIUS = range(5)
-_PARCELS = "task_no long, held_out boolean, parcel binary"
-_PAIRS = "source_row_id long, row_no long, label int, neighbor_row_id long, neighbor_label int, distance double"
-
-# Given squared distances to all centres and each row's radius, says which cells each row looks into.
-Probe = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
-
-def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.square(points).sum(axis=1)[:, None] - 2 * points @ others.T + np.square(others).sum(axis=1)
-
-
-def _tiles(rows: int, columns: int) -> Iterator[slice]:
-    """Slices of the rows that keep a rows-by-columns matrix small enough for the processor's cache."""
-    step = max(_TILE_CELLS // max(columns, 1), 32)
-    return (slice(start, start + step) for start in range(0, rows, step))
-
-
-def _home_cells(features: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    points = features.T
-    homes = [_squared_distances(points[tile], centres).argmin(axis=1) for tile in _tiles(len(points), len(centres))]
-    return np.concatenate(homes)
-
-
-def _side_by_side(centres: np.ndarray) -> np.ndarray:
-    """The centres, reordered by repeated halving so that close ones tend to share a shard."""
-    if len(centres) <= 2:
-        return centres
-    ordered = centres[np.argsort(centres[:, centres.var(axis=0).argmax()], kind="stable")]
-    return np.vstack([_side_by_side(half) for half in np.array_split(ordered, 2)])
-
-
-def _nearest_cells(count: int) -> Probe:
-    def probe(distances: np.ndarray, _: np.ndarray) -> np.ndarray:
-        last = min(count, distances.shape[1]) - 1
-        return distances <= np.partition(distances, last, axis=1)[:, last, None]
-
-    return probe
-
-
-def _cells_within_radius(centres: np.ndarray) -> Probe:
-    def probe(distances: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        # A cell lies beyond the plane halfway between its centre and the row's nearest one.
-        apart = np.sqrt(np.abs(_squared_distances(centres[distances.argmin(axis=1)], centres)))
-        excess = distances - distances.min(axis=1, keepdims=True)
-        return excess <= 2 * (apart + 1e-4) * radii[:, None] + 1e-6 * (1 + np.abs(distances))
-
-    return probe
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """Cells laid end to end and cut into shards; cell c takes the places from ``starts[c]`` to ``starts[c + 1]``."""
-
-    centres: np.ndarray
-    starts: np.ndarray
-    shard_rows: int
-
-    def shard_cells(self) -> np.ndarray:
-        """For each shard, its first cell and the one after its last."""
-        firsts = np.arange(0, self.starts[-1], self.shard_rows)
-        lasts = np.minimum(firsts + self.shard_rows, self.starts[-1]) - 1
-        return np.column_stack((self.starts.searchsorted(firsts, "right") - 1, self.starts.searchsorted(lasts, "right")))
-
-    def shard_training_rows(self, block: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """A block's training rows by shard, with their cells."""
-        width = self.centres.shape[1]
-        cells = _home_cells(block[:width], self.centres)
-        # Multiples of the golden ratio deal consecutive rows evenly over their cell's places.
-        lots = (block[width + _ROW_NO].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(11)) / 2.0**53
-        shards = (self.starts[cells] + (lots * np.diff(self.starts)[cells]).astype(np.int64)) // self.shard_rows
-        order = np.argsort(shards, kind="stable")
-        for rows in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1):
-            yield int(shards[rows[0]]), block[:, rows], cells[rows]
-
-    def shard_held_out_rows(self, block: np.ndarray, probe: Probe) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """A block's held-out rows for each shard they visit, with flags for the shard's cells they look into."""
-        width, shard_cells = self.centres.shape[1], self.shard_cells()
-        points, radii = block[:width].T, block[width + _RADIUS]
-        tiles = _tiles(len(points), len(self.centres))
-        looks = np.vstack([probe(_squared_distances(points[tile], self.centres), radii[tile]) for tile in tiles])
-        for shard, (first, end) in enumerate(shard_cells):
-            rows = np.flatnonzero(looks[:, first:end].any(axis=1))
-            if len(rows):
-                yield shard, block[:, rows], looks[rows, first:end]
-
-
-class _Shard:
-    """One shard's training rows inside a task, ordered by cell and time."""
-
-    def __init__(self, parcels: Sequence[tuple[np.ndarray, np.ndarray]], width: int, first_cell: int) -> None:
-        block, cells = np.hstack([rows for rows, _ in parcels]), np.concatenate([cells for _, cells in parcels])
-        order = np.lexsort((block[width + _ROW_NO], cells))
-        self.cells, self.origins = cells[order] - first_cell, block[width:, order]
-        self.points = np.ascontiguousarray(block[:width, order].T)
-        # Single precision screens pairs twice as fast. Shrinking the norms makes up for its rounding, so the
-        # screen never overstates a distance; what passes is measured again in double precision.
-        self.shrink = 1 - 4 * width * np.finfo(np.float32).eps
-        norms = np.square(self.points).sum(axis=1) * self.shrink
-        self.screen = np.column_stack((-2 * self.points, norms)).astype(np.float32)
-
-    def search(self, block: np.ndarray, looks: np.ndarray, count: int) -> pa.RecordBatch:
-        """The ``count`` nearest visible rows within the radius of each held-out row; all see the same rows."""
-        width = self.points.shape[1]
-        points, origins = np.ascontiguousarray(block[:width].T), block[width:]
-        screen = np.column_stack((points, np.ones(len(points)))).astype(np.float32)
-        norms, radii = np.square(points).sum(axis=1) * self.shrink, origins[_RADIUS].copy()
-        found, pending = [np.zeros((3, 0))], 0
-        for cell, start in enumerate(self.cells.searchsorted(np.arange(looks.shape[1]))):
-            end = self.cells.searchsorted(cell, "right")
-            end = start + self.origins[_ROW_NO, start:end].searchsorted(origins[_VISIBLE, 0])
-            looking = np.flatnonzero(looks[:, cell]) if end > start else ()
-            for tile in _tiles(len(looking), end - start):
-                rows = looking[tile]
-                screened = screen[rows] @ self.screen[start:end].T
-                unbounded = np.flatnonzero(np.isinf(radii[rows]))
-                if len(unbounded) and end - start > count:
-                    likely = start + np.argpartition(screened[unbounded], count - 1, axis=1)[:, :count]
-                    radii[rows[unbounded]] = _distances(points[rows[unbounded], None], self.points[likely]).max(axis=1)
-                limits = (np.square(radii[rows]) / self.shrink - norms[rows]).astype(np.float32)
-                near, others = np.divmod(np.flatnonzero(~(screened > limits[:, None])), end - start)
-                near, others = rows[near], start + others
-                found.append(np.array([near, others, _distances(points[near], self.points[others])]))
-                pending += len(near)
-                if pending > 2 * count * len(points):
-                    found, pending = [self._keep_nearest(found, radii, count)], 0
-        near, others, distances = self._keep_nearest(found, radii, count)
-        own, theirs = origins[: len(_ORIGIN), near.astype(int)].astype(np.int64), self.origins[:, others.astype(int)]
-        columns = [own[_ID], own[_ROW_NO], own[_LABEL].astype(np.int32)]
-        columns += [theirs[_ID].astype(np.int64), theirs[_LABEL].astype(np.int32), distances]
-        return pa.record_batch(columns, names=[column.split()[0] for column in _PAIRS.split(",")])
-
-    def _keep_nearest(self, found: list[np.ndarray], radii: np.ndarray, count: int) -> np.ndarray:
-        """Cut (held-out row, training row, distance) triples down to the nearest, and narrow ``radii`` to them."""
-        triples = np.hstack(found)
-        triples = triples[:, triples[2] <= radii[triples[0].astype(int)]]
-        triples = triples[:, np.lexsort((self.origins[_ID, triples[1].astype(int)], triples[2], triples[0]))]
-        places = np.arange(triples.shape[1]) - triples[0].searchsorted(triples[0])
-        last = triples[:, places == count - 1]
-        radii[last[0].astype(int)] = last[2]
-        return triples[:, places < count]
-
-
-def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.square(points - others).sum(axis=-1))
+_RADIUS_CELLS = 3
+_PARCELS_SCHEMA = "task_no long, held_out boolean, parcel binary"
 
 
 class NeighborIndex:
-    """The training rows of a fraud matrix, divided into cells for searching."""
+    """The training rows of a fraud matrix, divided into cells for searching.
+
+    A search returns one row per neighbour: the held-out row's ``source_row_id``, ``row_no`` and ``label``,
+    then ``neighbor_row_id``, ``neighbor_label``, their true ``distance``, and ``place``, from 1. Each
+    fold's judged rows are searched for among that fold's training rows. Equal distances go to the lower id.
+    """
 
     def __init__(self, matrix: ModelMatrix, count: int = NEIGHBORS, seed: int = DEFAULTS.seed) -> None:
-        split, width = matrix.split, len(matrix.features)
-        if not split.train_rows:
-            raise ValueError("there are no transactions to train on")
-        self._matrix, self._count, self._seed = matrix, count, seed
-        self._cores = split.frame.sparkSession.sparkContext.defaultParallelism
-        self._training = Blocks.of(split.train, [*matrix.features, *_ORIGIN])
-
-        cells = min(math.isqrt(split.train_rows) // 2 + 1, MAX_CELLS)
-        start = random_centres(split.train, matrix.features, cells, seed)
-        fitted = fit_centres(self._training, start, _CENTRE_ROUNDS, _home_cells).coordinates
+        matrix.require_training_rows()
+        split, self._features, self._count, self._seed = matrix.split, matrix.features, count, seed
+        self._split = split._replace(frame=split.frame.selectExpr("*", "0 as visible", "double('inf') as radius"))
+        self._training = self._blocks(self._split.train)
+
+        start = random_points(split.train, matrix.features, min(math.isqrt(split.train_rows) // 2 + 1, MAX_CELLS), seed)
+        fitted = fit_centres(self._training, start, _CENTRE_ROUNDS, lambda columns, at: home_cells(columns.T, at))
         # Rounding hides the order in which partial sums were added, so that equal inputs give equal cells.
-        centres = _side_by_side(fitted.round(6))
-        sizes = self._training.reduce(lambda block: np.bincount(_home_cells(block[:width], centres), None, len(centres)))
-        starts = np.concatenate(([0], np.maximum(sizes, 1).cumsum()))
-        self._layout = _Layout(centres, starts, min(math.ceil(starts[-1] / self._cores), SHARD_ROWS))
+        centres = _side_by_side(fitted.coordinates.round(6))
+        self._sizes = self._training.reduce(
+            lambda block: np.bincount(home_cells(Rows.of(block).points, centres), minlength=len(centres))
+        )
+        starts = np.concatenate(([0], np.maximum(self._sizes, 1).cumsum()))
+        cores = split.frame.sparkSession.sparkContext.defaultParallelism
+        self._layout = Layout(centres, starts, min(math.ceil(starts[-1] / cores), SHARD_ROWS))
 
     def exact(self, folds: Sequence[Fold]) -> DataFrame:
-        """For each row on which a fold is judged, its true nearest among that fold's training rows.
-
-        Equal distances go to the lower id. Columns are as in ``approximate``.
-        """
+        """The true nearest neighbours."""
         held_out = self._held_out(folds)
-        first_look = self._search(held_out.withColumn("radius", F.lit(math.inf)), _nearest_cells(_RADIUS_CELLS))
+        first_look = self._search(held_out, _nearest_cells(_RADIUS_CELLS))
         radii = first_look.where(f"place = {self._count}").selectExpr("source_row_id", "distance as radius")
-        bounded = materialize(held_out.join(radii, "source_row_id", "left").fillna(math.inf, ["radius"]))
-        return self._search(bounded, _cells_within_radius(self._layout.centres))
+        bounded = held_out.drop("radius").join(radii, "source_row_id", "left").fillna(math.inf, ["radius"])
+        return self._search(materialize(bounded), _cells_within_radius(self._layout.centres))
 
     def approximate(self, recall: float = 0.96) -> DataFrame:
-        """For each test row, near training rows of which about the share ``recall`` are the true nearest.
-
-        One row per neighbour: the test row's ``source_row_id``, ``row_no`` and ``label``, then
-        ``neighbor_row_id``, ``neighbor_label``, their true ``distance``, and ``place``, from 1.
-        """
-        split, sizes = self._matrix.split, np.diff(self._layout.starts)
-        nearest, wanted = _nearest_cells(self._cells_for(recall)), self._count
+        """Near neighbours of the test rows, of which about the share ``recall`` are the true nearest."""
+        held_out = self._held_out([self._split.holdout])
+        nearest, sizes, wanted = _nearest_cells(self._cells_for(recall)), self._sizes, self._count
 
         def probe(distances: np.ndarray, radii: np.ndarray) -> np.ndarray:
             looks = nearest(distances, radii)
-            # A row whose cells may hold too few training rows looks everywhere. Empty cells have size 1.
-            looks[looks @ (sizes - 1) < wanted] = True
+            # A row whose nearest cells hold too few training rows looks everywhere.
+            looks[looks @ sizes < wanted] = True
             return looks
 
-        return self._search(self._held_out([split.holdout]).withColumn("radius", F.lit(math.inf)), probe)
+        return self._search(held_out, probe)
 
-    def verdicts(self, folds: Sequence[Fold]) -> DataFrame:
-        """For each judged row, the share of fraud among its true neighbours as ``score``, and their vote."""
-        return (
-            self.exact(folds)
-            .groupBy(*_ORIGIN)
-            .agg(F.avg("neighbor_label").alias("score"), F.max("distance").alias("farthest_distance"))
-            .selectExpr("*", "int(score >= 0.5) as predicted_class")
-        )
+    def _blocks(self, rows: DataFrame) -> Blocks:
+        return Blocks.of(rows, [*self._features, *ROW_COLUMNS])
 
     def _held_out(self, folds: Sequence[Fold]) -> DataFrame:
         visible = " ".join(f"when {fold.judged} then {fold.train_rows}" for fold in folds)
-        rows = self._matrix.split.frame.where(" or ".join(fold.judged for fold in folds))
-        return rows.selectExpr(*self._matrix.features, *_ORIGIN, f"case {visible} end as visible")
+        judged = self._split.frame.where(" or ".join(fold.judged for fold in folds))
+        return judged.withColumn("visible", F.expr(f"case {visible} end"))
 
     def _cells_for(self, recall: float) -> int:
         """How many of its nearest cells a test row must look into, judged by a sample's true neighbours."""
-        centres, count, width = self._layout.centres, self._count, len(self._matrix.features)
-        sample = random_centres(self._matrix.split.test, self._matrix.features, _CALIBRATION_ROWS, self._seed)
+        centres, count = self._layout.centres, self._count
+        sample = random_points(self._split.test, self._features, _CALIBRATION_ROWS, self._seed)
         if not len(sample):
             return 1
 
-        def nearest(distances: np.ndarray, cells: np.ndarray) -> list[np.ndarray]:
+        def keep_nearest(distances: np.ndarray, cells: np.ndarray) -> list[np.ndarray]:
             kept = np.argpartition(distances, min(count, distances.shape[1]) - 1, axis=1)[:, :count]
             return [np.take_along_axis(part, kept, axis=1) for part in np.broadcast_arrays(distances, cells)]
 
-        _, cells = self._training.reduce(
-            lambda block: nearest(_squared_distances(sample, block[:width].T), _home_cells(block[:width], centres)),
-            lambda left, right: nearest(*map(np.hstack, zip(left, right))),
-        )
-        cell_ranks = _squared_distances(sample, centres).argsort(axis=1).argsort(axis=1)
+        def summarize(block: np.ndarray) -> list[np.ndarray]:
+            points = Rows.of(block).points
+            return keep_nearest(squared_distances(sample, points), home_cells(points, centres))
+
+        _, cells = self._training.reduce(summarize, lambda *parts: keep_nearest(*map(np.hstack, zip(*parts))))
+        cell_ranks = squared_distances(sample, centres).argsort(axis=1).argsort(axis=1)
         return int(np.quantile(np.take_along_axis(cell_ranks, cells, axis=1), recall, method="higher")) + 1
 
-    def _search(self, held_out: DataFrame, probe: Probe) -> DataFrame:
-        """Shuffle both sides to the shards' tasks, search there, and rank what they found."""
-        layout, count, width = self._layout, self._count, len(self._matrix.features)
-        visitors = Blocks.of(held_out, [*self._matrix.features, *_ORIGIN, "visible", "radius"])
-        first_cells = layout.shard_cells()[:, 0]
+    def _tasks_per_shard(self, visitors: Blocks, probe: Probe) -> np.ndarray:
+        """A shard in high demand is served by several tasks, which share its visitors."""
+        layout = self._layout
 
         def count_visits(block: np.ndarray) -> np.ndarray:
-            visits = np.zeros(len(first_cells), dtype=np.int64)
-            for shard, _, looks in layout.shard_held_out_rows(block, probe):
+            visits = np.zeros(layout.shards, dtype=np.int64)
+            for shard, _, looks in layout.visits(Rows.of(block), probe):
                 visits[shard] = len(looks)
             return visits
 
-        # A shard in high demand is served by several tasks, which share its visitors.
-        copies = np.ones(len(first_cells), dtype=np.int64)
-        if self._matrix.split.rows > SHARD_ROWS and (visits := visitors.reduce(count_visits)) is not None:
-            copies += visits // SHARD_ROWS
-        first_tasks = copies.cumsum() - copies
+        visits = visitors.reduce(count_visits) if self._split.rows > SHARD_ROWS else None
+        return np.ones(layout.shards, dtype=np.int64) if visits is None else visits // SHARD_ROWS + 1
+
+    def _search(self, held_out: DataFrame, probe: Probe) -> DataFrame:
+        """Shuffle both sides to the shards' tasks, search there, and rank what the tasks found."""
+        layout, count, visitors = self._layout, self._count, self._blocks(held_out)
+        tasks = self._tasks_per_shard(visitors, probe)
+        first_task = tasks.cumsum() - tasks
 
         def send_training(blocks: Iterator[np.ndarray]) -> Batches:
             for block in blocks:
-                for shard, *parcel in layout.shard_training_rows(block):
-                    for copy in range(copies[shard]):
-                        yield _parcel(first_tasks[shard] + copy, False, parcel)
+                for shard, rows, cells in layout.place(Rows.of(block)):
+                    yield from (_parcel(first_task[shard] + turn, False, rows, cells) for turn in range(tasks[shard]))
 
         def send_visitors(blocks: Iterator[np.ndarray]) -> Batches:
-            for block in blocks:
-                for visible in np.unique(block[width + _VISIBLE]):
-                    alike = block[:, block[width + _VISIBLE] == visible]
-                    for shard, rows, looks in layout.shard_held_out_rows(alike, probe):
-                        turns = rows[width + _ROW_NO].astype(np.int64) % copies[shard]
-                        for copy in np.unique(turns):
-                            yield _parcel(first_tasks[shard] + copy, True, (rows[:, turns == copy], looks[turns == copy]))
-
-        def serve(batches: Batches) -> Batches:
-            rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-            loaded, shard = None, None
-            for (task_no, is_held_out), run in groupby(rows, key=lambda row: row[:2]):
-                parcels = (pickle.loads(parcel) for _, _, parcel in run)
-                if not is_held_out:
-                    first_cell = first_cells[first_tasks.searchsorted(task_no, "right") - 1]
-                    loaded, shard = task_no, _Shard(list(parcels), width, first_cell)
-                elif task_no == loaded:
-                    yield from (shard.search(block, looks, count) for block, looks in parcels)
-
-        parcels = self._training.map(send_training, _PARCELS).union(visitors.map(send_visitors, _PARCELS))
-        delivered = parcels.repartitionById(int(copies.sum()), F.col("task_no").cast("int"))
-        pairs = delivered.sortWithinPartitions("task_no", "held_out").mapInArrow(serve, _PAIRS)
+            mixed = map(Rows.of, blocks)
+            for fold_rows in (rows.take(rows.visible == seen) for rows in mixed for seen in np.unique(rows.visible)):
+                for shard, rows, looks in layout.visits(fold_rows, probe):
+                    turns = (uniform_hash(rows.row_nos) * tasks[shard]).astype(int)
+                    for turn in np.unique(turns):
+                        yield _parcel(first_task[shard] + turn, True, rows.take(turns == turn), looks[turns == turn])
+
+        pairs = (
+            self._training.map(send_training, _PARCELS_SCHEMA)
+            .union(visitors.map(send_visitors, _PARCELS_SCHEMA))
+            .repartitionById(int(tasks.sum()), F.col("task_no").cast("int"))
+            .sortWithinPartitions("task_no", "held_out")
+            .mapInArrow(lambda parcels: _serve(parcels, count), PAIRS_SCHEMA)
+        )
         nearest_first = Window.partitionBy("source_row_id").orderBy("distance", "neighbor_row_id")
         return pairs.withColumn("place", F.row_number().over(nearest_first)).where(f"place <= {count}")
 
 
-def _parcel(task_no: int, held_out: bool, contents: Sequence[np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch({"task_no": [int(task_no)], "held_out": [held_out], "parcel": [pickle.dumps(contents)]})
+def vote(neighbors: DataFrame) -> DataFrame:
+    """For each held-out row, the share of fraud among its neighbours as ``score``, and their verdict."""
+    return (
+        neighbors.groupBy("source_row_id", "row_no", "label")
+        .agg(F.avg("neighbor_label").alias("score"), F.max("distance").alias("farthest_distance"))
+        .selectExpr("*", "int(score >= 0.5) as predicted_class")
+    )
+
+
+def _parcel(task_no: int, held_out: bool, rows: Rows, cells: np.ndarray) -> pa.RecordBatch:
+    contents = pickle.dumps((tuple(rows), cells))
+    return pa.record_batch({"task_no": [int(task_no)], "held_out": [held_out], "parcel": [contents]})
+
+
+def _serve(batches: Batches, count: int) -> Batches:
+    """Load a shard's training rows, which come first, and stream its visitors past them."""
+    loaded, shard = None, None
+    for (task_no, held_out), run in groupby(rows_of(batches), key=lambda row: row[:2]):
+        parcels = (pickle.loads(parcel) for _, _, parcel in run)
+        if not held_out:
+            loaded, shard = task_no, Shard(list(parcels), count)
+        elif task_no == loaded:
+            yield from (shard.search(Rows(*rows), looks) for rows, looks in parcels)
+
+
+def _side_by_side(centres: np.ndarray) -> np.ndarray:
+    """The centres, reordered by repeated halving so that close ones tend to share a shard."""
+    if len(centres) <= 2:
+        return centres
+    ordered = centres[np.argsort(centres[:, centres.var(axis=0).argmax()], kind="stable")]
+    return np.vstack([_side_by_side(half) for half in np.array_split(ordered, 2)])
+
+
+def _nearest_cells(count: int) -> Probe:
+    def probe(distances: np.ndarray, _: np.ndarray) -> np.ndarray:
+        last = min(count, distances.shape[1]) - 1
+        return distances <= np.partition(distances, last, axis=1)[:, last, None]
+
+    return probe
+
+
+def _cells_within_radius(centres: np.ndarray) -> Probe:
+    def probe(distances: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        # A cell lies beyond the plane halfway between its centre and the row's nearest one. The small
+        # allowances cover rounding, so that a doubtful cell is visited.
+        apart = np.sqrt(np.abs(squared_distances(centres[distances.argmin(axis=1)], centres)))
+        excess = distances - distances.min(axis=1, keepdims=True)
+        return excess <= 2 * (apart + 1e-4) * radii[:, None] + 1e-6 * (1 + np.abs(distances))
+
+    return probe

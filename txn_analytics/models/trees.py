@@ -89,7 +89,7 @@ class GradientBoosting:
 def best_single_splits(examples: Examples, train_rows: int) -> list[tuple]:
     """Per feature: its name, and threshold, Gini gain, left rows and left fraud of its best split, if it has one."""
     rules = GrowthRules(gini=True, max_depth=1, min_rows=2)
-    (root,) = Grower(examples, rules).survey([Sapling(train_rows)], [(0, 1)])
+    (root,) = Grower(examples, rules).candidates([Sapling(train_rows)], [(0, 1)])
     found = []
     for feature, gains in enumerate(root.gains(gini=True)):
         best = feature, rules.first_best(gains)

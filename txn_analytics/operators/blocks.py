@@ -5,6 +5,7 @@ express badly. Tasks summarize their own rows block by block, and Spark merges t
 size depends on the model and never on the table.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -89,7 +90,15 @@ class Blocks:
     def map(self, task: Callable[[Iterator[np.ndarray]], Batches], schema: str) -> DataFrame:
         """Run ``task`` over the blocks of each partition."""
         decode = self.decode
-        return self.frame.mapInArrow(lambda batches: task(decode(batches)), schema)
+
+        def run(batches: Batches) -> Batches:
+            # A reused Python worker collects garbage after every task, which takes longer than a short pass.
+            # Exempting the imported libraries, once, makes that next to free.
+            if not gc.get_freeze_count():
+                gc.freeze()
+            return task(decode(batches))
+
+        return self.frame.mapInArrow(run, schema)
 
     def merge_levels(self) -> Iterator[int]:
         """The shrinking numbers of partial results on the way from one per partition to at most ``FAN_IN``."""

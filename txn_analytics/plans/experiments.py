@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from txn_analytics.models.adaboost import AdaBoost
 from txn_analytics.models.linear import LinearRegression, LinearSvm, LogisticRegression
 from txn_analytics.models.matrix import Examples, ModelMatrix, amount_matrix, fraud_matrix
-from txn_analytics.models.neighbors import NeighborIndex
+from txn_analytics.models.neighbors import NeighborIndex, vote
 from txn_analytics.models.scoring import Model, score_rows
 from txn_analytics.models.store import TrainedModel
 from txn_analytics.models.trees import DecisionTree, GradientBoosting, RandomForest
@@ -96,12 +96,12 @@ def _score_folds(
     chosen = {name: catalogue[name] for name in names if name != NEIGHBOR_VOTE}
     actions = [partial(fit_models, matrix, chosen, [fold.train_rows for fold in folds])]
     if NEIGHBOR_VOTE in names:
-        actions.append(lambda: materialize(NeighborIndex(matrix, seed=settings.seed).verdicts(folds)))
+        actions.append(lambda: materialize(vote(NeighborIndex(matrix, seed=settings.seed).exact(folds))))
     fitted, *votes = concurrently(matrix.split.frame.sparkSession, *actions)
 
     keep = ["row_no", matrix.target]
     parts = [score_rows(matrix.split.frame.where(fold.judged), models, keep) for fold, models in zip(folds, fitted)]
-    parts += [vote.withColumn("model_name", F.lit(NEIGHBOR_VOTE)) for vote in votes]
+    parts += [voted.withColumn("model_name", F.lit(NEIGHBOR_VOTE)) for voted in votes]
     fold_of_row = " ".join(f"when {fold.judged} then {fold.train_rows}L" for fold in folds)
     columns = ("model_name", f"case {fold_of_row} end as train_rows", matrix.target, "score", "predicted_class")
     return reduce(DataFrame.union, (part.selectExpr(*columns) for part in parts)), fitted[-1]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txn_analytics.models.linear import LinearSvm, LogisticRegression
 from txn_analytics.models.matrix import amount_matrix, fraud_matrix
-from txn_analytics.models.neighbors import NeighborIndex
+from txn_analytics.models.neighbors import NeighborIndex, vote
 from txn_analytics.models.scoring import LinearModel, Model, TreeEnsemble, top_features
 from txn_analytics.models.thresholds import candidate_table
 from txn_analytics.models.trees import THRESHOLD_SAMPLE, DecisionTree, best_single_splits
@@ -128,7 +128,7 @@ def linear_svm_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test transaction, classified by the labels of its seven truly nearest training transactions."""
     matrix = fraud_matrix(feature_rows(spark, data_dir))
-    verdicts = NeighborIndex(matrix).verdicts([matrix.split.holdout])
+    verdicts = vote(NeighborIndex(matrix).exact([matrix.split.holdout]))
     return verdicts.select("source_row_id", "label", "score", "predicted_class", "farthest_distance")
 
 
