@@ -147,7 +147,7 @@ def r2(targets: np.ndarray, estimates: np.ndarray) -> float:
     return 1 - ((targets - estimates) ** 2).mean() / targets.var() if len(set(targets)) > 1 else 0.0
 
 
-def classify(name: str, x: np.ndarray, y: np.ndarray, ids: np.ndarray, unseen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def classify(name: str, x: np.ndarray, y: np.ndarray, ids: np.ndarray, unseen: np.ndarray) -> tuple[np.ndarray, ...]:
     """Scores and verdicts for unseen rows by the compared classifier of that name."""
     if name in ("decision_tree_classifier", "knn_classifier"):
         is_tree = name == "decision_tree_classifier"

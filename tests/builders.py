@@ -29,7 +29,8 @@ Rows = Sequence[Mapping | tuple]
 def table(name: str, rows: Rows) -> pa.Table:
     """Rows of an input table, given as tuples or as dictionaries that may leave columns null."""
     schema = to_arrow_schema(INPUTS[name])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark: SparkSession, name: str, rows: Rows) -> DataFrame:
@@ -118,8 +119,9 @@ def deliveries() -> tuple[list[tuple], list[tuple]]:
         (4, "mirror", HEADER.replace("Amount", " Amount")),
         (5, "local", HEADER),
     ]
-    files = [(no, delivery, source, f"{no}.csv", header, START) for no, (delivery, source, header) in enumerate(offers, 1)]
-    cells = ["?", "nan", "1e999", "1d", '"12,50"', " 2.5 ", "１２", "+.5", "3.", "1E1", '" -7 "', '""', '"""5"""', "\t4", "."]
+    files = [(no, *origin, f"{no}.csv", header, START) for no, (*origin, header) in enumerate(offers, 1)]
+    cells = ["?", "nan", "1e999", "1d", '"12,50"', " 2.5 ", "１２", "+.5", "3.", "1E1"]
+    cells += ['" -7 "', '""', '"""5"""', "\t4", "."]
     labels = ["0.9", "-1.9", "yes", "", "2147483647.5", "2147483648", '"1"']
     texts = [
         *(csv_line(str(place), cell, v1=cell) for place, cell in enumerate(cells)),
@@ -145,7 +147,8 @@ def verdicts(stored: Sequence[dict], count: int) -> list[tuple]:
             score = GAPS[random.integers(4)]
         predicted = None if random.random() < 0.05 else int(margin > 0.5)
         row_id = stored[random.integers(len(stored)) * (score_id % 3 > 0)]["source_row_id"] + (score_id % 11 == 0)
-        rows.append((score_id, name, row_id, actual, predicted, score, START + timedelta(hours=int(random.integers(70)))))
+        scored_at = START + timedelta(hours=int(random.integers(70)))
+        rows.append((score_id, name, row_id, actual, predicted, score, scored_at))
     return rows + rows[::9]
 
 
@@ -204,10 +207,11 @@ def write_odd_inputs(folder: Path) -> str:
 def plain_matrix(spark: SparkSession, x: np.ndarray, y: np.ndarray, target: str = "label") -> ModelMatrix:
     """A model matrix of exactly these values, in time order, scattered over several partitions."""
     names = [f"x{index}" for index in range(x.shape[1])]
-    numbers = np.arange(len(y))
-    columns = {"source_row_id": numbers[::-1] * 2, "row_no": numbers, target: y.astype(np.int32) if target == "label" else y}
+    numbers, aims = np.arange(len(y)), y.astype(np.int32) if target == "label" else y
+    columns = {"source_row_id": numbers[::-1] * 2, "row_no": numbers, target: aims}
     rows = materialize(spark.createDataFrame(pa.table(columns | dict(zip(names, x.T)))).repartition(5, "row_no"))
-    return ModelMatrix(split_by_time(Numbered(rows, len(y))), Scaler(names, [0.0] * len(names), [1.0] * len(names)), target)
+    unscaled = Scaler(names, [0.0] * len(names), [1.0] * len(names))
+    return ModelMatrix(split_by_time(Numbered(rows, len(y))), unscaled, target)
 
 
 def odd_examples(count: int, seed: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -30,10 +30,11 @@ def to_pandas(frame: DataFrame | pa.Table, *order: str) -> pd.DataFrame:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Same columns, types, nulls and rows; doubles may differ by ``tolerance``, absolutely or relatively."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
-    actual, expected = (rows.sort_by([(field.name, "ascending") for field in exact_first]) for rows in (actual, expected))
+    order = [(field.name, "ascending") for field in exact_first]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in actual.schema:
         found, wanted = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):

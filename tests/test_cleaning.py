@@ -57,7 +57,7 @@ def test_columns_without_values_stay_null_and_fail_the_checks(spark):
     features = derive_features(cleaned).frame
     last = features.where("row_no = 5").first()
     assert (last.amount, last.amount_zscore, last.v1) == (None, None, None)
-    assert (last.v_magnitude, last.pca_abs_mean, last.pca_positive_share) == pytest.approx((math.sqrt(6.75), 0.5, 27 / 28))
+    assert (last.v_magnitude, last.pca_abs_mean, last.pca_positive_share) == (math.sqrt(6.75), 0.5, 27 / 28)
     checks = validate(normalize(rows), cleaned.frame, features)["checks"]
     assert checks == {"non_negative_amounts": False, "binary_target": True, "no_feature_nulls": False}
 

@@ -29,7 +29,8 @@ def test_quantile_ranks(spark, request, folder):
 
 
 def test_quantile_ranks_when_many_sketches_are_merged(spark):
-    rows = spark.range(0, 400_000, numPartitions=40).selectExpr("if(id % 3 = 0, 7D, exp(id / 9000)) as x", "double(null) as void")
+    ids = spark.range(0, 400_000, numPartitions=40)
+    rows = ids.selectExpr("if(id % 3 = 0, 7D, exp(id / 9000)) as x", "double(null) as void")
     values = to_pandas(rows).x
     for name, per_mille, count, estimate in sketched_quantile_table(rows, ["x", "void"]).collect():
         if name == "void":
@@ -55,7 +56,7 @@ def test_distinct_counts(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     profile = to_pandas(run_sql(profiling.COLUMN_PROFILE_SQL, data_dir))
     exact = dict(zip(profile.column_name, zip(profile.value_count, profile.distinct_count)))
-    exact["whole_row"] = tuple(len(run_sql(rows, data_dir)) for rows in (common.NORMALIZED_SQL, streams.DISTINCT_VALUES_SQL))
+    exact["whole_row"] = [len(run_sql(sql, data_dir)) for sql in (common.NORMALIZED_SQL, streams.DISTINCT_VALUES_SQL)]
     for name, count, estimate in profiling.approx_distinct_counts(spark, data_dir).collect():
         true_count, distinct = exact.pop(name)
         assert estimate <= count == true_count and abs(estimate - distinct) <= max(0.03 * distinct, 2)
@@ -82,10 +83,12 @@ def test_roc_areas(spark, request, folder):
 
 
 def test_roc_areas_of_vast_narrow_and_tied_scores(spark):
-    margins = spark.range(0, 150_000, numPartitions=12).selectExpr("int(id % 20 = 0) as actual_class", "randn(1) + actual_class as m")
+    ids = spark.range(0, 150_000, numPartitions=12)
+    margins = ids.selectExpr("int(id % 20 = 0) as actual_class", "randn(1) + actual_class as m")
     scores = "'vast', exp(100 * m), 'narrow', 1 + m / 1e9, 'tied', double(round(m))"
     verdicts = margins.selectExpr("actual_class", f"stack(3, {scores}) as (model_name, score)")
     exact = dict(ThresholdSweep(verdicts).areas().collect())
     assert exact["vast"] == pytest.approx(exact["narrow"], abs=1e-6)
-    assert dict(estimate_roc_areas(verdicts).select("model_name", "roc_auc_estimate").collect()) == pytest.approx(exact, abs=0.002)
+    estimates = dict(estimate_roc_areas(verdicts).select("model_name", "roc_auc_estimate").collect())
+    assert estimates == pytest.approx(exact, abs=0.002)
     assert np.isclose(exact["vast"], 0.76, atol=0.01)

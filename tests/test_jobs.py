@@ -13,15 +13,18 @@ from txn_analytics.cli import main
 from txn_analytics.models.matrix import amount_matrix, fraud_matrix
 from txn_analytics.models.store import TrainedModel
 from txn_analytics.operators.ordering import Numbered
-from txn_analytics.plans.experiments import CLASSIFIERS, REGRESSORS
 from txn_analytics.plans.preparation import run_preparation
 from txn_analytics.plans.training import run_training
-from txn_analytics.queries import datasets, training
+from txn_analytics.queries import datasets, loading, training
 from txn_analytics.schemas import CLASSIFICATION_FEATURES, REGRESSION_FEATURES
-from txn_analytics.settings import TrainingSettings
+from txn_analytics.settings import CLASSIFIERS, REGRESSORS, TrainingSettings
 from txn_analytics.sources.warehouse import Warehouse
 
-STAGES = {"raw_transactions": "ingested_at", "cleaned_transactions": "cleaned_at", "feature_store": "feature_created_at"}
+STAGES = {
+    "raw_transactions": "ingested_at",
+    "cleaned_transactions": "cleaned_at",
+    "feature_store": "feature_created_at",
+}
 
 
 def test_preparing_again_leaves_the_same_rows_and_one_more_record(spark, odd_dir, warehouse):
@@ -32,7 +35,8 @@ def test_preparing_again_leaves_the_same_rows_and_one_more_record(spark, odd_dir
     (_, first), (prepared, second) = run(), run()
     for before, after in zip(first, second):
         assert_same_rows(after, before)
-    history = to_pandas(warehouse.sql("select * from load_runs where source_name = :used", {"used": "local,download,mirror"}))
+    statement = "select * from load_runs where source_name = :used"
+    history = to_pandas(warehouse.sql(statement, {"used": "local,download,mirror"}))
     assert sorted(history.run_id) == [1, 2] and history.completed_at.notna().all()
     assert set(zip(history.raw_rows, history.cleaned_rows, history.feature_rows)) == {tuple(map(len, second))}
     report = json.loads(Path(history.validation_report_path.max()).read_text())
@@ -56,7 +60,8 @@ def trained(spark, odd_dir, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("trained")))
     path = run_training(spark, odd_dir, warehouse.root, form="transactions").summary_path
     summary = json.loads(Path(path).read_text(), parse_constant=pytest.fail)
-    return warehouse, summary, {result["model_name"]: result for result in summary["classifiers"] + summary["regressors"]}
+    results = summary["classifiers"] + summary["regressors"]
+    return warehouse, summary, {result["model_name"]: result for result in results}
 
 
 def cuts(matrix) -> list[tuple[int, int]]:
@@ -76,7 +81,8 @@ def test_classifier_figures_equal_direct_computation(trained, odd_dir, name):
         f1s.append(brute_force.f1(y[size:end], verdicts))
     result = trained[2][name]
     assert (result["train_rows"], result["test_rows"]) == (size, end - size)
-    assert [result[cell] for cell in ("tn", "fp", "fn", "tp")] == np.bincount(2 * y[size:] + verdicts, minlength=4).tolist()
+    cells = np.bincount(2 * y[size:] + verdicts, minlength=4)
+    assert [result[cell] for cell in ("tn", "fp", "fn", "tp")] == cells.tolist()
     expected = np.mean(f1s[:3]), f1s[3], brute_force.roc_area(y[size:], scores.round(12))
     assert (result["cv_f1"], result["f1_value"], result["roc_auc_value"]) == pytest.approx(expected)
 
@@ -122,7 +128,8 @@ def test_summary_reports_and_history_agree(spark, trained):
     assert cells.row_count.tolist() == [best[cell] for cell in ("tn", "fp", "fn", "tp")]
     has_trees = best["model_name"] in ("decision_tree_classifier", "random_forest_classifier")
     assert len(report("best_feature_importances")) == len(summary["top_importances"]) == 15 * has_trees
-    assert report("regressor_comparison", "model_name").to_dict("records") == [results[name] for name in sorted(REGRESSORS)]
+    compared = report("regressor_comparison", "model_name").to_dict("records")
+    assert compared == [results[name] for name in sorted(REGRESSORS)]
     assert report("class_balance").row_count.sum() == best["train_rows"] + best["test_rows"]
     assert len(report("amount_histogram")) == 160 and len(summary["first_cluster_rows"]) == 50
     assert spark.read.csv(summary["locations"]["cluster_assignments"], header=True).count() == 300
@@ -152,3 +159,19 @@ def test_reduced_training_sets_are_standardized_by_their_own_rows(trained):
     assert thinned.source_row_id[len(train) :].tolist() == whole.source_row_id[cut:].tolist()
     assert (train.v1.mean(), train.v1.std(ddof=0)) == pytest.approx((0, 1))
     assert amount_matrix(features, settings).split[1:] == (50, 40)
+
+
+def test_command_line_trains_chosen_models_scores_with_one_and_merges_updates(spark, odd_dir, warehouse, capsys):
+    skipped = [name for name in CLASSIFIERS + REGRESSORS if name not in ("knn_classifier", "linear_regression")]
+    places = ["--input", odd_dir, "--warehouse", warehouse.root]
+    main(["train", *places, "--form", "transactions", "--folds", "2", "--skip", *skipped])
+    assert json.loads(capsys.readouterr().out)["best_classifier"]["model_name"] == "knn_classifier"
+    assert warehouse.table("model_runs").read().count() == 32
+
+    main(["score", "linear_regression", "--warehouse", warehouse.root])
+    scores = spark.read.parquet(capsys.readouterr().out.strip())
+    assert scores.count() == warehouse.table("feature_store").read().count()
+
+    main(["stream", "updates", *places, "--once"])
+    main(["merge", *places])
+    assert json.loads(capsys.readouterr().out)["raw_rows"] == len(run_sql(loading.NEWEST_VERSIONS_SQL, odd_dir))

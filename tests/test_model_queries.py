@@ -20,7 +20,8 @@ class Part(NamedTuple):
 def parts(statement, data_dir, features, target) -> list[Part]:
     matrix = to_pandas(run_sql(statement, data_dir), "row_no")
     train, test = matrix[matrix.split == "train"], matrix[matrix.split == "test"].sort_values("source_row_id")
-    return [Part(*(rows[names].to_numpy() for names in (list(features), target, "source_row_id"))) for rows in (train, test)]
+    columns = list(features), target, "source_row_id"
+    return [Part(*(rows[names].to_numpy() for names in columns)) for rows in (train, test)]
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +76,8 @@ def test_linear_classifiers(spark, sample_dir, fraud, query, stepwise):
 
 
 def test_the_converged_logistic_model_has_no_gradient_left(spark, sample_dir, fraud):
-    (x, y, _), weights = fraud[0], weights_of(models.logistic_regression_converged(spark, sample_dir), CLASSIFICATION_FEATURES)
+    x, y, _ = fraud[0]
+    weights = weights_of(models.logistic_regression_converged(spark, sample_dir), CLASSIFICATION_FEATURES)
     slopes = ((1 + np.tanh((x @ weights[:-1] + weights[-1]) / 2)) / 2 - y) * (1 + 34 * y)
     assert np.abs(slopes @ x / len(y) + 0.0005 * weights[:-1]).max() < 5e-4
 
@@ -91,7 +93,8 @@ def test_the_converged_svm_beats_a_long_descent(spark, sample_dir, fraud):
 def test_exact_neighbors(spark, sample_dir, fraud, true_neighbors):
     found, (places, distances) = to_pandas(models.knn_classifier(spark, sample_dir), "source_row_id"), true_neighbors
     votes = fraud[0].y[places].mean(axis=1)
-    np.testing.assert_allclose(found, np.column_stack((fraud[1].ids, fraud[1].y, votes, votes >= 0.5, distances[:, -1])))
+    expected = fraud[1].ids, fraud[1].y, votes, votes >= 0.5, distances[:, -1]
+    np.testing.assert_allclose(found, np.column_stack(expected))
 
 
 def test_approximate_neighbors(spark, sample_dir, fraud, true_neighbors):
@@ -138,7 +141,8 @@ def test_adaboost(spark, sample_dir, fraud):
 
 def test_gradient_boosting(spark, sample_dir, amounts):
     found = to_pandas(models.gradient_boosting_regressor(spark, sample_dir), "source_row_id")
-    np.testing.assert_allclose(found.prediction, brute_force.boosted_predictions(*amounts[0][:2], amounts[1].x), rtol=1e-10)
+    expected = brute_force.boosted_predictions(*amounts[0][:2], amounts[1].x)
+    np.testing.assert_allclose(found.prediction, expected, rtol=1e-10)
 
 
 def test_top_importances(spark, sample_dir, fraud_tree):

@@ -15,14 +15,16 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
 def numbered(spark, rows: int) -> Numbered:
-    return Numbered(spark.range(rows).selectExpr("id as row_no", "pow(id % 17, 3) as amount", "id * 2D as time_seconds"), rows)
+    series = spark.range(rows).selectExpr("id as row_no", "pow(id % 17, 3) as amount", "id * 2D as time_seconds")
+    return Numbered(series, rows)
 
 
 def test_a_crowded_time_is_numbered_by_many_tasks(spark):
     rows = spark.range(9000).selectExpr("id as source_row_id", "if(id % 2 = 0, 5D, nullif(id % 11, 0)) as time_seconds")
     series = number_rows(rows, time_order())
     assert series.rows == 9000
-    assert_same_rows(series.frame, rows.withColumn("row_no", F.row_number().over(Window.orderBy(*time_order())) - F.expr("1L")))
+    place = F.row_number().over(Window.orderBy(*time_order())).cast("long")
+    assert_same_rows(series.frame, rows.withColumn("row_no", place - 1))
     assert max(row["count"] for row in series.frame.groupBy(F.input_file_name()).count().collect()) < 2000
 
 
@@ -46,7 +48,9 @@ def test_rolling_windows_are_whole_across_runs(spark, rows):
     assert found.time_delta.tolist() == [0] + [2] * (rows - 1)
 
 
-@pytest.mark.parametrize(("rows", "share", "train_rows"), [(0, 0.2, 0), (1, 0.2, 1), (2, 0.9, 1), (90, 0.3, 63), (14, 0.2, 11)])
+@pytest.mark.parametrize(
+    ("rows", "share", "train_rows"), [(0, 0.2, 0), (1, 0.2, 1), (2, 0.9, 1), (90, 0.3, 63), (14, 0.2, 11)]
+)
 def test_split_sizes(spark, rows, share, train_rows):
     split = split_by_time(numbered(spark, rows), share)
     assert split.train_rows == split.frame.where("split = 'train'").count() == train_rows

@@ -69,5 +69,6 @@ def test_covariance_keeps_its_precision_beside_a_huge_mean(table, columns, monke
     found = pair_moments(table, ["bell + 1e9", "gappy", "single"]).covariance()
     both = np.isfinite(columns["gappy"])
     assert found[0, 0] == pytest.approx(columns["bell"].var(ddof=1), rel=1e-7)
-    assert found[0, 1] == found[1, 0] == pytest.approx(np.cov(columns["bell"][both], columns["gappy"][both])[0, 1], rel=1e-5)
+    across = np.cov(columns["bell"][both], columns["gappy"][both])[0, 1]
+    assert found[0, 1] == found[1, 0] == pytest.approx(across, rel=1e-5)
     assert np.isnan(found[2]).all()

@@ -7,7 +7,9 @@ from txn_analytics.operators.sampling import fraud_rich_sample, undersample_majo
 
 def population(spark, rows: int):
     label = "case when id % 50 = 0 then 1 when id % 500 = 1 then 2 else 0 end"
-    return spark.range(rows).selectExpr("id as source_row_id", "double(nullif(id % 7, 0)) as time_seconds", f"{label} as class")
+    return spark.range(rows).selectExpr(
+        "id as source_row_id", "double(nullif(id % 7, 0)) as time_seconds", f"{label} as class"
+    )
 
 
 def test_undersampling_is_exact_even_and_independent_of_storage(spark):

@@ -7,6 +7,7 @@ import pytest
 
 from tests.builders import frame, transaction, transactions, updates
 from tests.comparison import assert_same_rows
+from txn_analytics.operators import joins
 from txn_analytics.plans.loading import (
     QUARANTINED_ROWS,
     QUARANTINED_UPDATES,
@@ -76,8 +77,10 @@ def test_snapshots_keep_every_bit_and_replace_each_other(spark, warehouse):
     assert_same_rows(warehouse.snapshot("numbers", rows).read(), rows, tolerance=0)
 
 
-def test_a_checked_load_accounts_for_every_row(spark, warehouse):
-    rows = [transaction(1), transaction(2), transaction(2), transaction(3), transaction(3, amount=math.nan), transaction(None)]
+@pytest.mark.parametrize("broadcast_rows", [0, joins.BROADCAST_ROWS], ids=["salted", "broadcast"])
+def test_a_checked_load_accounts_for_every_row(spark, warehouse, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    rows = [*map(transaction, [1, 2, 2, 3, None]), transaction(3, amount=math.nan)]
     load_checked(warehouse, frame(spark, "raw_transactions", rows))
     assert sorted(row.source_row_id for row in warehouse.table("raw_transactions").read().collect()) == [1, 3]
     reasons = [row.reason for row in warehouse.table("quarantined_rows", QUARANTINED_ROWS).read().collect()]

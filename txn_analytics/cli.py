@@ -38,6 +38,10 @@ def _settings(options: argparse.Namespace) -> TrainingSettings:
     return TrainingSettings(**{field.name: getattr(options, field.name) for field in fields(TrainingSettings)})
 
 
+def _interval(options: argparse.Namespace) -> float | None:
+    return None if options.once else options.every_minutes
+
+
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
     prepared = run_preparation(spark, options.input, options.warehouse, options.form)
     shown = {section: prepared.report[section] for section in ("quality", "checks")}
@@ -46,15 +50,15 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     training = run_training(spark, options.input, options.warehouse, options.form, _settings(options))
-    print(json.dumps({"best_classifier": training.summary["best_classifier"], "summary": training.summary_path}, indent=1))
+    best = training.summary["best_classifier"]
+    print(json.dumps({"best_classifier": best, "summary": training.summary_path}, indent=1))
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     adopt_histories(warehouse, options.input)
     arrivals = stream_input(spark, options.input, "raw_transactions")
-    every_minutes = None if options.once else options.every_minutes
-    loading.refresh_dashboard(arrivals, warehouse, every_minutes, _settings(options)).awaitTermination()
+    loading.refresh_dashboard(arrivals, warehouse, _interval(options), _settings(options)).awaitTermination()
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -70,7 +74,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         inputs.append(read_input(spark, options.input, "delivery_files"))
     if options.job == "alerts":
         inputs.append(SavedModels.read(spark, options.input, PROBABILITY_KINDS))
-    job(*inputs, Warehouse(spark, options.warehouse), None if options.once else options.every_minutes).awaitTermination()
+    job(*inputs, Warehouse(spark, options.warehouse), _interval(options)).awaitTermination()
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -114,6 +118,7 @@ def build_parser() -> argparse.ArgumentParser:
         trains.add_argument("--cluster-sample", type=int, default=DEFAULTS.cluster_sample)
         trains.add_argument("--majority-limit", type=int, help="train classifiers on this many honest rows at most")
         trains.add_argument("--regression-rows", type=int, help="give regressors only this many of the earliest rows")
+        trains.add_argument("--skip", dest="skipped_models", nargs="+", default=(), metavar="MODEL")
     for repeats, minutes in ((refresh, REFRESH_MINUTES), (stream, 1)):
         repeats.add_argument("--once", action="store_true", help="catch up and stop")
         repeats.add_argument("--every-minutes", type=float, default=minutes, help="default: %(default)s")

@@ -85,7 +85,7 @@ class Candidates(NamedTuple):
 
     rows: int
     total: float
-    level_targets: bool
+    targets_alike: bool
     features: np.ndarray
     thresholds: np.ndarray
     left_rows: np.ndarray
@@ -166,10 +166,10 @@ class _Level:
         sums, extremes = examples.blocks.reduce(summarize, _merge_tallies)
         rows, totals = sums.cumsum(axis=3)
         _, first, least, negated_greatest = extremes.T
-        level = np.maximum(first - least, -negated_greatest - first) <= 1e-8 + 1e-5 * np.abs(first)
+        alike = np.maximum(first - least, -negated_greatest - first) <= 1e-8 + 1e-5 * np.abs(first)
         return [
-            Candidates(int(count[0, -1]), float(total[0, -1]), bool(flat), features, edges, count[:, :-1], total[:, :-1])
-            for count, total, flat, features, edges in zip(rows, totals, level, self.features, thresholds)
+            Candidates(int(count[0, -1]), float(total[0, -1]), flat, features, edges, count[:, :-1], total[:, :-1])
+            for count, total, flat, features, edges in zip(rows, totals, alike.tolist(), self.features, thresholds)
         ]
 
 
@@ -225,7 +225,7 @@ class Grower:
         """The node as a leaf, or with its best split and its two children."""
         rows, total = candidates.rows, candidates.total
         leaf, gains = Node(total / rows, rows), candidates.gains(self._rules.gini)
-        if not self._may_split(node_no, rows) or candidates.level_targets or not gains.max() > _LEAST_GAIN:
+        if not self._may_split(node_no, rows) or candidates.targets_alike or not gains.max() > _LEAST_GAIN:
             return {node_no: leaf}
         best = np.unravel_index(self._rules.first_best(gains), gains.shape)
         left_rows, left_total = int(candidates.left_rows[best]), float(candidates.left_totals[best])

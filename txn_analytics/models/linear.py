@@ -103,9 +103,8 @@ class _LinearClassifier:
         return float(loss / count + fine), float(soft_loss / count + fine), step, float(downhill @ step / 2)
 
     def _model(self, examples: Examples, weights: np.ndarray) -> LinearModel:
-        return LinearModel(
-            features=examples.features, weights=weights[:-1].tolist(), bias=float(weights[-1]), link=self.link, cutoff=0.0
-        )
+        *slopes, bias = weights.tolist()
+        return LinearModel(features=examples.features, weights=slopes, bias=bias, link=self.link, cutoff=0.0)
 
 
 @dataclass(frozen=True, kw_only=True)

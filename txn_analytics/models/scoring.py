@@ -154,12 +154,12 @@ def score_rows(frame: DataFrame, models: Mapping[str, Model], keep: Sequence[str
     if not models:
         blank = ("double(null) as margin", "double(null) as score", "int(null) as predicted_class")
         return frame.where("false").selectExpr("string(null) as model_name", *keep, *blank)
-    margins = frame.select(*keep, *(model.margin().alias(f"margin_{index}") for index, model in enumerate(models.values())))
-    outputs = []
+    margins, outputs = [], []
     for index, (name, model) in enumerate(models.items()):
         margin = f"margin_{index}"
         score, verdict = LINKS[model.link].format(margin=margin), f"int({margin} >= {number(model.cutoff)})"
+        margins.append(model.margin().alias(margin))
         outputs += [F.lit(name), F.col(margin), F.expr(score), F.expr(verdict)]
     results = ("margin", "score", "predicted_class")
-    stacked = margins.select(*keep, F.stack(F.lit(len(models)), *outputs).alias("model_name", *results))
-    return stacked.select("model_name", *keep, *results)
+    stacked = F.stack(F.lit(len(models)), *outputs).alias("model_name", *results)
+    return frame.select(*keep, *margins).select(*keep, stacked).select("model_name", *keep, *results)

@@ -91,8 +91,10 @@ def best_single_splits(examples: Examples, train_rows: int) -> list[tuple]:
     rules = GrowthRules(gini=True, max_depth=1, min_rows=2)
     (root,) = Grower(examples, rules).candidates([Sapling(train_rows)], [(0, 1)])
     found = []
-    for feature, gains in enumerate(root.gains(gini=True)):
-        best = feature, rules.first_best(gains)
-        split = float(root.thresholds[best]), float(gains[best[1]]), int(root.left_rows[best]), int(root.left_totals[best])
-        found.append((examples.features[feature], *(split if gains.max() >= 0 else [None] * len(split))))
+    for name, gains, thresholds, rows, fraud in zip(
+        examples.features, root.gains(gini=True), root.thresholds, root.left_rows, root.left_totals
+    ):
+        best = rules.first_best(gains)
+        split = float(thresholds[best]), float(gains[best]), int(rows[best]), int(fraud[best])
+        found.append((name, *(split if gains[best] >= 0 else [None] * len(split))))
     return found

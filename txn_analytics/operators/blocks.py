@@ -40,7 +40,7 @@ def matrix_of(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def uniform_hash(numbers: np.ndarray, seed: int = 0) -> np.ndarray:
-    """For each whole number, a fraction in [0, 1) that looks random but depends only on it and the seed (SplitMix64)."""
+    """For each whole number, a random-looking fraction in [0, 1), fixed by it and the seed (SplitMix64)."""
     state = numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed)
     state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)

@@ -14,7 +14,8 @@ from txn_analytics.schemas import NUMBERS, VALUES
 
 def _rewrite(frame: DataFrame, changes: Mapping[str, str]) -> DataFrame:
     """Replace those of the named columns that ``frame`` has, keeping the column order."""
-    return frame.selectExpr(*(f"{changes[name]} as {name}" if name in changes else f"`{name}`" for name in frame.columns))
+    columns = (f"{changes[name]} as {name}" if name in changes else f"`{name}`" for name in frame.columns)
+    return frame.selectExpr(*columns)
 
 
 def mark_gaps(frame: DataFrame) -> DataFrame:

@@ -111,8 +111,10 @@ def estimate_roc_areas(verdicts: DataFrame, keys: Sequence[str] = BY_MODEL) -> D
     the area, by at most 0.0005 + 0.0001. That holds for scores of any range and with any ties.
     """
     levels = ", ".join(f"{(index + 0.5) / _STAND_INS}D" for index in range(_STAND_INS))
+    # Unusable rows are blanked rather than dropped, so that a model without any still gets its row.
+    blanked = (f"if({_RANKED}, {name}, null) as {name}" for name in ("actual_class", "score"))
     sketches = (
-        verdicts.selectExpr(*keys, f"if({_RANKED}, actual_class, null) as actual_class", f"if({_RANKED}, score, null) as score")
+        verdicts.selectExpr(*keys, *blanked)
         .groupBy(*keys, "actual_class")
         .agg(
             F.count("score").alias("class_rows"),

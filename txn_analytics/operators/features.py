@@ -48,7 +48,9 @@ class AmountStatistics:
             F.count("*").alias("n"), F.expr(steady_mean("amount")).alias("mean"), F.var_pop("amount").alias("var")
         )
         hours, cap = concurrently(
-            cleaned.sparkSession, moments.collect, lambda: column_quantiles(cleaned, ["amount"], [CAP_LEVEL], rows).at(0)
+            cleaned.sparkSession,
+            moments.collect,
+            lambda: column_quantiles(cleaned, ["amount"], [CAP_LEVEL], rows).at(0),
         )
         if not hours:
             return cls(None, None, None, {})

@@ -1,20 +1,23 @@
-"""A join for lookups by a key that most rows share."""
+"""Looking up a key that a large share of the rows may have in common."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 100_000
-SALTS = 64
+SALTS = 4096
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, lookup_rows: int, spread_by: str) -> DataFrame:
-    """Inner-join ``rows`` to a narrow ``lookup`` that is known to hold at most ``lookup_rows`` rows.
+def look_up(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, lookup_rows: int | None = None, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a narrow ``lookup`` that has one row per key; ``how`` is inner or a kind of left join.
 
-    A small lookup is broadcast. A larger one is repeated once per salt, and the rows of each key are
-    dealt over the salts by the column ``spread_by``, so no key ends up in a single task.
+    A lookup known to be small, by ``lookup_rows``, is broadcast. Otherwise each key's rows are dealt over
+    salts by the columns ``spread_by``, and the lookup is repeated for just the salts that occur. So a hot
+    key is split over thousands of tasks, while a key with one row is still looked up once.
     """
-    if lookup_rows <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), key)
+    if lookup_rows is not None and lookup_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, how)
     salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) as _salt")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) as _salt")
-    return salted.join(repeated, [key, "_salt"]).drop("_salt")
+    repeated = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")

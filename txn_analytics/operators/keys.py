@@ -1,10 +1,12 @@
 """Primary keys, which Parquet does not enforce: checking a load and merging versions of a row."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txn_analytics.operators.joins import look_up
 from txn_analytics.runtime import materialize
 
 
@@ -18,8 +20,9 @@ def check_constraints(rows: DataFrame, key: str, required: Sequence[str]) -> tup
     judged = rows.selectExpr("*", f"case {lacking} end as reason")
     complete = judged.where("reason is null").drop("reason")
     shared_keys = materialize(complete.groupBy(key).count().where("count > 1").select(key))
-    repeated = complete.join(shared_keys, key, "left_semi").withColumn("reason", F.lit("repeated_key"))
-    return complete.join(shared_keys, key, "left_anti"), judged.where("reason is not null").unionByName(repeated)
+    by_key = partial(look_up, complete, shared_keys, key, spread_by="*", lookup_rows=shared_keys.count())
+    repeated = by_key(how="left_semi").withColumn("reason", F.lit("repeated_key"))
+    return by_key(how="left_anti"), judged.where("reason is not null").unionByName(repeated)
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:

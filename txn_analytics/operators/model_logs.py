@@ -1,7 +1,7 @@
 """Logs of outside models, brought together with the transactions they speak of.
 
-Log rows with the same id are resent copies. The joins are on the transaction id, which is unique on the
-transaction side, so adaptive execution can split the partition of a transaction that is logged very often.
+Log rows with the same id are resent copies. One transaction may be logged very often, so its rows are
+either summed before they are joined to it, or salted.
 """
 
 from pyspark.sql import DataFrame
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from txn_analytics.functions.scalars import at_least_zero, finite, raw_hour_bucket
 from txn_analytics.operators.evaluation import CELLS, RATES, cell_counts
+from txn_analytics.operators.joins import look_up
 
 
 def logged_once(log: DataFrame, id_column: str, *columns: str) -> DataFrame:
-    """``model_name`` and ``columns`` of each logged entry, once. Only these columns are shuffled."""
-    return log.select(id_column, "model_name", *columns).distinct().drop(id_column)
+    """Id, ``model_name`` and ``columns`` of each logged entry, once. Only these columns are shuffled."""
+    return log.select(id_column, "model_name", *columns).distinct()
 
 
 def logged_verdicts(scores: DataFrame) -> DataFrame:
@@ -23,7 +24,8 @@ def logged_verdicts(scores: DataFrame) -> DataFrame:
 def logged_estimates(estimates: DataFrame, raw: DataFrame) -> DataFrame:
     """Each estimate beside its ``target``, the transaction's log amount; null if that is unknown."""
     targets = raw.selectExpr("source_row_id", f"log1p({at_least_zero(finite('amount'))}) as target")
-    paired = logged_once(estimates, "estimate_id", "source_row_id", "estimate").join(targets, "source_row_id", "left")
+    entries = logged_once(estimates, "estimate_id", "source_row_id", "estimate")
+    paired = look_up(entries, targets, "source_row_id", spread_by="estimate_id", how="left")
     return paired.selectExpr("model_name", "target", f"{finite('estimate')} as estimate")
 
 

@@ -47,7 +47,9 @@ def running_totals(frame: DataFrame, keys: Sequence[str], order: Column, terms:
     Sums run along ``order`` within the rows that share the non-null ``keys``; a group may be of any size.
     """
     ranged = materialize(frame.repartitionByRange(*keys, order).selectExpr("*", "spark_partition_id() as _range"))
-    range_sums = ranged.groupBy(*keys, "_range").agg(*(F.expr(f"sum({term}) as {name}") for name, term in terms.items()))
+    range_sums = ranged.groupBy(*keys, "_range").agg(
+        *(F.expr(f"sum({term}) as {name}") for name, term in terms.items())
+    )
     group = Window.partitionBy(*keys)
     earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = range_sums.select(

@@ -97,12 +97,8 @@ def sketched_quantile_table(
     frame: DataFrame, columns: Sequence[str], per_milles: Sequence[int] = PER_MILLES
 ) -> DataFrame:
     """Like ``exact_quantile_table``, but from one pass and off by less than 0.001 in rank."""
-    levels = [per_mille / 1000 for per_mille in per_milles]
-    sketched = (
-        _cells(frame, columns)
-        .groupBy("column_no")
-        .agg(F.count("value").alias("value_count"), F.percentile_approx("value", levels, _SKETCH_ACCURACY).alias("found"))
-    )
+    found = F.percentile_approx("value", [level / 1000 for level in per_milles], _SKETCH_ACCURACY).alias("found")
+    sketched = _cells(frame, columns).groupBy("column_no").agg(F.count("value").alias("value_count"), found)
     return (
         _for_every_column(sketched, columns, ["value_count"])
         .selectExpr("*", f"posexplode(array({', '.join(map(str, per_milles))})) as (level_no, per_mille)")

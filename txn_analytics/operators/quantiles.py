@@ -210,9 +210,7 @@ def _batch(rows: Sequence[tuple], schema: str) -> pa.RecordBatch:
 
 
 def _encode(histograms: Iterable[tuple[int, int, _Histogram]]) -> Batches:
-    rows = [
-        (group, origin, shift, cells.tobytes(), counts.tobytes()) for group, origin, (shift, cells, counts) in histograms
-    ]
+    rows = [(*key, part.shift, part.cells.tobytes(), part.counts.tobytes()) for *key, part in histograms]
     if rows:
         yield _batch(rows, _COUNTS_SCHEMA)
 

@@ -24,8 +24,8 @@ def backtest(models: SavedModels, raw: DataFrame, test_share: float = DEFAULTS.t
     metrics = dict.fromkeys(sorted(models.models), dict.fromkeys(_METRICS.names, 0))
     metrics |= {row.model_name: row for row in classifier_metrics(materialize(verdicts)).collect()}
     best = max(metrics, key=lambda name: metrics[name]["f1_value"], default=None)
-    rows = [
-        (name, sum(row[cell] for cell in CONFUSION_COUNTS.names), *(row[column] for column in _METRICS.names), name == best)
-        for name, row in metrics.items()
-    ]
+    rows = []
+    for name, figures in metrics.items():
+        test_rows = sum(figures[cell] for cell in CONFUSION_COUNTS.names)
+        rows.append((name, test_rows, *(figures[column] for column in _METRICS.names), name == best))
     return small_frame(raw.sparkSession, rows, BACKTEST_RESULTS)

@@ -24,21 +24,11 @@ from txn_analytics.operators.evaluation import ThresholdSweep, estimate_errors,
 from txn_analytics.operators.ordering import Numbered
 from txn_analytics.operators.splits import Fold, expanding_folds
 from txn_analytics.runtime import concurrently, materialize, small_frame
-from txn_analytics.schemas import BOOLEAN, CONFUSION_COUNTS, DETECTION_RATES, LONG, STRING, doubles, struct
-from txn_analytics.settings import DEFAULTS, TrainingSettings
+from txn_analytics.schemas import BOOLEAN, CONFUSION_COUNTS, DETECTION_RATES, DOUBLE, INT, LONG, STRING, doubles, struct
+from txn_analytics.settings import CLASSIFIERS, DEFAULTS, REGRESSORS, TrainingSettings
 from txn_analytics.sources.warehouse import Warehouse
 
-# The compared models, in the order that breaks ties.
-CLASSIFIERS = (
-    "logistic_regression",
-    "decision_tree_classifier",
-    "random_forest_classifier",
-    "linear_svm",
-    "knn_classifier",
-    "adaboost_classifier",
-)
-REGRESSORS = ("linear_regression", "decision_tree_regressor", "random_forest_regressor", "gradient_boosting_regressor")
-# This one has no parameters to fit: its model is the training set.
+# This classifier has no parameters to fit: its model is the training set.
 NEIGHBOR_VOTE = "knn_classifier"
 
 _SIZES = struct(model_name=STRING, train_rows=LONG, test_rows=LONG)
@@ -46,6 +36,9 @@ _VERDICT_METRICS = struct(CONFUSION_COUNTS, doubles("accuracy"), DETECTION_RATES
 _ERRORS = doubles("mse_value", "rmse_value", "mae_value", "r2_value")
 CLASSIFIER_RESULTS = struct(_SIZES, doubles("cv_f1"), _VERDICT_METRICS, doubles("roc_auc_value"), is_best=BOOLEAN)
 REGRESSOR_RESULTS = struct(_SIZES, doubles("cv_r2"), _ERRORS)
+FOLD_RESULTS = struct(
+    model_name=STRING, fold=INT, train_rows=LONG, validation_rows=LONG, metric_name=STRING, metric_value=DOUBLE
+)
 
 _BY_FOLD = ("model_name", "train_rows")
 
@@ -78,7 +71,7 @@ def fit_models(
     with matrix.examples() as examples:
         fits = (partial(estimator.fit, examples, sizes) for estimator in chosen.values())
         fitted = concurrently(matrix.split.frame.sparkSession, *fits)
-    return [dict(zip(chosen, models)) for models in zip(*fitted)]
+    return [{name: models[place] for name, models in zip(chosen, fitted)} for place in range(len(sizes))]
 
 
 def keep_and_score(warehouse: Warehouse, matrix: ModelMatrix, name: str, model: Model) -> DataFrame:
@@ -154,13 +147,15 @@ def compare_classifiers(features: Numbered, settings: TrainingSettings = DEFAULT
     """Judge the six fraud classifiers. The best is the first with the highest F1 on the test rows."""
     matrix = fraud_matrix(features, settings)
     folds, holdout = expanding_folds(matrix.split.train_rows, settings.folds), matrix.split.holdout
-    scores, models = _score_folds(matrix, CLASSIFIERS, [*folds, holdout], settings)
+    scores, models = _score_folds(matrix, settings.compared(CLASSIFIERS), [*folds, holdout], settings)
     scores = materialize(scores)
     # Rounding lets scores tie that differ only by the order of additions.
     tested = scores.where(f"train_rows = {holdout.train_rows}").selectExpr(
         "model_name", "label as actual_class", "round(score, 12) as score"
     )
-    metrics, sweep = concurrently(scores.sparkSession, lambda: _fold_metrics(scores, "label"), lambda: ThresholdSweep(tested))
+    metrics, sweep = concurrently(
+        scores.sparkSession, lambda: _fold_metrics(scores, "label"), lambda: ThresholdSweep(tested)
+    )
     areas = dict(sweep.areas().collect())
     results = [
         {
@@ -170,7 +165,7 @@ def compare_classifiers(features: Numbered, settings: TrainingSettings = DEFAULT
             "roc_auc_value": areas.get(name, 0.0),
             "is_best": False,
         }
-        for name in CLASSIFIERS
+        for name in settings.compared(CLASSIFIERS)
     ]
     max(results, key=lambda result: result["f1_value"])["is_best"] = True
     return _comparison(matrix, models, results, roc_points=sweep.roc_points())
@@ -180,7 +175,7 @@ def compare_regressors(features: Numbered, settings: TrainingSettings = DEFAULTS
     """Judge the four regressors of the log amount."""
     matrix = amount_matrix(features, settings)
     folds, holdout = expanding_folds(matrix.split.train_rows, settings.folds), matrix.split.holdout
-    scores, models = _score_folds(matrix, REGRESSORS, [*folds, holdout], settings)
+    scores, models = _score_folds(matrix, settings.compared(REGRESSORS), [*folds, holdout], settings)
     metrics = _fold_metrics(scores, matrix.target)
     results = [
         {
@@ -188,7 +183,7 @@ def compare_regressors(features: Numbered, settings: TrainingSettings = DEFAULTS
             "model_name": name,
             "cv_r2": _mean_or_zero([metrics[name, fold.train_rows]["r2_value"] for fold in folds]),
         }
-        for name in REGRESSORS
+        for name in settings.compared(REGRESSORS)
     ]
     return _comparison(matrix, models, results)
 
@@ -204,5 +199,4 @@ def fold_scores(matrix: ModelMatrix, names: Sequence[str], settings: TrainingSet
             for name in names
             for number, (size, end) in enumerate(folds, start=1)
         ]
-    schema = "model_name string, fold int, train_rows long, validation_rows long, metric_name string, metric_value double"
-    return small_frame(matrix.split.frame.sparkSession, rows, schema)
+    return small_frame(matrix.split.frame.sparkSession, rows, FOLD_RESULTS)

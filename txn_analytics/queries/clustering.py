@@ -7,12 +7,13 @@ from txn_analytics.models.linkage import average_linkage
 from txn_analytics.models.store import save_projection
 from txn_analytics.plans.clustering import CLUSTERS, PLANE, Segments, analyse_sample, project, segment_plane
 from txn_analytics.queries.common import NORMALIZED_SQL, each, feature_rows, raw_rows
-from txn_analytics.runtime import materialize, small_frame
+from txn_analytics.runtime import materialize, scratch_scope, small_frame
 from txn_analytics.schemas import SEGMENT_FEATURES
 from txn_analytics.sources.inputs import read_input
 from txn_analytics.sources.warehouse import Warehouse
 
 
+@scratch_scope()
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two principal directions of the 16 clustering features over all transactions."""
     _, projection = project(feature_rows(spark, data_dir).frame)
@@ -21,7 +22,8 @@ def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
         for component, (loadings, explained) in enumerate(zip(projection.loadings, projection.explained), start=1)
         for feature, loading in zip(projection.scaler.features, loadings)
     ]
-    return small_frame(spark, rows, "component int, feature_name string, loading double, explained_variance_ratio double")
+    schema = "component int, feature_name string, loading double, explained_variance_ratio double"
+    return small_frame(spark, rows, schema)
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +48,7 @@ def hierarchical_clusters_all_rows(spark: SparkSession, data_dir: str) -> DataFr
     return average_linkage(features._replace(frame=points), PLANE, CLUSTERS).drop("row_no")
 
 
+@scratch_scope()
 def cluster_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scatter view's fraud-rich sample with its projection and both clusterings, as exported to CSV."""
     analysed = analyse_sample(feature_rows(spark, data_dir).frame)

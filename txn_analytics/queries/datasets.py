@@ -11,7 +11,7 @@ from txn_analytics.operators.ordering import Numbered, number_rows, time_order
 from txn_analytics.operators.sampling import fraud_rich_sample, undersample_majority
 from txn_analytics.operators.splits import assign_folds, earliest, split_by_time
 from txn_analytics.queries.common import FEATURES_SQL, TIME_ORDERED_SQL, VALUE_LIST, each, feature_rows, normalized_rows
-from txn_analytics.schemas import CLASSIFICATION_FEATURES, REGRESSION_FEATURES
+from txn_analytics.schemas import CLASSIFICATION_FEATURES, NUMBERS, REGRESSION_FEATURES
 from txn_analytics.settings import DEFAULTS, REGRESSION_ROWS
 from txn_analytics.sources.warehouse import Warehouse
 
@@ -68,7 +68,8 @@ def _keep_scaler(spark: SparkSession, matrix: ModelMatrix) -> DataFrame:
 def _matrix_sql(target: str, features: Sequence[str]) -> str:
     standardized = """coalesce(
         ({0} - avg({0}) filter (train) over ())
-        / if(min({0}) filter (train) over () = max({0}) filter (train) over (), 1, stddev_pop({0}) filter (train) over ()),
+        / if(min({0}) filter (train) over () = max({0}) filter (train) over (),
+             1, stddev_pop({0}) filter (train) over ()),
         0) as {0}"""
     return f"""
     select source_row_id, row_no, if(train, 'train', 'test') as split, {target}, {each(standardized, features)}
@@ -104,7 +105,7 @@ def train_fitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
 TRAIN_FITTED_FEATURES_SQL = f"""
 with filled as (
     select source_row_id, split, split = 'train' as train,
-           {each("greatest(coalesce({0}, median({0}) filter (train) over (), 0), 0) as {0}", ["time_seconds", "amount"])}
+           {each("greatest(coalesce({0}, median({0}) filter (train) over (), 0), 0) as {0}", NUMBERS[:2])}
     from ({TIME_ORDERED_SQL})
 ),
 hours as (

@@ -14,6 +14,7 @@ from txn_analytics.operators.evaluation import (
 from txn_analytics.operators.model_logs import logged_estimates, logged_once, logged_verdicts, metrics_by_hour
 from txn_analytics.plans.history import adopt_histories, record_logged_models
 from txn_analytics.queries.common import NORMALIZED_SQL, raw_rows
+from txn_analytics.runtime import scratch_scope
 from txn_analytics.sources.inputs import read_input
 from txn_analytics.sources.warehouse import Warehouse
 
@@ -152,6 +153,7 @@ group by model_name
 """
 
 
+@scratch_scope()
 def model_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the logged models, append them to a stored copy of the model history and return that."""
     warehouse = Warehouse.scratch(spark)

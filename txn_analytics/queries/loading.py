@@ -3,16 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txn_analytics.plans.loading import ingest_deliveries, load_checked, load_transactions, merge_updates
-from txn_analytics.queries.common import FINITE, MEASURE_LIST, NORMALIZED_SQL, VALUE_LIST, each, normalized_rows, raw_rows
+from txn_analytics.queries.common import (
+    FINITE,
+    MEASURE_LIST,
+    NORMALIZED_SQL,
+    VALUE_LIST,
+    each,
+    normalized_rows,
+    raw_rows,
+)
+from txn_analytics.runtime import scratch_scope
 from txn_analytics.schemas import NUMBERS, RAW_TRANSACTIONS, TRANSACTIONS
-from txn_analytics.sources.deliveries import Deliveries
+from txn_analytics.sources.deliveries import Deliveries, malformed
 from txn_analytics.sources.inputs import read_input
 from txn_analytics.sources.warehouse import Warehouse
 
 _CELL = '"(?:[^"]|"")*"|[^",]*'
 _CELLS = f"""
 if(regexp_full_match({{0}}, '(?:{_CELL})(?:,(?:{_CELL}))*'),
-   [if(cell[1] = '"', replace(cell[2:-2], '""', '"'), cell) for cell in regexp_extract_all({{0}} || ',', '({_CELL}),', 1)],
+   [if(cell[1] = '"', replace(cell[2:-2], '""', '"'), cell)
+    for cell in regexp_extract_all({{0}} || ',', '({_CELL}),', 1)],
    null)
 """
 _PARSED_DELIVERIES = f"""
@@ -68,6 +78,7 @@ from (select distinct delivery_id from delivery_files) left join chosen using (d
 """
 
 
+@scratch_scope()
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the chosen files, each by its own header, into one typed and numbered raw table, and read it back."""
     warehouse = Warehouse.scratch(spark)
@@ -96,6 +107,38 @@ group by all
 """
 
 
+def refused_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offered files that can never be chosen, each with the reason, for their senders to repair."""
+    return Deliveries.from_tables(spark, data_dir).refused_files()
+
+
+REFUSED_FILES_SQL = f"""{_PARSED_DELIVERIES}
+select file_id, delivery_id, source_name, file_name,
+       case when source_name not in ('local', 'download', 'mirror') then 'unknown_source'
+            when header_line is null then 'no_header'
+            when names is null then 'broken_quoting'
+            when required is distinct from 30 then 'missing_column' end as reason
+from headers left join (
+    select file_id, count_if(column_name != 'time_seconds') as required from header_columns group by file_id
+) using (file_id)
+where reason is not null
+"""
+
+
+def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the chosen files that ingestion keeps out, each with the reason."""
+    deliveries = Deliveries.from_tables(spark, data_dir)
+    return malformed(deliveries.catalogue.split(deliveries.lines))
+
+
+QUARANTINED_LINES_SQL = f"""{_PARSED_DELIVERIES}
+select file_id, line_id, line_text,
+       if({_CELLS.format("line_text")} is null, 'broken_quoting', 'too_many_cells') as reason
+from delivery_lines semi join chosen using (file_id) anti join accepted using (line_id)
+where trim(line_text, ' ') != ''
+"""
+
+
 def stored_raw_rows(warehouse: Warehouse) -> DataFrame:
     return warehouse.table("raw_transactions").read().selectExpr(*RAW_TRANSACTIONS.names)
 

@@ -8,15 +8,19 @@ from txn_analytics.models.neighbors import NeighborIndex, vote
 from txn_analytics.models.scoring import LinearModel, Model, TreeEnsemble, top_features
 from txn_analytics.models.thresholds import candidate_table
 from txn_analytics.models.trees import THRESHOLD_SAMPLE, DecisionTree, best_single_splits
-from txn_analytics.plans.experiments import REGRESSORS, Estimator, estimators, fit_models, keep_and_score
+from txn_analytics.plans.experiments import Estimator, estimators, fit_models, keep_and_score
 from txn_analytics.queries.common import cells_sql, feature_rows, raw_rows
 from txn_analytics.queries.datasets import CLASSIFICATION_MATRIX_SQL
-from txn_analytics.runtime import small_frame
+from txn_analytics.runtime import scratch_scope, small_frame
 from txn_analytics.schemas import CLASSIFICATION_FEATURES, VALUES
+from txn_analytics.settings import REGRESSORS
 from txn_analytics.sources.warehouse import Warehouse
 
 
-def _train(spark: SparkSession, data_dir: str, name: str, estimator: Estimator | None = None) -> tuple[Model, DataFrame]:
+@scratch_scope()
+def _train(
+    spark: SparkSession, data_dir: str, name: str, estimator: Estimator | None = None
+) -> tuple[Model, DataFrame]:
     """Fit one model, by default the compared one of that name; keep it and return it with its test scores."""
     matrix = (amount_matrix if name in REGRESSORS else fraud_matrix)(feature_rows(spark, data_dir))
     (fitted,) = fit_models(matrix, {name: estimator or estimators()[name]})
@@ -43,7 +47,7 @@ def _estimates(scores: DataFrame) -> DataFrame:
 
 def _thresholds_sql(cells: str) -> str:
     return f"""
-    with sorted as (select column_name, list(x order by x) as xs from ({cells}) where x is not null group by column_name),
+    with sorted as (select column_name, list(x order by x) as xs from ({cells}) where x is not null group by all),
     places as (select *, [(len(xs) - 1) * level for level in range(9, 82, 8)] as ninetieths from sorted)
     select distinct column_name, unnest(if(list_unique(xs) <= 10, list_distinct(xs), [
         xs[p // 90 + 1] + (xs[(p + 89) // 90 + 1] - xs[p // 90 + 1]) * (p % 90 / 90) for p in ninetieths
@@ -63,6 +67,7 @@ from ({_thresholds_sql(cells_sql("from raw_transactions", VALUES))})
 """
 
 
+@scratch_scope()
 def feature_split_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the best single split on each feature separates fraud from honest training rows."""
     matrix = fraud_matrix(feature_rows(spark, data_dir))
@@ -73,7 +78,9 @@ def feature_split_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BEST_SINGLE_SPLITS_SQL = f"""
-with cells as ({cells_sql(f"from ({CLASSIFICATION_MATRIX_SQL}) where split = 'train'", CLASSIFICATION_FEATURES, "label,")}),
+with cells as (
+    from ({cells_sql(CLASSIFICATION_MATRIX_SQL, CLASSIFICATION_FEATURES, "label, split,")}) where split = 'train'
+),
 sides as (
     select column_name, threshold, count(*) as n, avg(label) as p,
            count(*) filter (x <= threshold + 1e-9) as left_rows,
@@ -106,6 +113,7 @@ def linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return _weights(spark, _train(spark, data_dir, "linear_svm")[0])
 
 
+@scratch_scope()
 def _converged(spark: SparkSession, data_dir: str, name: str, estimator: LogisticRegression | LinearSvm) -> DataFrame:
     matrix = fraud_matrix(feature_rows(spark, data_dir))
     with matrix.examples() as examples:
@@ -178,6 +186,7 @@ def gradient_boosting_regressor(spark: SparkSession, data_dir: str) -> DataFrame
     return _estimates(_train(spark, data_dir, "gradient_boosting_regressor")[1])
 
 
+@scratch_scope()
 def feature_importance_top15(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 features that the fraud tree, and the fraud forest, rely on most."""
     chosen = {name: estimators()[name] for name in ("decision_tree_classifier", "random_forest_classifier")}

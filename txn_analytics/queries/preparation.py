@@ -20,7 +20,7 @@ from txn_analytics.queries.common import (
     raw_rows,
 )
 from txn_analytics.queries.loading import INGESTED_ROWS_SQL
-from txn_analytics.runtime import concurrently, small_frame
+from txn_analytics.runtime import concurrently, scratch_scope, small_frame
 from txn_analytics.schemas import CLASSIFICATION_FEATURES, FEATURES, TRANSACTIONS
 from txn_analytics.sources.warehouse import Warehouse
 
@@ -53,6 +53,7 @@ def data_preparation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 DELIVERED_FEATURES_SQL = features_sql(cleaned_sql(INGESTED_ROWS_SQL))
 
 
+@scratch_scope()
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the raw transactions without repeats, gaps and negative values, numbered by time."""
     table = Warehouse.scratch(spark).table("cleaned_transactions")
@@ -60,6 +61,7 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().selectExpr(*TRANSACTIONS.names)
 
 
+@scratch_scope()
 def _warehouse_with_features(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     warehouse.table("feature_store").replace(derive_features(clean(raw_rows(spark, data_dir))).frame)
@@ -71,6 +73,7 @@ def feature_store_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return _warehouse_with_features(spark, data_dir).table("feature_store").read().selectExpr(*FEATURES.names)
 
 
+@scratch_scope()
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the validation report of the three stages as JSON, and return its figures and checks as one row."""
     cleaned = clean(raw_rows(spark, data_dir))

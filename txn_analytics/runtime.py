@@ -59,7 +59,10 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove what is materialized within the block when it ends, so that long-running jobs leave nothing behind."""
+    """Remove what is materialized within a block, or a decorated function, when it ends.
+
+    Whatever outlives the scope must have been stored or collected by then.
+    """
     folders: list[OwnLocation] = []
     token = _scratch_owner.set(folders)
     try:

@@ -1,7 +1,19 @@
 """What a user may tune about a training run."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+# The compared models, in the order that breaks ties.
+CLASSIFIERS = (
+    "logistic_regression",
+    "decision_tree_classifier",
+    "random_forest_classifier",
+    "linear_svm",
+    "knn_classifier",
+    "adaboost_classifier",
+)
+REGRESSORS = ("linear_regression", "decision_tree_regressor", "random_forest_regressor", "gradient_boosting_regressor")
+
 # Customary sizes of the two optional reductions of the training data.
 MAJORITY_LIMIT = 12_000
 REGRESSION_ROWS = 40_000
@@ -21,6 +33,7 @@ class TrainingSettings:
         cluster_sample: Number of transactions in the scatter view.
         majority_limit: If set, classifiers train on all fraud and at most this many honest rows.
         regression_rows: If set, regressors use only this many of the earliest transactions.
+        skipped_models: Models to leave out of the comparisons, such as the neighbour vote on huge tables.
     """
 
     seed: int = 42
@@ -30,6 +43,7 @@ class TrainingSettings:
     cluster_sample: int = 300
     majority_limit: int | None = None
     regression_rows: int | None = None
+    skipped_models: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if not 0 < self.test_share < 1:
@@ -40,6 +54,13 @@ class TrainingSettings:
             value = getattr(self, name)
             if value is not None and value <= 0:
                 raise ValueError(f"{name} must be positive, got {value}")
+        if unknown := set(self.skipped_models) - {*CLASSIFIERS, *REGRESSORS}:
+            raise ValueError(f"there are no models named {sorted(unknown)}")
+        if not self.compared(CLASSIFIERS) or not self.compared(REGRESSORS):
+            raise ValueError("at least one classifier and one regressor must remain")
+
+    def compared(self, names: Sequence[str]) -> list[str]:
+        return [name for name in names if name not in self.skipped_models]
 
 
 DEFAULTS = TrainingSettings()

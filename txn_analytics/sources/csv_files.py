@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txn_analytics.operators.joins import join_lookup
+from txn_analytics.operators.joins import look_up
 from txn_analytics.runtime import materialize, small_frame
 from txn_analytics.sources.deliveries import SOURCES, Deliveries
 from txn_analytics.sources.files import Location
@@ -57,7 +57,7 @@ def read_offers(spark: SparkSession, offers: Sequence[Offer]) -> Deliveries:
         "file_id long, delivery_id long, source_name string, file_name string, uri string",
     )
     numbered = _numbered_lines(spark, present)
-    lines = join_lookup(numbered, files.select("uri", "file_id"), "uri", len(offers), spread_by="line_id")
+    lines = look_up(numbered, files.select("uri", "file_id"), "uri", spread_by="line_id", lookup_rows=len(offers))
     headers = lines.where("split_start = 0 and line_id = 1").selectExpr("file_id", "line_text as header_line")
     return Deliveries(
         files.join(headers, "file_id", "left").drop("uri"),

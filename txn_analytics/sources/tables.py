@@ -120,7 +120,8 @@ class StoredTable:
             return
         before = self._manifest()
         kept = {name: part for name, part in before.folders.items() if replaced is not None and part not in replaced}
-        added = self._write(self._conform(rows), OwnLocation.new(self.spark, f"{self._root.path}/{before.version + 1:08d}"))
+        target = OwnLocation.new(self.spark, f"{self._root.path}/{before.version + 1:08d}")
+        added = self._write(self._conform(rows), target)
         self._publish(before, kept | added, batch)
         # A stream would otherwise fill the disk. Only what this object wrote is removed, and only once
         # it is two versions old, so that running readers can finish.
@@ -140,7 +141,9 @@ class StoredTable:
     def _write(self, rows: DataFrame, target: OwnLocation) -> dict[str, int | None]:
         """Write ``rows`` and return the new folders, relative to the table, with their partitions."""
         spec, name = self.spec, target.path.rpartition("/")[2]
-        writer = rows.selectExpr("*", f"{spec.partition} as part").write.partitionBy("part") if spec.partition else rows.write
+        writer = rows.write
+        if spec.partition:
+            writer = rows.selectExpr("*", f"{spec.partition} as part").write.partitionBy("part")
         writer.options(**_FORMAT_OPTIONS[spec.file_format]).save(target.path, spec.file_format)
         if not spec.partition:
             self._written[name] = target

@@ -160,7 +160,9 @@ def raise_alerts(
 def track_classifiers(scores: DataFrame, warehouse: Warehouse, every_minutes: float | None = None) -> StreamingQuery:
     """Keep ``daily_model_metrics`` from a log of verdicts. A late verdict counts for the day it was given."""
     keys = ["model_name", "score_date"]
-    verdicts = scores.selectExpr("score_id", "model_name", "date(scored_at) as score_date", "actual_class", "predicted_class")
+    verdicts = scores.selectExpr(
+        "score_id", "model_name", "date(scored_at) as score_date", "actual_class", "predicted_class"
+    )
     metrics = (
         _first_of_each(verdicts, ["score_id"])
         .groupBy(*keys)
