@@ -12,7 +12,9 @@ from txn_analytics.sources.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
+    """A local session that, like a cluster, gives a failed task a second attempt."""
+    options = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    session = build_session("local[*,2]", options)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

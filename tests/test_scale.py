@@ -4,12 +4,13 @@ import re
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.builders import odd_examples, plain_matrix
 from tests.comparison import assert_same_rows
 from txn_analytics.models.trees import RandomForest
-from txn_analytics.operators import distinct
+from txn_analytics.operators import blocks, distinct
 from txn_analytics.operators.joins import look_up
 from txn_analytics.operators.keys import latest_versions
 from txn_analytics.queries import datasets, evaluation, loading, profiling
@@ -64,7 +65,14 @@ def test_distinct_values_are_counted_across_many_buckets(spark, monkeypatch):
     assert dict(counts.collect()) == {0: 2001, 1: 351}
 
 
-def test_a_fit_gives_the_same_model_when_the_cached_rows_are_lost_midway(spark, monkeypatch):
+def test_a_fit_gives_the_same_model_when_tasks_die_and_the_cached_rows_are_lost(spark, monkeypatch):
+    joined = blocks._joined
+
+    def dying(matrices):
+        yield from joined(matrices)
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 2:
+            raise RuntimeError("executor lost")
+
     x, labels, _ = odd_examples(600)
     matrix, forest = plain_matrix(spark, x, labels), RandomForest(True, trees=3, max_depth=3, min_rows=20)
     with matrix.examples() as examples:
@@ -72,5 +80,6 @@ def test_a_fit_gives_the_same_model_when_the_cached_rows_are_lost_midway(spark,
         frames = type(examples.blocks.frame)
         collect = frames.collect
         monkeypatch.setattr(frames, "collect", lambda frame: spark.catalog.clearCache() or collect(frame))
+        monkeypatch.setattr(blocks, "_joined", dying)
         (refitted,) = forest.fit(examples, [480])
     assert refitted == undisturbed and np.ptp(refitted.predict(x.T)) > 0

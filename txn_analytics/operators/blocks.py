@@ -57,33 +57,24 @@ class Blocks:
     """A table whose partitions reach tasks as matrices of shape (columns, rows), with NaN for null."""
 
     frame: DataFrame
-    width: int
     partitions: int
-    decode: Callable[[Batches], Iterator[np.ndarray]]
+    decode: Callable[[pa.RecordBatch], np.ndarray]
 
     @classmethod
     def of(cls, frame: DataFrame, columns: Sequence[str]) -> "Blocks":
         """The given columns or SQL expressions of ``frame``, which should be cheap to read again."""
         numbers = frame.selectExpr(*(f"double({column}) as c{index}" for index, column in enumerate(columns)))
-        return cls(numbers, len(columns), numbers.rdd.getNumPartitions(), _stack_columns)
+        return cls(numbers, numbers.rdd.getNumPartitions(), _from_columns)
 
     @contextmanager
     def cached(self) -> Iterator["Blocks"]:
-        """The same blocks, kept ready-made on the executors for an algorithm that makes many passes."""
-        width = self.width
+        """The same blocks, cached on the executors for an algorithm that makes many passes.
 
-        def pack(blocks: Iterable[np.ndarray]) -> Batches:
-            for block in blocks:
-                yield pa.record_batch({"block": [block.tobytes()]})
-
-        def unpack(batches: Batches) -> Iterator[np.ndarray]:
-            for batch in batches:
-                for block in batch.column(0):
-                    yield np.frombuffer(block.as_buffer()).reshape(width, -1)
-
-        packed = self.map(pack, "block binary").persist()
+        A row is cached as one string of bytes, which the JVM hands on without converting cell by cell.
+        """
+        packed = self.map(lambda blocks: map(_packed, blocks), "packed binary").persist()
         try:
-            yield Blocks(packed, width, self.partitions, unpack)
+            yield Blocks(packed, self.partitions, _from_packed)
         finally:
             packed.unpersist()
 
@@ -96,7 +87,7 @@ class Blocks:
             # Exempting the imported libraries, once, makes that next to free.
             if not gc.get_freeze_count():
                 gc.freeze()
-            return task(decode(batches))
+            return task(_joined(decode(batch) for batch in batches if batch.num_rows))
 
         return self.frame.mapInArrow(run, schema)
 
@@ -118,16 +109,31 @@ class Blocks:
         return reduce(merge, summaries) if summaries else None
 
 
-def _stack_columns(batches: Batches) -> Iterator[np.ndarray]:
+def _from_columns(batch: pa.RecordBatch) -> np.ndarray:
+    return np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+
+
+def _packed(block: np.ndarray) -> pa.RecordBatch:
+    row_type, buffers = pa.binary(block.itemsize * len(block)), [None, pa.py_buffer(block.T.copy())]
+    return pa.record_batch({"packed": pa.Array.from_buffers(row_type, block.shape[1], buffers).cast(pa.binary())})
+
+
+def _from_packed(batch: pa.RecordBatch) -> np.ndarray:
+    (packed,) = batch.columns
+    return np.frombuffer(packed.buffers()[2][: packed.total_values_length]).reshape(len(packed), -1).T
+
+
+def _joined(matrices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Matrices side by side, ``BLOCK_ROWS`` or so at a time, with each column's values contiguous."""
     pieces, rows = [], 0
-    for batch in batches:
-        pieces.append(np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]))
-        rows += batch.num_rows
+    for matrix in matrices:
+        pieces.append(matrix)
+        rows += matrix.shape[1]
         if rows >= BLOCK_ROWS:
-            yield np.hstack(pieces)
+            yield np.concatenate(pieces, axis=1, out=np.empty((len(matrix), rows)))
             pieces, rows = [], 0
-    if rows:
-        yield np.hstack(pieces)
+    if pieces:
+        yield np.concatenate(pieces, axis=1, out=np.empty((len(pieces[0]), rows)))
 
 
 def _merged(summaries: Iterator[Any], merge: Callable[[Any, Any], Any]) -> Batches:
