@@ -17,6 +17,7 @@ from txn_analytics.plans.loading import (
 )
 from txn_analytics.runtime import collect_at_most, materialize, scratch_scope, shared_folder, small_frame
 from txn_analytics.schemas import LONG, STRING, struct
+from txn_analytics.sources.files import Documents
 from txn_analytics.sources.tables import Batch, StoredTable, TableSpec
 
 SPEC = TableSpec(struct(id=LONG, note=STRING), defaults={"note": "'none'"})
@@ -70,6 +71,14 @@ def test_documents_are_valid_json_and_never_overwritten(warehouse):
         documents.add({}, version=1)
 
 
+def test_documents_of_earlier_runs_outlive_the_pruning_of_own_ones(spark, tmp_path):
+    Documents(spark, str(tmp_path)).add({"run": "earlier"})
+    documents = Documents(spark, str(tmp_path), keep_own=2)
+    for number in range(4):
+        documents.add({"run": number})
+    assert [int(path.stem) for path in sorted(tmp_path.glob("*.json"))] == [1, 4, 5]
+
+
 def test_snapshots_keep_every_bit_and_replace_each_other(spark, warehouse):
     values = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -2e-3, 1e23, None]
     rows = small_frame(spark, enumerate(values), "id long, value double").repartition(3)

@@ -6,6 +6,9 @@ matrix product per block. The steps are then replayed with those gradients, corr
 from the guess by the measured curvature, and the result is the next guess. A path that reproduces
 itself is, by induction over its steps, the path of plain gradient descent; curvature only decides how
 soon that happens. This is the parallel-in-time (parareal) iteration of Lions, Maday and Turinici.
+
+The worst case is one pass per step. The hinge loss comes near it when fraud is common, because the
+weights then jitter from step to step in a way that no guess foresees.
 """
 
 from collections.abc import Sequence
@@ -21,6 +24,9 @@ _SETTLED, _SETTLED_AT_HINGE = 1e-9, 1e-12
 # While replays move the weights by more than this, the guess is rough, and gradients are measured only at knots.
 _ROUGH, _ROUGH_PASSES = 1e-2, 8
 _FEW_KNOTS, _KNOTS = 8, 24
+# A path that is not settled after this many passes is erratic, as when many rows hover at the hinge's
+# kink. Looking far ahead is then wasted, so passes cover only a few times the steps that the last one gained.
+_FULL_PASSES, _SHORTEST_LOOK = 24, 12
 # Beyond this many rows, curvature is estimated from every few of them. Gradients always use all.
 _CURVATURE_ROWS, _LONGEST_STRIDE = 2_000_000, 16
 # Half the width, in margin, over which the hinge's kink is spread to give it a curvature.
@@ -131,17 +137,23 @@ class _Path:
     weights: np.ndarray
     curvatures: np.ndarray | None = None
     settled: int = 0
+    gained: int = 0
     passes: int = 0
     moved: float = np.inf
     rough: bool = True
 
+    def horizon(self) -> int:
+        """The step up to which the next pass looks."""
+        ahead = self.descent.steps if self.passes < _FULL_PASSES else max(4 * self.gained, _SHORTEST_LOOK)
+        return min(self.settled + ahead, self.descent.steps)
+
     def next_probe(self) -> _Probe:
         # Knots lie closer together at the start, where the weights move fastest. Once the guess hardly
         # moves, the curvature measured before stays good enough.
-        count = 1 if not self.passes else _FEW_KNOTS if self.moved > 10 * _ROUGH else _KNOTS
-        span = self.descent.steps - 1 - self.settled
+        span = self.horizon() - 1 - self.settled
+        count = 1 if not self.passes else min(_FEW_KNOTS if self.moved > 10 * _ROUGH else _KNOTS, span // 16 + 1)
         knots = self.settled + np.unique(np.rint(span * np.linspace(0, 1, count) ** 2)).astype(int)
-        steps = knots if self.rough else np.arange(self.settled, self.descent.steps)
+        steps = knots if self.rough else np.arange(self.settled, self.horizon())
         knots = knots if self.moved > _ROUGH / 10 else knots[:0]
         doubt = min(self.moved, _ROUGH)
         return _Probe(self.descent, self.rows, steps, self.weights[steps], knots, self.weights[knots], doubt)
@@ -162,7 +174,7 @@ class _Path:
         decay = 1 - descent.rate * np.append(np.full(rows.shape[1] - 1, descent.penalty), 0.0)
 
         weights = self.weights.copy()
-        for step in range(self.settled, descent.steps):
+        for step in range(self.settled, self.horizon()):
             pull = pulls[step] + tracked_pull(weights[step])
             if corrects:
                 # tanh leaves small distances as they are, and keeps the replay finite where the guess is far off.
@@ -171,14 +183,15 @@ class _Path:
         self._adopt(weights)
 
     def _adopt(self, weights: np.ndarray) -> None:
-        moves = np.abs(weights - self.weights).max(axis=1)
+        moves, horizon = np.abs(weights - self.weights).max(axis=1), self.horizon()
         self.weights, self.moved, self.passes = weights, moves.max(), self.passes + 1
         if self.rough:
             self.rough = self.moved > _ROUGH and self.passes < _ROUGH_PASSES
             return
         # The first step that moved was taken from a right one, so it is right too: every pass gains ground.
         moving = np.flatnonzero(moves > (_SETTLED_AT_HINGE if self.descent.hinge else _SETTLED))
-        self.settled = int(moving[0]) if len(moving) else self.descent.steps
+        self.gained = (int(moving[0]) if len(moving) else horizon) - self.settled
+        self.settled += self.gained
 
 
 def _measure_all(examples: Examples, probes: Sequence[_Probe]) -> list[tuple[np.ndarray, ...]]:

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 BLOCK_ROWS = 30_000
 # The most partial results that any one process merges. More partitions add a level of merging tasks.
 FAN_IN = 64
+# Every task sends a summary, so on a table with many more splits than cores each task reads several.
+_SPLITS_PER_TASK, _TASKS_PER_CORE = 8, 4
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -58,13 +60,15 @@ class Blocks:
 
     frame: DataFrame
     partitions: int
-    decode: Callable[[pa.RecordBatch], np.ndarray]
+    packed: bool = False
 
     @classmethod
     def of(cls, frame: DataFrame, columns: Sequence[str]) -> "Blocks":
         """The given columns or SQL expressions of ``frame``, which should be cheap to read again."""
         numbers = frame.selectExpr(*(f"double({column}) as c{index}" for index, column in enumerate(columns)))
-        return cls(numbers, numbers.rdd.getNumPartitions(), _from_columns)
+        splits, cores = numbers.rdd.getNumPartitions(), frame.sparkSession.sparkContext.defaultParallelism
+        partitions = max(splits // _SPLITS_PER_TASK, _TASKS_PER_CORE * cores)
+        return cls(numbers.coalesce(partitions) if partitions < splits else numbers, min(partitions, splits))
 
     @contextmanager
     def cached(self) -> Iterator["Blocks"]:
@@ -74,13 +78,13 @@ class Blocks:
         """
         packed = self.map(lambda blocks: map(_packed, blocks), "packed binary").persist()
         try:
-            yield Blocks(packed, self.partitions, _from_packed)
+            yield Blocks(packed, self.partitions, packed=True)
         finally:
             packed.unpersist()
 
     def map(self, task: Callable[[Iterator[np.ndarray]], Batches], schema: str) -> DataFrame:
         """Run ``task`` over the blocks of each partition."""
-        decode = self.decode
+        decode = _from_packed if self.packed else _from_columns
 
         def run(batches: Batches) -> Batches:
             # A reused Python worker collects garbage after every task, which takes longer than a short pass.

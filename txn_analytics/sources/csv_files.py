@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from txn_analytics.operators.joins import look_up
 from txn_analytics.runtime import materialize, small_frame
-from txn_analytics.sources.deliveries import SOURCES, Deliveries
+from txn_analytics.sources.deliveries import SOURCES, Deliveries, choose_files
 from txn_analytics.sources.files import Location
 
 _CSV_NAMES = "*.csv*"
@@ -43,26 +43,24 @@ def find_offers(spark: SparkSession, location: str) -> list[Offer]:
 
 
 def read_offers(spark: SparkSession, offers: Sequence[Offer]) -> Deliveries:
-    """Read the offered files in parallel splits. A file that is absent or empty has no header, so it is unusable.
+    """Read every offered file's header, and the lines of the chosen files only, in parallel splits.
 
-    ``file_id`` is the place in ``offers`` and ``line_id`` the line number, both from 1.
+    A file that is absent or empty has no header, so it is unusable. ``file_id`` is the place in
+    ``offers`` and ``line_id`` the line number, both from 1.
     """
-    locations = [Location(spark, offer.path) for offer in offers]
-    present = sorted({location.path for location in locations if location.is_file()})
-    if not present:
-        raise FileNotFoundError("none of the offered CSV files exists")
+    places = {file_id: Location(spark, offer.path) for file_id, offer in enumerate(offers, start=1)}
     files = small_frame(
         spark,
-        [(number, *offer, place.uri()) for number, (offer, place) in enumerate(zip(offers, locations), start=1)],
-        "file_id long, delivery_id long, source_name string, file_name string, uri string",
-    )
-    numbered = _numbered_lines(spark, present)
-    lines = look_up(numbered, files.select("uri", "file_id"), "uri", spread_by="line_id", lookup_rows=len(offers))
-    headers = lines.where("split_start = 0 and line_id = 1").selectExpr("file_id", "line_text as header_line")
-    return Deliveries(
-        files.join(headers, "file_id", "left").drop("uri"),
-        lines.where("line_id > 1").select("line_id", "file_id", "line_text"),
+        [(file_id, *offer, place.first_line()) for offer, (file_id, place) in zip(offers, places.items())],
+        "file_id long, delivery_id long, source_name string, file_name string, header_line string",
     )
+    chosen = {file_id: places[file_id] for (file_id,) in choose_files(files).select("file_id").collect()}
+    if not chosen:
+        raise FileNotFoundError(f"none of {len(offers)} offered CSV files has the columns V1 to V28, Amount and Class")
+    ids = small_frame(spark, [(place.uri(), file_id) for file_id, place in chosen.items()], "uri string, file_id long")
+    numbered = _numbered_lines(spark, sorted({place.path for place in chosen.values()}))
+    lines = look_up(numbered, ids, "uri", spread_by="line_id", lookup_rows=len(chosen))
+    return Deliveries(files, lines.where("line_id > 1").select("line_id", "file_id", "line_text"))
 
 
 def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:

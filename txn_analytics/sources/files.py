@@ -49,7 +49,21 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def first_line(self) -> str | None:
+        """The first line of a plain or compressed text file; None if the file is absent or empty."""
+        if not self.is_file():
+            return None
+        jvm, stream = self._spark._jvm, self._system.open(self._path)
+        try:
+            codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._system.getConf())
+            if codec := codecs.getCodec(self._path):
+                stream = codec.createInputStream(stream)
+            line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+        finally:
+            stream.close()
+        return line and line.removeprefix("\N{BYTE ORDER MARK}")
+
+    def create_text(self, text: str) -> "OwnLocation":
         """Write a new file that appears whole or not at all. An existing file is never replaced."""
         draft = OwnLocation.new(self._spark, f"{self.path}.draft")
         stream = self._system.create(draft._path, False)
@@ -60,10 +74,11 @@ class Location:
         if self.exists() or not self._system.rename(draft._path, self._path):
             draft.remove()
             raise FileExistsError(f"{self.path} was written by another job")
+        return OwnLocation(self._spark, self.path)
 
 
 class OwnLocation(Location):
-    """A path that this run named and alone writes to. No other kind of path is ever removed."""
+    """A file or folder that this run made itself. No other kind of path is ever removed."""
 
     @classmethod
     def new(cls, spark: SparkSession, prefix: str) -> Self:
@@ -79,11 +94,13 @@ class OwnLocation(Location):
 class Documents:
     """A folder of numbered JSON documents, of which the highest is the current one.
 
-    Nothing is overwritten, so a path noted in a run history keeps showing that run's report.
+    Nothing is overwritten, so a path noted in a run history keeps showing that run's report. With
+    ``keep_own``, only that many of the documents added through this very object are kept.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._folder = Location(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, keep_own: float = math.inf) -> None:
+        self._folder, self._keep_own = Location(spark, folder), keep_own
+        self._added: list[OwnLocation] = []
 
     def version(self) -> int:
         """The number of the current document; 0 if there is none."""
@@ -100,7 +117,9 @@ class Documents:
     def add(self, document: dict[str, Any], version: int | None = None) -> str:
         """Store the next document and return its path. NaN and infinities, which JSON lacks, become null."""
         target = self._file(version or self.version() + 1)
-        target.create_text(json.dumps(_without_gaps(document), indent=1, allow_nan=False) + "\n")
+        self._added.append(target.create_text(json.dumps(_without_gaps(document), indent=1, allow_nan=False) + "\n"))
+        if len(self._added) > self._keep_own:
+            self._added.pop(0).remove()
         return target.path
 
     def _file(self, version: int) -> Location:

@@ -56,7 +56,7 @@ class StoredTable:
         self.spark = spark
         self.spec = spec
         self._root = Location(spark, folder)
-        self._manifests = Documents(spark, f"{self._root.path}/_manifests")
+        self._manifests = Documents(spark, f"{self._root.path}/_manifests", keep_own=10)
         self._written: dict[str, OwnLocation] = {}
 
     def declare(self) -> None:
