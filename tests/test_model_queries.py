@@ -82,12 +82,20 @@ def test_the_converged_logistic_model_has_no_gradient_left(spark, sample_dir, fr
     assert np.abs(slopes @ x / len(y) + 0.0005 * weights[:-1]).max() < 5e-4
 
 
-def test_the_converged_svm_beats_a_long_descent(spark, sample_dir, fraud):
+def test_the_converged_svm_is_within_a_percent_of_a_lower_bound(spark, sample_dir, fraud):
     x, y, _ = fraud[0]
-    patient = brute_force.descend(x, lambda z: (1 - y) * (z > -1) - 35 * y * (z < 1), 0.02, 10_000, 0.01)
-    losses = (1 + 34 * y) * np.maximum(1 - (2 * y - 1) * (x @ patient[:-1] + patient[-1]), 0)
-    reached = losses.mean() + 0.005 * patient[:-1] @ patient[:-1]
-    assert models.linear_svm_converged(spark, sample_dir).first().objective <= reached + 3e-4
+    result, signs, costs = models.linear_svm_converged(spark, sample_dir), 2 * y - 1, (1 + 34 * y) / len(y)
+    *weights, bias = weights_of(result, CLASSIFICATION_FEATURES)
+    shortfalls = 1 - signs * (x @ weights + bias)
+    objective = costs @ np.maximum(shortfalls, 0) + 0.005 * np.square(weights).sum()
+    assert result.first().objective == pytest.approx(objective)
+
+    # By duality, any multipliers between 0 and the costs that balance the classes bound the minimum from below.
+    multipliers = costs * (1 + np.tanh(shortfalls / 0.01)) / 2
+    class_sums = np.bincount(y, multipliers)
+    multipliers *= (class_sums.min() / class_sums)[y]
+    lower_bound = multipliers.sum() - np.square(multipliers * signs @ x).sum() / 0.02
+    assert objective <= max(1.01 * lower_bound, lower_bound + 0.001)
 
 
 def test_exact_neighbors(spark, sample_dir, fraud, true_neighbors):

@@ -39,9 +39,11 @@ def test_a_failed_load_leaves_the_earlier_contents(spark, tmp_path):
 
 
 def test_a_replayed_batch_is_taken_once_even_by_a_new_process(spark, tmp_path):
-    for number, stream in [(0, "a"), (0, "a"), (1, "a"), (0, "a"), (0, "b")]:
+    for number, stream in [(0, "a"), (0, "a"), (1, "a"), (1, "a"), (0, "b")]:
         StoredTable(spark, str(tmp_path), SPEC).append(spark.range(number, number + 1), Batch(stream, number))
     assert ids(StoredTable(spark, str(tmp_path), SPEC)) == [0, 0, 1]
+    with pytest.raises(RuntimeError, match="progress lost"):
+        StoredTable(spark, str(tmp_path), SPEC).append(spark.range(9), Batch("a", 0))
 
 
 def test_only_versions_written_by_the_same_object_are_cleared_away(spark, tmp_path):
@@ -105,6 +107,7 @@ def test_a_merge_rewrites_only_touched_id_ranges_and_can_be_repeated(spark, ware
 
     merge_updates(warehouse, changes)
     assert len(before) == 3 and len(before & set(table.folders())) == 2
+    assert set(table.stale_folders()) == before - set(table.folders())
     merged, refused = table.read().toArrow(), quarantine.read().toArrow()
     assert len(refused) == changes.where("source_row_id is null").distinct().count() > 0
 

@@ -27,15 +27,18 @@ def _vote(examples: Examples, trees: Sequence[Tree], classifies: bool) -> TreeEn
 
 @dataclass(frozen=True)
 class DecisionTree:
-    """One tree, for 0/1 labels if it ``classifies`` and for a numeric target otherwise."""
+    """One tree, for 0/1 labels if it ``classifies`` and for a numeric target otherwise; see ``GrowthRules``."""
 
     classifies: bool
     max_depth: int = 5
     min_rows: int = 20
+    features_per_node: int | None = None
     threshold_sample: int | None = None
 
     def fit(self, examples: Examples, sizes: Sequence[int]) -> list[TreeEnsemble]:
-        rules = GrowthRules(self.classifies, self.max_depth, self.min_rows, threshold_sample=self.threshold_sample)
+        rules = GrowthRules(
+            self.classifies, self.max_depth, self.min_rows, self.features_per_node, self.threshold_sample
+        )
         trees = Grower(examples, rules).grow([Sapling(size) for size in sizes])
         return [_vote(examples, [tree], self.classifies) for tree in trees]
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from txn_analytics.functions.scalars import at_least_zero, finite, number
 from txn_analytics.operators.ordering import Numbered, number_rows, time_order
 from txn_analytics.operators.quantiles import MEDIAN, column_quantiles
+from txn_analytics.runtime import materialize
 from txn_analytics.schemas import NUMBERS, VALUES
 
 
@@ -89,3 +90,9 @@ def clean(raw: DataFrame) -> Cleaned:
     renumbered = kept.selectExpr("row_no as source_row_id", *VALUES)
     timed_rows = int(found.counts[NUMBERS.index("time_seconds")])
     return Cleaned(raise_negatives(fill_gaps(renumbered, medians)), rows, timed_rows, medians)
+
+
+def clean_amounts(raw: DataFrame) -> DataFrame:
+    """The column ``amount`` of ``clean(raw)``, without the sort and the other columns' medians."""
+    amounts = materialize(drop_copies(normalize(raw)).select("amount"))
+    return raise_negatives(fill_gaps(amounts, {"amount": column_quantiles(amounts, ["amount"], [MEDIAN]).at(0)}))

@@ -8,7 +8,7 @@ from txn_analytics.models.store import save_projection
 from txn_analytics.plans.clustering import CLUSTERS, PLANE, Segments, analyse_sample, project, segment_plane
 from txn_analytics.queries.common import NORMALIZED_SQL, each, feature_rows, raw_rows
 from txn_analytics.runtime import materialize, scratch_scope, small_frame
-from txn_analytics.schemas import SEGMENT_FEATURES
+from txn_analytics.schemas import CLUSTERING_FEATURES, SEGMENT_FEATURES
 from txn_analytics.sources.inputs import read_input
 from txn_analytics.sources.warehouse import Warehouse
 
@@ -16,7 +16,7 @@ from txn_analytics.sources.warehouse import Warehouse
 @scratch_scope()
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two principal directions of the 16 clustering features over all transactions."""
-    _, projection = project(feature_rows(spark, data_dir).frame)
+    _, projection = project(feature_rows(spark, data_dir, CLUSTERING_FEATURES).frame)
     rows = [
         (component, feature, loading, explained)
         for component, (loadings, explained) in enumerate(zip(projection.loadings, projection.explained), start=1)
@@ -28,14 +28,14 @@ def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction's place on the two principal components. The projection is kept for new rows."""
-    points, projection = project(feature_rows(spark, data_dir).frame)
+    points, projection = project(feature_rows(spark, data_dir, CLUSTERING_FEATURES).frame)
     save_projection(Warehouse.scratch(spark), projection)
     return points.select("source_row_id", "class", *PLANE)
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All transactions in three k-means clusters on their principal components. Centres and inertia are kept."""
-    assigned, centres = segment_plane(project(feature_rows(spark, data_dir).frame)[0])
+    assigned, centres = segment_plane(project(feature_rows(spark, data_dir, CLUSTERING_FEATURES).frame)[0])
     (inertia,) = assigned.agg(F.sum("squared_distance")).first()
     Warehouse.scratch(spark).model("kmeans").add({"centres": centres.tolist(), "inertia": inertia})
     return assigned.select("source_row_id", *PLANE, "kmeans_cluster", "centre_1", "centre_2", "rounds")
@@ -43,7 +43,7 @@ def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hierarchical_clusters_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All transactions in three average-linkage clusters on their principal components."""
-    features = feature_rows(spark, data_dir)
+    features = feature_rows(spark, data_dir, CLUSTERING_FEATURES)
     points = materialize(project(features.frame)[0].select("source_row_id", "row_no", "class", *PLANE))
     return average_linkage(features._replace(frame=points), PLANE, CLUSTERS).drop("row_no")
 
@@ -51,7 +51,7 @@ def hierarchical_clusters_all_rows(spark: SparkSession, data_dir: str) -> DataFr
 @scratch_scope()
 def cluster_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scatter view's fraud-rich sample with its projection and both clusterings, as exported to CSV."""
-    analysed = analyse_sample(feature_rows(spark, data_dir).frame)
+    analysed = analyse_sample(feature_rows(spark, data_dir, ["amount", "time_seconds", *CLUSTERING_FEATURES]).frame)
     return Warehouse.scratch(spark).snapshot("cluster_assignments", analysed).read()
 
 

@@ -8,7 +8,7 @@ from txn_analytics.operators.cleaning import clean, normalize
 from txn_analytics.operators.features import derive_features
 from txn_analytics.operators.ordering import Numbered
 from txn_analytics.runtime import materialize
-from txn_analytics.schemas import MEASURES, NUMBERS, TRANSACTIONS, VALUES
+from txn_analytics.schemas import CLASSIFICATION_FEATURES, MEASURES, NUMBERS, TRANSACTIONS, VALUES
 from txn_analytics.sources.inputs import read_input
 
 
@@ -21,10 +21,10 @@ def normalized_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize(raw_rows(spark, data_dir).selectExpr(*TRANSACTIONS.names))
 
 
-def feature_rows(spark: SparkSession, data_dir: str) -> Numbered:
-    """The features of the cleaned raw transactions, computed once for the passes that follow."""
-    features = derive_features(clean(raw_rows(spark, data_dir)))
-    return features._replace(frame=materialize(features.frame))
+def feature_rows(spark: SparkSession, data_dir: str, features: Iterable[str] = CLASSIFICATION_FEATURES) -> Numbered:
+    """Id, class and ``features`` of the cleaned raw transactions, computed once for the passes that follow."""
+    derived = derive_features(clean(raw_rows(spark, data_dir)))
+    return derived._replace(frame=materialize(derived.frame.selectExpr("source_row_id", "row_no", "class", *features)))
 
 
 def each(template: str, names: Iterable[str], separator: str = ", ") -> str:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txn_analytics.operators.cleaning import clean, mark_gaps, normalize
+from txn_analytics.operators.cleaning import clean, clean_amounts, mark_gaps, normalize
 from txn_analytics.operators.covariance import covariance_table
 from txn_analytics.operators.features import derive_features
 from txn_analytics.operators.profiling import (
@@ -97,7 +97,7 @@ from ({NORMALIZED_SQL}) qualify amount > amount_cap
 def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capped amounts before and after cleaning, in 80 common bins."""
     raw = raw_rows(spark, data_dir)
-    return capped_amount_histogram({"raw": raw, "cleaned": clean(raw).frame})
+    return capped_amount_histogram({"raw": raw, "cleaned": clean_amounts(raw)})
 
 
 AMOUNT_HISTOGRAM_SQL = f"""

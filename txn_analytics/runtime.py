@@ -47,14 +47,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     used rather than a row checkpoint because most later passes need only a few of the columns.
     The table is removed when the enclosing ``scratch_scope`` ends, or else the application.
     """
-    folder = scratch_folder(frame.sparkSession, "stage")
-    stored = _write_and_read(frame, folder, frame.sparkSession)
-    owner = _scratch_owner.get()
-    if owner is None:
-        folder.remove_at_exit()
-    else:
-        owner.append(folder)
-    return stored
+    folder, owner = scratch_folder(frame.sparkSession, "stage"), _scratch_owner.get()
+    try:
+        return _write_and_read(frame, folder, frame.sparkSession)
+    finally:
+        if owner is None:
+            folder.remove_at_exit()
+        else:
+            owner.append(folder)
 
 
 @contextmanager

@@ -80,11 +80,19 @@ class StoredTable:
 
     def stale_folders(self) -> list[str]:
         """Folders of replaced contents and failed writes, which may be removed while no job runs."""
-        live = {name.split("/")[0] for name in self._manifest().folders}
-        return [f"{self._root.path}/{name}" for name in self._root.names("[0-9]*") if name not in live]
+        live, names = self._manifest().folders, self._root.names("[0-9]*")
+        shared = {name.partition("/")[0] for name in live if "/" in name}
+        names += [f"{name}/{part}" for name in shared for part in (self._root / name).names("part=*")]
+        return [f"{self._root.path}/{name}" for name in sorted(names) if name not in live and name not in shared]
 
     def has_taken(self, batch: Batch | None) -> bool:
-        return batch is not None and self._manifest().batches.get(batch.stream, -1) >= batch.number
+        """Whether ``batch`` is a replay. Only the last one can be, so an earlier number is an error."""
+        if batch is None:
+            return False
+        last = self._manifest().batches.get(batch.stream, -1)
+        if last > batch.number:
+            raise RuntimeError(f"{self._root.path} is ahead of the stream {batch.stream}; was its progress lost?")
+        return last == batch.number
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole contents. They may be derived from the table itself."""
