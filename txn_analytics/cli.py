@@ -5,10 +5,10 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from txn_analytics.models.saved import PROBABILITY_KINDS, SavedModels
+from txn_analytics.models.saved import PROBABILITY_KINDS, read_model_groups
 from txn_analytics.models.store import TrainedModel
 from txn_analytics.plans.history import adopt_histories
 from txn_analytics.plans.loading import merge_updates
@@ -69,11 +69,11 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     table, job = STREAMS[options.job]
-    inputs: list[DataFrame | SavedModels] = [stream_input(spark, options.input, table, options.files_per_batch)]
+    inputs: list = [stream_input(spark, options.input, table, options.files_per_batch)]
     if options.job == "lines":
         inputs.append(read_input(spark, options.input, "delivery_files"))
     if options.job == "alerts":
-        inputs.append(SavedModels.read(spark, options.input, PROBABILITY_KINDS))
+        inputs.append(read_model_groups(spark, options.input, PROBABILITY_KINDS))
     job(*inputs, Warehouse(spark, options.warehouse), _interval(options)).awaitTermination()
 
 

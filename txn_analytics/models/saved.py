@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -23,8 +23,10 @@ STUMP_KINDS = ("stumps",)
 PROBABILITY_KINDS = ("logistic", "forest_classifier", "stumps")
 CLASSIFIER_KINDS = (*PROBABILITY_KINDS, "svm")
 
-# Parameters travel to every task, so each table is checked against this size.
-MAX_PARAMETER_ROWS = 1_000_000
+# Parameters travel to every task, so models are applied in groups of at most these sizes.
+GROUP_MODELS = 32
+GROUP_PARAMETER_ROWS = 1_000_000
+MAX_MODELS = 100_000
 
 # The least mean vote that rounds to a half at 12 decimals.
 _HALF = 0.4999999999995
@@ -33,22 +35,11 @@ _SPAN_GUARD = 1e-9
 
 @dataclass(frozen=True)
 class SavedModels:
-    """Saved models and their kinds, by name."""
+    """A group of saved models that one scan applies together, and their kinds, by name."""
 
     models: Mapping[str, Model]
     kinds: Mapping[str, str]
 
-    @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, kinds: Collection[str]) -> "SavedModels":
-        """The models of the given kinds. Only the parameter tables that these kinds use are read."""
-
-        def rows(table: str) -> list[Row]:
-            return collect_at_most(read_input(spark, data_dir, table), MAX_PARAMETER_ROWS, table)
-
-        weights = rows("saved_weights") if set(kinds) & set(LINEAR_KINDS) else []
-        nodes = rows("saved_nodes") if set(kinds) - set(LINEAR_KINDS) else []
-        return cls.of([model for model in rows("saved_models") if model.kind in kinds], weights, nodes)
-
     @classmethod
     def of(cls, headers: Sequence[Row], weights: Sequence[Row], nodes: Sequence[Row]) -> "SavedModels":
         terms, trees = defaultdict(list), defaultdict(lambda: defaultdict(dict))
@@ -82,6 +73,32 @@ class SavedModels:
         return scored.withColumn("score", score)
 
 
+def read_model_groups(spark: SparkSession, data_dir: str, kinds: Collection[str]) -> Iterator[SavedModels]:
+    """The saved models of the given kinds, in at least one group. A group with too many parameters is halved."""
+
+    def parameters(table: str, headers: Sequence[Row]) -> list[Row]:
+        if not headers:
+            return []
+        own = read_input(spark, data_dir, table).where(F.col("model_name").isin([row.model_name for row in headers]))
+        return own.limit(GROUP_PARAMETER_ROWS + 1).collect()
+
+    def load(headers: Sequence[Row]) -> Iterator[SavedModels]:
+        weights = parameters("saved_weights", [header for header in headers if header.kind in LINEAR_KINDS])
+        nodes = parameters("saved_nodes", [header for header in headers if header.kind not in LINEAR_KINDS])
+        if len(weights) + len(nodes) <= GROUP_PARAMETER_ROWS:
+            yield SavedModels.of(headers, weights, nodes)
+        elif len(headers) > 1:
+            yield from load(headers[::2])
+            yield from load(headers[1::2])
+        else:
+            raise ValueError(f"{headers[0].model_name} alone has more than {GROUP_PARAMETER_ROWS:,} parameter rows")
+
+    wanted = read_input(spark, data_dir, "saved_models").where(F.col("kind").isin(list(kinds)))
+    listed = sorted(collect_at_most(wanted, MAX_MODELS, "the list of saved models"))
+    for start in range(0, len(listed) or 1, GROUP_MODELS):
+        yield from load(listed[start : start + GROUP_MODELS])
+
+
 def _readable(transactions: DataFrame, keep: Sequence[str]) -> DataFrame:
     others = (name for name in keep if name not in READABLE)
     return transactions.selectExpr(*others, *(f"{finite(name)} as {name}" for name in READABLE))

@@ -1,7 +1,7 @@
 """Streams that watch arrivals: first sightings, running totals, quality windows, alerts and model metrics."""
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -148,12 +148,15 @@ def watch_quality(transactions: DataFrame, warehouse: Warehouse, every_minutes:
 
 
 def raise_alerts(
-    transactions: DataFrame, models: SavedModels, warehouse: Warehouse, every_minutes: float | None = None
+    transactions: DataFrame, groups: Iterable[SavedModels], warehouse: Warehouse, every_minutes: float | None = None
 ) -> StreamingQuery:
     """Append every fraud verdict of the saved probability classifiers to ``fraud_alerts``. Keeps no state."""
-    if unfit := set(models.kinds.values()) - set(PROBABILITY_KINDS):
-        raise ValueError(f"models of kind {sorted(unfit)} give no probability of fraud")
-    alerts = models.score(transactions, ["source_row_id", "amount", "ingested_at"]).where("predicted_class = 1")
+    scored = []
+    for group in groups:
+        if unfit := set(group.kinds.values()) - set(PROBABILITY_KINDS):
+            raise ValueError(f"models of kind {sorted(unfit)} give no probability of fraud")
+        scored.append(group.score(transactions, ["source_row_id", "amount", "ingested_at"]))
+    alerts = reduce(DataFrame.union, scored).where("predicted_class = 1")
     return _maintain(alerts, warehouse, "fraud_alerts", every_minutes, "append")
 
 
