@@ -44,8 +44,10 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def home_cells(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Each point's nearest centre."""
-    tiles = _tiles(len(points), len(centres))
-    return np.concatenate([squared_distances(points[tile], centres).argmin(axis=1) for tile in tiles])
+    # A point's own length is the same for all centres, which leaves one product with a constant term.
+    extended = np.column_stack((points, np.ones(len(points))))
+    terms = np.vstack((-2 * centres.T, np.square(centres).sum(axis=1)))
+    return np.concatenate([(extended[tile] @ terms).argmin(axis=1) for tile in _tiles(len(points), len(centres))])
 
 
 def _tiles(rows: int, columns: int) -> Iterator[slice]:
