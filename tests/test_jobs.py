@@ -55,6 +55,14 @@ def test_command_line_prepares_a_csv_file_and_answers_sql(spark, tmp_path, capsy
     assert "1234" in capsys.readouterr().out
 
 
+def test_command_line_stores_a_query_and_refuses_an_unknown_one(spark, odd_dir, warehouse, capsys):
+    command = ["query", "--input", odd_dir, "--warehouse", warehouse.root]
+    main([*command, "datasets.time_split"])
+    assert_same_rows(spark.read.parquet(capsys.readouterr().out.strip()), run_sql(datasets.TIME_SPLIT_SQL, odd_dir))
+    with pytest.raises(SystemExit):
+        main([*command, "datasets.time_travel"])
+
+
 @pytest.fixture(scope="module")
 def trained(spark, odd_dir, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("trained")))

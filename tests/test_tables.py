@@ -2,6 +2,7 @@ import json
 import math
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -127,3 +128,14 @@ def test_a_table_that_should_be_small_is_never_truncated(spark):
     assert len(collect_at_most(spark.range(3), 3, "ids")) == 3
     with pytest.raises(ValueError, match="more than 3 rows"):
         collect_at_most(spark.range(4), 3, "ids")
+
+
+def test_only_a_single_machine_may_do_without_a_shared_folder():
+    def session(master):
+        folders = [None]
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+        return SimpleNamespace(conf={}, sparkContext=context)
+
+    assert Path(shared_folder(session("local[2]"))).is_dir()
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session("yarn"))

@@ -4,8 +4,9 @@ import argparse
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from importlib import import_module
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txn_analytics.models.saved import PROBABILITY_KINDS, read_model_groups
@@ -83,6 +84,19 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     print(*warehouse.store(f"{options.model}_scores", scores).folders())
 
 
+def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"txn_analytics.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from None
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    result = options.query(spark, options.input)
+    print(*Warehouse(spark, options.warehouse).store(f"query_{options.query.__name__}", result).folders())
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     Warehouse(spark, options.warehouse).sql(options.statement).show(options.rows, truncate=False)
 
@@ -106,6 +120,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("merge", _merge, "merge transaction updates into the raw table and rebuild the features")
     stream = command("stream", _stream, "run one streaming job")
     score = command("score", _score, "score the feature store with a trained model", reads=False)
+    query = command("query", _query, "run one of the library's queries on an input folder and store its result")
     sql = command("sql", _sql, "answer a statement over the stored tables and views", reads=False)
 
     for loads in (prepare, train):
@@ -125,6 +140,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
     score.add_argument("model", help="a model's name, such as random_forest_classifier")
+    query.add_argument("query", type=_named_query, help="module and function, such as profiling.column_profile")
     sql.add_argument("statement")
     sql.add_argument("--rows", type=int, default=100, help="how many rows to print")
     return parser

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from txn_analytics.functions.scalars import number
-from txn_analytics.models.matrix import Examples, prefix
+from txn_analytics.models.matrix import Examples, training_part
 from txn_analytics.models.scoring import Model
 from txn_analytics.models.thresholds import SLACK, bin_sums, candidate_levels, candidates_from
 from txn_analytics.operators.quantiles import group_quantiles
@@ -59,11 +59,13 @@ class AdaBoost:
     def fit(self, examples: Examples, sizes: Sequence[int]) -> list[BoostedStumps]:
         thresholds = self._thresholds(examples, sizes)
         chosen: list[list[Stump]] = [[] for _ in sizes]
+
+        def weigh(block: np.ndarray) -> list:
+            fits = zip(sizes, thresholds, chosen)
+            return [_weigh(*training_part(block, size), edges, stumps) for size, edges, stumps in fits]
+
         for _ in range(self.stumps):
-            weighed = examples.blocks.reduce(
-                lambda block: [_weigh(*prefix(block, size), *fit) for size, *fit in zip(sizes, thresholds, chosen)]
-            )
-            for stumps, edges, weights in zip(chosen, thresholds, weighed):
+            for stumps, edges, weights in zip(chosen, thresholds, examples.blocks.reduce(weigh)):
                 stumps.append(_best_stump(edges, *weights))
         return [BoostedStumps(features=examples.features, stumps=stumps) for stumps in chosen]
 
@@ -72,7 +74,7 @@ class AdaBoost:
 
         def groups(block: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             for index, size in enumerate(sizes):
-                yield from enumerate(prefix(block, size)[0], start=index * width)
+                yield from enumerate(training_part(block, size)[0], start=index * width)
 
         levels = candidate_levels(self.candidates)
         found = group_quantiles(examples.blocks, groups, np.repeat(sizes, width), levels, few=self.candidates)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from txn_analytics.models.matrix import Examples, prefix
+from txn_analytics.models.matrix import Examples, training_part
 
 # A step is settled once a replay moves its weights by no more than this. Under the hinge loss, a larger
 # move could still carry a row across the kink.
@@ -95,7 +95,7 @@ class _Probe:
 
     def measure(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A block's pulls and curvatures, and its most swaying rows as (sway, cost, signed row)."""
-        features, labels = prefix(block, self.rows)
+        features, labels = training_part(block, self.rows)
         rows, costs = signed_rows(features, labels), np.where(labels > 0, self.descent.fraud_weight, 1.0)
         pulls, sway = self.pulls(rows, costs)
         swaying = np.column_stack([column[sway > 0] for column in (sway, costs, rows)])

@@ -7,7 +7,7 @@ from typing import ClassVar
 import numpy as np
 
 from txn_analytics.models.descent import Descent, logistic_pull, signed_rows
-from txn_analytics.models.matrix import Examples, prefix, unpack
+from txn_analytics.models.matrix import Examples, training_part, unpack
 from txn_analytics.models.scoring import LinearModel
 from txn_analytics.settings import DEFAULTS
 
@@ -29,7 +29,7 @@ class LinearRegression:
 
     def fit(self, examples: Examples, sizes: Sequence[int]) -> list[LinearModel]:
         def products(block: np.ndarray, size: int) -> np.ndarray:
-            features, targets = prefix(block, size)
+            features, targets = training_part(block, size)
             columns = np.vstack((features, np.ones(len(targets)), targets))
             return columns[:-1] @ columns.T / size
 

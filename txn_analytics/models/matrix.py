@@ -32,7 +32,7 @@ def unpack(block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return block[:-2], block[-2], block[-1]
 
 
-def prefix(block: np.ndarray, train_rows: int) -> tuple[np.ndarray, np.ndarray]:
+def training_part(block: np.ndarray, train_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Features and targets of a block's examples that lie below ``train_rows``."""
     inside = block[-1] < train_rows
     return unpack(block if inside.all() else block.compress(inside, axis=1))[:2]

@@ -23,7 +23,7 @@ class TrainedModel:
     model: Model
 
     def score(self, features: DataFrame, keep: Sequence[str] = ("source_row_id",)) -> DataFrame:
-        """Score rows that have the feature store's columns; see ``score_rows``."""
+        """Score rows that have the feature store's columns; see ``score_rows``. Kept features are standardized."""
         return score_rows(self.scaler.transform(features), {self.name: self.model}, keep)
 
     def save(self, warehouse: Warehouse) -> str:

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 from txn_analytics.models.growing import Grower, GrowthRules, Sapling
-from txn_analytics.models.matrix import Examples, prefix
+from txn_analytics.models.matrix import Examples, training_part
 from txn_analytics.models.scoring import Tree, TreeEnsemble
 from txn_analytics.models.thresholds import SLACK
 from txn_analytics.settings import DEFAULTS
@@ -77,7 +77,7 @@ class GradientBoosting:
     min_rows: int = 20
 
     def fit(self, examples: Examples, sizes: Sequence[int]) -> list[TreeEnsemble]:
-        totals = examples.blocks.reduce(lambda block: [prefix(block[-2:], size)[1].sum() for size in sizes])
+        totals = examples.blocks.reduce(lambda block: [training_part(block[-2:], size)[1].sum() for size in sizes])
         models = [
             TreeEnsemble(features=examples.features, trees=[], base=float(total / size), rate=self.rate, slack=SLACK)
             for total, size in zip(totals, sizes)

@@ -1,6 +1,7 @@
 """The folder that holds everything the jobs produce: tables, snapshots, reports and models."""
 
 from collections.abc import Mapping
+from threading import RLock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,9 @@ SUMMARY_VIEWS = {
     """,
 }
 
+# All warehouses of a session share the view names, so a statement must be resolved before another takes them.
+_VIEW_NAMES = RLock()
+
 
 class Warehouse:
     """Named outputs under one root folder, on any file system that Spark can reach."""
@@ -100,15 +104,17 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Point the session's views of the declared tables, and the summaries, at the current contents."""
-        for name in DECLARED_TABLES:
-            self.table(name).read().createOrReplaceTempView(name)
-        for name, statement in SUMMARY_VIEWS.items():
-            self.spark.sql(f"create or replace temporary view {name} as {statement}")
+        with _VIEW_NAMES:
+            for name in DECLARED_TABLES:
+                self.table(name).read().createOrReplaceTempView(name)
+            for name, statement in SUMMARY_VIEWS.items():
+                self.spark.sql(f"create or replace temporary view {name} as {statement}")
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Answer a statement over the declared tables and the summaries; ``:name`` stands for a parameter."""
-        self.register_views()
-        return self.spark.sql(statement, dict(parameters or {}))
+        with _VIEW_NAMES:
+            self.register_views()
+            return self.spark.sql(statement, dict(parameters or {}))
 
     def _stored(self, folder: str, spec: TableSpec) -> StoredTable:
         if folder not in self._tables:
