@@ -22,6 +22,7 @@ from txn_analytics.sources.warehouse import Warehouse
 from txn_analytics.streaming.runner import start_stream
 
 _SLICE_SECONDS, _LAST_SLICE = 6 * 3600, 1 << 18
+_FILE_ROWS = 2_000_000
 
 SET_ASIDE = TableSpec(TRANSACTIONS[:3])
 ROLLING_TABLE = TableSpec(
@@ -64,10 +65,12 @@ def slot_in(series: StoredTable, arrived: DataFrame, batch: Batch | None = None)
     if leading <= context and sum(map(size, leading)) < WARM_UP_ROWS:
         rewritten |= leading
 
-    rows = series.read(rewritten | context).select(*arrived.columns).unionByName(arrived)
-    part = F.expr(series.spec.partition)
-    recomputed = add_rolling_features(number_rows(rows, time_order())).where(part.isin(sorted(rewritten)))
-    series.replace_partitions(recomputed.withColumn("slice", part).hint("rebalance", "slice"), rewritten, batch)
+    nearby = number_rows(series.read(rewritten | context).select(*arrived.columns).unionByName(arrived), time_order())
+    own_slice = F.expr(series.spec.partition)
+    recomputed = add_rolling_features(nearby).where(own_slice.isin(sorted(rewritten)))
+    # Consecutive rows are written together, so a slice gets few files, yet a crowded one is split over many tasks.
+    file_rows = min(nearby.rows // (8 * series.spark.sparkContext.defaultParallelism) + 1, _FILE_ROWS)
+    series.replace_partitions(recomputed.repartition(F.expr(f"row_no div {file_rows}")), rewritten, batch)
 
 
 def _within_window(touched: set[int], slices: Iterable[int], size: Callable[[int], int]) -> set[int]:
