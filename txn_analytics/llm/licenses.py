@@ -44,8 +44,8 @@ NAMES = (
 NOTICES = (
     Template("agpl", "GNU Affero General Public License"),
     Template("all-rights-reserved", "All rights reserved"),
-    Template("apache", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance"),
-    Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    Template("apache", "Licensed under the Apache License, Version 2.0; you may not use this file"),
+    Template("bsd", "Redistribution and use in source and binary forms, with or without modification"),
     Template("cc-by", "Creative Commons Attribution License"),
     Template("cc-by-nc", "CC BY-NC"),
     Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),

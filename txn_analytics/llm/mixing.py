@@ -53,10 +53,9 @@ class Mix:
         )
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The mixed corpus: each of the planned documents once for every ``epoch``, from 0, that takes it."""
+        """The mixed corpus: each of the planned documents, unchanged, as often as it is taken."""
         rows = self._with_copies(docs.select(F.struct("*").alias("row"), _origin(), self.key.alias("key")))
-        repeated = rows.where("copies > 0").selectExpr("row", "explode(sequence(0, copies - 1)) as epoch")
-        return repeated.select(F.col("row").withField("epoch", F.col("epoch")).alias("row")).select("row.*")
+        return rows.selectExpr("row", "explode(array_repeat(true, copies))").select("row.*")
 
     def _with_copies(self, rows: DataFrame) -> DataFrame:
         known = look_up(rows, self.quotas, "origin", "key", self.sources)
