@@ -31,7 +31,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out or repeat each source to its share of the words; a document has one row per time it is taken."""
-    return standard_mix(docs).apply(docs).drop("epoch")
+    return standard_mix(docs).apply(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
