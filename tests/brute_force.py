@@ -134,6 +134,25 @@ def linkage(points: np.ndarray, count: int = 3) -> list[int]:
     return [next(no for no, group in enumerate(groups) if index in group) for index in range(len(points))]
 
 
+def matrix_linkage(points: np.ndarray, count: int = 3) -> list[int]:
+    """The same as ``linkage``, but fast enough for thousands of points: it updates one matrix of mean distances."""
+    distances = np.hypot(*(np.subtract.outer(axis, axis) for axis in points.T))
+    np.fill_diagonal(distances, np.inf)
+    groups, nearest = {index: [index] for index in range(len(points))}, distances.argmin(axis=1)
+    while len(groups) > count:
+        kept = int(distances[np.arange(len(points)), nearest].argmin())
+        gone = int(nearest[kept])
+        one, other = groups.pop(kept), groups.pop(gone)
+        groups[kept] = one + other
+        merged = (len(one) * distances[kept] + len(other) * distances[gone]) / len(groups[kept])
+        distances[kept] = distances[:, kept] = merged
+        distances[gone] = distances[:, gone] = np.inf
+        stale = [index for index in np.flatnonzero((nearest == kept) | (nearest == gone)) if index in groups]
+        nearest[stale] = distances[stale].argmin(axis=1)
+    labels = {index: no for no, group in enumerate(groups.values()) for index in group}
+    return [labels[index] for index in range(len(points))]
+
+
 def roc_area(labels: np.ndarray, scores: np.ndarray) -> float:
     gaps = scores[labels == 1][:, None] - scores[labels == 0]
     return float((np.sign(gaps).mean() + 1) / 2) if gaps.size else 0.0
