@@ -1,14 +1,19 @@
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.builders import odd_examples, plain_matrix
 from tests.comparison import to_pandas
 from txn_analytics.models.adaboost import AdaBoost
-from txn_analytics.models.growing import Grower, GrowthRules, Sapling
+from txn_analytics.models.growing import Candidates, Grower, GrowthRules, Sapling
+from txn_analytics.models.matrix import Examples
 from txn_analytics.models.scoring import Node, TreeEnsemble, score_rows, top_features
-from txn_analytics.models.trees import DecisionTree, GradientBoosting, RandomForest
+from txn_analytics.models.trees import THRESHOLD_SAMPLE, DecisionTree, GradientBoosting, RandomForest
 from txn_analytics.operators import blocks, quantiles
+from txn_analytics.runtime import materialize
 
 X, LABELS, TARGETS = odd_examples(1500)
 TRAIN = 1200
@@ -94,6 +99,31 @@ def test_sampled_thresholds_give_exact_figures_and_nearly_the_best_gains(matrice
             members |= {2 * number: rows[left], 2 * number + 1: rows[~left]}
 
 
+def test_sampled_thresholds_keep_their_bound_at_a_price_spike_in_any_row_order(spark):
+    ranks = np.arange(100_000.0)
+    is_spike = (ranks >= 9_995) & (ranks <= 10_994)
+    x, y = np.where(is_spike, 9_995, ranks)[:, None], is_spike.astype(float)
+    exact_gain, _, _ = max(brute_force.splits(x, y, gini=True))
+    rows = materialize(spark.createDataFrame(pa.table({"x": x[:, 0], "label": y, "rank": ranks})))
+    for order in range(20):
+        row_no = f"(rank * {7919 + 10 * order} + {order}) % {len(ranks)}"
+        examples = Examples(blocks.Blocks.of(rows, ["x", "label", row_no]), ["x"])
+        (model,) = DecisionTree(True, max_depth=1, threshold_sample=THRESHOLD_SAMPLE).fit(examples, [len(ranks)])
+        assert model.trees[0][1].gain >= 0.9 * exact_gain
+
+
+@given(seed=st.integers(0, 10**6), rows=st.integers(30, 300), thresholds=st.integers(1, 40))
+@settings(max_examples=200, deadline=None, database=None)
+def test_no_exact_candidate_exceeds_the_ceiling_of_any_other_thresholds(seed, rows, thresholds):
+    random = np.random.default_rng(seed)
+    x = np.append(np.arange(11.0), random.integers(0, 25, rows))
+    y = (random.random(len(x)) < random.random(25)[x.astype(int)] ** 3).astype(float)
+    edges = np.sort(random.uniform(-1, 25, (1, thresholds)))
+    left = x <= edges[..., None]
+    measured = Candidates(len(x), y.sum(), False, np.array([0]), edges, left.sum(axis=2), left @ y)
+    assert measured.gini_ceiling() >= max(brute_force.splits(x[:, None], y, gini=True))[0] - 1e-12
+
+
 def test_gradient_boosting_equals_direct_boosting(matrices):
     with matrices[False].examples() as examples:
         models = GradientBoosting(trees=8).fit(examples, [300, TRAIN])

@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -18,13 +19,18 @@ from txn_analytics.models.matrix import Examples, unpack
 from txn_analytics.models.scoring import Node, Tree, TreeEnsemble, route
 from txn_analytics.models.thresholds import CANDIDATES, SLACK, bin_sums, candidate_levels, candidates_from
 from txn_analytics.operators.blocks import uniform_hash
-from txn_analytics.operators.quantiles import group_quantiles
+from txn_analytics.operators.quantiles import Quantiles, group_quantiles
 
 _LEAST_GAIN = 1e-12
 # A bootstrap draws each row a Poisson(1) number of times. These are that distribution's cumulative shares.
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(16)])
-# With sampled thresholds, the usual levels are joined by those halfway between them and by the tails.
-_DENSE_LEVELS = [Fraction(place, 90) for place in range(1, 90, 4)]
+# Sampled thresholds lie just below and above each usual level, and in the tails.
+_SAMPLED_LEVELS = sorted(
+    [level + Fraction(side, 90) for level in candidate_levels(CANDIDATES) for side in (-1, 1)]
+    + [Fraction(place, 90) for place in (1, 4, 86, 89)]
+)
+# With sampled thresholds, a split keeps at least this share of the gain that the exact quantiles would give.
+KEPT_GAIN = 0.9
 
 
 @dataclass(frozen=True)
@@ -36,7 +42,8 @@ class GrowthRules:
         min_rows: Smaller nodes are leaves.
         features_per_node: If set, each node considers only this many features, drawn at random.
         threshold_sample: If set, a larger node takes its thresholds from about this many of its rows,
-            which always needs just one pass. Gains are measured on all rows regardless.
+            which needs just one pass. Gains are measured on all rows, and where these do not prove that
+            ``KEPT_GAIN`` is reached, the node tries its exact quantiles as well.
     """
 
     gini: bool
@@ -45,6 +52,10 @@ class GrowthRules:
     features_per_node: int | None = None
     threshold_sample: int | None = None
 
+    def __post_init__(self) -> None:
+        if self.threshold_sample and not self.gini:
+            raise ValueError("only classifiers can take their thresholds from a sample")
+
     def first_best(self, gains: np.ndarray) -> int:
         """The flat position of the first gain that ties with the highest."""
         highest = gains.max()
@@ -99,6 +110,22 @@ class Candidates(NamedTuple):
         removed = gap * gap * left * right / self.rows
         return np.where((left > 0) & (right > 0), 2 * removed / self.rows if gini else removed, -np.inf)
 
+    def gini_ceiling(self) -> float:
+        """A Gini gain that no split at an exact candidate quantile can exceed.
+
+        The counts tell between which two thresholds such a quantile lies. Its split sends some of the rows
+        between them left, and since the gain is convex it does best with all or none of each class.
+        """
+        places = np.array([level * (self.rows - 1) for level in candidate_levels(CANDIDATES)])
+        corners = []
+        for counted, summed in zip(self.left_rows, self.left_totals):
+            rows, fraud = np.r_[0, counted, self.rows], np.r_[0, summed, self.total]
+            low, high = rows.searchsorted(places.astype(int), "right") - 1, rows.searchsorted(places.astype(float) + 1)
+            ends = product((low, high), repeat=2)
+            corners += [((rows - fraud)[honest_end] + fraud[end], fraud[end]) for honest_end, end in ends]
+        left_rows, left_totals = np.array(corners).swapaxes(0, 1)
+        return self._replace(left_rows=left_rows, left_totals=left_totals).gains(gini=True).max()
+
 
 @dataclass
 class _Level:
@@ -129,8 +156,8 @@ class _Level:
     def values(self, block: np.ndarray, slot: int, rows: np.ndarray) -> np.ndarray:
         return np.array([block[feature].take(rows) for feature in self.features[slot]])
 
-    def find_thresholds(self, examples: Examples, sample: int | None) -> np.ndarray:
-        """Candidate thresholds by node, feature and place."""
+    def quantiles(self, examples: Examples, sample: int | None = None) -> Quantiles:
+        """The candidate quantiles of each node and feature: exact, or around these from a sample of that size."""
         width, sizes = self.features.shape[1], self.sizes()
         shares = np.minimum((sample or np.inf) / sizes, 1.0)
 
@@ -140,9 +167,12 @@ class _Level:
                     rows = rows[uniform_hash(block[-1][rows], slot) < shares[slot]]
                 yield from enumerate(self.values(block, slot, rows), start=slot * width)
 
-        levels = _DENSE_LEVELS if sample else candidate_levels(CANDIDATES)
-        found = group_quantiles(examples.blocks, groups, (sizes * shares).repeat(width), levels, few=CANDIDATES)
-        return candidates_from(found).reshape(len(self.nodes), width, -1)
+        levels = _SAMPLED_LEVELS if sample else candidate_levels(CANDIDATES)
+        return group_quantiles(examples.blocks, groups, (sizes * shares).repeat(width), levels, few=CANDIDATES)
+
+    def thresholds(self, found: Quantiles) -> np.ndarray:
+        """Candidate thresholds by node, feature and place."""
+        return candidates_from(found).reshape(*self.features.shape, -1)
 
     def tally(self, examples: Examples, thresholds: np.ndarray) -> list[Candidates]:
         """Measure every candidate of every open node in one pass."""
@@ -206,12 +236,33 @@ class Grower:
     def candidates(self, saplings: Sequence[Sapling], nodes: Sequence[tuple[int, int]]) -> list[Candidates]:
         """The candidate splits of the given leaves, each named by tree position and node number."""
         level = _Level(saplings, nodes, np.array([self._features(saplings[tree], node_no) for tree, node_no in nodes]))
+        if self._rules.threshold_sample:
+            return self._nearly_best_candidates(level)
         regions = [saplings[tree].region(node_no) for tree, node_no in nodes]
         if unknown := [slot for slot, region in enumerate(regions) if region not in self._thresholds]:
-            found = level.part(unknown).find_thresholds(self._examples, self._rules.threshold_sample)
+            part = level.part(unknown)
+            found = part.thresholds(part.quantiles(self._examples))
             self._thresholds.update(zip((regions[slot] for slot in unknown), found))
         return level.tally(self._examples, np.array([self._thresholds[region] for region in regions]))
 
+    def _nearly_best_candidates(self, level: _Level) -> list[Candidates]:
+        sampled = level.quantiles(self._examples, self._rules.threshold_sample)
+        thresholds = level.thresholds(sampled)
+        measured = level.tally(self._examples, thresholds)
+        # Every value of a feature with few values is a candidate, and the sample may have missed a rare one.
+        coarse = {group // level.features.shape[1] for group in sampled.few}
+        doubtful = [
+            slot
+            for slot, node in enumerate(measured)
+            if slot in coarse or node.gains(gini=True).max() < KEPT_GAIN * node.gini_ceiling()
+        ]
+        if doubtful:
+            part = level.part(doubtful)
+            both = np.concatenate((thresholds[doubtful], part.thresholds(part.quantiles(self._examples))), axis=2)
+            for slot, node in zip(doubtful, part.tally(self._examples, np.sort(both))):
+                measured[slot] = node
+        return measured
+
     def _features(self, sapling: Sapling, node_no: int) -> np.ndarray:
         width, wanted = len(self._examples.features), self._rules.features_per_node
         if wanted is None:
