@@ -32,8 +32,9 @@ def time_order() -> list[Column]:
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str]) -> Numbered:
-    """Add ``row_no``, the position in ``order``, which must tell all rows apart."""
-    placed = materialize(frame.orderBy(*order).selectExpr("*", "monotonically_increasing_id() as _slot"))
+    """Add ``row_no``, the position in ``order``, which must tell all rows apart. An empty order spares the sort."""
+    ordered = frame.orderBy(*order) if order else frame
+    placed = materialize(ordered.selectExpr("*", "monotonically_increasing_id() as _slot"))
     range_no = f"int(shiftright(_slot, {_POSITION_BITS}))"
     sizes = dict(placed.groupBy(F.expr(range_no)).count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))

@@ -3,6 +3,7 @@
 Every row's lot is a hash of the seed and its id, and a draw takes the lowest lots.
 """
 
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from itertools import accumulate
 
@@ -16,15 +17,15 @@ from txn_analytics.settings import DEFAULTS, MAJORITY_LIMIT
 class Lottery:
     """Uniform draws without replacement from the strata of a table.
 
-    One pass counts each stratum's lots by their order of magnitude. A draw then filters for the few
-    magnitudes it needs, so about twice the sample, at most, reaches the task that ranks it.
+    One pass counts each stratum's lots in fine steps of magnitude. A draw takes the lowest steps whole, by a
+    filter, and ranks only the step in which it ends, which holds about a hundredth of the sample.
     """
 
     def __init__(self, frame: DataFrame, seed: int, stratum: str = "0") -> None:
         """``stratum`` is SQL for an integer with few distinct values."""
         self._frame, self._stratum = frame, stratum
         self._lot = f"shiftrightunsigned(xxhash64({int(seed)}L, source_row_id), 1)"
-        self._magnitude = f"int(log2({self._lot} + 1D))"
+        self._magnitude = f"int(64 * log2({self._lot} + 1D))"
         self._counts: dict[int, Counter] = defaultdict(Counter)
         lots = frame.selectExpr(f"{stratum} as stratum", f"{self._magnitude} as magnitude")
         for value, magnitude, count in lots.groupBy("stratum", "magnitude").count().collect():
@@ -39,8 +40,10 @@ class Lottery:
         if self.size(stratum) <= count:
             return rows
         magnitudes, sizes = zip(*sorted(self._counts[stratum].items()))
-        enough = next(magnitude for magnitude, total in zip(magnitudes, accumulate(sizes)) if total >= count)
-        return rows.where(f"{self._magnitude} <= {enough}").orderBy(F.expr(self._lot), "source_row_id").limit(count)
+        totals = list(accumulate(sizes, initial=0))
+        last = bisect_right(totals, count) - 1
+        ranked = rows.where(f"{self._magnitude} = {magnitudes[last]}").orderBy(F.expr(self._lot), "source_row_id")
+        return rows.where(f"{self._magnitude} < {magnitudes[last]}").union(ranked.limit(count - totals[last]))
 
 
 def _class_lottery(frame: DataFrame, seed: int) -> Lottery:

@@ -14,9 +14,6 @@ from pyspark.sql.types import StructType
 
 from txn_analytics.sources.files import OwnLocation
 
-# Inputs of this size are worth all cores, yet may be a single Parquet row group, which only one task can read.
-_SPREAD_BYTES = range(1 << 20, 128 << 20)
-
 _scratch_owner: ContextVar[list[OwnLocation] | None] = ContextVar("scratch_owner", default=None)
 
 
@@ -92,10 +89,9 @@ def _write_and_read(frame: DataFrame, folder: OwnLocation, spark: SparkSession)
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal a small input over all cores ahead of costly row-wise work; a large one is split well already."""
+    """Deal a scan with fewer splits than there are cores over all of them, ahead of costly row-wise work."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return frame.repartition(cores) if size in _SPREAD_BYTES else frame
+    return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
 
 
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
