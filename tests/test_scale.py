@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.builders import odd_examples, plain_matrix
 from tests.comparison import assert_same_rows
+from txn_analytics.models.saved import STUMP_KINDS, read_model_groups
 from txn_analytics.models.trees import RandomForest
-from txn_analytics.operators import blocks, distinct
+from txn_analytics.operators import blocks
+from txn_analytics.operators.cleaning import clean
+from txn_analytics.operators.features import derive_features
 from txn_analytics.operators.joins import look_up
 from txn_analytics.operators.keys import latest_versions
+from txn_analytics.operators.profiling import distinct_counts
 from txn_analytics.queries import datasets, evaluation, loading, profiling
 from txn_analytics.sources.inputs import read_input
 
@@ -58,11 +62,20 @@ def test_a_hot_key_is_looked_up_by_many_tasks(spark, settings, many_partitions):
     assert max(task.rows for task in per_task) < 3600
 
 
-def test_distinct_values_are_counted_across_many_buckets(spark, monkeypatch):
-    monkeypatch.setattr(distinct, "BUCKET_VALUES", 100)
-    columns = ["if(id % 3 = 0, 0, id)", "(id % 700 - 350) * (id % 2) * 1D", "null"]
-    counts = distinct.distinct_counts(spark.range(0, 3000, numPartitions=6), columns)
-    assert dict(counts.collect()) == {0: 2001, 1: 351}
+def test_distinct_values_are_counted_across_partitions_with_one_zero(spark):
+    columns = ["if(id % 3 = 0, 0, id)", "(id % 700 - 350) * 1D * (id % 2)", "null"]
+    assert dict(distinct_counts(spark.range(0, 3000, numPartitions=6), columns).collect()) == {0: 2001, 1: 351}
+
+
+def test_profiles_and_saved_stumps_need_no_python(spark, odd_dir):
+    (stumps,) = read_model_groups(spark, odd_dir, STUMP_KINDS)
+    scores = stumps.score(read_input(spark, odd_dir, "raw_transactions"), ["source_row_id"])
+    assert not re.search("Python|InArrow", plan_of(scores) + plan_of(profiling.column_profile(spark, odd_dir)))
+
+
+def test_features_take_one_shuffle_after_cleaning(spark, odd_dir):
+    features = derive_features(clean(read_input(spark, odd_dir, "raw_transactions")))
+    assert plan_of(features.frame).count("Exchange") == 1
 
 
 def test_a_fit_gives_the_same_model_when_tasks_die_and_the_cached_rows_are_lost(spark, monkeypatch):

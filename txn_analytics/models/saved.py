@@ -2,15 +2,16 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txn_analytics.functions.scalars import finite, number
 from txn_analytics.models.scoring import LinearModel, Model, Node, Tree, TreeEnsemble, score_rows
-from txn_analytics.runtime import collect_at_most
+from txn_analytics.runtime import collect_at_most, materialize
 from txn_analytics.schemas import MEASURES
 from txn_analytics.sources.inputs import read_input
 
@@ -25,20 +26,27 @@ CLASSIFIER_KINDS = (*PROBABILITY_KINDS, "svm")
 
 # Parameters travel to every task, so models are applied in groups of at most these sizes.
 GROUP_MODELS = 32
-GROUP_PARAMETER_ROWS = 1_000_000
+GROUP_NODES = 1_000_000
 MAX_MODELS = 100_000
 
 # The least mean vote that rounds to a half at 12 decimals.
 _HALF = 0.4999999999995
 _SPAN_GUARD = 1e-9
+_LEAF_TOTAL = "leaf_total"
 
 
 @dataclass(frozen=True)
 class SavedModels:
-    """A group of saved models that one scan applies together, and their kinds, by name."""
+    """A group of saved models that one scan applies together, and their kinds, by name.
+
+    Attributes:
+        tree_groups: Set for a lone model that is too large to ship, and so comes without its trees. It loads
+            these a group at a time, and their leaves are added up with one scan per group.
+    """
 
     models: Mapping[str, Model]
     kinds: Mapping[str, str]
+    tree_groups: Callable[[], Iterable[TreeEnsemble]] | None = None
 
     @classmethod
     def of(cls, headers: Sequence[Row], weights: Sequence[Row], nodes: Sequence[Row]) -> "SavedModels":
@@ -61,6 +69,8 @@ class SavedModels:
         A support vector model has no probability, so its score is the margin's place between the least and
         the greatest margin ``among`` a table, by default the scored one. That needs one more pass.
         """
+        if self.tree_groups:
+            return self._score_in_parts(_readable(transactions, keep), keep)
         scored = score_rows(_readable(transactions, keep), self.models, keep)
         spanned = [name for name in self.models if self.kinds[name] == "svm"]
         if not spanned:
@@ -72,26 +82,43 @@ class SavedModels:
             score = F.when(F.col("model_name") == name, place).otherwise(score)
         return scored.withColumn("score", score)
 
+    def _score_in_parts(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        rows, trees = rows.withColumn(_LEAF_TOTAL, F.lit(0.0)), 0
+        for group in self.tree_groups():
+            trees += len(group.trees)
+            rows = materialize(rows.withColumn(_LEAF_TOTAL, F.col(_LEAF_TOTAL) + group.leaf_total()))
+        ((name, model),) = self.models.items()
+        finished = LinearModel(features=[_LEAF_TOTAL], weights=[1.0], bias=0.0, link=model.link, cutoff=model.cutoff)
+        margins = rows.withColumn(_LEAF_TOTAL, model.margin_of(F.col(_LEAF_TOTAL), trees))
+        return score_rows(margins, {name: finished}, keep)
+
 
 def read_model_groups(spark: SparkSession, data_dir: str, kinds: Collection[str]) -> Iterator[SavedModels]:
-    """The saved models of the given kinds, in at least one group. A group with too many parameters is halved."""
+    """The saved models of the given kinds, in at least one group. A group with too many nodes is halved."""
+
+    def parameters(table: str, headers: Sequence[Row]) -> DataFrame:
+        return read_input(spark, data_dir, table).where(F.col("model_name").isin([row.model_name for row in headers]))
 
-    def parameters(table: str, headers: Sequence[Row]) -> list[Row]:
-        if not headers:
-            return []
-        own = read_input(spark, data_dir, table).where(F.col("model_name").isin([row.model_name for row in headers]))
-        return own.limit(GROUP_PARAMETER_ROWS + 1).collect()
+    def tree_groups(header: Row) -> Iterator[TreeEnsemble]:
+        nodes = parameters("saved_nodes", [header])
+        groups = nodes.count() // GROUP_NODES + 1
+        for group in range(groups):
+            some = nodes.where(f"pmod(xxhash64(tree_no), {groups}) = {group}").collect()
+            yield SavedModels.of([header], [], some).models[header.model_name]
 
     def load(headers: Sequence[Row]) -> Iterator[SavedModels]:
-        weights = parameters("saved_weights", [header for header in headers if header.kind in LINEAR_KINDS])
-        nodes = parameters("saved_nodes", [header for header in headers if header.kind not in LINEAR_KINDS])
-        if len(weights) + len(nodes) <= GROUP_PARAMETER_ROWS:
+        linear = [header for header in headers if header.kind in LINEAR_KINDS]
+        others = [header for header in headers if header.kind not in LINEAR_KINDS]
+        known = F.col("feature_name").isin(*READABLE)
+        weights = parameters("saved_weights", linear).where(known).collect() if linear else []
+        nodes = parameters("saved_nodes", others).limit(GROUP_NODES + 1).collect() if others else []
+        if len(nodes) <= GROUP_NODES:
             yield SavedModels.of(headers, weights, nodes)
         elif len(headers) > 1:
             yield from load(headers[::2])
             yield from load(headers[1::2])
         else:
-            raise ValueError(f"{headers[0].model_name} alone has more than {GROUP_PARAMETER_ROWS:,} parameter rows")
+            yield replace(SavedModels.of(headers, [], []), tree_groups=partial(tree_groups, headers[0]))
 
     wanted = read_input(spark, data_dir, "saved_models").where(F.col("kind").isin(list(kinds)))
     listed = sorted(collect_at_most(wanted, MAX_MODELS, "the list of saved models"))
@@ -105,7 +132,6 @@ def _readable(transactions: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def _linear_model(header: Row, terms: Sequence[Row]) -> LinearModel:
-    terms = [term for term in terms if term.feature_name in READABLE]
     return LinearModel(
         features=[term.feature_name for term in terms],
         weights=[term.weight for term in terms],

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txn_analytics.functions.scalars import number, sigmoid, standardized
@@ -19,6 +19,8 @@ LINKS = {
     "log_odds": sigmoid("{margin}"),
     "half_log_odds": sigmoid("2 * {margin}"),
 }
+# Up to this many stumps are spelled out as generated code.
+_SQL_STUMPS = 2000
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -117,14 +119,47 @@ class TreeEnsemble(Model):
         return self.base + self.rate * (total / max(len(self.trees), 1) if self.averaged else total)
 
     def margin(self) -> Column:
-        # Spelled out as SQL, a forest overflows the JVM's method size and would run interpreted.
-        @F.arrow_udf("double")
-        def tree_margin(vectors: pa.Array) -> pa.Array:
-            return pa.array(self.predict(np.ascontiguousarray(matrix_of(vectors, len(self.features)).T)))
+        return self.margin_of(self.leaf_total(), len(self.trees))
 
-        margin = tree_margin(F.expr(as_array(self.features)))
+    def margin_of(self, leaf_total: Column, trees: int) -> Column:
+        """The margin that follows from the summed leaf values of so many trees."""
+        margin = self.base + self.rate * (leaf_total / max(trees, 1) if self.averaged else leaf_total)
         return margin if self.decimals is None else F.round(margin, self.decimals)
 
+    def leaf_total(self) -> Column:
+        """The sum of the leaf values that a row reaches."""
+        are_stumps = all(len(tree) == 3 and tree[1].feature is not None for tree in self.trees)
+        if are_stumps and len(self.trees) <= _SQL_STUMPS:
+            return F.expr(self._stumps_sql(self.trees))
+        return self._forest_total()
+
+    def _stumps_sql(self, stumps: Sequence[Tree]) -> str:
+        """The sum of trees with one split, added in halves so that the expression stays shallow."""
+        if len(stumps) != 1:
+            half = len(stumps) // 2
+            return f"({self._stumps_sql(stumps[:half])} + {self._stumps_sql(stumps[half:])})" if stumps else "0D"
+        root, left, right = (stumps[0][node_no] for node_no in (1, 2, 3))
+        goes_left = f"{self.features[root.feature]} <= {number(root.threshold + self.slack)}"
+        return f"if({goes_left}, {number(left.value)}, {number(right.value)})"
+
+    def _forest_total(self) -> Column:
+        """Spelled out as SQL a forest would overflow the JVM's method size, so tasks walk broadcast arrays."""
+        flat = SparkSession.active().sparkContext.broadcast([_flattened(tree, self.slack) for tree in self.trees])
+        width = len(self.features)
+
+        @F.arrow_udf("double")
+        def leaf_total(vectors: pa.Array) -> pa.Array:
+            cells, firsts = matrix_of(vectors, width).ravel(), np.arange(len(vectors)) * width
+            total = np.zeros(len(vectors))
+            for depth, features, thresholds, right_children, values in flat.value:
+                places = np.zeros(len(vectors), np.int64)
+                for _ in range(depth):
+                    places = right_children[places] - (cells[firsts + features[places]] <= thresholds[places])
+                total += values[places]
+            return pa.array(total)
+
+        return leaf_total(F.expr(as_array(self.features)))
+
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree's split gains, averaged over the trees."""
         gains = np.zeros((max(len(self.trees), 1), len(self.features)))
@@ -136,6 +171,22 @@ class TreeEnsemble(Model):
         return dict(zip(self.features, (gains / np.where(totals > 0, totals, 1)).mean(axis=0).tolist()))
 
 
+def _flattened(tree: Tree, slack: float) -> tuple:
+    """A tree's depth, and arrays of its nodes' features, thresholds, right children and values.
+
+    A left child lies just before the right one. A leaf is its own right child, and no value passes its threshold.
+    """
+    numbers, nodes = [1], []
+    for place, node_no in enumerate(numbers):
+        node = tree[node_no]
+        if node.feature is None:
+            nodes.append((0, np.nan, place, node.value))
+        else:
+            numbers += [2 * node_no, 2 * node_no + 1]
+            nodes.append((node.feature, node.threshold + slack, len(numbers) - 1, 0.0))
+    return numbers[-1].bit_length() - 1, *map(np.array, zip(*nodes))
+
+
 def top_features(importances: Mapping[str, float], count: int = 15) -> list[tuple[str, float]]:
     """The most important features. Importances within 1e-12 tie, and the earlier feature goes first."""
     remaining, ranked = dict(importances), []

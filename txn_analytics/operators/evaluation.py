@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from txn_analytics.functions.scalars import finite, is_finite, share
 from txn_analytics.operators.ordering import running_totals
+from txn_analytics.runtime import materialize
 
 BY_MODEL = ("model_name",)
 
@@ -100,6 +101,7 @@ class ThresholdSweep:
 
 def classifier_metrics(verdicts: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
     """``verdict_metrics`` and the exact ROC area, which is 0 for a model without scores of both classes."""
+    verdicts = materialize(verdicts.select(*keys, "actual_class", "predicted_class", "score"))
     areas = ThresholdSweep(verdicts, keys).areas()
     return verdict_metrics(verdicts, keys).join(areas, list(keys), "left").fillna(0.0, ["roc_auc_value"])
 

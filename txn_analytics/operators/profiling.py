@@ -23,7 +23,6 @@ from txn_analytics.functions.scalars import (
 )
 from txn_analytics.functions.vectors import as_array
 from txn_analytics.operators.cleaning import fill_gaps
-from txn_analytics.operators.distinct import distinct_counts
 from txn_analytics.operators.features import CAP_LEVEL
 from txn_analytics.operators.quantiles import column_quantiles
 from txn_analytics.runtime import concurrently, small_frame
@@ -65,6 +64,12 @@ def column_moments(frame: DataFrame, columns: Sequence[str], keys: Sequence[str]
     )
 
 
+def distinct_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``distinct_count``, the number of different finite values, for each ``column_no`` that has any."""
+    values = _cells(frame, columns).where("value is not null").distinct()
+    return values.groupBy("column_no").agg(F.count("*").alias("distinct_count"))
+
+
 def profile_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's moments and exact number of distinct values."""
     figures = column_moments(frame, columns).join(distinct_counts(frame, columns), "column_no", "left")

@@ -8,7 +8,7 @@ from txn_analytics.models.saved import SavedModels
 from txn_analytics.operators.cleaning import normalize
 from txn_analytics.operators.evaluation import classifier_metrics
 from txn_analytics.operators.splits import latest
-from txn_analytics.runtime import materialize, small_frame, spread
+from txn_analytics.runtime import small_frame, spread
 from txn_analytics.schemas import BOOLEAN, CONFUSION_COUNTS, DETECTION_RATES, DOUBLE, INT, LONG, STRING, doubles, struct
 from txn_analytics.settings import DEFAULTS
 from txn_analytics.sources.tables import TableSpec
@@ -39,7 +39,7 @@ def backtest(groups: Iterable[SavedModels], raw: DataFrame, test_share: float =
             "model_name", "int(class > 0) as actual_class", "predicted_class", "round(score, 12) as score"
         )
         metrics |= dict.fromkeys(group.models, dict.fromkeys(_METRICS.names, 0))
-        metrics |= {row.model_name: row for row in classifier_metrics(materialize(verdicts)).collect()}
+        metrics |= {row.model_name: row for row in classifier_metrics(verdicts).collect()}
     best = max(sorted(metrics), key=lambda name: metrics[name]["f1_value"], default=None)
     rows = []
     for name, figures in metrics.items():

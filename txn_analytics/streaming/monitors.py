@@ -151,13 +151,15 @@ def raise_alerts(
     transactions: DataFrame, groups: Iterable[SavedModels], warehouse: Warehouse, every_minutes: float | None = None
 ) -> StreamingQuery:
     """Append every fraud verdict of the saved probability classifiers to ``fraud_alerts``. Keeps no state."""
-    scored = []
-    for group in groups:
-        if unfit := set(group.kinds.values()) - set(PROBABILITY_KINDS):
-            raise ValueError(f"models of kind {sorted(unfit)} give no probability of fraud")
-        scored.append(group.score(transactions, ["source_row_id", "amount", "ingested_at"]))
-    alerts = reduce(DataFrame.union, scored).where("predicted_class = 1")
-    return _maintain(alerts, warehouse, "fraud_alerts", every_minutes, "append")
+    groups, alerts = list(groups), warehouse.table("fraud_alerts", MONITOR_TABLES["fraud_alerts"])
+    if unfit := {kind for group in groups for kind in group.kinds.values()} - set(PROBABILITY_KINDS):
+        raise ValueError(f"models of kind {sorted(unfit)} give no probability of fraud")
+
+    def handle(arrived: DataFrame, batch: Batch) -> None:
+        scored = (group.score(arrived, ["source_row_id", "amount", "ingested_at"]) for group in groups)
+        alerts.append(reduce(DataFrame.union, scored).where("predicted_class = 1"), batch)
+
+    return start_stream(transactions, warehouse, "fraud_alerts", handle, every_minutes)
 
 
 def track_classifiers(scores: DataFrame, warehouse: Warehouse, every_minutes: float | None = None) -> StreamingQuery:
