@@ -1,6 +1,9 @@
 """Deliveries that lie in a file system as CSV files, plain or compressed."""
 
 from collections.abc import Sequence
+from functools import cache
+from itertools import islice
+from posixpath import basename, dirname
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,6 +15,7 @@ from txn_analytics.sources.deliveries import SOURCES, Deliveries, choose_files
 from txn_analytics.sources.files import Location
 
 _CSV_NAMES = "*.csv*"
+_LARGER_THAN_ANY_FILE = 1 << 50
 
 
 class Offer(NamedTuple):
@@ -48,19 +52,37 @@ def read_offers(spark: SparkSession, offers: Sequence[Offer]) -> Deliveries:
     A file that is absent or empty has no header, so it is unusable. ``file_id`` is the place in
     ``offers`` and ``line_id`` the line number, both from 1.
     """
-    places = {file_id: Location(spark, offer.path) for file_id, offer in enumerate(offers, start=1)}
-    files = small_frame(
+    places = [Location(spark, offer.path) for offer in offers]
+    offered = small_frame(
         spark,
-        [(file_id, *offer, place.first_line()) for offer, (file_id, place) in zip(offers, places.items())],
-        "file_id long, delivery_id long, source_name string, file_name string, header_line string",
+        [(file_id, *offer, place.uri()) for file_id, (offer, place) in enumerate(zip(offers, places), start=1)],
+        "file_id long, delivery_id long, source_name string, file_name string, uri string",
     )
-    chosen = {file_id: places[file_id] for (file_id,) in choose_files(files).select("file_id").collect()}
-    if not chosen:
+    files = materialize(offered.join(_first_lines(spark, _present(spark, offers)), "uri", "left"))
+    chosen = files.join(choose_files(files), "file_id", "left_semi")
+    paths = [row.file_name for row in chosen.select("file_name").collect()]
+    if not paths:
         raise FileNotFoundError(f"none of {len(offers)} offered CSV files has the columns V1 to V28, Amount and Class")
-    ids = small_frame(spark, [(place.uri(), file_id) for file_id, place in chosen.items()], "uri string, file_id long")
-    numbered = _numbered_lines(spark, sorted({place.path for place in chosen.values()}))
-    lines = look_up(numbered, ids, "uri", spread_by="line_id", lookup_rows=len(chosen))
-    return Deliveries(files, lines.where("line_id > 1").select("line_id", "file_id", "line_text"))
+    numbered = _numbered_lines(spark, sorted(set(paths)))
+    lines = look_up(numbered, chosen.select("uri", "file_id"), "uri", spread_by="line_id", lookup_rows=len(paths))
+    return Deliveries(files.drop("uri"), lines.where("line_id > 1").select("line_id", "file_id", "line_text"))
+
+
+def _present(spark: SparkSession, offers: Sequence[Offer]) -> list[str]:
+    """The offered paths that exist, found by listing each of their folders once."""
+    listing = cache(lambda folder: set(Location(spark, folder or ".").names()))
+    return sorted({offer.path for offer in offers if basename(offer.path) in listing(dirname(offer.path))})
+
+
+def _first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The ``uri`` and ``header_line`` of each file that has a line. Tasks open a file each and stop at that line."""
+    whole_files = spark.newSession()
+    for option in ("maxPartitionBytes", "openCostInBytes"):
+        whole_files.conf.set(f"spark.sql.files.{option}", _LARGER_THAN_ANY_FILE)
+    unmarked = F.regexp_replace("value", "^\N{BYTE ORDER MARK}", "")
+    lines = whole_files.read.text(paths).select("_metadata.file_path", unmarked)
+    firsts = lines.rdd.mapPartitions(lambda rows: islice(rows, 1))
+    return spark.createDataFrame(firsts, "uri string, header_line string")
 
 
 def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
