@@ -20,6 +20,7 @@ from txn_analytics.runtime import collect_at_most, materialize, scratch_scope, s
 from txn_analytics.schemas import LONG, STRING, struct
 from txn_analytics.sources.files import Documents
 from txn_analytics.sources.tables import Batch, StoredTable, TableSpec
+from txn_analytics.sources.warehouse import Warehouse
 
 SPEC = TableSpec(struct(id=LONG, note=STRING), defaults={"note": "'none'"})
 
@@ -89,6 +90,14 @@ def test_snapshots_keep_every_bit_and_replace_each_other(spark, warehouse):
     assert_same_rows(warehouse.snapshot("numbers", rows).read(), rows, tolerance=0)
 
 
+def test_an_export_has_one_path_that_outside_tools_can_read_after_any_number_of_runs(spark, warehouse):
+    paths = {Warehouse(spark, warehouse.root).snapshot("ids", spark.range(size)).path for size in (5, 4, 3)}
+    with pytest.raises(Exception, match="disk on fire"):
+        warehouse.snapshot("ids", spark.range(9).selectExpr("if(id = 8, raise_error('disk on fire'), id) as id"))
+    assert sorted(row.id for row in spark.read.csv(*paths, header=True).collect()) == ["0", "1", "2"]
+    assert len(list(Path(warehouse.root, "snapshots", "_earlier").iterdir())) == 2
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, joins.BROADCAST_ROWS], ids=["salted", "broadcast"])
 def test_a_checked_load_accounts_for_every_row(spark, warehouse, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
@@ -99,22 +108,40 @@ def test_a_checked_load_accounts_for_every_row(spark, warehouse, monkeypatch, br
     assert sorted(reasons) == ["missing_amount", "missing_source_row_id", "repeated_key", "repeated_key"]
 
 
-def test_a_merge_rewrites_only_touched_id_ranges_and_can_be_repeated(spark, warehouse):
-    stored = transactions(60)
+def parquet_files(folder) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def test_files_do_not_multiply_by_tasks_and_partitions(spark, tmp_path, many_partitions):
+    table = StoredTable(spark, str(tmp_path), replace(SPEC, partition="id % 16"))
+    for _ in range(2):
+        table.append(spark.range(0, 4000, numPartitions=16))
+    assert len(parquet_files(tmp_path)) == 32
+    table.compact()
+    assert len(table.read().inputFiles()) == 16 and ids(table) == sorted([*range(4000)] * 2)
+
+
+def test_a_merge_of_scattered_ids_leaves_the_stored_files_alone_and_can_be_repeated(spark, warehouse, many_partitions):
+    stored = [row | {"source_row_id": no * 10**8} for no, row in enumerate(transactions(60))]
     changes = frame(spark, "transaction_updates", updates(stored, 40))
-    load_transactions(warehouse, frame(spark, "raw_transactions", [*stored, transaction(10**9), transaction(-(10**9))]))
+    load_transactions(warehouse, frame(spark, "raw_transactions", stored))
     table, quarantine = warehouse.table("raw_transactions"), warehouse.table("quarantined_updates", QUARANTINED_UPDATES)
-    before = set(table.folders())
+    folder = Path(warehouse.root, "tables", "raw_transactions")
+    before = parquet_files(folder)
 
-    merge_updates(warehouse, changes)
-    assert len(before) == 3 and len(before & set(table.folders())) == 2
-    assert set(table.stale_folders()) == before - set(table.folders())
+    merge_updates(warehouse, changes.repartition(16))
+    added = parquet_files(folder) - before
+    assert before < parquet_files(folder) and len(added) <= 8 and not table.stale_folders()
+    assert spark.read.parquet(*map(str, added)).count() == changes.select("source_row_id").dropna().distinct().count()
     merged, refused = table.read().toArrow(), quarantine.read().toArrow()
     assert len(refused) == changes.where("source_row_id is null").distinct().count() > 0
 
     merge_updates(warehouse, changes)
     assert_same_rows(table.read(), merged)
     assert_same_rows(quarantine.read(), refused)
+    table.compact()
+    assert not table.is_amended()
+    assert_same_rows(table.read(), merged)
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):

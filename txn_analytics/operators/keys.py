@@ -35,12 +35,23 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 
 def merge_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """``stored`` with those ``changes`` applied that are newer. Only the rows with a change are ranked."""
-    changed_ids = changes.select("source_row_id")
-    contested = stored.join(changed_ids, "source_row_id", "left_semi").unionByName(changes)
-    return stored.join(changed_ids, "source_row_id", "left_anti").unionByName(latest_versions(contested))
+    """``stored`` with those ``changes`` applied that are newer.
+
+    The contest is decided on ids and stamps alone, so the wide stored rows are read once and merely filtered.
+    """
+    stamp = ["source_row_id", "ingested_at", "update_id"]
+    challenged = stored.select(*stamp).join(changes.select("source_row_id").distinct(), "source_row_id", "left_semi")
+    contest = challenged.unionByName(changes.withColumn("_is_change", F.lit(True)), allowMissingColumns=True)
+    winners = latest_versions(contest).where("_is_change").select(*stored.columns)
+    return overwrite_by_key(stored, winners, ["source_row_id"])
 
 
 def overwrite_by_key(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` with every row replaced that ``changes`` has under the same keys, and the new ones added."""
     return stored.join(changes.select(*keys), list(keys), "left_anti").unionByName(changes)
+
+
+def apply_last_amendments(stored: DataFrame, amendments: DataFrame) -> DataFrame:
+    """``stored`` with every amended transaction in the version that was written last."""
+    last = F.max_by(F.struct(*stored.columns), "amended_in").alias("last")
+    return overwrite_by_key(stored, amendments.groupBy("source_row_id").agg(last).select("last.*"), ["source_row_id"])

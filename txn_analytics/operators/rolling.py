@@ -1,5 +1,7 @@
 """Rolling amount features over one series that spans the whole table."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from txn_analytics.operators.ordering import Numbered
@@ -13,11 +15,12 @@ ROLLING_FEATURES = ("amount_rolling_mean_50", "amount_rolling_std_50", "amount_v
 _SHORTEST_RUN, _LONGEST_RUN = 512, 65_536
 
 
-def add_rolling_features(series: Numbered) -> DataFrame:
+def add_rolling_features(series: Numbered, further: Mapping[str, str] | None = None) -> DataFrame:
     """Add the rolling mean and deviation of the amount, and the steps in amount and time.
 
     The series is cut into equal runs by ``row_no``, whatever the times are. The last rows of each run
-    are also sent to the next one, so every window is complete within its own partition.
+    are also sent to the next one, so every window is complete within its own partition. ``further``
+    names any other SQL aggregates to take over the same window.
     """
     frame, rows = series
     runs_wanted = 64 * frame.sparkSession.sparkContext.defaultParallelism
@@ -38,6 +41,7 @@ def add_rolling_features(series: Numbered) -> DataFrame:
             f"if({warm}, stddev_pop(amount) {trailing}, 0D) as amount_rolling_std_50",
             f"if(row_no = 0, 0D, amount - lag(amount) over ({along})) as amount_velocity",
             f"if(row_no = 0, 0D, time_seconds - lag(time_seconds) over ({along})) as time_delta",
+            *(f"{aggregate} {trailing} as {name}" for name, aggregate in (further or {}).items()),
         )
         .where(f"_run = {own}")
         .drop("_run")

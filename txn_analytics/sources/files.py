@@ -5,7 +5,7 @@ import math
 import uuid
 from typing import Any, Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -49,19 +49,11 @@ class Location:
         finally:
             stream.close()
 
-    def first_line(self) -> str | None:
-        """The first line of a plain or compressed text file; None if the file is absent or empty."""
-        if not self.is_file():
-            return None
-        jvm, stream = self._spark._jvm, self._system.open(self._path)
-        try:
-            codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._system.getConf())
-            if codec := codecs.getCodec(self._path):
-                stream = codec.createInputStream(stream)
-            line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
-        finally:
-            stream.close()
-        return line and line.removeprefix("\N{BYTE ORDER MARK}")
+    def rename(self, target: "Location") -> None:
+        """Give this file or folder a path that is not in use."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(f"{target.path} was written by another job")
 
     def create_text(self, text: str) -> "OwnLocation":
         """Write a new file that appears whole or not at all. An existing file is never replaced."""
@@ -71,9 +63,10 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft._path, self._path):
+        try:
+            draft.rename(self)
+        finally:
             draft.remove()
-            raise FileExistsError(f"{self.path} was written by another job")
         return OwnLocation(self._spark, self.path)
 
 
@@ -99,7 +92,7 @@ class Documents:
     """
 
     def __init__(self, spark: SparkSession, folder: str, keep_own: float = math.inf) -> None:
-        self._folder, self._keep_own = Location(spark, folder), keep_own
+        self._spark, self._folder, self._keep_own = spark, Location(spark, folder), keep_own
         self._added: list[OwnLocation] = []
 
     def version(self) -> int:
@@ -122,6 +115,15 @@ class Documents:
             self._added.pop(0).remove()
         return target.path
 
+    def attach(self, rows: DataFrame) -> str:
+        """Store a table that is too large for a document beside them, and return the name to note for it."""
+        name = f"rows-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self._folder.path}/{name}")
+        return name
+
+    def attachment(self, name: str) -> DataFrame:
+        return self._spark.read.parquet(f"{self._folder.path}/{name}")
+
     def _file(self, version: int) -> Location:
         return self._folder / f"{version:08d}.json"
 

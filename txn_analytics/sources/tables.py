@@ -3,8 +3,12 @@
 Spark's overwrite mode deletes the old files before the new ones stand, and its append mode doubles a
 replayed batch. Here every write goes to a new folder, and a small JSON manifest then names the folders
 that make up the table. A table has one writer at a time and any number of readers.
+
+New versions of stored rows are written beside them as amendments, which reading applies. So an upsert costs what
+its batch costs, and ``compact`` folds the amendments in whenever that suits.
 """
 
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -13,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from txn_analytics.runtime import small_frame, staged
+from txn_analytics.schemas import LONG, struct
 from txn_analytics.sources.files import Documents, Location, OwnLocation
 
-_FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true", "escape": '"', "mode": "FAILFAST"}}
+# Folders, relative to their table, with the partition that each holds.
+Folders = dict[str, int | None]
 
 
 class Batch(NamedTuple):
@@ -34,18 +40,20 @@ class TableSpec:
         defaults: SQL for the columns that a write may leave out, such as audit timestamps.
         partition: SQL for an integer with a bounded range. Rows are stored apart by it, so that a
             change rewrites only the partitions it touches.
-        file_format: ``parquet`` or ``csv``.
+        apply_amendments: Gives the contents from the stored rows and their amendments. These also have the
+            column ``amended_in``, the version of the table that added them.
     """
 
     schema: StructType
     defaults: Mapping[str, str] = field(default_factory=dict)
     partition: str | None = None
-    file_format: str = "parquet"
+    apply_amendments: Callable[[DataFrame, DataFrame], DataFrame] | None = None
 
 
 class _Manifest(NamedTuple):
     version: int
-    folders: dict[str, int | None]
+    folders: Folders
+    amendments: Folders
     batches: dict[str, int]
 
 
@@ -63,24 +71,29 @@ class StoredTable:
         """Create the table, empty, unless it exists."""
         current = self._manifest()
         if not current.version:
-            self._publish(current, {}, None)
+            self._publish(current, {}, {}, None)
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current contents, or only those of the given partitions."""
-        paths = self.folders(partitions)
-        if not paths:
-            return small_frame(self.spark, [], self.spec.schema)
-        reader = self.spark.read.format(self.spec.file_format).schema(self.spec.schema)
-        return reader.options(recursiveFileLookup="true", **_FORMAT_OPTIONS[self.spec.file_format]).load(paths)
+        current = self._manifest()
+        stored = self._scan(self._paths(current.folders, partitions), self.spec.schema)
+        if not (amended := self._paths(current.amendments, partitions)):
+            return stored
+        amendments = self._scan(amended, struct(self.spec.schema, amended_in=LONG))
+        return self.spec.apply_amendments(stored, amendments).select(*self.spec.schema.names)
+
+    def read_unamended(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows as last compacted or first stored, which is a plain scan."""
+        return self._scan(self.folders(partitions), self.spec.schema)
 
     def folders(self, partitions: Collection[int] | None = None) -> list[str]:
-        """The folders that hold the current contents."""
-        folders = self._manifest().folders.items()
-        return [f"{self._root.path}/{name}" for name, part in folders if partitions is None or part in partitions]
+        """The folders that hold the current contents, amendments apart."""
+        return self._paths(self._manifest().folders, partitions)
 
     def stale_folders(self) -> list[str]:
         """Folders of replaced contents and failed writes, which may be removed while no job runs."""
-        live, names = self._manifest().folders, self._root.names("[0-9]*")
+        current, names = self._manifest(), self._root.names("[0-9]*")
+        live = current.folders | current.amendments
         shared = {name.partition("/")[0] for name in live if "/" in name}
         names += [f"{name}/{part}" for name in shared for part in (self._root / name).names("part=*")]
         return [f"{self._root.path}/{name}" for name in sorted(names) if name not in live and name not in shared]
@@ -101,6 +114,22 @@ class StoredTable:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self._change(rows, batch, replaced=())
 
+    def amend(self, versions: DataFrame, batch: Batch | None = None, added: DataFrame | None = None) -> None:
+        """Store new ``versions`` of rows, and in the same step any rows known to be new. No stored file is touched."""
+        if not self.spec.apply_amendments:
+            raise ValueError(f"{self._root.path} does not say how amendments apply")
+        self._change(added, batch, replaced=(), versions=versions)
+
+    def is_amended(self) -> bool:
+        return bool(self._manifest().amendments)
+
+    def compact(self) -> None:
+        """Rewrite the partitions that are amended or lie in several folders; the contents stay the same."""
+        current = self._manifest()
+        folders = Counter(current.folders.values())
+        if untidy := {part for part, count in folders.items() if count > 1} | set(current.amendments.values()):
+            self.replace_partitions(self.read(untidy), untidy)
+
     def replace_partitions(self, rows: DataFrame, partitions: Collection[int], batch: Batch | None = None) -> None:
         """Make ``rows`` the contents of the given partitions, leaving the others as they are."""
         self._change(rows, batch, replaced=set(partitions))
@@ -123,17 +152,38 @@ class StoredTable:
         """The partitions that ``rows`` belong in."""
         return {part for (part,) in rows.selectExpr(self.spec.partition).distinct().collect()}
 
-    def _change(self, rows: DataFrame, batch: Batch | None, replaced: Collection[int] | None) -> None:
+    def _paths(self, folders: Folders, partitions: Collection[int] | None) -> list[str]:
+        wanted = (name for name, part in folders.items() if partitions is None or part in partitions)
+        return [f"{self._root.path}/{name}" for name in wanted]
+
+    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _change(
+        self,
+        rows: DataFrame | None,
+        batch: Batch | None,
+        replaced: Collection[int] | None,
+        versions: DataFrame | None = None,
+    ) -> None:
         if self.has_taken(batch):
             return
         before = self._manifest()
-        kept = {name: part for name, part in before.folders.items() if replaced is not None and part not in replaced}
-        target = OwnLocation.new(self.spark, f"{self._root.path}/{before.version + 1:08d}")
-        added = self._write(self._conform(rows), target)
-        self._publish(before, kept | added, batch)
+        version, written_before = before.version + 1, set(self._written)
+        folders, amendments = (
+            {name: part for name, part in listed.items() if replaced is not None and part not in replaced}
+            for listed in (before.folders, before.amendments)
+        )
+        if rows is not None:
+            folders |= self._write(self._conform(rows), version)
+        if versions is not None:
+            amendments |= self._write(self._conform(versions).selectExpr("*", f"{version}L as amended_in"), version)
+        self._publish(before, folders, amendments, batch)
         # A stream would otherwise fill the disk. Only what this object wrote is removed, and only once
         # it is two versions old, so that running readers can finish.
-        for name in self._written.keys() - before.folders.keys() - added.keys():
+        for name in written_before - before.folders.keys() - before.amendments.keys():
             self._written.pop(name).remove()
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -146,16 +196,17 @@ class StoredTable:
             )
         )
 
-    def _write(self, rows: DataFrame, target: OwnLocation) -> dict[str, int | None]:
-        """Write ``rows`` and return the new folders, relative to the table, with their partitions."""
-        spec, name = self.spec, target.path.rpartition("/")[2]
-        writer = rows.write
-        if spec.partition:
-            writer = rows.selectExpr("*", f"{spec.partition} as part").write.partitionBy("part")
-        writer.options(**_FORMAT_OPTIONS[spec.file_format]).save(target.path, spec.file_format)
-        if not spec.partition:
+    def _write(self, rows: DataFrame, version: int) -> Folders:
+        """Write ``rows`` to new folders and return these."""
+        target = OwnLocation.new(self.spark, f"{self._root.path}/{version:08d}")
+        name = target.path.rpartition("/")[2]
+        if not self.spec.partition:
+            rows.write.parquet(target.path)
             self._written[name] = target
             return {name: None}
+        # Without rebalancing, every task would write a file to every partition. A large one is still split.
+        placed = rows.selectExpr("*", f"{self.spec.partition} as part").hint("rebalance", "part")
+        placed.write.parquet(target.path, partitionBy="part")
         parts = target.names("part=*")
         self._written |= {f"{name}/{part}": target / part for part in parts}
         return {f"{name}/{part}": int(part.removeprefix("part=")) for part in parts}
@@ -163,13 +214,13 @@ class StoredTable:
     def _manifest(self) -> _Manifest:
         version = self._manifests.version()
         if not version:
-            return _Manifest(0, {}, {})
+            return _Manifest(0, {}, {}, {})
         stored = self._manifests.read(version)
         if stored["schema"] != self.spec.schema.simpleString():
             raise ValueError(f"{self._root.path} holds a table with other columns: {stored['schema']}")
-        return _Manifest(version, stored["folders"], stored["batches"])
+        return _Manifest(version, stored["folders"], stored.get("amendments", {}), stored["batches"])
 
-    def _publish(self, before: _Manifest, folders: dict[str, int | None], batch: Batch | None) -> None:
+    def _publish(self, before: _Manifest, folders: Folders, amendments: Folders, batch: Batch | None) -> None:
         batches = before.batches | ({batch.stream: batch.number} if batch else {})
-        manifest = {"schema": self.spec.schema.simpleString(), "folders": folders, "batches": batches}
-        self._manifests.add(manifest, before.version + 1)
+        contents = {"folders": folders, "amendments": amendments, "batches": batches}
+        self._manifests.add({"schema": self.spec.schema.simpleString(), **contents}, before.version + 1)

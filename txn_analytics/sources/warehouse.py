@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from txn_analytics.functions.scalars import UTC_NOW
+from txn_analytics.operators.keys import merge_versions
 from txn_analytics.runtime import scratch_folder
 from txn_analytics.schemas import (
     FEATURES,
@@ -18,15 +19,15 @@ from txn_analytics.schemas import (
     TRANSACTIONS,
     struct,
 )
+from txn_analytics.sources.exports import CsvExport
 from txn_analytics.sources.files import Documents
 from txn_analytics.sources.tables import StoredTable, TableSpec
 
-# Raw rows lie in ranges of ids, because corrections mostly concern recent ids. update_id remembers which
-# update supplied a row, so that an earlier one arriving late cannot displace it.
+# update_id remembers which update supplied a row, so that an earlier one arriving late cannot displace it.
 RAW_TABLE = TableSpec(
     struct(RAW_TRANSACTIONS, update_id=LONG),
     defaults={"ingested_at": UTC_NOW, "update_id": "null"},
-    partition="pmod(source_row_id div 16000000, 4096)",
+    apply_amendments=merge_versions,
 )
 
 DECLARED_TABLES = {
@@ -64,6 +65,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._tables: dict[str, StoredTable] = {}
+        self._exports: dict[str, CsvExport] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -72,7 +74,9 @@ class Warehouse:
 
     def table(self, name: str, spec: TableSpec | None = None) -> StoredTable:
         """One of the declared tables, or any other table by its ``spec``."""
-        return self._stored(f"tables/{name}", spec or DECLARED_TABLES[name])
+        if name not in self._tables:
+            self._tables[name] = StoredTable(self.spark, f"{self.root}/tables/{name}", spec or DECLARED_TABLES[name])
+        return self._tables[name]
 
     def store(self, name: str, rows: DataFrame) -> StoredTable:
         """Replace a result table whose schema is that of ``rows``."""
@@ -80,11 +84,11 @@ class Warehouse:
         table.replace(rows)
         return table
 
-    def snapshot(self, name: str, rows: DataFrame) -> StoredTable:
-        """Replace a CSV export. It is written in parallel, as a folder of files that each have a header."""
-        table = self._stored(f"snapshots/{name}", TableSpec(rows.schema, file_format="csv"))
-        table.replace(rows)
-        return table
+    def snapshot(self, name: str, rows: DataFrame) -> CsvExport:
+        """Replace the CSV export in ``snapshots/<name>``."""
+        export = self._exports.setdefault(name, CsvExport(self.spark, f"{self.root}/snapshots/{name}", rows.schema))
+        export.replace(rows)
+        return export
 
     def report(self, name: str) -> Documents:
         return Documents(self.spark, f"{self.root}/reports/{name}")
@@ -115,8 +119,3 @@ class Warehouse:
         with _VIEW_NAMES:
             self.register_views()
             return self.spark.sql(statement, dict(parameters or {}))
-
-    def _stored(self, folder: str, spec: TableSpec) -> StoredTable:
-        if folder not in self._tables:
-            self._tables[folder] = StoredTable(self.spark, f"{self.root}/{folder}", spec)
-        return self._tables[folder]

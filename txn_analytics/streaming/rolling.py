@@ -1,33 +1,33 @@
 """Rolling amount features that stay right when transactions arrive out of order.
 
 The series is stored in slices of time. A new row changes only the 49 rows after it and depends only on
-the 49 before it, so a batch reads the slices it falls into and their immediate neighbours, and leaves
-the rest of the history untouched.
+the 49 before it, so a batch reads three columns of the slices it falls into and their immediate
+neighbours. It writes only its own rows and, as amendments, those that it changes.
 """
 
 from collections.abc import Callable, Iterable
 from functools import cache
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txn_analytics.operators.cleaning import mark_gaps, raise_negatives
+from txn_analytics.operators.keys import apply_last_amendments
 from txn_analytics.operators.ordering import number_rows, time_order
 from txn_analytics.operators.rolling import ROLLING_FEATURES, WARM_UP_ROWS, WINDOW_ROWS, add_rolling_features
-from txn_analytics.runtime import concurrently
+from txn_analytics.runtime import concurrently, materialize
 from txn_analytics.schemas import TRANSACTIONS, doubles, struct
 from txn_analytics.sources.tables import Batch, StoredTable, TableSpec
 from txn_analytics.sources.warehouse import Warehouse
 from txn_analytics.streaming.runner import start_stream
 
 _SLICE_SECONDS, _LAST_SLICE = 6 * 3600, 1 << 18
-_FILE_ROWS = 2_000_000
 
 SET_ASIDE = TableSpec(TRANSACTIONS[:3])
 ROLLING_TABLE = TableSpec(
     struct(SET_ASIDE.schema, doubles(*ROLLING_FEATURES)),
     partition=f"int(least(time_seconds / {_SLICE_SECONDS}, {_LAST_SLICE}))",
+    apply_amendments=apply_last_amendments,
 )
 
 
@@ -57,20 +57,17 @@ def slot_in(series: StoredTable, arrived: DataFrame, batch: Batch | None = None)
     if not touched:
         return
     slices = sorted(series.partitions() | touched)
-    size = cache(lambda part: series.read([part]).count())
-    rewritten = touched | _within_window(touched, slices, size)
-    context = _within_window(touched, reversed(slices), size)
-    # The very first rows borrow the mean of a later one, which may just have changed.
-    leading = {part for part in slices if part < min(touched)}
-    if leading <= context and sum(map(size, leading)) < WARM_UP_ROWS:
-        rewritten |= leading
+    size = cache(lambda part: series.read_unamended([part]).count())
+    in_reach = touched | _within_window(touched, slices, size) | _within_window(touched, reversed(slices), size)
+    # Amendments change neither times nor amounts, so they need not be applied here.
+    stored = series.read_unamended(in_reach).selectExpr(*arrived.columns, "false as is_new")
+    nearby = number_rows(stored.unionByName(arrived.selectExpr("*", "true as is_new")), time_order())
 
-    nearby = number_rows(series.read(rewritten | context).select(*arrived.columns).unionByName(arrived), time_order())
-    own_slice = F.expr(series.spec.partition)
-    recomputed = add_rolling_features(nearby).where(own_slice.isin(sorted(rewritten)))
-    # Consecutive rows are written together, so a slice gets few files, yet a crowded one is split over many tasks.
-    file_rows = min(nearby.rows // (8 * series.spark.sparkContext.defaultParallelism) + 1, _FILE_ROWS)
-    series.replace_partitions(recomputed.repartition(F.expr(f"row_no div {file_rows}")), rewritten, batch)
+    # The very first rows borrow the mean of a later one, which may just have changed.
+    leading = f"row_no < {WARM_UP_ROWS - 1 if slices[0] in in_reach else 0}"
+    recomputed = add_rolling_features(nearby, {"follows_new": "bool_or(is_new)"})
+    changed = materialize(recomputed.where(f"follows_new or {leading}"))
+    series.amend(changed.where("not is_new"), batch, added=changed.where("is_new"))
 
 
 def _within_window(touched: set[int], slices: Iterable[int], size: Callable[[int], int]) -> set[int]:
