@@ -56,3 +56,15 @@ def test_approximate_search_is_repeatable_and_finds_nine_in_ten(spark):
     assert rows.distance.tolist() == pytest.approx(true_distances)
     radii = brute_force.neighbors(x[:2400], np.arange(2400), x[2400:])[1][:, -1]
     assert (rows.distance <= radii.repeat(7) + 1e-12).mean() >= 0.9
+
+
+def test_approximate_search_keeps_to_each_folds_past_over_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "SHARD_ROWS", 250)
+    x = np.random.default_rng(10).normal(size=(1500, 8))
+    folds = expanding_folds(len(x), 2)
+    rows = to_pandas(NeighborIndex(plain_matrix(spark, x, x[:, 0] > 1)).search(folds, recall=0.93), "row_no", "place")
+    for size, end in folds:
+        judged = rows[rows.row_no.between(size, end - 1)]
+        radii = brute_force.neighbors(x[:size], np.arange(size), x[size:end])[1][:, -1]
+        assert (len(x) - 1 - judged.neighbor_row_id // 2 < size).all()
+        assert (judged.distance <= radii.repeat(7) + 1e-12).mean() >= 0.9

@@ -1,17 +1,18 @@
 """Nearest training rows of held-out rows, exactly or nearly.
 
-Training rows are divided into cells around k-means centres, and the cells are laid out in shards of
-equal size; a crowded cell simply spans several shards. A held-out row is shuffled only to the shards
-with cells that it has to look into, and only its nearest few rows come back from each: pairs are
-compared inside tasks and never become rows. Neither side is broadcast.
+Training rows are laid out in shards of equal size. A held-out row is shuffled to the shards it has to
+look into, and only its nearest few rows come back from each: pairs are compared inside tasks and never
+become rows. Neither side is broadcast.
 
-The approximate search looks into the few nearest cells. The exact one uses such a look to get a radius
-and then visits every cell that can reach into it (Lu, Shen, Chen and Ooi, VLDB 2012).
+The exact search is one pass in which every row visits every shard, since in dozens of noisy dimensions no
+bound rules out enough to pay for itself. The approximate search divides the training rows into cells around
+k-means centres, a crowded cell spanning several shards, and a row looks only into its nearest cells.
 """
 
 import math
 import pickle
 from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 from itertools import groupby
 
 import numpy as np
@@ -25,30 +26,29 @@ from txn_analytics.models.shards import (
     PAIRS_SCHEMA,
     ROW_COLUMNS,
     Layout,
-    Probe,
     Rows,
     Shard,
     home_cells,
     squared_distances,
+    tiles,
 )
 from txn_analytics.operators.blocks import Batches, Blocks, rows_of, uniform_hash
-from txn_analytics.operators.splits import Fold
-from txn_analytics.runtime import materialize
+from txn_analytics.operators.splits import Fold, Split
+from txn_analytics.runtime import concurrently
 from txn_analytics.settings import DEFAULTS
 
 NEIGHBORS = 7
 # One task holds at most about this many training rows, and serves at most about this many held-out rows.
 SHARD_ROWS = 131_072
-MAX_CELLS = 16_384
+RECALL = 0.93
 
-_CENTRE_ROUNDS = 2
-_CALIBRATION_ROWS = 400
-_RADIUS_CELLS = 3
+_CENTRE_ROUNDS, _ROWS_PER_CENTRE = 4, 64
+_CALIBRATION_ROWS = 1000
 _PARCELS_SCHEMA = "task_no long, held_out boolean, parcel binary"
 
 
 class NeighborIndex:
-    """The training rows of a fraud matrix, divided into cells for searching.
+    """The training rows of a fraud matrix, to be searched.
 
     A search returns one row per neighbour: the held-out row's ``source_row_id``, ``row_no`` and ``label``,
     then ``neighbor_row_id``, ``neighbor_label``, their true ``distance``, and ``place``, from 1. Each
@@ -57,54 +57,68 @@ class NeighborIndex:
 
     def __init__(self, matrix: ModelMatrix, count: int = NEIGHBORS, seed: int = DEFAULTS.seed) -> None:
         matrix.require_training_rows()
-        split, self._features, self._count, self._seed = matrix.split, matrix.features, count, seed
-        self._split = split._replace(frame=split.frame.selectExpr("*", "0 as visible", "double('inf') as radius"))
-        self._training = self._blocks(self._split.train)
-
-        start = random_points(split.train, matrix.features, min(math.isqrt(split.train_rows) // 2 + 1, MAX_CELLS), seed)
-        fitted = fit_centres(self._training, start, _CENTRE_ROUNDS, lambda columns, at: home_cells(columns.T, at))
-        # Rounding hides the order in which partial sums were added, so that equal inputs give equal cells.
-        centres = _side_by_side(fitted.coordinates.round(6))
-        self._sizes = self._training.reduce(
-            lambda block: np.bincount(home_cells(Rows.of(block).points, centres), minlength=len(centres))
-        )
-        starts = np.concatenate(([0], np.maximum(self._sizes, 1).cumsum()))
-        cores = split.frame.sparkSession.sparkContext.defaultParallelism
-        self._layout = Layout(centres, starts, min(math.ceil(starts[-1] / cores), SHARD_ROWS))
+        self._features, self._count, self._seed = matrix.features, count, seed
+        self._split = matrix.split._replace(frame=matrix.split.frame.selectExpr("*", "0 as visible"))
 
     def exact(self, folds: Sequence[Fold]) -> DataFrame:
         """The true nearest neighbours."""
-        held_out = self._held_out(folds)
-        first_look = self._search(held_out, _nearest_cells(_RADIUS_CELLS))
-        radii = first_look.where(f"place = {self._count}").selectExpr("source_row_id", "distance as radius")
-        bounded = held_out.drop("radius").join(radii, "source_row_id", "left").fillna(math.inf, ["radius"])
-        return self._search(materialize(bounded), _cells_within_radius(self._layout.centres))
+        layout = Layout(np.zeros((1, len(self._features))), np.array([0, self._split.train_rows]), SHARD_ROWS)
+        visits = np.full(layout.shards, sum(fold.end - fold.train_rows for fold in folds))
+        return self._search(self._split.train, self._held_out(folds), layout, visits)
+
+    def approximate(self, recall: float = RECALL, fold: Fold | None = None) -> DataFrame:
+        """Near neighbours in one fold, by default the test, of which about the share ``recall`` are the true ones."""
+        fold = fold or self._split.holdout
+        split = self._split._replace(train_rows=fold.train_rows, rows=fold.end)
+        centres, training, visitors = self._centres(split), self._blocks(split.train), self._held_out([fold])
+        sizes, probes = concurrently(
+            split.frame.sparkSession,
+            lambda: training.reduce(
+                lambda block: np.bincount(home_cells(Rows.of(block).points, centres), minlength=len(centres))
+            ),
+            lambda: self._cells_for(split, centres, recall),
+        )
+        # Even the smallest cells that a row may pick must hold enough rows between them.
+        probes = min(max(probes, int(np.sort(sizes).cumsum().searchsorted(self._count)) + 1), len(centres))
+        layout = Layout(centres, np.concatenate(([0], np.maximum(sizes, 1).cumsum())), SHARD_ROWS, probes)
 
-    def approximate(self, recall: float = 0.96) -> DataFrame:
-        """Near neighbours of the test rows, of which about the share ``recall`` are the true nearest."""
-        held_out = self._held_out([self._split.holdout])
-        nearest, sizes, wanted = _nearest_cells(self._cells_for(recall)), self._sizes, self._count
+        def count_visits(block: np.ndarray) -> np.ndarray:
+            visits = np.zeros(layout.shards, dtype=np.int64)
+            for shard, rows, _ in layout.visits(Rows.of(block)):
+                visits[shard] = len(rows.ids)
+            return visits
 
-        def probe(distances: np.ndarray, radii: np.ndarray) -> np.ndarray:
-            looks = nearest(distances, radii)
-            # A row whose nearest cells hold too few training rows looks everywhere.
-            looks[looks @ sizes < wanted] = True
-            return looks
+        visits = visitors.reduce(count_visits) if fold.end - fold.train_rows > SHARD_ROWS else np.zeros(layout.shards)
+        return self._search(split.train, visitors, layout, visits)
 
-        return self._search(held_out, probe)
+    def search(self, folds: Sequence[Fold], recall: float | None = None) -> DataFrame:
+        """The exact search, or with a ``recall`` the approximate one."""
+        if recall is None:
+            return self.exact(folds)
+        searches = (partial(self.approximate, recall, fold) for fold in folds)
+        return reduce(DataFrame.union, concurrently(self._split.frame.sparkSession, *searches))
 
     def _blocks(self, rows: DataFrame) -> Blocks:
         return Blocks.of(rows, [*self._features, *ROW_COLUMNS])
 
-    def _held_out(self, folds: Sequence[Fold]) -> DataFrame:
+    def _held_out(self, folds: Sequence[Fold]) -> Blocks:
         visible = " ".join(f"when {fold.judged} then {fold.train_rows}" for fold in folds)
         judged = self._split.frame.where(" or ".join(fold.judged for fold in folds))
-        return judged.withColumn("visible", F.expr(f"case {visible} end"))
+        return self._blocks(judged.withColumn("visible", F.expr(f"case {visible} end")))
+
+    def _centres(self, split: Split) -> np.ndarray:
+        """As many centres as the square root of the training rows, fitted on a few dozen rows each."""
+        cells = math.isqrt(split.train_rows)
+        some = split.train.where(f"pmod(xxhash64(row_no), {max(cells // _ROWS_PER_CENTRE, 1)}) = 0")
+        start = random_points(some, self._features, cells, self._seed)
+        with self._blocks(some).cached() as blocks:
+            fitted = fit_centres(blocks, start, _CENTRE_ROUNDS, lambda columns, at: home_cells(columns.T, at))
+        # Rounding hides the order in which partial sums were added, so that equal inputs give equal cells.
+        return _side_by_side(fitted.coordinates.round(6))
 
-    def _cells_for(self, recall: float) -> int:
+    def _cells_for(self, split: Split, centres: np.ndarray, recall: float) -> int:
         """How many of its nearest cells a test row must look into, judged by a sample's true neighbours."""
-        centres, count = self._layout.centres, self._count
-        sample = random_points(self._split.test, self._features, _CALIBRATION_ROWS, self._seed)
+        count, sample = self._count, random_points(split.test, self._features, _CALIBRATION_ROWS, self._seed)
         if not len(sample):
             return 1
 
@@ -112,31 +126,24 @@ class NeighborIndex:
             kept = np.argpartition(distances, min(count, distances.shape[1]) - 1, axis=1)[:, :count]
             return [np.take_along_axis(part, kept, axis=1) for part in np.broadcast_arrays(distances, cells)]
 
+        def merge(*parts: list[np.ndarray]) -> list[np.ndarray]:
+            return keep_nearest(*map(np.hstack, zip(*parts)))
+
         def summarize(block: np.ndarray) -> list[np.ndarray]:
-            points = Rows.of(block).points
-            return keep_nearest(squared_distances(sample, points), home_cells(points, centres))
+            parts = (Rows.of(block).points[tile] for tile in tiles(block.shape[1], len(sample)))
+            return merge(*(keep_nearest(squared_distances(sample, part), home_cells(part, centres)) for part in parts))
 
-        _, cells = self._training.reduce(summarize, lambda *parts: keep_nearest(*map(np.hstack, zip(*parts))))
+        _, cells = self._blocks(split.train).reduce(summarize, merge)
         cell_ranks = squared_distances(sample, centres).argsort(axis=1).argsort(axis=1)
         return int(np.quantile(np.take_along_axis(cell_ranks, cells, axis=1), recall, method="higher")) + 1
 
-    def _tasks_per_shard(self, visitors: Blocks, probe: Probe) -> np.ndarray:
-        """A shard in high demand is served by several tasks, which share its visitors."""
-        layout = self._layout
-
-        def count_visits(block: np.ndarray) -> np.ndarray:
-            visits = np.zeros(layout.shards, dtype=np.int64)
-            for shard, _, looks in layout.visits(Rows.of(block), probe):
-                visits[shard] = len(looks)
-            return visits
+    def _search(self, training: DataFrame, visitors: Blocks, layout: Layout, visits: np.ndarray) -> DataFrame:
+        """Shuffle both sides to the shards' tasks, search there, and rank what the tasks found.
 
-        visits = visitors.reduce(count_visits) if self._split.rows > SHARD_ROWS else None
-        return np.ones(layout.shards, dtype=np.int64) if visits is None else visits // SHARD_ROWS + 1
-
-    def _search(self, held_out: DataFrame, probe: Probe) -> DataFrame:
-        """Shuffle both sides to the shards' tasks, search there, and rank what the tasks found."""
-        layout, count, visitors = self._layout, self._count, self._blocks(held_out)
-        tasks = self._tasks_per_shard(visitors, probe)
+        A shard with many ``visits`` is served by several tasks, which share its visitors.
+        """
+        count, cores = self._count, training.sparkSession.sparkContext.defaultParallelism
+        tasks = np.maximum(visits // SHARD_ROWS + 1, math.ceil(cores / layout.shards)).astype(np.int64)
         first_task = tasks.cumsum() - tasks
 
         def send_training(blocks: Iterator[np.ndarray]) -> Batches:
@@ -147,19 +154,21 @@ class NeighborIndex:
         def send_visitors(blocks: Iterator[np.ndarray]) -> Batches:
             mixed = map(Rows.of, blocks)
             for fold_rows in (rows.take(rows.visible == seen) for rows in mixed for seen in np.unique(rows.visible)):
-                for shard, rows, looks in layout.visits(fold_rows, probe):
+                for shard, rows, (askers, cells) in layout.visits(fold_rows):
                     turns = (uniform_hash(rows.row_nos) * tasks[shard]).astype(int)
                     for turn in np.unique(turns):
-                        yield _parcel(first_task[shard] + turn, True, rows.take(turns == turn), looks[turns == turn])
+                        own = turns == turn
+                        looks = np.array([(own.cumsum() - 1)[askers], cells], np.int32)[:, own[askers]]
+                        yield _parcel(first_task[shard] + turn, True, rows.take(own), looks)
 
         pairs = (
-            self._training.map(send_training, _PARCELS_SCHEMA)
+            self._blocks(training).map(send_training, _PARCELS_SCHEMA)
             .union(visitors.map(send_visitors, _PARCELS_SCHEMA))
             .repartitionById(int(tasks.sum()), F.col("task_no").cast("int"))
             .sortWithinPartitions("task_no", "held_out")
             .mapInArrow(lambda parcels: _serve(parcels, count), PAIRS_SCHEMA)
         )
-        nearest_first = Window.partitionBy("source_row_id").orderBy("distance", "neighbor_row_id")
+        nearest_first = Window.partitionBy("row_no").orderBy("distance", "neighbor_row_id")
         return pairs.withColumn("place", F.row_number().over(nearest_first)).where(f"place <= {count}")
 
 
@@ -194,22 +203,3 @@ def _side_by_side(centres: np.ndarray) -> np.ndarray:
         return centres
     ordered = centres[np.argsort(centres[:, centres.var(axis=0).argmax()], kind="stable")]
     return np.vstack([_side_by_side(half) for half in np.array_split(ordered, 2)])
-
-
-def _nearest_cells(count: int) -> Probe:
-    def probe(distances: np.ndarray, _: np.ndarray) -> np.ndarray:
-        last = min(count, distances.shape[1]) - 1
-        return distances <= np.partition(distances, last, axis=1)[:, last, None]
-
-    return probe
-
-
-def _cells_within_radius(centres: np.ndarray) -> Probe:
-    def probe(distances: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        # A cell lies beyond the plane halfway between its centre and the row's nearest one. The small
-        # allowances cover rounding, so that a doubtful cell is visited.
-        apart = np.sqrt(np.abs(squared_distances(centres[distances.argmin(axis=1)], centres)))
-        excess = distances - distances.min(axis=1, keepdims=True)
-        return excess <= 2 * (apart + 1e-4) * radii[:, None] + 1e-6 * (1 + np.abs(distances))
-
-    return probe

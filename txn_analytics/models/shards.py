@@ -1,6 +1,6 @@
 """The task side of the neighbour search: which shard a row goes to, and the search within one shard."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,24 +10,22 @@ import pyarrow as pa
 from txn_analytics.operators.blocks import uniform_hash
 
 # Follow the features in the blocks of both sides, in the order of the fields of ``Rows``.
-ROW_COLUMNS = ("source_row_id", "row_no", "label", "visible", "radius")
+ROW_COLUMNS = ("source_row_id", "row_no", "label", "visible")
 PAIRS_SCHEMA = "source_row_id long, row_no long, label int, neighbor_row_id long, neighbor_label int, distance double"
 
 _TILE_CELLS = 1 << 19
-
-# Given rows' squared distances to all centres, and their radii, flags the cells that each looks into.
-Probe = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# A visitor meets a cell's rows in growing runs, so that a few of them soon narrow its radius for the many.
+_FIRST_RUN, _LONGEST_RUN = 512, 4096
 
 
 class Rows(NamedTuple):
-    """Rows inside a task. A held-out row accepts neighbours within its radius whose number is below ``visible``."""
+    """Rows inside a task. A held-out row accepts neighbours whose number is below ``visible``."""
 
     points: np.ndarray
     ids: np.ndarray
     row_nos: np.ndarray
     labels: np.ndarray
     visible: np.ndarray
-    radii: np.ndarray
 
     @classmethod
     def of(cls, block: np.ndarray) -> "Rows":
@@ -44,13 +42,22 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def home_cells(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Each point's nearest centre."""
+    return nearest_cells(points, centres, 1)[:, 0]
+
+
+def nearest_cells(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    """Each point's ``count`` nearest centres, in any order."""
     # A point's own length is the same for all centres, which leaves one product with a constant term.
     extended = np.column_stack((points, np.ones(len(points))))
     terms = np.vstack((-2 * centres.T, np.square(centres).sum(axis=1)))
-    return np.concatenate([(extended[tile] @ terms).argmin(axis=1) for tile in _tiles(len(points), len(centres))])
+    nearest = np.empty((len(points), count), np.int32)
+    for tile in tiles(len(points), len(centres)):
+        far = extended[tile] @ terms
+        nearest[tile] = far.argmin(axis=1, keepdims=True) if count == 1 else far.argpartition(count - 1)[:, :count]
+    return nearest
 
 
-def _tiles(rows: int, columns: int) -> Iterator[slice]:
+def tiles(rows: int, columns: int) -> Iterator[slice]:
     """Slices of the rows that keep a rows-by-columns matrix small enough for the processor's cache."""
     step = max(_TILE_CELLS // columns, 32)
     return (slice(start, start + step) for start in range(0, rows, step))
@@ -62,11 +69,15 @@ def _exact_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Layout:
-    """Cells laid end to end and cut into shards; cell c takes the places from ``starts[c]`` to ``starts[c + 1]``."""
+    """Cells laid end to end and cut into shards; cell c takes the places from ``starts[c]`` to ``starts[c + 1]``.
+
+    A held-out row looks into its nearest ``probes`` cells.
+    """
 
     centres: np.ndarray
     starts: np.ndarray
     shard_rows: int
+    probes: int = 1
 
     @property
     def shards(self) -> int:
@@ -86,16 +97,17 @@ class Layout:
         for shard, members in zip(shards.tolist(), np.split(order, starts[1:])):
             yield shard, training.take(members), cells[members] - self.cells_of(shard).start
 
-    def visits(self, held_out: Rows, probe: Probe) -> Iterator[tuple[int, Rows, np.ndarray]]:
-        """Held-out rows for each shard they visit, with flags for the shard's cells they look into."""
-        tiles = _tiles(len(held_out.ids), len(self.centres))
-        looks = np.vstack(
-            [probe(squared_distances(held_out.points[tile], self.centres), held_out.radii[tile]) for tile in tiles]
-        )
+    def visits(self, held_out: Rows) -> Iterator[tuple[int, Rows, tuple[np.ndarray, np.ndarray]]]:
+        """Held-out rows for each shard they visit, and their looks: a position among them and a cell of the shard."""
+        cells = nearest_cells(held_out.points, self.centres, self.probes).ravel()
+        order = np.argsort(cells)
+        askers, cells = order // self.probes, cells[order]
         for shard in range(self.shards):
-            flags = looks[:, self.cells_of(shard)]
-            if (visiting := flags.any(axis=1)).any():
-                yield shard, held_out.take(visiting), flags[visiting]
+            own = self.cells_of(shard)
+            looks = slice(*cells.searchsorted(np.array([own.start, own.stop], cells.dtype)))
+            if looks.start < looks.stop:
+                visiting = np.bincount(askers[looks], minlength=len(held_out.ids)) > 0
+                yield shard, held_out.take(visiting), ((visiting.cumsum() - 1)[askers[looks]], cells[looks] - own.start)
 
 
 class Shard:
@@ -116,7 +128,7 @@ class Shard:
 
     def search(self, visitors: Rows, looks: np.ndarray) -> pa.RecordBatch:
         """The nearest acceptable rows for each of ``visitors``, which must all see the same training rows."""
-        points, radii, count = visitors.points, visitors.radii.copy(), self._count
+        points, radii, count = visitors.points, np.full(len(visitors.ids), np.inf), self._count
         screen = np.column_stack((points, np.ones(len(points)))).astype(np.float32)
         norms = np.square(points).sum(axis=1) * self._shrink
         found, pending = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))], 0
@@ -147,12 +159,16 @@ class Shard:
         )
 
     def _encounters(self, looks: np.ndarray, visible: float) -> Iterator[tuple[np.ndarray, slice]]:
-        """Tiles of visitors, each with the visible rows of a cell that they look into."""
-        bounds = self._cells.searchsorted(np.arange(looks.shape[1] + 1))
-        for flags, start, end in zip(looks.T, bounds, bounds[1:]):
-            if size := self._rows.row_nos[start:end].searchsorted(visible):
-                asking = np.flatnonzero(flags)
-                yield from ((asking[tile], slice(start, start + size)) for tile in _tiles(len(asking), size))
+        """Tiles of visitors, each with a run of the visible rows of a cell that they look into."""
+        askers, cells = looks
+        firsts = np.flatnonzero(np.diff(cells, prepend=-1))
+        bounds = self._cells.searchsorted([cells[firsts], cells[firsts] + 1]).T.tolist()
+        for asking, (start, end) in zip(np.split(askers, firsts[1:]), bounds):
+            end, length = start + int(self._rows.row_nos[start:end].searchsorted(visible)), _FIRST_RUN
+            while start < end:
+                run = slice(start, end if end - start < 2 * length else start + length)
+                yield from ((asking[tile], run) for tile in tiles(len(asking), run.stop - start))
+                start, length = run.stop, min(4 * length, _LONGEST_RUN)
 
     def _keep_nearest(self, found: Sequence[tuple], radii: np.ndarray) -> tuple[np.ndarray, ...]:
         """Cut (visitor, training row, distance) triples down to each visitor's nearest, and narrow ``radii``."""
