@@ -10,11 +10,10 @@ from tests import brute_force
 from tests.builders import HEADER, csv_line
 from tests.comparison import assert_same_rows, run_sql, to_pandas
 from txn_analytics.cli import main
-from txn_analytics.models.matrix import amount_matrix, fraud_matrix
+from txn_analytics.models.matrix import fraud_matrix
 from txn_analytics.models.store import TrainedModel
 from txn_analytics.operators.ordering import Numbered
 from txn_analytics.plans.preparation import run_preparation
-from txn_analytics.plans.training import run_training
 from txn_analytics.queries import datasets, loading, training
 from txn_analytics.schemas import CLASSIFICATION_FEATURES, REGRESSION_FEATURES
 from txn_analytics.settings import CLASSIFIERS, REGRESSORS, TrainingSettings
@@ -42,8 +41,7 @@ def test_preparing_again_leaves_the_same_rows_and_one_more_record(spark, odd_dir
     report = json.loads(Path(history.validation_report_path.max()).read_text())
     assert report == prepared.report and list(report) == ["raw", "cleaned", "features", "checks", "quality"]
     for name, stored in zip(STAGES, second):
-        newest = max(Path(warehouse.root, "snapshots", name).glob("0*"))
-        assert spark.read.csv(str(newest), header=True).count() == len(stored)
+        assert spark.read.csv(f"{warehouse.root}/snapshots/{name}", header=True).count() == len(stored)
 
 
 def test_command_line_prepares_a_csv_file_and_answers_sql(spark, tmp_path, capsys):
@@ -53,6 +51,8 @@ def test_command_line_prepares_a_csv_file_and_answers_sql(spark, tmp_path, capsy
     assert json.loads(capsys.readouterr().out)["quality"]["duplicate_rows_removed"] == 2
     main(["sql", "--warehouse", root, "select sum(fraud_transactions) * 617 from hourly_fraud_summary"])
     assert "1234" in capsys.readouterr().out
+    main(["sql", "--warehouse", root, "--output", str(tmp_path / "answer"), "select * from raw_transactions"])
+    assert spark.read.parquet(str(tmp_path / "answer")).count() == 6
 
 
 def test_command_line_stores_a_query_and_refuses_an_unknown_one(spark, odd_dir, warehouse, capsys):
@@ -66,8 +66,9 @@ def test_command_line_stores_a_query_and_refuses_an_unknown_one(spark, odd_dir,
 @pytest.fixture(scope="module")
 def trained(spark, odd_dir, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("trained")))
-    path = run_training(spark, odd_dir, warehouse.root, form="transactions").summary_path
-    summary = json.loads(Path(path).read_text(), parse_constant=pytest.fail)
+    sections = training.training_summary_export(spark, odd_dir, warehouse).collect()
+    summary = {row.section: json.loads(row.content, parse_constant=pytest.fail) for row in sections}
+    assert summary == warehouse.report("training").read()
     results = summary["classifiers"] + summary["regressors"]
     return warehouse, summary, {result["model_name"]: result for result in results}
 
@@ -132,6 +133,10 @@ def test_summary_reports_and_history_agree(spark, trained):
 
     curve = report("best_roc_points", "point_no")
     assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(best["roc_auc_value"])
+    for name, curve in report("roc_points", "point_no").groupby("model_name"):
+        assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(results[name]["roc_auc_value"])
+    assert all(Path(summary["locations"][name]).is_file() for name in results)
+    assert [len(summary["importances"][name]) for name in CLASSIFIERS] == [0, 45, 45, 0, 0, 0]
     cells = report("best_confusion_matrix", "actual_class", "predicted_class")
     assert cells.row_count.tolist() == [best[cell] for cell in ("tn", "fp", "fn", "tp")]
     has_trees = best["model_name"] in ("decision_tree_classifier", "random_forest_classifier")
@@ -143,20 +148,20 @@ def test_summary_reports_and_history_agree(spark, trained):
     assert spark.read.csv(summary["locations"]["cluster_assignments"], header=True).count() == 300
 
 
-@pytest.mark.parametrize("name", [name for name in CLASSIFIERS + REGRESSORS if name != "knn_classifier"])
+@pytest.mark.parametrize("name", CLASSIFIERS + REGRESSORS)
 def test_a_stored_model_scores_rows_as_it_did_in_training(trained, name):
     warehouse, _, results = trained
     unseen = warehouse.table("feature_store").read().where(f"row_no >= {results[name]['train_rows']}")
-    scored = to_pandas(TrainedModel.load(warehouse, name).score(unseen.selectExpr("*", "log_amount as aim"), ["aim"]))
+    scored = to_pandas(TrainedModel.load(warehouse, name).score(unseen, ["log_amount"]))
     if name in CLASSIFIERS:
         assert scored.predicted_class.sum() == results[name]["tp"] + results[name]["fp"]
     else:
-        assert (scored.aim - scored.score).abs().mean() == pytest.approx(results[name]["mae_value"])
+        assert (scored.log_amount - scored.score).abs().mean() == pytest.approx(results[name]["mae_value"])
 
 
 def test_reduced_training_sets_are_standardized_by_their_own_rows(trained):
     stored = trained[0].table("feature_store").read()
-    features, settings = Numbered(stored, stored.count()), TrainingSettings(majority_limit=100, regression_rows=50)
+    features, settings = Numbered(stored, stored.count()), TrainingSettings(majority_limit=100)
     whole = to_pandas(stored, "row_no")
     cut = len(whole) * 4 // 5
 
@@ -166,19 +171,42 @@ def test_reduced_training_sets_are_standardized_by_their_own_rows(trained):
     assert train.label.value_counts().to_dict() == {0: 100, 1: (whole["class"][:cut] == 1).sum()}
     assert thinned.source_row_id[len(train) :].tolist() == whole.source_row_id[cut:].tolist()
     assert (train.v1.mean(), train.v1.std(ddof=0)) == pytest.approx((0, 1))
-    assert amount_matrix(features, settings).split[1:] == (50, 40)
 
 
-def test_command_line_trains_chosen_models_scores_with_one_and_merges_updates(spark, odd_dir, warehouse, capsys):
-    skipped = [name for name in CLASSIFIERS + REGRESSORS if name not in ("knn_classifier", "linear_regression")]
-    places = ["--input", odd_dir, "--warehouse", warehouse.root]
-    main(["train", *places, "--form", "transactions", "--folds", "2", "--skip", *skipped])
-    assert json.loads(capsys.readouterr().out)["best_classifier"]["model_name"] == "knn_classifier"
-    assert warehouse.table("model_runs").read().count() == 32
+def test_the_regressor_experiment_and_the_training_run_repeat_the_summarys_figures(spark, trained, odd_dir):
+    _, summary, results = trained
+    compared = to_pandas(training.regressor_experiment(spark, odd_dir)).to_dict("records")
+    assert compared == [pytest.approx(result) for result in summary["regressors"]]
+    records = to_pandas(training.model_training_run(spark, odd_dir), "model_run_id")
+    assert records.model_name.tolist() == list(results) and records.model_run_id.tolist() == list(range(146, 156))
+    for column in ("f1_value", "roc_auc_value", "rmse_value", "r2_value"):
+        np.testing.assert_allclose(records[column], [result.get(column, np.nan) for result in results.values()])
+
+
+def test_undersampling_drops_honest_rows_and_keeps_the_ranking(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(training, "MAJORITY_LIMIT", 1000)
+    found = to_pandas(training.undersampled_classifier_experiment(spark, sample_dir))
+    matrix = to_pandas(run_sql(datasets.CLASSIFICATION_MATRIX_SQL, sample_dir), "row_no")
+    x, y, (size, end) = matrix[list(CLASSIFICATION_FEATURES)].to_numpy(), matrix.label.to_numpy(), cuts(matrix)[-1]
+    assert found.model_name.tolist() == list(CLASSIFIERS) and found.is_best.sum() == 1
+    assert found.train_rows.between(1001, 1000 + y[:size].sum()).all()
+    assert set(found.tn + found.fp + found.fn + found.tp) == set(found.test_rows) == {end - size}
+    scores, _ = brute_force.classify("logistic_regression", x[:size], y[:size], None, x[size:])
+    assert found.roc_auc_value.max() >= brute_force.roc_area(y[size:], scores) - 0.1
 
-    main(["score", "linear_regression", "--warehouse", warehouse.root])
-    scores = spark.read.parquet(capsys.readouterr().out.strip())
-    assert scores.count() == warehouse.table("feature_store").read().count()
+
+def test_command_line_trains_scores_with_kept_models_and_merges_updates(spark, odd_dir, warehouse, capsys):
+    places = ["--input", odd_dir, "--warehouse", warehouse.root]
+    main(["train", *places, "--form", "transactions", "--folds", "2", "--neighbor-recall", "0.9"])
+    assert json.loads(capsys.readouterr().out)["best_classifier"]["model_name"] in CLASSIFIERS
+    assert warehouse.table("model_runs").read().count() == 40
+
+    main(["query", *places, "models.logistic_regression_converged"])
+    names = ["knn_classifier", "logistic_regression_converged"]
+    main(["score", *names, "--threshold", "knn_classifier=0.2", "--warehouse", warehouse.root])
+    scores = to_pandas(spark.read.parquet(capsys.readouterr().out.split()[-1]))
+    assert set(scores.model_name.value_counts()[names]) == {warehouse.table("feature_store").read().count()}
+    assert (scores.predicted_class == (scores.score >= np.where(scores.model_name == names[0], 0.2, 0.5))).all()
 
     main(["stream", "updates", *places, "--once"])
     main(["merge", *places])

@@ -5,20 +5,22 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from importlib import import_module
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txn_analytics.models.saved import PROBABILITY_KINDS, read_model_groups
-from txn_analytics.models.store import TrainedModel
+from txn_analytics.plans.clustering import place_on_kept_segments
 from txn_analytics.plans.history import adopt_histories
-from txn_analytics.plans.loading import merge_updates
-from txn_analytics.plans.preparation import INPUT_FORMS, rebuild_tables, run_preparation
+from txn_analytics.plans.loading import QUARANTINED_LINES, QUARANTINED_UPDATES, merge_updates
+from txn_analytics.plans.preparation import INPUT_FORMS, features_of_input, rebuild_tables, run_preparation
+from txn_analytics.plans.scoring import score_with_kept_models
 from txn_analytics.plans.training import run_training
 from txn_analytics.session import build_session
-from txn_analytics.settings import DEFAULTS, REFRESH_MINUTES, TrainingSettings
+from txn_analytics.settings import CLASSIFIERS, DEFAULTS, REFRESH_MINUTES, REGRESSORS, TrainingSettings
 from txn_analytics.sources.inputs import read_input, stream_input
-from txn_analytics.sources.warehouse import Warehouse
+from txn_analytics.sources.warehouse import DECLARED_TABLES, Warehouse
 from txn_analytics.streaming import loading, monitors, rolling
 
 # Each stream's input table and job.
@@ -34,6 +36,17 @@ STREAMS: dict[str, tuple[str, Callable[..., StreamingQuery]]] = {
     "model-metrics": ("classifier_scores", monitors.track_classifiers),
 }
 
+# The tables that gain a folder with every batch.
+GROWING_TABLES = {
+    **DECLARED_TABLES,
+    **monitors.MONITOR_TABLES,
+    "raw_lines": loading.RAW_LINES,
+    "rolling_features": rolling.ROLLING_TABLE,
+    "rolling_set_aside": rolling.SET_ASIDE,
+    "quarantined_lines": QUARANTINED_LINES,
+    "quarantined_updates": QUARANTINED_UPDATES,
+}
+
 
 def _settings(options: argparse.Namespace) -> TrainingSettings:
     return TrainingSettings(**{field.name: getattr(options, field.name) for field in fields(TrainingSettings)})
@@ -78,10 +91,32 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job(*inputs, Warehouse(spark, options.warehouse), _interval(options)).awaitTermination()
 
 
+def _rows_to_judge(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    if options.input:
+        return features_of_input(warehouse.spark, options.input, options.form)
+    return warehouse.table("feature_store").read()
+
+
+def _threshold(setting: str) -> tuple[str, float]:
+    name, _, value = setting.partition("=")
+    return name, float(value)
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse, names = Warehouse(spark, options.warehouse), options.models or (*CLASSIFIERS, *REGRESSORS)
+    scores = score_with_kept_models(warehouse, _rows_to_judge(warehouse, options), names, dict(options.threshold))
+    print(*scores.folders())
+
+
+def _place(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
-    scores = TrainedModel.load(warehouse, options.model).score(warehouse.table("feature_store").read())
-    print(*warehouse.store(f"{options.model}_scores", scores).folders())
+    print(place_on_kept_segments(warehouse, _rows_to_judge(warehouse, options)).path)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    table = Warehouse(spark, options.warehouse).table(options.table, GROWING_TABLES[options.table])
+    table.compact()
+    print(json.dumps({"no_longer_needed": table.stale_folders()}, indent=1))
 
 
 def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
@@ -93,12 +128,18 @@ def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = options.query(spark, options.input)
-    print(*Warehouse(spark, options.warehouse).store(f"query_{options.query.__name__}", result).folders())
+    warehouse = Warehouse(spark, options.warehouse)
+    keeps = {"warehouse": warehouse} if "warehouse" in signature(options.query).parameters else {}
+    result = options.query(spark, options.input, **keeps)
+    print(*warehouse.store(f"query_{options.query.__name__}", result).folders())
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    Warehouse(spark, options.warehouse).sql(options.statement).show(options.rows, truncate=False)
+    answer = Warehouse(spark, options.warehouse).sql(options.statement)
+    if options.output:
+        answer.write.parquet(options.output)
+    else:
+        answer.show(options.rows, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -119,11 +160,15 @@ def build_parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, "retrain whenever raw transactions have arrived")
     command("merge", _merge, "merge transaction updates into the raw table and rebuild the features")
     stream = command("stream", _stream, "run one streaming job")
-    score = command("score", _score, "score the feature store with a trained model", reads=False)
+    score = command("score", _score, "score transactions with kept models", reads=False)
+    place = command("place", _place, "place transactions on the kept projection and clusters", reads=False)
+    compact = command("compact", _compact, "fold a table's batches and amendments together", reads=False)
     query = command("query", _query, "run one of the library's queries on an input folder and store its result")
     sql = command("sql", _sql, "answer a statement over the stored tables and views", reads=False)
 
-    for loads in (prepare, train):
+    for judges in (score, place):
+        judges.add_argument("--input", help="new transactions; by default those of the feature store")
+    for loads in (prepare, train, score, place):
         loads.add_argument("--form", choices=INPUT_FORMS, default="csv", help="what the input is")
     for trains in (train, refresh):
         trains.add_argument("--seed", type=int, default=DEFAULTS.seed)
@@ -132,17 +177,19 @@ def build_parser() -> argparse.ArgumentParser:
         trains.add_argument("--fraud-weight", type=float, default=DEFAULTS.fraud_weight)
         trains.add_argument("--cluster-sample", type=int, default=DEFAULTS.cluster_sample)
         trains.add_argument("--majority-limit", type=int, help="train classifiers on this many honest rows at most")
-        trains.add_argument("--regression-rows", type=int, help="give regressors only this many of the earliest rows")
-        trains.add_argument("--skip", dest="skipped_models", nargs="+", default=(), metavar="MODEL")
+        trains.add_argument("--neighbor-recall", type=float, help="search neighbours approximately, such as 0.93")
     for repeats, minutes in ((refresh, REFRESH_MINUTES), (stream, 1)):
         repeats.add_argument("--once", action="store_true", help="catch up and stop")
         repeats.add_argument("--every-minutes", type=float, default=minutes, help="default: %(default)s")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
-    score.add_argument("model", help="a model's name, such as random_forest_classifier")
+    score.add_argument("models", nargs="*", help="names such as knn_classifier; by default the ten compared models")
+    score.add_argument("--threshold", type=_threshold, action="append", default=[], metavar="MODEL=SCORE")
+    compact.add_argument("table", choices=GROWING_TABLES)
     query.add_argument("query", type=_named_query, help="module and function, such as profiling.column_profile")
     sql.add_argument("statement")
     sql.add_argument("--rows", type=int, default=100, help="how many rows to print")
+    sql.add_argument("--output", help="a new folder to write the whole answer to, as Parquet, instead")
     return parser
 
 

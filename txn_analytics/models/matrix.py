@@ -79,8 +79,6 @@ def fraud_matrix(features: Numbered, settings: TrainingSettings = DEFAULTS) -> M
 
 def amount_matrix(features: Numbered, settings: TrainingSettings = DEFAULTS) -> ModelMatrix:
     """The regressors' input, with the target ``log_amount``."""
-    if settings.regression_rows is not None and settings.regression_rows < features.rows:
-        features = Numbered(features.frame.where(f"row_no < {settings.regression_rows}"), settings.regression_rows)
     return ModelMatrix.of(split_by_time(features, settings.test_share), REGRESSION_FEATURES, "log_amount")
 
 

@@ -2,47 +2,103 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txn_analytics.models.adaboost import BoostedStumps, Stump
+from txn_analytics.models.matrix import ModelMatrix
+from txn_analytics.models.neighbors import NeighborIndex, vote
 from txn_analytics.models.pca import Projection
 from txn_analytics.models.scoring import LinearModel, Model, Node, TreeEnsemble, score_rows
+from txn_analytics.operators.ordering import number_rows
 from txn_analytics.operators.scaling import Scaler
+from txn_analytics.operators.splits import Split
 from txn_analytics.sources.warehouse import Warehouse
 
 _TYPES = {kind.__name__: kind for kind in (LinearModel, TreeEnsemble, BoostedStumps)}
 
 
+@dataclass(frozen=True)
+class NeighborVote:
+    """The neighbour classifier, whose model is its standardized training rows. With a ``recall`` it is approximate."""
+
+    rows: DataFrame
+    train_rows: int
+    recall: float | None = None
+
+    def score(self, scaled: DataFrame, scaler: Scaler) -> DataFrame:
+        """Add ``margin`` and ``score``, both the share of fraud among a row's neighbours, and ``predicted_class``."""
+        numbered, count = number_rows(scaled, [])
+        numbered = numbered.withColumn("row_no", F.col("row_no") + self.train_rows)
+        unseen = numbered.selectExpr("0L as source_row_id", "row_no", "0 as label", *scaler.features)
+        split = Split(self.rows.select(*unseen.columns).union(unseen), self.train_rows + count, self.train_rows)
+        votes = vote(NeighborIndex(ModelMatrix(split, scaler, "label")).search([split.holdout], self.recall))
+        return numbered.join(votes.selectExpr("row_no", "score as margin", "score", "predicted_class"), "row_no")
+
+
 @dataclass(frozen=True)
 class TrainedModel:
     """A model together with the standardization it was trained under."""
 
     name: str
     scaler: Scaler
-    model: Model
+    model: Model | NeighborVote
+
+    def score(
+        self, features: DataFrame, keep: Sequence[str] = ("source_row_id",), threshold: float | None = None
+    ) -> DataFrame:
+        """Score rows that have the feature store's columns; see ``score_rows``.
+
+        With a ``threshold``, a classifier predicts fraud from that score up instead of from its usual one.
+        """
+        scaled = self.scaler.transform(features.select(F.struct(*keep).alias("kept"), *self.scaler.features))
+        if isinstance(self.model, NeighborVote):
+            scored = self.model.score(scaled, self.scaler).withColumn("model_name", F.lit(self.name))
+        else:
+            scored = score_rows(scaled, {self.name: self.model}, ["kept"])
+        verdict = F.col("predicted_class")
+        if threshold is not None:
+            verdict = F.when(verdict.isNotNull(), (F.col("score") >= threshold).cast("int"))
+        return scored.select("model_name", "kept.*", "margin", "score", verdict.alias("predicted_class"))
 
-    def score(self, features: DataFrame, keep: Sequence[str] = ("source_row_id",)) -> DataFrame:
-        """Score rows that have the feature store's columns; see ``score_rows``. Kept features are standardized."""
-        return score_rows(self.scaler.transform(features), {self.name: self.model}, keep)
+    def importances(self) -> dict[str, float]:
+        """How much the model relies on each feature. Only trees and forests can say."""
+        return self.model.importances() if isinstance(self.model, TreeEnsemble) else {}
 
     def save(self, warehouse: Warehouse) -> str:
         """Store a new version under the model's name and return its path."""
-        document = {"type": type(self.model).__name__, "scaler": asdict(self.scaler), "model": asdict(self.model)}
-        if isinstance(self.model, TreeEnsemble):
-            document["importances"] = self.model.importances()
-        return warehouse.model(self.name).add(document)
+        model, versions = self.model, warehouse.model(self.name)
+        if isinstance(model, NeighborVote):
+            fields = {"rows": versions.attach(model.rows), "train_rows": model.train_rows, "recall": model.recall}
+        else:
+            fields = asdict(model)
+        document = {"type": type(model).__name__, "scaler": asdict(self.scaler), "model": fields}
+        return versions.add(document | {"importances": self.importances()})
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str, version: int | None = None) -> "TrainedModel":
         """The model of that name, by default in its newest version."""
-        document = warehouse.model(name).read(version)
-        fields = document["model"]
+        versions = warehouse.model(name)
+        document = versions.read(version)
+        scaler, fields = Scaler(**document["scaler"]), document["model"]
+        if "rows" in fields:
+            return cls(name, scaler, NeighborVote(**fields | {"rows": versions.attachment(fields["rows"])}))
         if "trees" in fields:
             fields["trees"] = [{int(no): Node(*node) for no, node in tree.items()} for tree in fields["trees"]]
         if "stumps" in fields:
             fields["stumps"] = [Stump(*stump) for stump in fields["stumps"]]
-        return cls(name, Scaler(**document["scaler"]), _TYPES[document["type"]](**fields))
+        return cls(name, scaler, _TYPES[document["type"]](**fields))
+
+
+def save_scaler(warehouse: Warehouse, matrix: ModelMatrix) -> str:
+    return warehouse.model(f"{matrix.target}_scaler").add(asdict(matrix.scaler))
+
+
+def load_scaler(warehouse: Warehouse, target: str) -> Scaler:
+    """The standardization of the matrix with that target, ``label`` or ``log_amount``."""
+    return Scaler(**warehouse.model(f"{target}_scaler").read())
 
 
 def save_projection(warehouse: Warehouse, projection: Projection) -> str:
@@ -50,5 +106,8 @@ def save_projection(warehouse: Warehouse, projection: Projection) -> str:
 
 
 def load_projection(warehouse: Warehouse) -> Projection:
-    fields = warehouse.model("pca").read()
+    return projection_from(warehouse.model("pca").read())
+
+
+def projection_from(fields: dict[str, Any]) -> Projection:
     return Projection(**{**fields, "scaler": Scaler(**fields["scaler"])})

@@ -18,7 +18,7 @@ from txn_analytics.models.linear import LinearRegression, LinearSvm, LogisticReg
 from txn_analytics.models.matrix import Examples, ModelMatrix, amount_matrix, fraud_matrix
 from txn_analytics.models.neighbors import NeighborIndex, vote
 from txn_analytics.models.scoring import Model, score_rows
-from txn_analytics.models.store import TrainedModel
+from txn_analytics.models.store import NeighborVote, TrainedModel
 from txn_analytics.models.trees import DecisionTree, GradientBoosting, RandomForest
 from txn_analytics.operators.evaluation import ThresholdSweep, estimate_errors, verdict_metrics
 from txn_analytics.operators.ordering import Numbered
@@ -74,6 +74,22 @@ def fit_models(
     return [{name: models[place] for name, models in zip(chosen, fitted)} for place in range(len(sizes))]
 
 
+def _neighbor_vote(matrix: ModelMatrix, settings: TrainingSettings) -> NeighborVote:
+    return NeighborVote(matrix.split.train, matrix.split.train_rows, settings.neighbor_recall)
+
+
+def fit_and_keep(
+    warehouse: Warehouse, matrix: ModelMatrix, names: Sequence[str], settings: TrainingSettings = DEFAULTS
+) -> None:
+    """Fit the named models on all training rows, without judging them, and store them with their scaling."""
+    chosen = {name: estimator for name, estimator in estimators(settings).items() if name in names}
+    models = fit_models(matrix, chosen)[0] if chosen else {}
+    if NEIGHBOR_VOTE in names:
+        models[NEIGHBOR_VOTE] = _neighbor_vote(matrix, settings)
+    for name, model in models.items():
+        TrainedModel(name, matrix.scaler, model).save(warehouse)
+
+
 def keep_and_score(warehouse: Warehouse, matrix: ModelMatrix, name: str, model: Model) -> DataFrame:
     """Store a model and its scores of the test rows, and return these."""
     TrainedModel(name, matrix.scaler, model).save(warehouse)
@@ -83,13 +99,13 @@ def keep_and_score(warehouse: Warehouse, matrix: ModelMatrix, name: str, model:
 
 def _score_folds(
     matrix: ModelMatrix, names: Sequence[str], folds: Sequence[Fold], settings: TrainingSettings
-) -> tuple[DataFrame, dict[str, Model]]:
+) -> tuple[DataFrame, dict[str, Model | NeighborVote]]:
     """Every model's scores of the rows that each fold is judged on, and the models of the last fold."""
-    catalogue = estimators(settings)
+    catalogue, recall = estimators(settings), settings.neighbor_recall
     chosen = {name: catalogue[name] for name in names if name != NEIGHBOR_VOTE}
     actions = [partial(fit_models, matrix, chosen, [fold.train_rows for fold in folds])]
     if NEIGHBOR_VOTE in names:
-        actions.append(lambda: materialize(vote(NeighborIndex(matrix, seed=settings.seed).exact(folds))))
+        actions.append(lambda: materialize(vote(NeighborIndex(matrix, seed=settings.seed).search(folds, recall))))
     fitted, *votes = concurrently(matrix.split.frame.sparkSession, *actions)
 
     keep = ["row_no", matrix.target]
@@ -97,7 +113,8 @@ def _score_folds(
     parts += [voted.withColumn("model_name", F.lit(NEIGHBOR_VOTE)) for voted in votes]
     fold_of_row = " ".join(f"when {fold.judged} then {fold.train_rows}L" for fold in folds)
     columns = ("model_name", f"case {fold_of_row} end as train_rows", matrix.target, "score", "predicted_class")
-    return reduce(DataFrame.union, (part.selectExpr(*columns) for part in parts)), fitted[-1]
+    final = fitted[-1] | ({NEIGHBOR_VOTE: _neighbor_vote(matrix, settings)} if votes else {})
+    return reduce(DataFrame.union, (part.selectExpr(*columns) for part in parts)), final
 
 
 def _fold_metrics(scores: DataFrame, target: str) -> dict[tuple[str, int], dict[str, Any]]:
@@ -126,12 +143,12 @@ class Comparison:
     models: Mapping[str, TrainedModel]
     roc_points: DataFrame | None = None
 
-    def keep(self, warehouse: Warehouse) -> None:
-        """Store the models, those made of trees with their importances, and the ROC curves."""
-        for model in self.models.values():
-            model.save(warehouse)
+    def keep(self, warehouse: Warehouse) -> dict[str, str]:
+        """Store the models, those made of trees with their importances, and the ROC curves; return their paths."""
+        writes = {name: partial(model.save, warehouse) for name, model in self.models.items()}
         if self.roc_points is not None:
-            warehouse.store("roc_points", self.roc_points)
+            writes["roc_points"] = lambda: warehouse.store("roc_points", self.roc_points).folders()[0]
+        return dict(zip(writes, concurrently(warehouse.spark, *writes.values())))
 
 
 def _comparison(matrix: ModelMatrix, models: Mapping[str, Model], results: list[dict], **extras: Any) -> Comparison:
@@ -147,7 +164,7 @@ def compare_classifiers(features: Numbered, settings: TrainingSettings = DEFAULT
     """Judge the six fraud classifiers. The best is the first with the highest F1 on the test rows."""
     matrix = fraud_matrix(features, settings)
     folds, holdout = expanding_folds(matrix.split.train_rows, settings.folds), matrix.split.holdout
-    scores, models = _score_folds(matrix, settings.compared(CLASSIFIERS), [*folds, holdout], settings)
+    scores, models = _score_folds(matrix, CLASSIFIERS, [*folds, holdout], settings)
     scores = materialize(scores)
     # Rounding lets scores tie that differ only by the order of additions.
     tested = scores.where(f"train_rows = {holdout.train_rows}").selectExpr(
@@ -165,7 +182,7 @@ def compare_classifiers(features: Numbered, settings: TrainingSettings = DEFAULT
             "roc_auc_value": areas.get(name, 0.0),
             "is_best": False,
         }
-        for name in settings.compared(CLASSIFIERS)
+        for name in CLASSIFIERS
     ]
     max(results, key=lambda result: result["f1_value"])["is_best"] = True
     return _comparison(matrix, models, results, roc_points=sweep.roc_points())
@@ -175,7 +192,7 @@ def compare_regressors(features: Numbered, settings: TrainingSettings = DEFAULTS
     """Judge the four regressors of the log amount."""
     matrix = amount_matrix(features, settings)
     folds, holdout = expanding_folds(matrix.split.train_rows, settings.folds), matrix.split.holdout
-    scores, models = _score_folds(matrix, settings.compared(REGRESSORS), [*folds, holdout], settings)
+    scores, models = _score_folds(matrix, REGRESSORS, [*folds, holdout], settings)
     metrics = _fold_metrics(scores, matrix.target)
     results = [
         {
@@ -183,7 +200,7 @@ def compare_regressors(features: Numbered, settings: TrainingSettings = DEFAULTS
             "model_name": name,
             "cv_r2": _mean_or_zero([metrics[name, fold.train_rows]["r2_value"] for fold in folds]),
         }
-        for name in settings.compared(REGRESSORS)
+        for name in REGRESSORS
     ]
     return _comparison(matrix, models, results)
 

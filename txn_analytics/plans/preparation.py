@@ -12,12 +12,11 @@ from txn_analytics.operators.ordering import Numbered
 from txn_analytics.operators.quality import validate
 from txn_analytics.plans.history import adopt_histories, record_load
 from txn_analytics.plans.loading import ingest_deliveries, load_transactions
-from txn_analytics.runtime import concurrently, scratch_scope
+from txn_analytics.runtime import concurrently, materialize, scratch_scope
 from txn_analytics.schemas import FEATURES, TRANSACTIONS
 from txn_analytics.sources.csv_files import find_offers, read_offers
 from txn_analytics.sources.deliveries import Deliveries
 from txn_analytics.sources.inputs import read_input
-from txn_analytics.sources.tables import Batch
 from txn_analytics.sources.warehouse import Warehouse
 
 # The forms that input can take: CSV files, the two delivery tables, or the table raw_transactions.
@@ -35,24 +34,38 @@ class Prepared:
     report_path: str
 
 
+def _deliveries(spark: SparkSession, location: str, form: str) -> Deliveries:
+    if form not in INPUT_FORMS:
+        raise ValueError(f"the input form must be one of {INPUT_FORMS}, got {form!r}")
+    if form == "csv":
+        return read_offers(spark, find_offers(spark, location))
+    return Deliveries.from_tables(spark, location)
+
+
 def load_input(warehouse: Warehouse, location: str, form: str) -> str:
     """Replace the raw table by the input at ``location`` and return the name of its source."""
-    spark = warehouse.spark
+    if form == "transactions":
+        load_transactions(warehouse, read_input(warehouse.spark, location, "raw_transactions"))
+        return "raw_transactions"
     with scratch_scope():
-        match form:
-            case "csv":
-                return ingest_deliveries(warehouse, read_offers(spark, find_offers(spark, location)))
-            case "deliveries":
-                return ingest_deliveries(warehouse, Deliveries.from_tables(spark, location))
-            case "transactions":
-                load_transactions(warehouse, read_input(spark, location, "raw_transactions"))
-                return "raw_transactions"
-    raise ValueError(f"the input form must be one of {INPUT_FORMS}, got {form!r}")
+        return ingest_deliveries(warehouse, _deliveries(warehouse.spark, location, form))
+
+
+def features_of_input(spark: SparkSession, location: str, form: str) -> DataFrame:
+    """The feature rows that preparing the input at ``location`` would store, without touching a warehouse."""
+    if form == "transactions":
+        raw = read_input(spark, location, "raw_transactions")
+    else:
+        raw = _deliveries(spark, location, form).transactions()
+    return materialize(derive_features(clean(raw)).frame)
 
 
 def rebuild_tables(warehouse: Warehouse) -> Prepared:
     """Bring the cleaned table, the feature store, the views and the validation report in line with the raw table."""
-    raw = warehouse.table("raw_transactions").read()
+    raw_table = warehouse.table("raw_transactions")
+    if raw_table.is_amended():
+        raw_table.compact()
+    raw = raw_table.read()
     cleaned_table, feature_table = warehouse.table("cleaned_transactions"), warehouse.table("feature_store")
     with scratch_scope():
         cleaned = clean(raw)
@@ -67,15 +80,15 @@ def rebuild_tables(warehouse: Warehouse) -> Prepared:
     return Prepared(stages[0], stages[1], Numbered(stages[2], cleaned.rows), report, report_path)
 
 
-def publish_load(warehouse: Warehouse, prepared: Prepared, source_name: str, batch: Batch | None = None) -> None:
-    """Export the three stages as CSV and then, when everything stands, record the load."""
+def export_stages(warehouse: Warehouse, prepared: Prepared) -> dict[str, str]:
+    """Export the three stages as CSV and return their folders."""
     exports = {
         "raw_transactions": prepared.raw.selectExpr(*TRANSACTIONS.names),
         "cleaned_transactions": prepared.cleaned.selectExpr(*TRANSACTIONS.names),
         "feature_store": prepared.features.frame.selectExpr(*FEATURES.names),
     }
-    concurrently(warehouse.spark, *(partial(warehouse.snapshot, name, rows) for name, rows in exports.items()))
-    record_load(warehouse, source_name, prepared.report["quality"], prepared.report_path, batch)
+    writes = (partial(warehouse.snapshot, name, rows) for name, rows in exports.items())
+    return {name: export.path for name, export in zip(exports, concurrently(warehouse.spark, *writes))}
 
 
 def run_preparation(spark: SparkSession, input_location: str, output_location: str, form: str = "csv") -> Prepared:
@@ -89,5 +102,6 @@ def run_preparation(spark: SparkSession, input_location: str, output_location: s
         adopt_histories(warehouse, input_location, ["load_runs"])
     source_name = load_input(warehouse, input_location, form)
     prepared = rebuild_tables(warehouse)
-    publish_load(warehouse, prepared, source_name)
+    export_stages(warehouse, prepared)
+    record_load(warehouse, source_name, prepared.report["quality"], prepared.report_path)
     return prepared

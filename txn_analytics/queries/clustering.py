@@ -1,13 +1,23 @@
 """Principal components and clusters of transactions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txn_analytics.models.linkage import average_linkage
 from txn_analytics.models.store import save_projection
-from txn_analytics.plans.clustering import CLUSTERS, PLANE, Segments, analyse_sample, project, segment_plane
+from txn_analytics.plans.clustering import (
+    CLUSTERS,
+    PLACEMENT,
+    PLANE,
+    Segmentation,
+    Segments,
+    analyse_sample,
+    place_on_kept_segments,
+    project,
+    refresh_segments,
+)
+from txn_analytics.plans.preparation import features_of_input
 from txn_analytics.queries.common import NORMALIZED_SQL, each, feature_rows, raw_rows
-from txn_analytics.runtime import materialize, scratch_scope, small_frame
+from txn_analytics.runtime import concurrently, materialize, scratch_scope, small_frame
 from txn_analytics.schemas import CLUSTERING_FEATURES, SEGMENT_FEATURES
 from txn_analytics.sources.inputs import read_input
 from txn_analytics.sources.warehouse import Warehouse
@@ -26,19 +36,31 @@ def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, schema)
 
 
-def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def pca_projection(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every transaction's place on the two principal components. The projection is kept for new rows."""
     points, projection = project(feature_rows(spark, data_dir, CLUSTERING_FEATURES).frame)
-    save_projection(Warehouse.scratch(spark), projection)
+    save_projection(warehouse or Warehouse.scratch(spark), projection)
     return points.select("source_row_id", "class", *PLANE)
 
 
-def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All transactions in three k-means clusters on their principal components. Centres and inertia are kept."""
-    assigned, centres = segment_plane(project(feature_rows(spark, data_dir, CLUSTERING_FEATURES).frame)[0])
-    (inertia,) = assigned.agg(F.sum("squared_distance")).first()
-    Warehouse.scratch(spark).model("kmeans").add({"centres": centres.tolist(), "inertia": inertia})
-    return assigned.select("source_row_id", *PLANE, "kmeans_cluster", "centre_1", "centre_2", "rounds")
+def kmeans_clusters(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """All transactions in three k-means clusters on their principal components. Projection and centres are kept."""
+    features = feature_rows(spark, data_dir, CLUSTERING_FEATURES).frame
+    segmentation = Segmentation.fit(features)
+    segmentation.save(warehouse or Warehouse.scratch(spark), features)
+    return segmentation.place(features).select("source_row_id", *PLACEMENT)
+
+
+@scratch_scope()
+def delivery_segmentation_run(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Keep the raw transactions' segmentation, load it again, and export where the delivered ones lie on it."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    _, delivered = concurrently(
+        spark,
+        lambda: kmeans_clusters(spark, data_dir, warehouse),
+        lambda: features_of_input(spark, data_dir, "deliveries"),
+    )
+    return place_on_kept_segments(warehouse, delivered).read()
 
 
 def hierarchical_clusters_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,26 +71,23 @@ def hierarchical_clusters_all_rows(spark: SparkSession, data_dir: str) -> DataFr
 
 
 @scratch_scope()
-def cluster_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_analysis(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The scatter view's fraud-rich sample with its projection and both clusterings, as exported to CSV."""
     analysed = analyse_sample(feature_rows(spark, data_dir, ["amount", "time_seconds", *CLUSTERING_FEATURES]).frame)
-    return Warehouse.scratch(spark).snapshot("cluster_assignments", analysed).read()
+    return (warehouse or Warehouse.scratch(spark)).snapshot("cluster_assignments", analysed).read()
 
 
-def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved centres refitted to the current transactions under their old numbers, stored for the next refresh."""
-    raw = raw_rows(spark, data_dir)
-    segments, rounds = Segments.of(read_input(spark, data_dir, "saved_centroids")).refit(raw)
-    refitted = segments.profile(segments.assign(raw)).selectExpr(
-        "cluster_no", *SEGMENT_FEATURES, f"{rounds} as rounds", "row_count", "inertia"
-    )
-    return Warehouse.scratch(spark).store("segment_centres", refitted).read()
+def kmeans_warm_start(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The last refresh's centres, at first the saved ones, refitted to the transactions under their old numbers."""
+    saved = read_input(spark, data_dir, "saved_centroids")
+    return refresh_segments(warehouse or Warehouse.scratch(spark), raw_rows(spark, data_dir), saved)
 
 
-def cluster_fraud_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_fraud_profile(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store every transaction's nearest saved cluster, and compare the clusters' size, fraud and amounts."""
     segments = Segments.of(read_input(spark, data_dir, "saved_centroids"))
-    assigned = Warehouse.scratch(spark).store("segment_assignments", segments.assign(raw_rows(spark, data_dir)))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    assigned = warehouse.store("segment_assignments", segments.assign(raw_rows(spark, data_dir)))
     return segments.profile(assigned.read()).drop(*SEGMENT_FEATURES)
 
 

@@ -1,11 +1,11 @@
 """Splits, folds, samples and the standardized matrices that models train on."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txn_analytics.models.matrix import ModelMatrix, amount_matrix, fraud_matrix
+from txn_analytics.models.store import save_scaler
 from txn_analytics.operators.features import derive_train_fitted_features
 from txn_analytics.operators.ordering import Numbered, number_rows, time_order
 from txn_analytics.operators.sampling import fraud_rich_sample, undersample_majority
@@ -60,8 +60,8 @@ def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample.withColumn("row_no", sample["row_no"].cast("int"))
 
 
-def _keep_scaler(spark: SparkSession, matrix: ModelMatrix) -> DataFrame:
-    Warehouse.scratch(spark).model(f"{matrix.target}_scaler").add(asdict(matrix.scaler))
+def _keep_scaler(spark: SparkSession, warehouse: Warehouse | None, matrix: ModelMatrix) -> DataFrame:
+    save_scaler(warehouse or Warehouse.scratch(spark), matrix)
     return matrix.split.frame
 
 
@@ -81,17 +81,17 @@ def _matrix_sql(target: str, features: Sequence[str]) -> str:
     """
 
 
-def classification_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_matrix(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The fraud label and 45 features, standardized by the training rows, whose statistics are kept."""
-    return _keep_scaler(spark, fraud_matrix(feature_rows(spark, data_dir)))
+    return _keep_scaler(spark, warehouse, fraud_matrix(feature_rows(spark, data_dir)))
 
 
 CLASSIFICATION_MATRIX_SQL = _matrix_sql("(class > 0)::int as label", CLASSIFICATION_FEATURES)
 
 
-def regression_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_matrix(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The log amount and the 37 features that do not reveal it, standardized by the training rows."""
-    return _keep_scaler(spark, amount_matrix(feature_rows(spark, data_dir)))
+    return _keep_scaler(spark, warehouse, amount_matrix(feature_rows(spark, data_dir)))
 
 
 REGRESSION_MATRIX_SQL = _matrix_sql("log_amount", REGRESSION_FEATURES)

@@ -175,9 +175,10 @@ qualify row_number() over (partition by source_row_id order by ingested_at desc,
 """
 
 
-def csv_snapshot_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_snapshot_round_trip(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Export the raw transactions as CSV, gaps as empty cells, and read the export back."""
-    return Warehouse.scratch(spark).snapshot("raw_transactions", normalized_rows(spark, data_dir)).read()
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return warehouse.snapshot("raw_transactions", normalized_rows(spark, data_dir)).read()
 
 
 SNAPSHOT_ROWS_SQL = f"select source_row_id, {VALUE_LIST} from ({NORMALIZED_SQL})"

@@ -8,7 +8,15 @@ from txn_analytics.models.neighbors import NeighborIndex, vote
 from txn_analytics.models.scoring import LinearModel, Model, TreeEnsemble, top_features
 from txn_analytics.models.thresholds import candidate_table
 from txn_analytics.models.trees import THRESHOLD_SAMPLE, DecisionTree, best_single_splits
-from txn_analytics.plans.experiments import Estimator, estimators, fit_models, keep_and_score
+from txn_analytics.plans.experiments import (
+    NEIGHBOR_VOTE,
+    Estimator,
+    estimators,
+    fit_and_keep,
+    fit_models,
+    keep_and_score,
+)
+from txn_analytics.plans.scoring import verdicts_at_threshold
 from txn_analytics.queries.common import cells_sql, feature_rows, raw_rows
 from txn_analytics.queries.datasets import CLASSIFICATION_MATRIX_SQL
 from txn_analytics.runtime import scratch_scope, small_frame
@@ -19,12 +27,12 @@ from txn_analytics.sources.warehouse import Warehouse
 
 @scratch_scope()
 def _train(
-    spark: SparkSession, data_dir: str, name: str, estimator: Estimator | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, name: str, estimator: Estimator | None = None
 ) -> tuple[Model, DataFrame]:
     """Fit one model, by default the compared one of that name; keep it and return it with its test scores."""
     matrix = (amount_matrix if name in REGRESSORS else fraud_matrix)(feature_rows(spark, data_dir))
     (fitted,) = fit_models(matrix, {name: estimator or estimators()[name]})
-    return fitted[name], keep_and_score(Warehouse.scratch(spark), matrix, name, fitted[name])
+    return fitted[name], keep_and_score(warehouse or Warehouse.scratch(spark), matrix, name, fitted[name])
 
 
 def _weights(spark: SparkSession, model: LinearModel) -> DataFrame:
@@ -98,44 +106,56 @@ qualify row_number() over (partition by column_name order by threshold) = 1
 """
 
 
-def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_regression(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The weights of a linear model of the log amount after 600 gradient steps."""
-    return _weights(spark, _train(spark, data_dir, "linear_regression")[0])
+    return _weights(spark, _train(spark, data_dir, warehouse, "linear_regression")[0])
 
 
-def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_regression(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The weights of the fraud-weighted logistic classifier after 650 gradient steps."""
-    return _weights(spark, _train(spark, data_dir, "logistic_regression")[0])
+    return _weights(spark, _train(spark, data_dir, warehouse, "logistic_regression")[0])
+
+
+def chosen_threshold_verdicts(spark: SparkSession, data_dir: str, threshold: float | None = None) -> DataFrame:
+    """The logistic classifier's verdicts on the test rows at ``threshold``, by default the best in validation."""
+    return verdicts_at_threshold(fraud_matrix(feature_rows(spark, data_dir)), threshold)
 
 
-def linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_svm(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The weights of the fraud-weighted support vector classifier after 500 subgradient steps."""
-    return _weights(spark, _train(spark, data_dir, "linear_svm")[0])
+    return _weights(spark, _train(spark, data_dir, warehouse, "linear_svm")[0])
 
 
 @scratch_scope()
-def _converged(spark: SparkSession, data_dir: str, name: str, estimator: LogisticRegression | LinearSvm) -> DataFrame:
+def _converged(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None,
+    name: str,
+    estimator: LogisticRegression | LinearSvm,
+) -> DataFrame:
     matrix = fraud_matrix(feature_rows(spark, data_dir))
     with matrix.examples() as examples:
         model, objective = estimator.fit_to_optimum(examples)
-    keep_and_score(Warehouse.scratch(spark), matrix, name, model)
+    keep_and_score(warehouse or Warehouse.scratch(spark), matrix, name, model)
     rows = [(*term, objective) for term in model.terms()]
     return small_frame(spark, rows, "term string, weight double, objective double")
 
 
-def logistic_regression_converged(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_regression_converged(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The logistic classifier's weights at the minimum of its objective, and that minimum."""
-    return _converged(spark, data_dir, "logistic_regression_converged", LogisticRegression())
+    return _converged(spark, data_dir, warehouse, "logistic_regression_converged", LogisticRegression())
 
 
-def linear_svm_converged(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_svm_converged(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The support vector classifier's weights close to the minimum of its objective, and their objective."""
-    return _converged(spark, data_dir, "linear_svm_converged", LinearSvm())
+    return _converged(spark, data_dir, warehouse, "linear_svm_converged", LinearSvm())
 
 
-def knn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def knn_classifier(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every test transaction, classified by the labels of its seven truly nearest training transactions."""
     matrix = fraud_matrix(feature_rows(spark, data_dir))
+    fit_and_keep(warehouse or Warehouse.scratch(spark), matrix, [NEIGHBOR_VOTE])
     verdicts = vote(NeighborIndex(matrix).exact([matrix.split.holdout]))
     return verdicts.select("source_row_id", "label", "score", "predicted_class", "farthest_distance")
 
@@ -146,44 +166,44 @@ def approx_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbors.select("source_row_id", "place", "neighbor_row_id", "neighbor_label", "distance")
 
 
-def decision_tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_tree_classifier(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The nodes of a Gini tree of depth five that detects fraud."""
-    return _nodes(spark, _train(spark, data_dir, "decision_tree_classifier")[0])
+    return _nodes(spark, _train(spark, data_dir, warehouse, "decision_tree_classifier")[0])
 
 
-def approx_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nodes of a fraud tree whose large nodes take their thresholds from a sample: two passes per level."""
+def approx_decision_tree(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The nodes of a fraud tree with sampled thresholds, each proven to keep nine tenths of the exact gain."""
     estimator = DecisionTree(classifies=True, threshold_sample=THRESHOLD_SAMPLE)
-    return _nodes(spark, _train(spark, data_dir, "approx_decision_tree", estimator)[0])
+    return _nodes(spark, _train(spark, data_dir, warehouse, "approx_decision_tree", estimator)[0])
 
 
-def decision_tree_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_tree_regressor(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The nodes of a regression tree of depth five for the log amount."""
-    return _nodes(spark, _train(spark, data_dir, "decision_tree_regressor")[0])
+    return _nodes(spark, _train(spark, data_dir, warehouse, "decision_tree_regressor")[0])
 
 
-def random_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_forest_classifier(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The test transactions, scored by a forest of 15 fraud trees."""
-    _, scores = _train(spark, data_dir, "random_forest_classifier")
+    _, scores = _train(spark, data_dir, warehouse, "random_forest_classifier")
     return scores.select("source_row_id", "label", "score", "predicted_class")
 
 
-def random_forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_forest_regressor(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The test transactions' log amounts, as a forest of 12 trees predicts them."""
-    return _estimates(_train(spark, data_dir, "random_forest_regressor")[1])
+    return _estimates(_train(spark, data_dir, warehouse, "random_forest_regressor")[1])
 
 
-def adaboost_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def adaboost_classifier(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The 20 boosted stumps that detect fraud, in order, with their errors and weights."""
-    model, _ = _train(spark, data_dir, "adaboost_classifier")
+    model, _ = _train(spark, data_dir, warehouse, "adaboost_classifier")
     rows = [(number, model.features[stump.feature], *stump[1:]) for number, stump in enumerate(model.stumps, start=1)]
     schema = "round_no int, feature_name string, threshold double, polarity int, weighted_error double, alpha double"
     return small_frame(spark, rows, schema)
 
 
-def gradient_boosting_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+def gradient_boosting_regressor(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The test transactions' log amounts, as 20 boosted trees of depth two predict them."""
-    return _estimates(_train(spark, data_dir, "gradient_boosting_regressor")[1])
+    return _estimates(_train(spark, data_dir, warehouse, "gradient_boosting_regressor")[1])
 
 
 @scratch_scope()

@@ -154,8 +154,8 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_distinct_counts(mark_gaps(raw_rows(spark, data_dir)))
 
 
-def approx_median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_median_imputation(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The raw transactions with their gaps filled by near-medians, which are kept for later use."""
     filled, fills = fill_with_near_medians(normalized_rows(spark, data_dir))
-    Warehouse.scratch(spark).model("fill_values").add(fills)
+    (warehouse or Warehouse.scratch(spark)).model("fill_values").add(fills)
     return filled

@@ -1,6 +1,5 @@
 """What a user may tune about a training run."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 # The compared models, in the order that breaks ties.
@@ -14,7 +13,7 @@ CLASSIFIERS = (
 )
 REGRESSORS = ("linear_regression", "decision_tree_regressor", "random_forest_regressor", "gradient_boosting_regressor")
 
-# Customary sizes of the two optional reductions of the training data.
+# Customary sizes of the undersampled majority class and of the window for quick regression trials.
 MAJORITY_LIMIT = 12_000
 REGRESSION_ROWS = 40_000
 
@@ -32,8 +31,8 @@ class TrainingSettings:
         fraud_weight: How many honest rows a fraud row outweighs in the linear classifiers.
         cluster_sample: Number of transactions in the scatter view.
         majority_limit: If set, classifiers train on all fraud and at most this many honest rows.
-        regression_rows: If set, regressors use only this many of the earliest transactions.
-        skipped_models: Models to leave out of the comparisons, such as the neighbour vote on huge tables.
+        neighbor_recall: If set, the neighbour vote searches approximately and finds about this share of the
+            true neighbours. The exact search compares every held-out row with every training row.
     """
 
     seed: int = 42
@@ -42,25 +41,19 @@ class TrainingSettings:
     fraud_weight: float = 35.0
     cluster_sample: int = 300
     majority_limit: int | None = None
-    regression_rows: int | None = None
-    skipped_models: Sequence[str] = ()
+    neighbor_recall: float | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.test_share < 1:
             raise ValueError(f"test_share must lie between 0 and 1, got {self.test_share}")
         if self.folds < 2:
             raise ValueError(f"cross-validation needs at least two folds, got {self.folds}")
-        for name in ("fraud_weight", "cluster_sample", "majority_limit", "regression_rows"):
+        for name in ("fraud_weight", "cluster_sample", "majority_limit"):
             value = getattr(self, name)
             if value is not None and value <= 0:
                 raise ValueError(f"{name} must be positive, got {value}")
-        if unknown := set(self.skipped_models) - {*CLASSIFIERS, *REGRESSORS}:
-            raise ValueError(f"there are no models named {sorted(unknown)}")
-        if not self.compared(CLASSIFIERS) or not self.compared(REGRESSORS):
-            raise ValueError("at least one classifier and one regressor must remain")
-
-    def compared(self, names: Sequence[str]) -> list[str]:
-        return [name for name in names if name not in self.skipped_models]
+        if self.neighbor_recall is not None and not 0 < self.neighbor_recall < 1:
+            raise ValueError(f"neighbor_recall must lie between 0 and 1, got {self.neighbor_recall}")
 
 
 DEFAULTS = TrainingSettings()
