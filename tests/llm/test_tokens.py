@@ -13,16 +13,21 @@ from tests.comparison import to_pandas
 from tests.llm.documents import ODD_TEXTS, documents, in_order, prose, sample_table, with_clashes
 from txn_analytics.llm import queries
 from txn_analytics.llm.encoding import decode, encode
-from txn_analytics.llm.max_plus import boundary_states, transfer_matrix
+from txn_analytics.llm.max_plus import boundary_states, chunk_transfer, regular_pieces
 from txn_analytics.llm.token_counts import count_tokens
 from txn_analytics.llm.trie import Trie
 from txn_analytics.llm.vocabulary import SCORE_UNIT, load_vocabulary
 
-FRAGMENTS = ["inter", "nation", "al", "a", " ", "    ", "-", "====", "\n", "ство", "é", "漢", "\N{OTTER}", "▁"]
+FRAGMENTS = ["inter", "nation", "al", "a", " ", "    ", "-", "====", "\n", "ство", "é", "漢", "\N{OTTER}"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), min_size=1, max_size=30).map("".join)
 AWKWARD = ["a" * 300, " " * 99, "internationalization" * 12, "\N{OTTER}a" * 70, "x" * 31, "y" * 32, "<s> </s> <0x41>"]
 
 
+@pytest.fixture(scope="module")
+def unconstrained():
+    return load_vocabulary(follow_merges=False)
+
+
 @pytest.fixture(scope="module")
 def viterbi(vocabulary):
     """The score and ids of a text's likeliest cut, by the textbook recurrence."""
@@ -40,22 +45,40 @@ def viterbi(vocabulary):
     return search
 
 
+def trie_of(words, vocabulary) -> Trie:
+    return Trie(pa.array([word.encode() for word in words], pa.large_binary()), vocabulary)
+
+
+def scanned_spans(text: str, size: int, vocabulary) -> list[str]:
+    padded, starts, ids = " " * vocabulary.reach + text, range(0, len(text), size), regular_pieces(vocabulary)
+    chunks = [padded[start : start + size + 2 * vocabulary.reach] for start in starts]
+    transfers = [chunk_transfer(chunk, no == 0, size, vocabulary, ids) for no, chunk in enumerate(chunks)]
+    states = boundary_states([transfer.scores for transfer in transfers])
+    borders = [start - transfer.leads[state] for start, transfer, state in zip(starts, transfers, states)]
+    return [text[start:stop] for start, stop in pairwise([*borders, len(text)])]
+
+
 @settings(max_examples=60, deadline=None, database=None)
 @given(words=st.lists(TEXTS | st.just(""), max_size=8))
-def test_the_trie_gives_every_word_its_likeliest_cut_with_one_node_per_prefix(vocabulary, viterbi, words):
-    encoded = [word.encode() for word in words]
-    trie = Trie(pa.array(encoded, pa.large_binary()), vocabulary)
+def test_the_trie_gives_every_word_its_likeliest_cut_with_one_node_per_prefix(unconstrained, viterbi, words):
+    trie, encoded = trie_of(words, unconstrained), [word.encode() for word in words]
     assert list(zip(trie.scores[trie.terminals], trie.pieces().to_pylist())) == [viterbi(word) for word in words]
     assert len(trie.scores) == len({b"", *(word[: end + 1] for word in encoded for end in range(len(word)))})
 
 
+def test_under_the_merge_order_the_trie_cuts_any_three_pieces_as_the_library_does(vocabulary, library_model):
+    pieces = list(regular_pieces(vocabulary))
+    words = ["".join(three) for three in np.random.default_rng(1).choice(np.array(pieces, object), (30_000, 3))]
+    found = trie_of([f" {word}" for word in words + pieces], vocabulary).pieces()
+    assert found.to_pylist() == library_model.encode(words + pieces)
+
+
 @settings(max_examples=60, deadline=None, database=None)
-@given(text=TEXTS, size=st.integers(16, 24))
-def test_the_scan_splits_a_text_without_losing_score(vocabulary, viterbi, text, size):
-    starts = range(0, len(text), size)
-    matrices = [transfer_matrix(text[at : at + size + vocabulary.reach - 1], size, vocabulary) for at in starts]
-    borders = [*(starts + boundary_states(np.array(matrices))[:-1]), len(text)]
-    assert sum(viterbi(text[start:stop])[0] for start, stop in pairwise(borders)) == viterbi(text)[0]
+@given(text=st.lists(TEXTS, min_size=4, max_size=4).map("".join), size=st.integers(32, 40))
+def test_the_scan_splits_a_text_between_its_pieces(unconstrained, viterbi, vocabulary, library_model, text, size):
+    assert sum(viterbi(span)[0] for span in scanned_spans(text, size, unconstrained)) == viterbi(text)[0]
+    merged = trie_of(scanned_spans(f" {text}", size, vocabulary), vocabulary).pieces().flatten()
+    assert merged.to_pylist() == library_model.encode(text)
 
 
 @pytest.mark.parametrize("count", range(1, 8))
@@ -66,7 +89,7 @@ def test_the_tree_of_products_finds_the_best_of_all_paths(count):
     assert tuple(boundary_states(matrices)) == best
 
 
-@pytest.mark.parametrize("chunk_chars", [16, 32_768], ids=["chunked", "whole"])
+@pytest.mark.parametrize("chunk_chars", [32, 32_768], ids=["chunked", "whole"])
 def test_a_unigram_model_gives_the_ids_and_counts_of_the_library(spark, unigram_file, chunk_chars):
     texts = [prose(25, 1, "öl"), prose(25, 2, "жи"), "  The quick\tbrown fox's \N{OTTER} understandings,\n123 "]
     expected, unigram = SentencePieceProcessor(model_file=unigram_file).encode(texts), load_vocabulary(unigram_file)
@@ -75,31 +98,28 @@ def test_a_unigram_model_gives_the_ids_and_counts_of_the_library(spark, unigram_
     assert [row.n_tokens for row in sorted(count_tokens(docs, unigram, chunk_chars).collect())] == [*map(len, expected)]
 
 
-@pytest.mark.parametrize("chunk_chars", [16, 32_768], ids=["chunked", "whole"])
-def test_odd_rows_are_counted_encoded_and_decoded_one_by_one(spark, vocabulary, library_model, viterbi, chunk_chars):
+@pytest.mark.parametrize("chunk_chars", [32, 32_768], ids=["chunked", "whole"])
+def test_odd_rows_are_counted_encoded_and_decoded_one_by_one(spark, vocabulary, library_model, chunk_chars):
     rows = [(None, text, text or "") for text in (ODD_TEXTS + AWKWARD) * 2]
     docs = with_clashes(documents(spark, rows, ", original string"), "ids", "n_tokens", "giant", "chunk", "result")
-    cuts = {text: viterbi(text and f" {text}") for _, _, text in rows}
 
     encoded = encode(docs, vocabulary, chunk_chars).withColumn("decoded", decode("ids", vocabulary)).collect()
     assert len(encoded) == len(rows)
     for row in encoded:
         assert row.decoded == library_model.decode(row.ids) == row.original and row.round_trip
-        assert vocabulary.scores[row.ids].sum() == cuts[row.original][0] and row.n_tokens == len(row.ids)
+        assert "▁" in row.original or row.ids == library_model.encode(row.original)
         assert row.giant == row.result == row["odd.name"] == "extra"
 
     counted = count_tokens(docs, vocabulary, chunk_chars).select("original", "n_tokens", "log_probability")
-    expected = [(text, len(cuts[text][1]), float(cuts[text][0] * SCORE_UNIT)) for _, _, text in rows]
+    expected = [(row.original, len(row.ids), float(vocabulary.scores[row.ids].sum() * SCORE_UNIT)) for row in encoded]
     assert in_order(counted.collect()) == in_order(expected)
 
 
-def test_giant_documents_come_back_exactly(spark, vocabulary):
-    texts = [prose(300_000, 5), "ab" * 40_000, "\N{OTTER}a" * 40_000]
+def test_giant_documents_get_the_ids_of_the_library_and_come_back_exactly(spark, vocabulary, library_model):
+    texts = [prose(300_000, 5), "a" * 70_001, " " * 40_003, "\N{OTTER}a" * 40_000, "漢" * 12_000]
     docs = documents(spark, enumerate(texts))
-    encoded = sorted(encode(docs, vocabulary).select("doc_id", "n_tokens", decode("ids", vocabulary)).collect())
-    assert [row[2] for row in encoded] == texts
-    in_one_pass = sorted(count_tokens(docs, vocabulary, chunk_chars=10_000_000).collect())
-    assert [row.n_tokens for row in encoded] == [row.n_tokens for row in in_one_pass]
+    encoded = sorted(encode(docs, vocabulary).select("*", decode("ids", vocabulary)).collect())
+    assert [row.ids for row in encoded] == library_model.encode(texts) and [row[-1] for row in encoded] == texts
 
 
 def test_decoding_reads_the_ids_of_the_library_and_skips_what_is_no_piece(spark, vocabulary, library_model):
@@ -117,9 +137,9 @@ def test_no_rows_and_too_short_chunks(spark, vocabulary):
         encode(docs, vocabulary, chunk_chars=3)
 
 
-def test_the_queries_agree_with_each_other_and_nearly_with_the_models_own_merges(spark, sample_dir, library_model):
-    texts = sample_table(sample_dir).sort_values("doc_id").text.tolist()
+def test_the_queries_give_the_ids_and_counts_of_the_library(spark, sample_dir, library_model):
+    expected = library_model.encode(sample_table(sample_dir).sort_values("doc_id").text.tolist())
     encoded = to_pandas(queries.sentencepiece_ids(spark, sample_dir), "doc_id")
-    assert library_model.decode([ids.tolist() for ids in encoded.ids]) == texts and encoded.round_trip.all()
-    assert to_pandas(queries.token_counts(spark, sample_dir), "doc_id").n_tokens.equals(encoded.n_tokens)
-    assert encoded.n_tokens.sum() == pytest.approx(sum(map(len, library_model.encode(texts))), rel=0.05)
+    assert [ids.tolist() for ids in encoded.ids] == expected and encoded.round_trip.all()
+    counted = to_pandas(queries.token_counts(spark, sample_dir), "doc_id")
+    assert counted.n_tokens.tolist() == encoded.n_tokens.tolist() == [len(ids) for ids in expected]

@@ -17,8 +17,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHA
 
     They always do if the model has byte pieces, even where the text holds the character that marks a space in
     pieces. Every row gives one row, repeated ones too, and a null or empty text has no ids. A text longer than
-    ``chunk_chars`` is encoded by many tasks (see ``max_plus``); the cut is as likely as that of a single pass, and
-    differs from it only where several cuts tie.
+    ``chunk_chars`` is encoded by many tasks (see ``max_plus``), with the ids of a single pass; only where a
+    unigram model rates several cuts exactly alike may it pick another of them.
     """
 
     def of_block(texts: pa.LargeBinaryArray) -> pa.Array:

@@ -1,12 +1,13 @@
 """Splitting giant documents, by a max-plus scan, at places where their likeliest cut into pieces has a border.
 
-A document is chopped into chunks of equal length, mid-word if need be. The state at a boundary is how many
-characters the last piece hangs over it. A chunk's transfer matrix has the best score from each state on its left to
-each on its right. Such matrices multiply associatively in the (max, +) algebra, so a tree of products fixes the best
-state at every boundary, after which each chunk can be traced back on its own, by any task.
+A document is chopped into chunks of equal length, mid-word if need be. The state at a boundary is the piece that
+holds the first character after it. A chunk's transfer matrix has the best score from each state on its left to each
+on its right. Such matrices multiply associatively in the (max, +) algebra, so a tree of products fixes the best state
+at every boundary, after which each chunk can be traced back on its own, by any task.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from txn_analytics.llm.texts import breaks, text_function
 from txn_analytics.llm.trie import Trie
-from txn_analytics.llm.vocabulary import Vocabulary
+from txn_analytics.llm.vocabulary import NO_PIECE, Vocabulary
 from txn_analytics.runtime import materialize
 
 CHUNK_CHARS = 32_768
@@ -35,17 +36,19 @@ def map_spans(
     A text gets the leading space that SentencePiece models expect. If it fits a chunk it is one span and is not
     shuffled; a longer one is spread over tasks, and only its matrices and its results come together again.
     """
-    if chunk_chars < vocabulary.reach:
-        raise ValueError(f"a chunk must hold the longest piece, of {vocabulary.reach} characters")
+    if chunk_chars < 2 * vocabulary.reach:
+        raise ValueError(f"a chunk must hold twice the longest piece, which has {vocabulary.reach} characters")
     rows = docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), "text")
     spaced = F.expr("if(text != '', ' ' || text, '')")
     is_giant = F.coalesce(F.octet_length("text"), F.lit(0)) >= chunk_chars
     whole = rows.where(~is_giant).select("row", of_span(spaced).alias("result"))
 
-    # Each chunk also sees the characters that a piece could hang over its end.
-    pattern = f"(?s)(?=(.{{1,{chunk_chars + vocabulary.reach - 1}}}+)).{{1,{chunk_chars}}}+"
+    # Neighbouring chunks overlap by the longest piece on either side of their boundary.
+    reach = vocabulary.reach
+    pattern = f"(?s)(?=(.{{{reach + 1},{chunk_chars + 2 * reach}}}+)).{{1,{chunk_chars}}}+"
+    padded = F.concat(F.lit(" " * reach), spaced)
     giants = rows.where(is_giant).withColumn("giant", F.monotonically_increasing_id())
-    chopped = F.posexplode(F.regexp_extract_all(spaced, F.lit(pattern))).alias("chunk_no", "chunk")
+    chopped = F.posexplode(F.regexp_extract_all(padded, F.lit(pattern))).alias("chunk_no", "chunk")
     row_once = F.expr("if(chunk_no = 0, row, null)")
     chunks = materialize(giants.select("giant", "row", chopped).withColumn("row", row_once))
 
@@ -61,56 +64,90 @@ def map_spans(
 
 
 def _spans(chunks: DataFrame, vocabulary: Vocabulary, chunk_chars: int) -> DataFrame:
-    """Add each chunk's ``span``: its text from the state on its left to the state on its right."""
+    """Add each chunk's ``span``: its text from the start of the state on its left to that of the one on its right."""
 
-    def transfer(texts: pa.LargeBinaryArray) -> pa.Array:
-        matrices = (transfer_matrix(text.decode(), chunk_chars, vocabulary) for text in texts.to_pylist())
-        return pa.array([matrix.tobytes() for matrix in matrices], pa.binary())
+    def transfer(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+        ids = regular_pieces(vocabulary)
+        numbered = zip(texts.to_pylist(), numbers.to_pylist())
+        found = (chunk_transfer(text, no == 0, chunk_chars, vocabulary, ids) for text, no in numbered)
+        return pa.array([{"scores": scores.tobytes(), "leads": leads} for scores, leads in found])
+
+    def leads_of(stack: list[dict]) -> list[int]:
+        states = boundary_states([np.frombuffer(part["scores"]).reshape(len(part["leads"]), -1) for part in stack])
+        return [part["leads"][state] for part, state in zip(stack, states)]
 
     def scan(documents: pa.Array) -> pa.Array:
-        shape = (-1, vocabulary.reach, vocabulary.reach)
-        stacks = (np.frombuffer(b"".join(matrices)).reshape(shape) for matrices in documents.to_pylist())
-        return pa.array([boundary_states(stack) for stack in stacks], pa.list_(pa.int32()))
+        return pa.array(map(leads_of, documents.to_pylist()), pa.list_(pa.int32()))
 
     chunks = chunks.repartition("giant", "chunk_no")
-    matrices = chunks.select("giant", "chunk_no", text_function(transfer, "binary")("chunk").alias("matrix"))
-    stacked = matrices.groupBy("giant").agg(F.expr("sort_array(collect_list(struct(chunk_no, matrix))) as stack"))
-    scanned = stacked.select("giant", F.arrow_udf(scan, "array<int>")("stack.matrix").alias("states"))
-    sides = "zip_with(states, slice(states, 2, size(states)), (entry, exit) -> struct(entry, exit))"
-    states = scanned.selectExpr("giant", f"posexplode({sides}) as (chunk_no, state)")
-    span = f"substring(chunk, state.entry + 1, {chunk_chars} + state.exit - state.entry)"
-    return chunks.join(states, ["giant", "chunk_no"]).withColumn("span", F.expr(span))
+    matrix = F.arrow_udf(transfer, "scores binary, leads array<long>")("chunk", "chunk_no")
+    matrices = chunks.select("giant", F.struct("chunk_no", matrix.alias("matrix")).alias("numbered"))
+    stacked = matrices.groupBy("giant").agg(F.sort_array(F.collect_list("numbered")).alias("stack"))
+    scanned = stacked.select("giant", F.arrow_udf(scan, "array<int>")("stack.matrix").alias("leads"))
+    sides = "zip_with(leads, slice(leads, 2, size(leads)), (own, next) -> struct(own, coalesce(next, 0) as next))"
+    leads = scanned.selectExpr("giant", f"posexplode({sides}) as (chunk_no, lead)")
+    span = f"substring(chunk, {vocabulary.reach + 1} - lead.own, {chunk_chars} + lead.own - lead.next)"
+    return chunks.join(leads, ["giant", "chunk_no"]).withColumn("span", F.expr(span))
+
+
+class Transfer(NamedTuple):
+    """A chunk's matrix of scores, less a constant, and how many characters before it each left state starts."""
+
+    scores: np.ndarray
+    leads: list[int]
+
 
+def regular_pieces(vocabulary: Vocabulary) -> dict[str, int]:
+    """The ids of the pieces that a cut may use, bytes apart, by their text."""
+    usable = vocabulary.piece_at[(vocabulary.piece_at >= 0) & ~vocabulary.is_fallback[vocabulary.piece_at]]
+    return dict(zip(vocabulary.surfaces.take(usable).cast(pa.string()).to_pylist(), usable.tolist()))
 
-def transfer_matrix(chunk: str, chunk_chars: int, vocabulary: Vocabulary) -> np.ndarray:
-    """At ``[i, j]``, the best score of ``chunk[i:chunk_chars + j]``, less a constant; -inf beyond the text's end."""
-    text, end = chunk.encode(), min(len(chunk), chunk_chars)
-    skipped = [len(chunk[:state].encode()) for state in range(min(vocabulary.reach, len(chunk) + 1))]
-    left_over = np.array([len(chunk[stop:].encode()) for stop in range(end, len(chunk) + 1)])
+
+def chunk_transfer(
+    chunk: str, is_first: bool, chunk_chars: int, vocabulary: Vocabulary, ids: Mapping[str, int]
+) -> Transfer:
+    """The best score from each piece over a chunk's left boundary up to each piece over its right one.
+
+    ``chunk`` starts with the ``reach`` characters before that left boundary, which are padding in the first.
+    """
+    reach = vocabulary.reach
+    lefts = [(reach, reach, NO_PIECE)] if is_first else _pieces_over(chunk, reach, reach, ids)
+    rights = _pieces_over(chunk, min(reach + chunk_chars, len(chunk)), reach, ids)
+    skipped = np.array([len(chunk[:end].encode()) for _, end, _ in lefts])
+    left_over = np.array([len(chunk[start:].encode()) for start, _, _ in rights])
 
     # All paths agree between two places that no piece spans, so that stretch only adds the constant.
+    text = chunk.encode()
     forced = np.flatnonzero(breaks(np.frombuffer(text, np.uint8), vocabulary.joins)) + 1
-    forced = forced[(forced >= skipped[-1]) & (forced <= len(text) - left_over[0])]
+    forced = forced[(forced >= skipped.max()) & (forced <= len(text) - left_over.max())]
     if len(forced):
         text = text[: forced[0]] + _BYTE_IN_NO_PIECE + text[forced[-1] :]
 
-    trie = Trie(pa.array([text[start:] for start in skipped], pa.large_binary()), vocabulary)
-    lengths = len(text) - np.add.outer(skipped, left_over)
-    scores = trie.scores[trie.nodes(np.arange(len(skipped))[:, None], lengths)]
-    matrix = np.full((vocabulary.reach, vocabulary.reach), -np.inf)
-    matrix[: len(skipped), : len(left_over)] = scores - scores.max()
-    return matrix
+    starts, word_no = np.unique(skipped, return_inverse=True)
+    trie = Trie(pa.array([text[start:] for start in starts], pa.large_binary()), vocabulary)
+    between = trie.nodes(word_no[:, None], len(text) - np.add.outer(skipped, left_over))
+    left, right = np.array(lefts)[:, 2:], np.array(rights)[:, 2]
+    scores = trie.scores[between] + np.where(left == NO_PIECE, 0, vocabulary.scores[left])
+    fits = vocabulary.may_follow(left, trie.first_pieces[between])
+    fits &= vocabulary.may_follow(trie.last_pieces[between], right)
+    return Transfer(np.where(fits, scores - scores.max(), -np.inf), [reach - start for start, _, _ in lefts])
+
+
+def _pieces_over(text: str, place: int, reach: int, ids: Mapping[str, int]) -> list[tuple[int, int, int]]:
+    """Start, end and id of each piece that holds the character at ``place``; if none does, an empty one there."""
+    starts = range(place - reach + 1, place + 1)
+    spans = ((start, end) for start in starts for end in range(place + 1, min(start + reach, len(text)) + 1))
+    found = [(start, end, ids[text[start:end]]) for start, end in spans if text[start:end] in ids]
+    return found or [(place, place, NO_PIECE)]
 
 
-def boundary_states(matrices: np.ndarray) -> np.ndarray:
+def boundary_states(matrices: Sequence[np.ndarray]) -> list[int]:
     """The states of a best path through a sequence of transfer matrices that starts and ends in state 0."""
     if len(matrices) == 1:
-        return np.zeros(2, np.int32)
-    pairs = np.arange(len(matrices) // 2)
-    left, right = matrices[2 * pairs], matrices[2 * pairs + 1]
-    products = np.full_like(left, -np.inf)
-    for middle in range(matrices.shape[1]):
-        np.maximum(products, left[:, :, middle, None] + right[:, None, middle, :], out=products)
-    outer = boundary_states(np.concatenate([products, matrices[2 * len(pairs) :]]))
-    inner = (left[pairs, outer[pairs], :] + right[pairs, :, outer[pairs + 1]]).argmax(axis=1)
-    return np.insert(outer, pairs + 1, inner)
+        return [0, 0]
+    pairs = list(zip(matrices[::2], matrices[1::2]))
+    products = [(left[:, :, None] + right).max(axis=1) for left, right in pairs]
+    outer, states = boundary_states([*products, *matrices[2 * len(pairs) :]]), []
+    for (left, right), first, last in zip(pairs, outer, outer[1:]):
+        states += [first, int((left[first] + right[:, last]).argmax())]
+    return states + outer[len(pairs) :]

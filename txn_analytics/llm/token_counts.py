@@ -1,4 +1,4 @@
-"""Token counts under a unigram model, without producing the tokens.
+"""Token counts under a SentencePiece model, without producing the tokens.
 
 Texts are cut into pre-tokens wherever no piece of the vocabulary spans two neighbouring bytes. The distinct
 pre-tokens of a few megabytes of text go into one trie, the forward scores are computed once per shared prefix,

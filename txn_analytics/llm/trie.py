@@ -1,46 +1,45 @@
 """The likeliest cut of many words into pieces, computed once for every prefix that they share."""
 
 from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from txn_analytics.llm.texts import bytes_of, offsets_of
-from txn_analytics.llm.vocabulary import Vocabulary
+from txn_analytics.llm.vocabulary import NO_PIECE, Vocabulary
 
-# A candidate's number among those of its node rides in this many bits below its score.
+# An edge's number among those of its node rides in this many bits below its score.
 _CHOICE_BITS = 10
+# Handicaps that outweigh any score: for a byte where a piece would do, and for a piece that may not follow.
+_LAST_RESORT, _FORBIDDEN = -(1 << 60), -(1 << 61)
+
+
+class _Edges(NamedTuple):
+    """Every piece that a prefix ends in, and the node before it; a node's edges start at its entry of ``firsts``."""
+
+    piece: np.ndarray
+    before: np.ndarray
+    firsts: np.ndarray
 
 
 class Trie:
     """A trie of words, whose nodes are numbered level by level from the root, 0.
 
-    A node holds the Viterbi state of its prefix: the ``scores`` entry of its likeliest cut, the ``counts`` of pieces
-    in that cut, the last piece and the node before that piece. Of equally likely last pieces the longest wins.
-    ``terminals`` has the node at which each word ends.
+    A node holds the Viterbi state of its prefix: the forward score of its likeliest cut, the count of pieces in that
+    cut, and the first and last of them. Of equally likely last pieces the longest wins. ``terminals`` has the node
+    at which each word ends.
     """
 
     def __init__(self, words: pa.LargeBinaryArray, vocabulary: Vocabulary) -> None:
         order = pc.sort_indices(words).to_numpy()
         data, offsets = bytes_of(words.take(order))
-        lengths = np.diff(offsets)
-        word_no, place = np.repeat(np.arange(len(words)), lengths), np.arange(len(data))
-        depth = place - offsets[word_no] + 1
-
-        # In sorted order, a word adds nodes from the byte at which it leaves the word before it.
-        length_before = np.concatenate([[0], lengths])[word_no]
-        differs = (depth > length_before) | (data != data[place - length_before])
-        adds_node = np.maximum.accumulate(np.where(differs, word_no, -1)) == word_no
-        by_level = np.argsort(depth, kind="stable")
-        self._node_at = np.zeros(len(data) + 1, np.int64)
-        self._node_at[by_level] = np.cumsum(adds_node[by_level])
-
+        places, depths = self._insert(data, offsets)
         rank = np.argsort(order)
         self._starts = offsets[rank]
-        self.terminals = self.nodes(np.arange(len(words)), lengths[rank])
-        places = by_level[adds_node[by_level]]
-        self._run_forward(*self._last_pieces(data, places, depth[places], vocabulary), depth[places], vocabulary)
+        self.terminals = self.nodes(np.arange(len(words)), np.diff(offsets)[rank])
+        self._run_forward(self._edges(data, places, depths, vocabulary), depths, vocabulary)
 
     def nodes(self, word_no: np.ndarray, length: np.ndarray) -> np.ndarray:
         """The nodes of the first ``length`` bytes of these words."""
@@ -52,12 +51,28 @@ class Trie:
         ids, nodes, ends = np.empty(bounds[-1], np.int32), self.terminals, bounds[1:]
         while nodes.any():
             nodes, ends = nodes[nodes > 0], ends[nodes > 0] - 1
-            ids[ends], nodes = self._last_piece[nodes - 1], self._before[nodes - 1]
+            ids[ends], nodes = self.last_pieces[nodes], self._before[nodes]
         return pa.LargeListArray.from_arrays(bounds, ids)
 
-    def _last_pieces(self, data: np.ndarray, places: np.ndarray, depths: np.ndarray, vocabulary: Vocabulary) -> tuple:
-        """Every piece that a prefix ends in: its node less one, the id and the node before it, in order of nodes."""
-        found, live, state = [], np.arange(len(places)), np.zeros(len(places), np.int64)
+    def _insert(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Give every byte of the sorted words its node, and return each node's first place and its depth."""
+        lengths = np.diff(offsets)
+        word_no, place = np.repeat(np.arange(len(lengths)), lengths), np.arange(len(data))
+        depth = place - offsets[word_no] + 1
+        # In sorted order, a word adds nodes from the byte at which it leaves the word before it.
+        length_before = np.append(0, lengths)[word_no]
+        differs = (depth > length_before) | (data != data[place - length_before])
+        adds_node = np.maximum.accumulate(np.where(differs, word_no, -1)) == word_no
+        by_level = np.argsort(depth, kind="stable")
+        self._node_at = np.zeros(len(data) + 1, np.int32)
+        self._node_at[by_level] = np.cumsum(adds_node[by_level])
+        places = by_level[adds_node[by_level]]
+        return np.append(-1, places), np.append(0, depth[places])
+
+    def _edges(self, data: np.ndarray, places: np.ndarray, depths: np.ndarray, vocabulary: Vocabulary) -> _Edges:
+        """Spell all prefixes backwards at once, for as long as they are the end of some piece."""
+        found = [np.array([[0], [NO_PIECE], [0]], np.int32)]
+        live, state = np.arange(1, len(places), dtype=np.int32), np.zeros(len(places) - 1, np.int64)
         for length in count(1):
             state = vocabulary.steps.get_indexer(256 * state + data[places[live] - length + 1]) + 1
             piece = vocabulary.piece_at[state]
@@ -70,20 +85,38 @@ class Trie:
             live, state = live[goes_on], state[goes_on]
         ending, piece, before = map(np.concatenate, zip(*found))
         order = np.argsort(ending, kind="stable")
-        return ending[order], piece[order], before[order]
-
-    def _run_forward(
-        self, ending: np.ndarray, piece: np.ndarray, before: np.ndarray, depths: np.ndarray, vocabulary: Vocabulary
-    ) -> None:
-        firsts = offsets_of(np.bincount(ending))
-        gains = vocabulary.scores[piece] << _CHOICE_BITS | np.arange(len(ending)) - firsts[ending]
-        self.scores, self.counts = np.zeros((2, len(depths) + 1), np.int64)
-        chosen = np.empty(len(depths), np.int64)
+        return _Edges(piece[order], before[order], offsets_of(np.bincount(ending)))
+
+    def _run_forward(self, edges: _Edges, depths: np.ndarray, vocabulary: Vocabulary) -> None:
+        piece, before, firsts = edges
+        handicaps, handicaps_from = _handicaps(edges, vocabulary)
+        gains = ((vocabulary.scores << _CHOICE_BITS) + _LAST_RESORT * vocabulary.is_fallback)[piece]
+        gains += np.arange(len(piece)) - np.repeat(firsts[:-1], np.diff(firsts))
+        self.scores, self.counts, choices = np.zeros((3, len(depths)), np.int64)
+        self.first_pieces = np.full(len(depths), NO_PIECE)
         for start, stop in pairwise(np.cumsum(np.bincount(depths)).tolist()):
-            level, candidates = slice(start, stop), slice(firsts[start], firsts[stop])
-            ranked = (self.scores[before[candidates]] << _CHOICE_BITS) + gains[candidates]
-            best = np.maximum.reduceat(ranked, firsts[level] - candidates.start)
-            chosen[level] = firsts[level] + best % (1 << _CHOICE_BITS)
-            self.scores[1:][level] = best >> _CHOICE_BITS
-            self.counts[1:][level] = self.counts[before[chosen[level]]] + 1
-        self._last_piece, self._before = piece[chosen], before[chosen]
+            level, own = slice(start, stop), slice(firsts[start], firsts[stop])
+            ranked = (self.scores[before[own]] << _CHOICE_BITS) + gains[own]
+            ranked += handicaps[handicaps_from[own] + choices[before[own]]]
+            choices[level] = np.maximum.reduceat(ranked, firsts[level] - own.start) % (1 << _CHOICE_BITS)
+            last, source = (column[firsts[level] + choices[level]] for column in (piece, before))
+            self.scores[level] = self.scores[source] + vocabulary.scores[last]
+            self.counts[level] = self.counts[source] + 1
+            self.first_pieces[level] = np.where(source, self.first_pieces[source], last)
+        self.last_pieces, self._before = piece[firsts[:-1] + choices], before[firsts[:-1] + choices]
+
+
+def _handicaps(edges: _Edges, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """What an edge loses after each choice of the node before it, as one table and each edge's offset in it.
+
+    A node's choices all follow from the longest of them, so edges that agree in that and their piece share entries.
+    """
+    piece, before, firsts = edges
+    longest = piece[firsts[1:] - 1].astype(np.int64)
+    kind = pa.array(longest[before] << 32 | piece).dictionary_encode().indices.to_numpy()
+    examples = np.empty(kind.max() + 1, np.int64)
+    examples[kind] = np.arange(len(kind))
+    sizes = np.diff(firsts)[before[examples]]
+    offsets = offsets_of(sizes)
+    earlier = np.arange(offsets[-1]) + np.repeat(firsts[before[examples]] - offsets[:-1], sizes)
+    return _FORBIDDEN * ~vocabulary.may_follow(piece[earlier], np.repeat(piece[examples], sizes)), offsets[kind]

@@ -8,9 +8,13 @@ import pandas as pd
 import pyarrow as pa
 import sentencepiece
 
+from txn_analytics.llm.merges import MergeOrder
+
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # Scores are whole multiples of this log probability, so their sums are exact in any order.
 SCORE_UNIT = 2.0**-20
+# Stands before the first piece of a text and after the last.
+NO_PIECE = -1
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _FALLBACK_PENALTY = 10
 
@@ -19,26 +23,42 @@ _FALLBACK_PENALTY = 10
 class Vocabulary:
     """Pieces as the UTF-8 bytes they stand for; a byte that no piece covers falls back to an id of its own.
 
-    ``joins[a, b]`` says whether any piece has byte ``b`` right after ``a``, and ``reach`` is the most characters in
-    a piece. The pieces are also kept spelled backwards in a tree, to find those that end at a place: from state
-    ``s``, 0 at first, byte ``b`` leads to one more than the position of ``256 * s + b`` in ``steps``, and
-    ``piece_at`` has the id that a state spells, or -1.
+    Attributes:
+        surfaces: The bytes of each id.
+        scores: The log probability of each id, in ``SCORE_UNIT``.
+        is_fallback: Flags the ids that are no regular pieces.
+        joins: At ``[a, b]``, whether any piece has byte ``b`` right after ``a``.
+        reach: The most characters in a piece.
+        steps: The pieces spelled backwards in a tree, to find those that end at a place. From state ``s``, 0 at
+            first, byte ``b`` leads to one more than the position of ``256 * s + b`` in this index.
+        piece_at: The id that each state of that tree spells, or ``NO_PIECE``.
+        merges: For a BPE model, the order of its merges, which rules out most pairs of neighbouring pieces.
     """
 
     surfaces: pa.LargeBinaryArray
     scores: np.ndarray
+    is_fallback: np.ndarray
     joins: np.ndarray
     reach: int
     steps: pd.Index
     piece_at: np.ndarray
+    merges: MergeOrder | None
+
+    def may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each pair of ids, whether the model would ever put them side by side."""
+        left, right = np.broadcast_arrays(left, right)
+        if not self.merges:
+            return np.ones(left.shape, bool)
+        return self.merges.keeps_apart(left.ravel(), right.ravel()).reshape(left.shape)
 
 
-def load_vocabulary(model_file: str | None = None) -> Vocabulary:
+def load_vocabulary(model_file: str | None = None, follow_merges: bool = True) -> Vocabulary:
     """Read a model file, by default ``DEFAULT_MODEL`` in the folder that TOKENIZER_DIR names.
 
     A unigram model brings its own log probabilities. A BPE model only ranks its pieces, so they get probabilities
-    by Zipf's law; its ids keep their meaning, but the likeliest cut of a word is not always the one that its merges
-    would make. Texts are not normalised, which keeps encoding reversible. Executors do not need the file.
+    by Zipf's law, and with ``follow_merges`` only those neighbours are admitted that its merges leave apart. Either
+    way the likeliest cut is the one that the SentencePiece library makes, except that texts are not normalised and
+    a literal space mark stays one, which keeps encoding reversible. Executors do not need the file.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
@@ -47,15 +67,18 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
     regular = [piece for piece in ids if not any(is_kind(piece) for is_kind in special)]
     surfaces = [_surface(model, piece) for piece in ids]
 
-    logs = np.array([model.get_score(piece) for piece in regular])
+    logs, merges = np.array([model.get_score(piece) for piece in regular]), None
     if (logs == logs.round()).all():
+        if follow_merges:
+            texts = [surfaces[piece].decode() for piece in regular]
+            merges = MergeOrder.of(dict(zip(texts, regular)), dict(zip(texts, (-logs).tolist())), len(ids))
         odds = 1 / np.arange(1, len(regular) + 1)
         logs = np.log(odds / odds.sum())
     scores = np.full(len(ids), logs.min() - _FALLBACK_PENALTY)
     scores[regular] = logs
 
     spelled = {bytes([byte]): model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)}
-    spelled |= {surfaces[piece]: piece for piece in regular}
+    spelled |= {surfaces[piece]: piece for piece in regular if not merges or piece not in merges.unreachable}
     joins, steps, ends = np.zeros((256, 256), bool), {}, {}
     for surface, piece in spelled.items():
         state = 0
@@ -67,10 +90,12 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
     return Vocabulary(
         surfaces=pa.array(surfaces, pa.large_binary()),
         scores=np.rint(scores / SCORE_UNIT).astype(np.int64),
+        is_fallback=~np.isin(ids, regular),
         joins=joins,
         reach=max(len(surfaces[piece].decode()) for piece in regular),
         steps=pd.Index(list(steps)),
-        piece_at=np.array([ends.get(state, -1) for state in range(len(steps) + 1)], np.int32),
+        piece_at=np.array([ends.get(state, NO_PIECE) for state in range(len(steps) + 1)], np.int32),
+        merges=merges,
     )
 
 
