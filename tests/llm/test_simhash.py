@@ -9,7 +9,7 @@ from tests.llm.documents import ODD_TEXTS, documents, in_order, prose, sample_ta
 from txn_analytics.llm import queries, simhash
 from txn_analytics.llm.bit_slices import linked_roots
 from txn_analytics.llm.components import connected_components
-from txn_analytics.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
+from txn_analytics.llm.simhash import drop_near_duplicates, hamming_buckets, hamming_links, near_duplicate_groups
 from txn_analytics.runtime import small_frame
 
 
@@ -53,10 +53,12 @@ def test_any_four_bits_leave_one_bucket_mask_untouched(rows, tables):
     assert len(masks) == tables and (flips[:, None] & masks == 0).any(axis=1).all()
 
 
-def test_crowded_buckets_are_tiled_without_losing_a_link(spark, many_partitions):
+def test_crowded_buckets_are_split_without_losing_a_link(spark, many_partitions):
     values = np.unique(np.append(mutated_families(700, 1), mutated_families(900, 2, free_bits=24)).view(np.int64))
-    links = hamming_links(small_frame(spark, zip(values.tolist()), "fingerprint long"), 4, tile_rows=64)
-    roots = dict(connected_components(links).collect())
+    fingerprints = small_frame(spark, zip(values.tolist()), "fingerprint long")
+    entries = to_pandas(hamming_buckets(fingerprints, 4, bucket_rows=64))
+    assert len(entries) > 10 * len(values) and entries.bucket.value_counts().max() <= 64
+    roots = dict(connected_components(hamming_links(fingerprints, 4, bucket_rows=64)).collect())
     assert [roots.get(value, value) for value in values] == values[first_reachable(values.view(np.uint64))].tolist()
 
 

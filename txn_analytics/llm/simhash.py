@@ -1,10 +1,12 @@
 """Near-duplicate detection by SimHash: documents link if their fingerprints differ in only a few bits.
 
 Equal fingerprints are merged first. The bits are then cut into stretches, more than may differ, so that two linked
-fingerprints agree in some choice of whole stretches and meet in that choice's bucket (Manku et al., 2007). Buckets
-are compared bit-sliced, and each passes on only a spanning forest of its links. No link is lost.
+fingerprints agree in some choice of whole stretches and meet in that choice's bucket (Manku et al., 2007). A
+crowded bucket is split again in the same way, by its other bits. Buckets are compared bit-sliced, and each passes on
+only a spanning forest of its links. No link is lost.
 """
 
+from functools import reduce
 from itertools import combinations, pairwise, repeat
 
 import numpy as np
@@ -22,8 +24,8 @@ from txn_analytics.operators.joins import look_up
 from txn_analytics.runtime import materialize
 
 SHINGLE_WORDS, MAX_DISTANCE = 4, 4
-# A bucket of more fingerprints is dealt into tiles of about this size, and every two tiles meet in some task.
-TILE_ROWS = 8192
+# A bucket of more fingerprints is split.
+BUCKET_ROWS = 8192
 _HASH_SEED = 42
 _USUAL_BUCKET_ROWS = 512
 _ROWS_AT_ONCE = 1 << 16
@@ -43,7 +45,7 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, tile_rows: int = TILE_ROWS
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row per row: doc_id, fingerprint and component_id, the smallest id that it reaches through links.
 
@@ -51,12 +53,12 @@ def near_duplicate_groups(
     group in which every id is null has a null component_id.
     """
     marks = docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint"))
-    grouped = _with_first_of_group(marks, "doc_id", max_distance, tile_rows)
+    grouped = _with_first_of_group(marks, "doc_id", max_distance)
     return grouped.selectExpr("doc_id", "fingerprint", "first as component_id")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, tile_rows: int = TILE_ROWS
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row, unchanged, of each group of linked documents: that with the smallest id.
 
@@ -64,28 +66,16 @@ def drop_near_duplicates(
     """
     identity = F.expr("struct(doc_id is null as unnamed, doc_id, xxhash64(text) as text_hash) as identity")
     marks = docs.select(identity, simhash("text", shingle_words).alias("fingerprint"))
-    kept = _with_first_of_group(marks, "identity", max_distance, tile_rows).where("identity = first")
+    kept = _with_first_of_group(marks, "identity", max_distance).where("identity = first")
     rows = docs.select(identity, F.struct("*").alias("row"))
     distinct = rows.groupBy("identity").agg(F.expr("min_by(row, xxhash64(string(row))) as row"))
     return distinct.join(kept.select("identity").distinct(), "identity", "left_semi").select("row.*")
 
 
-def hamming_links(fingerprints: DataFrame, max_distance: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Columns one and other: pairs that connect the distinct values of ``fingerprint`` just as all links would."""
-    if not 0 <= max_distance < 64:
-        raise ValueError("the distance must be from 0 to 63 bits")
-    masks = f"explode({integers(_bucket_masks(fingerprints.count(), max_distance))}) as mask"
-    entries = fingerprints.selectExpr("fingerprint", masks).selectExpr(
-        "xxhash64(mask, fingerprint & mask) as bucket", "fingerprint"
-    )
-    tiles = entries.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {tile_rows}) as tiles"))
-    crowded = materialize(tiles.where("tiles > 1"))
-    tiled = look_up(entries, crowded, "bucket", "fingerprint", crowded.count(), "left").fillna({"tiles": 1})
-    meetings = tiled.selectExpr(
-        "*", "pmod(xxhash64(fingerprint), tiles) as own", "explode(sequence(0, tiles - 1)) as visited"
-    ).where("own != visited or tiles = 1")
-    groups = meetings.groupBy("bucket", F.least("own", "visited"), F.greatest("own", "visited"))
-    members = groups.agg(F.collect_list("fingerprint").alias("members")).where("size(members) > 1")
+    entries = hamming_buckets(fingerprints, max_distance, bucket_rows)
+    members = entries.groupBy("bucket").agg(F.collect_list("fingerprint").alias("members")).where("size(members) > 1")
 
     def forests(batches: Batches) -> Batches:
         for (buckets,) in batches:
@@ -98,11 +88,34 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, tile_rows: int = T
     return members.select(F.sort_array("members")).mapInArrow(forests, "one long, other long")
 
 
-def _with_first_of_group(marks: DataFrame, name: str, max_distance: int, tile_rows: int) -> DataFrame:
+def hamming_buckets(fingerprints: DataFrame, max_distance: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Columns bucket and fingerprint: buckets of at most ``bucket_rows``, one of which any linked pair shares."""
+    if not 0 <= max_distance < bucket_rows.bit_length():
+        raise ValueError(f"the distance must be from 0 to {bucket_rows.bit_length() - 1} bits")
+    masks = integers(_bucket_masks(fingerprints.count(), max_distance))
+    pending, settled = fingerprints.selectExpr("fingerprint", "0L as bucket", f"{masks} as masks"), []
+    # The bits outside a crowded bucket's mask are dealt in turn to one more mask than bits may differ.
+    free_bits = "filter(transform(sequence(0, 63), place -> shiftleft(1L, place)), bit -> (mask & bit) = 0)"
+    dealt = f"filter({free_bits}, (bit, no) -> no % {max_distance + 1} = turn)"
+    wider = f"transform(sequence(0, {max_distance}), turn -> aggregate({dealt}, mask, (wide, bit) -> wide | bit))"
+    while True:
+        entries = pending.selectExpr("fingerprint", "bucket", "explode(masks) as mask").withColumn(
+            "bucket", F.expr("xxhash64(bucket, mask, fingerprint & mask)")
+        )
+        sizes = entries.groupBy("bucket", "mask").count()
+        crowded = materialize(sizes.where(F.col("count") > bucket_rows).selectExpr("bucket", f"{wider} as masks"))
+        if not (count := crowded.count()):
+            return reduce(DataFrame.union, (part.select("bucket", "fingerprint") for part in (*settled, entries)))
+        marked = look_up(entries, crowded, "bucket", "fingerprint", count, "left")
+        settled.append(marked.where("masks is null"))
+        pending = materialize(marked.where("masks is not null"))
+
+
+def _with_first_of_group(marks: DataFrame, name: str, max_distance: int) -> DataFrame:
     """Add ``first``, the smallest value of the column ``name`` among the rows that a row's fingerprint reaches."""
     marks = materialize(marks)
     classes = materialize(marks.groupBy("fingerprint").agg(F.min(name).alias("first"), F.count("*").alias("rows")))
-    roots = connected_components(hamming_links(classes.select("fingerprint"), max_distance, tile_rows))
+    roots = connected_components(hamming_links(classes.select("fingerprint"), max_distance))
     linked = roots.union(roots.select("root", "root").distinct()).toDF("fingerprint", "root")
     count = 2 * roots.count()
     rooted = look_up(classes, linked, "fingerprint", "fingerprint", count, "left")
