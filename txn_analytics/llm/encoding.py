@@ -15,10 +15,10 @@ from txn_analytics.llm.vocabulary import Vocabulary
 def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """Replace ``text`` by ``ids``, their number ``n_tokens``, and ``round_trip``: whether they decode to the text.
 
-    They always do if the model has byte pieces, even where the text holds the character that marks a space in
-    pieces. Every row gives one row, repeated ones too, and a null or empty text has no ids. A text longer than
-    ``chunk_chars`` is encoded by many tasks (see ``max_plus``), with the ids of a single pass; only where a
-    unigram model rates several cuts exactly alike may it pick another of them.
+    They always do if the model has byte pieces. Every row gives one row, also if it is repeated or has nulls, and
+    no rows give none. Other columns are carried along, unless named like a result. A null or empty text has no ids.
+    A text longer than ``chunk_chars`` is encoded by many tasks (see ``max_plus``), with the ids of a single pass;
+    only where a unigram model rates several cuts exactly alike may it pick another of them.
     """
 
     def of_block(texts: pa.LargeBinaryArray) -> pa.Array:

@@ -21,8 +21,9 @@ _STEP, _FIRST_MIX, _SECOND_MIX = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1
 def fingerprint(text: Column | str, samples: int = 64, seed: int = 42) -> Column:
     """The fingerprint of a whole text: an array of ``samples`` 16-bit numbers.
 
-    It depends on nothing but the text, so repeated rows agree and no shuffle is needed. Null, empty and blank
-    texts have the fingerprint of all zeros.
+    It depends on nothing but the text, however long, so repeated rows agree, other columns play no part and no
+    shuffle is needed. Null, empty and blank texts have the fingerprint of all zeros. Words that tie in a draw are
+    told apart by their hashes. No rows give no rows.
     """
     return text_function(lambda texts: _signatures(texts, samples, seed), "array<smallint>")(text)
 

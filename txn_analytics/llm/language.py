@@ -71,7 +71,7 @@ class LanguageModel:
     temperature: float = 1.0
 
     def predict(self, text: Column | str = "text") -> Column:
-        """A struct of ``lang``, the likeliest language of a whole text, and ``score``, its probability.
+        """A struct of ``lang``, the likeliest language of a text of any length, and ``score``, its probability.
 
         Ties go to the language that sorts first. A text that is null or has no letter is ``und`` with score 0,
         and so is every text if the model had nothing to learn from.
@@ -107,6 +107,7 @@ def fit_languages(
 
     The languages share the landmarks evenly, and up to a fifth of the examples is set aside to turn the outputs
     into probabilities. Rows with a null language or without a letter are ignored, and a repeated row counts once.
+    No rows give a model that knows no language; over a thousand languages are an error. Other columns play no part.
     """
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     examples = materialize(bounded_sample(labelled, examples_per_language, seed, per="lang"))

@@ -78,7 +78,8 @@ def scan_licenses(
     - ``labels`` of names and matches together, distinct, sorted and joined by commas; and ``score``, 1 for a name,
       else the best containment of a match, else 0.
 
-    A null text is empty. Rows with a null or repeated id are scanned each on its own.
+    A null text is empty, and a long one is scanned to its end. Rows with a null or repeated id are scanned each on
+    its own, and no rows give none. Templates that tie all count. Other columns play no part, whatever their names.
     """
     if not 0 < threshold <= 1 or not all(template.words for template in (*templates, *names)):
         raise ValueError("templates need words, and the threshold must be above 0 and at most 1")

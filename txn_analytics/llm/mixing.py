@@ -79,8 +79,9 @@ def plan_mix(
     and ``quality`` to 1.
 
     A null source is a source like any other, and one without a positive weight gives nothing. A null or empty text
-    has size 0. A document whose quality is null, NaN or not positive is drawn last. Rows with the same id and text
-    share their key and are drawn together, as one document of their joint size. No rows give an empty mix.
+    has size 0, and a long one counts in full. A document whose quality is null, NaN or not positive is drawn last.
+    Rows with the same id, null or not, and text tie in their key and are drawn together, as one document of their
+    joint size. No rows give an empty mix. Other columns play no part, whatever their names.
     """
     size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
     quality = F.lit(1.0) if quality is None else F.nanvl(quality.cast("double"), F.lit(0.0))

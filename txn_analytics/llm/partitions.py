@@ -26,7 +26,7 @@ def fit_router(sample: np.ndarray, parts: int, degree: int, units: int, seed: in
     neighbors = neighbor_graph(sample, degree)
     labels = balanced_partition(neighbors, directions(sample), parts, seed)
     votes = _votes(np.arange(len(sample))[:, None], labels[neighbors], parts) + np.eye(parts)[labels]
-    return fit_network(directions(sample), votes / votes.sum(axis=1, keepdims=True), units, seed)
+    return fit_network(directions(sample), votes / votes.sum(axis=1, keepdims=True), units, seed, decay=1e-3)
 
 
 def neighbor_graph(vectors: np.ndarray, degree: int) -> np.ndarray:

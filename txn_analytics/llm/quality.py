@@ -26,12 +26,13 @@ class QualityModel:
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a whole text is good, from the text alone.
 
-        A null, empty or blank text scores 0. A model without a network gives all others 0.5.
+        A null, empty or blank text scores 0, and a long one is pooled in full. A model without a network gives
+        every text with words 0.5.
         """
         return text_function(self._scores, "double")(text)
 
     def keep_good(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The rows, unchanged, that score at least ``threshold``."""
+        """The rows that score at least ``threshold``, with all their columns and repeats."""
         return docs.where(self.score() >= threshold)
 
     def _scores(self, texts: pa.LargeBinaryArray) -> pa.Array:
@@ -48,6 +49,7 @@ def fit_quality(
     ``labels`` has doc_id and quality. Every fifth example of each class is set aside to fit the temperature.
     Labels other than 0 and 1, and those whose id is null or has no text with words, are ignored. A repeated label
     counts once, contradicting ones both count, and of several texts under one id a fixed one stands for all.
+    Empty tables give a model without a network. Other columns play no part, whatever their names.
     """
     vectors = fit_word_vectors(docs, seed=seed)
     marked = labels.where("quality in (0, 1)").selectExpr("doc_id", "int(quality) as quality").distinct()

@@ -91,6 +91,7 @@ def assign_shards(
     is its text's UTF-8 bytes plus ``RECORD_OVERHEAD``; a null text has no bytes and a null checksum. Every row gets
     a position, but rows with the same id and text, null or not, always share a slot, and no record is split,
     however long. Of equally light shards the lowest is filled first. No rows give a map and an empty manifest.
+    Other columns play no part, whatever their names.
     """
     maps = Documents(docs.sparkSession, map_folder)
     version = maps.version()

@@ -50,7 +50,7 @@ def near_duplicate_groups(
     """One row per row: doc_id, fingerprint and component_id, the smallest id that it reaches through links.
 
     Texts without words link like any others. A row links by its own text even if its id is repeated or null; a
-    group in which every id is null has a null component_id.
+    group in which every id is null has a null component_id. No rows give none, and other columns play no part.
     """
     marks = docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint"))
     grouped = _with_first_of_group(marks, "doc_id", max_distance)
@@ -62,7 +62,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, unchanged, of each group of linked documents: that with the smallest id.
 
-    A null id ranks last, and hashes of the text and then of the whole row decide among equal ids.
+    A null id ranks last, and hashes of the text and then of the whole row decide among equal ids. Null and empty
+    texts form one group. All columns are kept, whatever their names, and no rows give none.
     """
     identity = F.expr("struct(doc_id is null as unnamed, doc_id, xxhash64(text) as text_hash) as identity")
     marks = docs.select(identity, simhash("text", shingle_words).alias("fingerprint"))

@@ -18,8 +18,9 @@ from txn_analytics.llm.vocabulary import SCORE_UNIT, Vocabulary
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """Replace ``text`` by ``n_tokens`` and ``log_probability``, the length and score of its likeliest cut.
 
-    Every row gives one row, repeated ones too. A null or empty text has 0 for both. A text longer than
-    ``chunk_chars`` is counted in spans, with the same result, so even one endless word needs no deep trie.
+    Every row gives one row, also if it is repeated or has nulls, and no rows give none. Other columns are carried
+    along, unless named like a result. A null or empty text has 0 for both. Of tied cuts, the one with the longest
+    last pieces counts. A text longer than ``chunk_chars`` is counted in spans, so even one endless word is fine.
     """
 
     def of_block(texts: pa.LargeBinaryArray) -> pa.Array:

@@ -141,7 +141,8 @@ def build_index(
     """Learn the parts from at most ``sample_rows`` vectors, and file every usable row (vec_id, embedding).
 
     By default there are half as many parts as the square root of the rows, as far as the sample can teach them.
-    If vectors differ in length, those of the most common length are indexed.
+    If vectors differ in length, those of the most common length are indexed. No usable rows give an empty index.
+    Other columns play no part, whatever their names.
     """
     vectors = materialize(usable_vectors(embeddings))
     widths = vectors.groupBy(F.size("embedding").alias("width")).count()
