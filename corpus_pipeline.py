@@ -2,8 +2,13 @@
 
 Every stage takes the documents that its predecessor kept. The two classifiers learn from the labelled tables in the
 corpus folder, so they judge a document alike whatever else reaches their stage.
+
+All stages read whole texts, carry any further columns along, accept nulls in every column, and turn no rows into no
+rows. Null and empty texts go in the first stage, and repeated rows in the third.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txn_analytics.llm.corpus import read_documents
@@ -12,6 +17,7 @@ from txn_analytics.llm.queries import language_model, quality_model, standard_mi
 from txn_analytics.llm.simhash import drop_near_duplicates
 from txn_analytics.llm.vocabulary import load_vocabulary
 from txn_analytics.runtime import materialize
+from txn_analytics.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a raw corpus into token ids.")
+    parser.add_argument("corpus", help="a folder with the Parquet tables documents and labels")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
