@@ -65,12 +65,14 @@ def drop_near_duplicates(
     A null id ranks last, and hashes of the text and then of the whole row decide among equal ids. Null and empty
     texts form one group. All columns are kept, whatever their names, and no rows give none.
     """
-    identity = F.expr("struct(doc_id is null as unnamed, doc_id, xxhash64(text) as text_hash) as identity")
-    marks = docs.select(identity, simhash("text", shingle_words).alias("fingerprint"))
-    kept = _with_first_of_group(marks, "identity", max_distance).where("identity = first")
-    rows = docs.select(identity, F.struct("*").alias("row"))
-    distinct = rows.groupBy("identity").agg(F.expr("min_by(row, xxhash64(string(row))) as row"))
-    return distinct.join(kept.select("identity").distinct(), "identity", "left_semi").select("row.*")
+    keys = {"unnamed": F.isnull("doc_id"), "number": F.nvl("doc_id", F.lit(0)), "text_hash": F.xxhash64("text")}
+    identity = [key.alias(name) for name, key in keys.items()]
+    marks = docs.select(F.struct(*identity).alias("identity"), simhash("text", shingle_words).alias("fingerprint"))
+    kept = _with_first_of_group(marks, "identity", max_distance).where("identity = first").select("identity.*")
+    # Folding repeated rows and finding the kept ones share their keys, so the texts are shuffled once.
+    rows = docs.select(*identity, F.struct("*").alias("row"))
+    distinct = rows.groupBy(*keys).agg(F.expr("min_by(row, xxhash64(string(row))) as row"))
+    return distinct.join(kept.distinct(), list(keys), "left_semi").select("row.*")
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
