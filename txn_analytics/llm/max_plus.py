@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txn_analytics.llm.texts import breaks, text_function
+from txn_analytics.llm.texts import breaks
 from txn_analytics.llm.trie import Trie
 from txn_analytics.llm.vocabulary import NO_PIECE, Vocabulary
 from txn_analytics.runtime import materialize
@@ -85,7 +85,7 @@ def _spans(chunks: DataFrame, vocabulary: Vocabulary, chunk_chars: int) -> DataF
     stacked = matrices.groupBy("giant").agg(F.sort_array(F.collect_list("numbered")).alias("stack"))
     scanned = stacked.select("giant", F.arrow_udf(scan, "array<int>")("stack.matrix").alias("leads"))
     sides = "zip_with(leads, slice(leads, 2, size(leads)), (own, next) -> struct(own, coalesce(next, 0) as next))"
-    leads = scanned.selectExpr("giant", f"posexplode({sides}) as (chunk_no, lead)")
+    leads = materialize(scanned.selectExpr("giant", f"posexplode({sides}) as (chunk_no, lead)"))
     span = f"substring(chunk, {vocabulary.reach + 1} - lead.own, {chunk_chars} + lead.own - lead.next)"
     return chunks.join(leads, ["giant", "chunk_no"]).withColumn("span", F.expr(span))
 

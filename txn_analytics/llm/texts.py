@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 
