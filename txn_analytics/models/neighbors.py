@@ -70,17 +70,11 @@ class NeighborIndex:
         """Near neighbours in one fold, by default the test, of which about the share ``recall`` are the true ones."""
         fold = fold or self._split.holdout
         split = self._split._replace(train_rows=fold.train_rows, rows=fold.end)
-        centres, training, visitors = self._centres(split), self._blocks(split.train), self._held_out([fold])
-        sizes, probes = concurrently(
-            split.frame.sparkSession,
-            lambda: training.reduce(
-                lambda block: np.bincount(home_cells(Rows.of(block).points, centres), minlength=len(centres))
-            ),
-            lambda: self._cells_for(split, centres, recall),
-        )
+        (centres, sizes), visitors = self._cells(split), self._held_out([fold])
         # Even the smallest cells that a row may pick must hold enough rows between them.
-        probes = min(max(probes, int(np.sort(sizes).cumsum().searchsorted(self._count)) + 1), len(centres))
-        layout = Layout(centres, np.concatenate(([0], np.maximum(sizes, 1).cumsum())), SHARD_ROWS, probes)
+        enough = min(int(np.sort(sizes).cumsum().searchsorted(self._count)) + 1, len(centres))
+        probes = max(self._cells_for(split, centres, recall), enough)
+        layout = Layout(centres, np.append(0, sizes.cumsum()), SHARD_ROWS, probes)
 
         def count_visits(block: np.ndarray) -> np.ndarray:
             visits = np.zeros(layout.shards, dtype=np.int64)
@@ -106,15 +100,19 @@ class NeighborIndex:
         judged = self._split.frame.where(" or ".join(fold.judged for fold in folds))
         return self._blocks(judged.withColumn("visible", F.expr(f"case {visible} end")))
 
-    def _centres(self, split: Split) -> np.ndarray:
-        """As many centres as the square root of the training rows, fitted on a few dozen rows each."""
+    def _cells(self, split: Split) -> tuple[np.ndarray, np.ndarray]:
+        """Centres and sizes of as many cells as the root of the training rows, fitted on a few dozen rows each."""
         cells = math.isqrt(split.train_rows)
         some = split.train.where(f"pmod(xxhash64(row_no), {max(cells // _ROWS_PER_CENTRE, 1)}) = 0")
         start = random_points(some, self._features, cells, self._seed)
         with self._blocks(some).cached() as blocks:
             fitted = fit_centres(blocks, start, _CENTRE_ROUNDS, lambda columns, at: home_cells(columns.T, at))
         # Rounding hides the order in which partial sums were added, so that equal inputs give equal cells.
-        return _side_by_side(fitted.coordinates.round(6))
+        centres = _side_by_side(fitted.coordinates.round(6))
+        sizes = self._blocks(split.train).reduce(
+            lambda block: np.bincount(home_cells(Rows.of(block).points, centres), minlength=len(centres))
+        )
+        return centres[sizes > 0], sizes[sizes > 0]
 
     def _cells_for(self, split: Split, centres: np.ndarray, recall: float) -> int:
         """How many of its nearest cells a test row must look into, judged by a sample's true neighbours."""

@@ -1,7 +1,7 @@
 """Every job and report as a function of ``(spark, data_dir)`` that returns a DataFrame.
 
 ``data_dir`` is a folder of the Parquet tables in ``schemas.INPUTS``. A query that keeps a model, scores or an
-export takes the ``warehouse`` to keep it in. Without one, and for all other tables, a new warehouse in the
+export takes the ``warehouse`` to keep it in. Without one, and for all other tables, a temporary warehouse in the
 cluster's shared folder is used; ``plans`` and ``streaming`` work on a lasting one.
 
 A constant ending in ``_SQL`` states the result of the query beside it as plain DuckDB SQL over the same

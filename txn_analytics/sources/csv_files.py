@@ -15,7 +15,7 @@ from txn_analytics.sources.deliveries import SOURCES, Deliveries, choose_files
 from txn_analytics.sources.files import Location
 
 _CSV_NAMES = "*.csv*"
-_LARGER_THAN_ANY_FILE = 1 << 50
+_ONE_FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": "1p", "spark.sql.files.openCostInBytes": "1p"}
 
 
 class Offer(NamedTuple):
@@ -77,8 +77,9 @@ def _present(spark: SparkSession, offers: Sequence[Offer]) -> list[str]:
 def _first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The ``uri`` and ``header_line`` of each file that has a line. Tasks open a file each and stop at that line."""
     whole_files = spark.newSession()
-    for option in ("maxPartitionBytes", "openCostInBytes"):
-        whole_files.conf.set(f"spark.sql.files.{option}", _LARGER_THAN_ANY_FILE)
+    file_systems = {name: value for name, value in spark.conf.getAll.items() if name.startswith("fs.")}
+    for name, value in (file_systems | _ONE_FILE_PER_TASK).items():
+        whole_files.conf.set(name, value)
     unmarked = F.regexp_replace("value", "^\N{BYTE ORDER MARK}", "")
     lines = whole_files.read.text(paths).select("_metadata.file_path", unmarked)
     firsts = lines.rdd.mapPartitions(lambda rows: islice(rows, 1))

@@ -77,6 +77,9 @@ class OwnLocation(Location):
     def new(cls, spark: SparkSession, prefix: str) -> Self:
         return cls(spark, f"{prefix}-{uuid.uuid4().hex}")
 
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def remove(self) -> None:
         self._system.delete(self._path, True)
 

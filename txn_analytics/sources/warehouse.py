@@ -69,8 +69,11 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, "warehouse").path)
+        """A new, empty warehouse in the cluster's shared folder, which is removed when the application ends."""
+        folder = scratch_folder(spark, "warehouse")
+        folder.make_folder()
+        folder.remove_at_exit()
+        return cls(spark, folder.path)
 
     def table(self, name: str, spec: TableSpec | None = None) -> StoredTable:
         """One of the declared tables, or any other table by its ``spec``."""
