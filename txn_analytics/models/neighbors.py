@@ -12,6 +12,7 @@ k-means centres, a crowded cell spanning several shards, and a row looks only in
 import math
 import pickle
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 from itertools import groupby
 
@@ -34,7 +35,7 @@ from txn_analytics.models.shards import (
 )
 from txn_analytics.operators.blocks import Batches, Blocks, rows_of, uniform_hash
 from txn_analytics.operators.splits import Fold, Split
-from txn_analytics.runtime import concurrently
+from txn_analytics.runtime import concurrently, materialize
 from txn_analytics.settings import DEFAULTS
 
 NEIGHBORS = 7
@@ -44,6 +45,7 @@ RECALL = 0.93
 
 _CENTRE_ROUNDS, _ROWS_PER_CENTRE = 4, 64
 _CALIBRATION_ROWS = 1000
+_FIRST_LOOK_CELLS = 3
 _PARCELS_SCHEMA = "task_no long, held_out boolean, parcel binary"
 
 
@@ -58,7 +60,8 @@ class NeighborIndex:
     def __init__(self, matrix: ModelMatrix, count: int = NEIGHBORS, seed: int = DEFAULTS.seed) -> None:
         matrix.require_training_rows()
         self._features, self._count, self._seed = matrix.features, count, seed
-        self._split = matrix.split._replace(frame=matrix.split.frame.selectExpr("*", "0 as visible"))
+        unbounded = matrix.split.frame.selectExpr("*", "0 as visible", "double('inf') as radius")
+        self._split = matrix.split._replace(frame=unbounded)
 
     def exact(self, folds: Sequence[Fold]) -> DataFrame:
         """The true nearest neighbours."""
@@ -75,15 +78,13 @@ class NeighborIndex:
         enough = min(int(np.sort(sizes).cumsum().searchsorted(self._count)) + 1, len(centres))
         probes = max(self._cells_for(split, centres, recall), enough)
         layout = Layout(centres, np.append(0, sizes.cumsum()), SHARD_ROWS, probes)
-
-        def count_visits(block: np.ndarray) -> np.ndarray:
-            visits = np.zeros(layout.shards, dtype=np.int64)
-            for shard, rows, _ in layout.visits(Rows.of(block)):
-                visits[shard] = len(rows.ids)
-            return visits
-
-        visits = visitors.reduce(count_visits) if fold.end - fold.train_rows > SHARD_ROWS else np.zeros(layout.shards)
-        return self._search(split.train, visitors, layout, visits)
+        if layout.shards > _FIRST_LOOK_CELLS:
+            # A first look gives each row a radius, so that the many shards it visits need not each find their own.
+            first = replace(layout, probes=min(probes, _FIRST_LOOK_CELLS))
+            found = self._search(split.train, visitors, first, self._visits(visitors, first))
+            radii = found.where(f"place = {self._count}").selectExpr("row_no", "distance as radius")
+            visitors = materialize(visitors.drop("radius").join(radii, "row_no", "left").fillna(math.inf, ["radius"]))
+        return self._search(split.train, visitors, layout, self._visits(visitors, layout))
 
     def search(self, folds: Sequence[Fold], recall: float | None = None) -> DataFrame:
         """The exact search, or with a ``recall`` the approximate one."""
@@ -95,10 +96,10 @@ class NeighborIndex:
     def _blocks(self, rows: DataFrame) -> Blocks:
         return Blocks.of(rows, [*self._features, *ROW_COLUMNS])
 
-    def _held_out(self, folds: Sequence[Fold]) -> Blocks:
+    def _held_out(self, folds: Sequence[Fold]) -> DataFrame:
         visible = " ".join(f"when {fold.judged} then {fold.train_rows}" for fold in folds)
         judged = self._split.frame.where(" or ".join(fold.judged for fold in folds))
-        return self._blocks(judged.withColumn("visible", F.expr(f"case {visible} end")))
+        return judged.withColumn("visible", F.expr(f"case {visible} end"))
 
     def _cells(self, split: Split) -> tuple[np.ndarray, np.ndarray]:
         """Centres and sizes of as many cells as the root of the training rows, fitted on a few dozen rows each."""
@@ -135,7 +136,19 @@ class NeighborIndex:
         cell_ranks = squared_distances(sample, centres).argsort(axis=1).argsort(axis=1)
         return int(np.quantile(np.take_along_axis(cell_ranks, cells, axis=1), recall, method="higher")) + 1
 
-    def _search(self, training: DataFrame, visitors: Blocks, layout: Layout, visits: np.ndarray) -> DataFrame:
+    def _visits(self, visitors: DataFrame, layout: Layout) -> np.ndarray:
+        """How many rows visit each shard."""
+
+        def count_visits(block: np.ndarray) -> np.ndarray:
+            visits = np.zeros(layout.shards, dtype=np.int64)
+            for shard, rows, _ in layout.visits(Rows.of(block)):
+                visits[shard] = len(rows.ids)
+            return visits
+
+        visits = self._blocks(visitors).reduce(count_visits)
+        return np.zeros(layout.shards) if visits is None else visits
+
+    def _search(self, training: DataFrame, visitors: DataFrame, layout: Layout, visits: np.ndarray) -> DataFrame:
         """Shuffle both sides to the shards' tasks, search there, and rank what the tasks found.
 
         A shard with many ``visits`` is served by several tasks, which share its visitors.
@@ -161,7 +174,7 @@ class NeighborIndex:
 
         pairs = (
             self._blocks(training).map(send_training, _PARCELS_SCHEMA)
-            .union(visitors.map(send_visitors, _PARCELS_SCHEMA))
+            .union(self._blocks(visitors).map(send_visitors, _PARCELS_SCHEMA))
             .repartitionById(int(tasks.sum()), F.col("task_no").cast("int"))
             .sortWithinPartitions("task_no", "held_out")
             .mapInArrow(lambda parcels: _serve(parcels, count), PAIRS_SCHEMA)
