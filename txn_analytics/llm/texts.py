@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 2 << 20
+_BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 
@@ -27,12 +28,22 @@ def blocks(texts: pa.Array) -> Iterator[pa.LargeBinaryArray]:
     return (encoded[run] for run in runs(pc.binary_length(encoded).to_numpy(), BLOCK_BYTES))
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have the session send Python a few blocks at a time, unless it has chosen a size of its own.
+
+    Spark's default suits short rows. Of long texts it keeps some hundred megabytes in flight for every task.
+    """
+    if spark.conf.get(_BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(_BATCH_BYTES_OPTION, 4 * BLOCK_BYTES)
+
+
 def text_function(of_block: Callable[[pa.LargeBinaryArray], pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that applies ``of_block``, which gives one value per text, block by block."""
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([of_block(block) for block in blocks(texts)])
 
+    keep_batches_small(SparkSession.active())
     return F.arrow_udf(apply, result_type)
 
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from txn_analytics.llm.learning import sum_over_rows
-from txn_analytics.llm.texts import IS_SPACE, Tokens, blocks, tokenize
+from txn_analytics.llm.texts import IS_SPACE, Tokens, blocks, keep_batches_small, tokenize
 
 _IS_LETTER = np.array([bytes([byte]).isalnum() or byte > 127 for byte in range(256)])
 _IS_SYMBOL = ~_IS_LETTER & ~IS_SPACE
@@ -63,6 +63,7 @@ def fit_word_vectors(
                     for place, sign in zip(places, _INDEX_SIGNS):
                         np.add.at(contexts.ravel(), first_cells + place[neighbors], sign)
 
+    keep_batches_small(docs.sparkSession)
     table = sum_over_rows(docs.select("text"), add_contexts, (buckets, width))
     table /= np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1)
     for place, sign in zip(places, _INDEX_SIGNS):
