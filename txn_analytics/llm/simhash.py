@@ -120,8 +120,7 @@ def _with_first_of_group(marks: DataFrame, name: str, max_distance: int) -> Data
     classes = materialize(marks.groupBy("fingerprint").agg(F.min(name).alias("first"), F.count("*").alias("rows")))
     roots = connected_components(hamming_links(classes.select("fingerprint"), max_distance))
     linked = roots.union(roots.select("root", "root").distinct()).toDF("fingerprint", "root")
-    count = 2 * roots.count()
-    rooted = look_up(classes, linked, "fingerprint", "fingerprint", count, "left")
+    rooted = classes.join(linked, "fingerprint", "left")
     shared = materialize(rooted.where("rows > 1 or root is not null").withColumn("root", F.nvl("root", "fingerprint")))
     count = shared.count()
     firsts = shared.groupBy("root").agg(F.min("first").alias("first"))
