@@ -12,12 +12,12 @@ class CsvExport:
     """A folder of CSV files, each with a header, that holds the newest export and nothing else.
 
     An export is written in parallel beside the folder and then takes its name, so a failed one changes nothing. The
-    one before it is kept in ``_earlier``, next to the folder, unless this very object wrote it.
+    folder before it is kept in ``_earlier``, next to it, less any files that this very object wrote.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self._spark, self._schema, self._folder = spark, schema, Location(spark, path)
-        self._own_files: list[str] | None = None
+        self._own_files: list[OwnLocation] = []
         self.path = self._folder.path
 
     def replace(self, rows: DataFrame) -> None:
@@ -25,12 +25,13 @@ class CsvExport:
         draft = OwnLocation.new(self._spark, f"{parent}/_drafts/{name}")
         try:
             rows.select(*self._schema.names).write.options(**_OPTIONS).csv(draft.path)
-            if self._folder.names("part-*") == self._own_files:
-                OwnLocation(self._spark, self.path).remove()
-            elif self._folder.exists():
+            written = [OwnLocation(self._spark, f"{self.path}/{part}") for part in draft.names("part-*")]
+            for own in self._own_files:
+                own.remove()
+            if self._folder.exists():
                 self._folder.rename(OwnLocation.new(self._spark, f"{parent}/_earlier/{name}"))
             draft.rename(self._folder)
-            self._own_files = self._folder.names("part-*")
+            self._own_files = written
         finally:
             draft.remove()
 
