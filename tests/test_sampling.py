@@ -1,8 +1,11 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 
-from tests.comparison import assert_same_rows, to_pandas
+from tests.comparison import assert_same_rows, run_sql, to_pandas
 from txn_analytics.operators.sampling import fraud_rich_sample, undersample_majority
+from txn_analytics.queries import common, datasets
 
 
 def population(spark, rows: int):
@@ -33,3 +36,13 @@ def test_the_sample_takes_up_to_a_third_of_fraud(spark, rows, honest, fraud):
     drawn = to_pandas(fraud_rich_sample(population(spark, rows)).frame, "time_seconds", "source_row_id")
     assert np.bincount(drawn["class"], minlength=2).tolist() == [honest, fraud]
     assert drawn.row_no.tolist() == list(range(honest + fraud))
+
+
+def test_the_undersampling_query_keeps_all_fraud_and_whole_rows(spark, sample_dir):
+    larger_dir = str(Path(sample_dir).with_name("sf0.1"))
+    drawn = datasets.majority_undersample(spark, larger_dir).toArrow()
+    honest = to_pandas(drawn).query("`class` == 0").source_row_id.tolist()
+    kept = f"class = 1 or source_row_id in (select unnest({honest}))"
+    statement = f"select source_row_id, {common.VALUE_LIST} from ({common.NORMALIZED_SQL}) where {kept}"
+    assert len(honest) == 12_000
+    assert_same_rows(drawn, run_sql(statement, larger_dir))
