@@ -69,6 +69,19 @@ def test_odd_rows_have_defined_copies_and_the_mixed_corpus_follows_the_decisions
     assert in_order(mixed.select("doc_id", "copies").collect()) == in_order(expected)
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_taken_only_as_often_as_fits(spark, many_partitions):
+    rows = [(no, "two words") if no % 3 else (7, "the same row again") for no in range(900)]
+    docs = with_clashes(sourced(spark, [(*row, source) for row in rows for source in ("a", None)]), "repeat_no")
+    mix = plan_mix(docs, weights(spark, {"a": 1, None: 4}), quality=F.expr("if(text like 'the%', 1e9, 1)"), budget=3500)
+    decided = mix.decisions()
+    assert decided.count() == 1800
+    assert dict(decided.groupBy("source").sum("taken").collect()) == {"a": 700, None: 2800}
+    mixed = mix.apply(docs.repartition(5))
+    assert mixed.columns == docs.columns
+    planned = decided.where("copies > 0").groupBy("source", "doc_id").agg(F.sum("copies").alias("count"))
+    assert_same_rows(mixed.groupBy("source", "doc_id").count(), planned)
+
+
 def test_documents_without_a_usable_quality_are_drawn_last(spark):
     docs = sourced(spark, [(no, "word", "a") for no in range(12)])
     quality = F.expr("get(array(null, double('nan'), 0, -1, 1, 1), int(doc_id % 6))")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txn_analytics.llm.learning import uniform
+from txn_analytics.llm.repeats import number_repeats
 from txn_analytics.operators.joins import look_up
 from txn_analytics.operators.ordering import number_rows, running_totals
 from txn_analytics.runtime import materialize
@@ -38,12 +39,13 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Mix:
-    """How often a mix takes each document."""
+    """How often a mix takes each document. With ``splits_repeats``, some draw ends amid the repeats of one row."""
 
     lots: DataFrame
     quotas: DataFrame
     sources: int
     key: Column
+    splits_repeats: bool
 
     def decisions(self) -> DataFrame:
         """One row per document: doc_id, size, source_size, target, taken (size times copies), copies, source."""
@@ -59,7 +61,11 @@ class Mix:
 
     def _with_copies(self, rows: DataFrame) -> DataFrame:
         known = look_up(rows, self.quotas, "origin", "key", self.sources)
-        return known.withColumn("copies", F.expr("epochs + if(key <= last_key, 1, 0)"))
+        drawn = "key <= last_key"
+        if self.splits_repeats:
+            known = number_repeats(known, F.expr("if(key = last_key and repeats_taken > 0, origin, null)"))
+            drawn += " and (repeats_taken is null or repeat_no < repeats_taken)"
+        return known.withColumn("copies", F.expr(f"epochs + if({drawn}, 1, 0)"))
 
 
 def plan_mix(
@@ -80,8 +86,8 @@ def plan_mix(
 
     A null source is a source like any other, and one without a positive weight gives nothing. A null or empty text
     has size 0, and a long one counts in full. A document whose quality is null, NaN or not positive is drawn last.
-    Rows with the same id, null or not, and text tie in their key and are drawn together, as one document of their
-    joint size. No rows give an empty mix. Other columns play no part, whatever their names.
+    Rows with the same id, null or not, and text tie in their key; they stand side by side in the line, and only as
+    many are taken as fit. No rows give an empty mix. Other columns play no part, whatever their names.
     """
     size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
     quality = F.lit(1.0) if quality is None else F.nanvl(quality.cast("double"), F.lit(0.0))
@@ -96,13 +102,26 @@ def plan_mix(
     epochs = F.expr("int(coalesce(floor(try_divide(target, source_size)), 0))")
     targets = sources.select("origin", "source_size", target.alias("target")).withColumn("epochs", epochs)
 
-    draws = lots.groupBy("origin", "key").agg(F.sum("size").alias("size"))
+    draws = lots.groupBy("origin", "key").agg(F.sum("size").alias("size"), F.count("*").alias("repeats"))
     lined_up = running_totals(draws, ["origin"], F.col("key"), {"size": "size"})
-    drawn = look_up(lined_up, targets, "origin", "key", count).where(
-        "running_size - size / 2 < target - epochs * source_size"
+    last_draws = _last_draws(look_up(lined_up, targets, "origin", "key", count))
+    quotas = materialize(targets.join(last_draws, "origin", "left"))
+    return Mix(lots, quotas, count, key, not quotas.where("repeats_taken > 0").isEmpty())
+
+
+def _last_draws(lined_up: DataFrame) -> DataFrame:
+    """Each source's ``last_key`` and, if only some of the rows with that key fit, their number ``repeats_taken``.
+
+    A row fits if more than half of it lies within what the complete epochs leave of the target.
+    """
+    room = "target - epochs * source_size - (running_size - size)"
+    fitting = f"ceil(try_divide(({room}) * repeats, size) - 0.5D)"
+    return (
+        lined_up.where(f"size / repeats / 2 < {room}")
+        .selectExpr("origin", "key", f"if({fitting} < repeats, greatest({fitting}, 1), null) as repeats_taken")
+        .groupBy("origin")
+        .agg(F.max("key").alias("last_key"), F.max_by("repeats_taken", "key").alias("repeats_taken"))
     )
-    last_keys = drawn.groupBy("origin").agg(F.max("key").alias("last_key"))
-    return Mix(lots, materialize(targets.join(last_keys, "origin", "left")), count, key)
 
 
 def _origin() -> Column:
