@@ -59,6 +59,20 @@ def test_a_third_of_the_rows_as_copies_or_under_one_id_is_spread(spark, tmp_path
     assert len(manifest) == 12_000 and imbalance(manifest) < 0.01 and manifest.virtual_slot.value_counts().max() < 20
 
 
+@pytest.mark.parametrize("doc_id", ["7", "null"])
+def test_a_row_that_fills_a_third_of_the_table_is_spread(spark, tmp_path, many_partitions, without_python, doc_id):
+    docs = corpus(spark, 12_000).selectExpr(
+        f"if(doc_id % 3 = 0, {doc_id}, doc_id) as doc_id", "if(doc_id % 3 = 0, repeat('copy', 200), text) as text"
+    )
+    slot_map, _, manifest = assign_shards(docs, 16, str(tmp_path / "maps"))
+    assert manifest.count() == 12_000 and imbalance(to_pandas(manifest)) < 0.01
+    assert load_slot_map(spark, str(tmp_path / "maps")) == slot_map
+
+    write_shards(with_clashes(docs.repartition(5), "repeat_no"), slot_map, str(tmp_path / "shards"))
+    placed = ("doc_id", "virtual_slot", "shard")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "shards")).select(*placed), manifest.select(*placed))
+
+
 def test_odd_rows_are_written_where_the_manifest_puts_them(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS), (None, None), (9, "twice"), (9, "twice"), (10, "é" * 2_000_000)]
     docs = with_clashes(documents(spark, rows), "size", "shard", "text_hash", "position")

@@ -3,18 +3,20 @@
 Records are hashed into thousands of slots, and a small stored map says which shard owns each slot. When the data or
 the number of shards changes, the map is edited: only the slots needed to even out the bytes change hands.
 
-Equal texts share a slot, and so a shard. A group of copies that would fill over half a shard is spread by id instead.
+Equal texts share a slot, and so a shard. A group of copies that would fill over half a shard is spread by id instead,
+and if as many share their id too, they take the slots in turn.
 """
 
 import heapq
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txn_analytics.functions.scalars import integers
+from txn_analytics.llm.repeats import number_repeats
 from txn_analytics.operators.ordering import running_totals
 from txn_analytics.runtime import materialize
 from txn_analytics.sources.files import Documents
@@ -24,24 +26,31 @@ RECORD_OVERHEAD = 16
 
 @dataclass(frozen=True)
 class SlotMap:
-    """The shard that owns each slot, and the hashes of the texts that are spread by id."""
+    """The shard that owns each slot, with the hashes of the texts, and the records, that are too heavy for one."""
 
     shards: int
     owners: list[int]
-    spread_texts: list[int]
-
-    def slot(self, text_hash: Column) -> Column:
-        """The virtual slot of a record, from its ``doc_id`` and the hash of its text."""
-        key = F.when(text_hash.isin(self.spread_texts), F.xxhash64(text_hash, "doc_id")).otherwise(text_hash)
-        return F.pmod(key, F.lit(len(self.owners))).cast("int")
+    spread_texts: list[int] = field(default_factory=list)
+    spread_records: list[int] = field(default_factory=list)
+
+    def slotted(self, records: DataFrame) -> DataFrame:
+        """Add ``virtual_slot`` to rows with ``doc_id`` and ``text_hash``."""
+        slots, text_hash, record_hash = len(self.owners), F.col("text_hash"), _record_hash()
+        slot = F.pmod(F.when(text_hash.isin(self.spread_texts), record_hash).otherwise(text_hash), F.lit(slots))
+        if self.spread_records:
+            records = number_repeats(records, F.when(record_hash.isin(self.spread_records), record_hash))
+            slot = (slot + F.col("repeat_no")) % slots
+        return records.withColumn("virtual_slot", slot.cast("int"))
 
     def shard(self, slot: Column) -> Column:
         return F.expr(integers(self.owners))[slot].cast("int")
 
     def route(self, docs: DataFrame) -> DataFrame:
-        """Add ``virtual_slot`` and ``shard`` to any documents, new ones too, without a shuffle."""
-        slot = self.slot(F.xxhash64("text"))
-        return docs.withColumns({"virtual_slot": slot, "shard": self.shard(slot)})
+        """Add ``virtual_slot`` and ``shard`` to any documents, new ones too. Only spread records are shuffled."""
+        records = self.slotted(docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash")))
+        slot = F.col("virtual_slot")
+        routed = F.col("row").withField("virtual_slot", slot).withField("shard", self.shard(slot))
+        return records.select(routed.alias("row")).select("row.*")
 
     def rebalanced(self, slot_bytes: Mapping[int, int], shards: int, tolerance: float) -> "SlotMap":
         """The map for ``shards`` shards of near equal bytes, with as many slots left in place as that allows.
@@ -89,13 +98,13 @@ def assign_shards(
 
     A changed map is stored there as the next version; the first one fixes the number of ``slots``. A record's size
     is its text's UTF-8 bytes plus ``RECORD_OVERHEAD``; a null text has no bytes and a null checksum. Every row gets
-    a position, but rows with the same id and text, null or not, always share a slot, and no record is split,
-    however long. Of equally light shards the lowest is filled first. No rows give a map and an empty manifest.
-    Other columns play no part, whatever their names.
+    a position of its own, also if its id is null or it repeats another, and no record is split, however long. Of
+    equally light shards the lowest is filled first. No rows give a map and an empty manifest. Other columns play
+    no part, whatever their names.
     """
     maps = Documents(docs.sparkSession, map_folder)
     version = maps.version()
-    stored = SlotMap(**maps.read(version)) if version else SlotMap(0, [0] * slots, [])
+    stored = SlotMap(**maps.read(version)) if version else SlotMap(0, [0] * slots)
     if not 0 < shards <= len(stored.owners):
         raise ValueError(f"there must be from 1 to {len(stored.owners)} shards")
     records = materialize(
@@ -107,8 +116,8 @@ def assign_shards(
             "monotonically_increasing_id() as row_id",
         )
     )
-    slot_map = replace(stored, spread_texts=sorted({*stored.spread_texts, *_heavy_texts(records, 2 * shards)}))
-    slotted = records.withColumn("virtual_slot", slot_map.slot(F.col("text_hash")))
+    slot_map = _with_heavy_groups_spread(stored, records, 2 * shards)
+    slotted = slot_map.slotted(records)
     slot_map = slot_map.rebalanced(dict(slotted.groupBy("virtual_slot").sum("size").collect()), shards, tolerance)
     if slot_map != stored:
         version += 1
@@ -132,9 +141,23 @@ def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> None:
     )
 
 
-def _heavy_texts(records: DataFrame, parts: int) -> list[int]:
-    """The hashes of repeated texts with over ``1 / parts`` of all bytes or rows; there are fewer than 2 * parts."""
+def _record_hash() -> Column:
+    return F.xxhash64("text_hash", "doc_id")
+
+
+def _with_heavy_groups_spread(slot_map: SlotMap, records: DataFrame, parts: int) -> SlotMap:
+    """Note the repeated texts and records with over ``1 / parts`` of all bytes or rows: under 2 * parts of each."""
     rows, size = records.agg(F.count("*"), F.sum("size")).first()
-    groups = records.groupBy("text_hash").agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
-    heavy = groups.where(f"rows > 1 and (rows > {rows // parts} or size > {(size or 0) // parts})")
-    return [group.text_hash for group in heavy.collect()]
+
+    def heavy(key: Column) -> set[int]:
+        groups = records.groupBy(key.alias("key")).agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
+        over = groups.where(f"rows > 1 and (rows > {rows // parts} or size > {(size or 0) // parts})")
+        return {group.key for group in over.collect()}
+
+    texts = heavy(F.col("text_hash"))
+    repeated = heavy(_record_hash()) if texts else set()
+    return replace(
+        slot_map,
+        spread_texts=sorted(texts.union(slot_map.spread_texts)),
+        spread_records=sorted(repeated.union(slot_map.spread_records)),
+    )
