@@ -7,7 +7,7 @@ import pytest
 from tests.llm.documents import sample_table, with_clashes
 from txn_analytics.llm import queries
 from txn_analytics.llm.partitions import balanced_partition, directions, neighbor_graph
-from txn_analytics.llm.vector_search import build_index
+from txn_analytics.llm.vector_search import build_index, load_index
 
 
 def embeddings(spark, rows):
@@ -59,6 +59,21 @@ def test_clustered_vectors_need_few_probes_and_rows_beyond_the_sample_are_found(
     assert recall(search.neighbors.collect(), brute_force(ids, vectors, ids % 7 == 0, 10)) >= 0.9
 
 
+def test_a_saved_index_takes_new_rows_and_replaces_known_ones(spark, tmp_path):
+    vectors, ids, folder = clustered(1500), np.arange(1500), str(tmp_path)
+    rows, outdated = embeddings(spark, enumerate(vectors)), embeddings(spark, zip(range(900, 950), vectors[:50] * 9))
+    build_index(rows.limit(0)).save(folder)
+    built = load_index(spark, folder).extended(rows.where("vec_id < 900")).extended(outdated)
+    built.save(folder)
+
+    loaded = load_index(spark, folder)
+    assert np.array_equal(loaded.router.logits(vectors), built.router.logits(vectors))
+    index = loaded.extended(rows.where("vec_id >= 900").union(embeddings(spark, [(3, [1.0]), (4, None)])))
+    assert [part.sizes.sum() for part in (load_index(spark, folder, 1), loaded, index)] == [0, 950, 1500]
+    found = index.search(rows.where("vec_id % 7 = 0"), 10).neighbors.collect()
+    assert recall(found, brute_force(ids, vectors, ids % 7 == 0, 10)) >= 0.9
+
+
 def test_a_crowded_part_is_tiled_and_ties_go_to_the_smaller_id(spark, many_partitions):
     vectors, ids = np.random.default_rng(2).integers(1, 4, (600, 3)) / 10, np.arange(600)
     vectors[::3] = 0.3

@@ -7,12 +7,12 @@ brute force, and the number is the least that reaches the wanted recall on them.
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txn_analytics.functions.scalars import integers, is_finite
@@ -21,6 +21,7 @@ from txn_analytics.llm.partitions import directions, fit_router
 from txn_analytics.llm.texts import offsets_of
 from txn_analytics.operators.blocks import Batches
 from txn_analytics.runtime import materialize
+from txn_analytics.sources.files import Documents
 
 # The most vectors, and the most queries, that one task is dealt at a time, give or take the luck of the hash.
 TILE_ROWS = 8192
@@ -57,6 +58,24 @@ class VectorIndex:
     sizes: np.ndarray
     router: Network | None
 
+    def save(self, folder: str) -> None:
+        """Store the rows and the router as the next version in ``folder``, for ``load_index``."""
+        versions = Documents(self.rows.sparkSession, folder)
+        router = self.router and {name: values.tolist() for name, values in asdict(self.router).items()}
+        table = versions.attach(self.rows)
+        versions.add({"table": table, "width": self.width, "sizes": self.sizes.tolist(), "router": router})
+
+    def extended(self, embeddings: DataFrame) -> "VectorIndex":
+        """The index with further rows filed under the parts it has; a known id gets its new vector.
+
+        Rows that are not usable or of another width are left out. An empty index learns its parts from the new rows.
+        """
+        if not self.router:
+            return build_index(embeddings)
+        added = materialize(_filed(usable_vectors(embeddings).where(F.size("embedding") == self.width), self.router))
+        rows = materialize(self.rows.join(added, "vec_id", "left_anti").unionByName(added))
+        return VectorIndex(rows, self.width, _part_sizes(rows, len(self.sizes)), self.router)
+
     def search(
         self,
         queries: DataFrame,
@@ -153,13 +172,28 @@ def build_index(
     sample = _matrix(bounded_sample(vectors, sample_rows, seed).toArrow().sort_by("draw")["embedding"].combine_chunks())
     parts = max(min(parts or round(math.sqrt(total) / 2), len(sample) // _SAMPLE_ROWS_PER_PART), 1)
     router = fit_router(sample, parts, degree, units, seed)
+    rows = materialize(_filed(vectors, router))
+    return VectorIndex(rows, width, _part_sizes(rows, parts), router)
+
 
+def load_index(spark: SparkSession, folder: str, version: int | None = None) -> VectorIndex:
+    """A saved index, by default the newest."""
+    versions = Documents(spark, folder)
+    saved = versions.read(version)
+    router = saved["router"] and Network(**{name: np.array(values) for name, values in saved["router"].items()})
+    return VectorIndex(versions.attachment(saved["table"]), saved["width"], np.array(saved["sizes"]), router)
+
+
+def _filed(vectors: DataFrame, router: Network) -> DataFrame:
     def likeliest(batch: pa.Array) -> pa.Array:
         return pa.array(router.logits(directions(_matrix(batch))).argmax(axis=1), pa.int32())
 
-    rows = materialize(vectors.withColumn("part", F.arrow_udf(likeliest, "int")("embedding")))
+    return vectors.withColumn("part", F.arrow_udf(likeliest, "int")("embedding"))
+
+
+def _part_sizes(rows: DataFrame, parts: int) -> np.ndarray:
     sizes = dict(rows.groupBy("part").count().collect())
-    return VectorIndex(rows, width, np.array([sizes.get(part, 0) for part in range(parts)]), router)
+    return np.array([sizes.get(part, 0) for part in range(parts)])
 
 
 def _matrix(embeddings: pa.ListArray) -> np.ndarray:
