@@ -16,8 +16,9 @@ from txn_analytics.llm.encoding import encode
 from txn_analytics.llm.queries import language_model, quality_model, standard_mix
 from txn_analytics.llm.simhash import drop_near_duplicates
 from txn_analytics.llm.vocabulary import load_vocabulary
-from txn_analytics.runtime import materialize
+from txn_analytics.runtime import materialize, scratch_scope
 from txn_analytics.session import build_session
+from txn_analytics.sources.files import Documents
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,12 +63,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but keep every stage's result in ``work_dir`` and start after the last that finished there.
+
+    A stage has finished once its numbered JSON note exists, which names its table and counts its rows.
+    """
+    notes, corpus = Documents(spark, work_dir), sf_dir.rstrip("/")
+    finished = [notes.read(number + 1) for number in range(notes.version())]
+    if any((note["corpus"], note["stage"]) != (corpus, name) for note, (name, _) in zip(finished, STAGES)):
+        raise ValueError(f"{work_dir} holds the work of another corpus or of other stages")
+    docs = notes.attachment(finished[-1]["table"]) if finished else read_documents(spark, sf_dir)
+    for name, stage in STAGES[len(finished) :]:
+        with scratch_scope():
+            table = notes.attach(stage(spark, docs, sf_dir))
+        docs = notes.attachment(table)
+        notes.add({"corpus": corpus, "stage": name, "table": table, "rows": docs.count()})
+    return docs
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn a raw corpus into token ids.")
     parser.add_argument("corpus", help="a folder with the Parquet tables documents and labels")
     parser.add_argument("output", help="a new folder for the encoded documents")
-    options = parser.parse_args()
-    run(build_session(), options.corpus).write.parquet(options.output)
+    parser.add_argument("--work", help="a shared folder that keeps every stage's result, so that a rerun resumes")
+    options, spark = parser.parse_args(), build_session()
+    encoded = resume(spark, options.corpus, options.work) if options.work else run(spark, options.corpus)
+    encoded.write.parquet(options.output)
 
 
 if __name__ == "__main__":
