@@ -8,6 +8,7 @@ rows. Null and empty texts go in the first stage, and repeated rows in the third
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from txn_analytics.llm.encoding import encode
 from txn_analytics.llm.queries import language_model, quality_model, standard_mix
 from txn_analytics.llm.simhash import drop_near_duplicates
 from txn_analytics.llm.vocabulary import load_vocabulary
-from txn_analytics.runtime import materialize, scratch_scope
+from txn_analytics.runtime import materialize, scratch_scope, staged
 from txn_analytics.session import build_session
 from txn_analytics.sources.files import Documents
 
@@ -56,11 +57,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a corpus folder, storing each one's result as Parquet for the next."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the documents of a corpus folder, storing each one's result as Parquet for the next.
+
+    A stage's input and working tables go as soon as its result is stored, so at most two results take up space.
+    """
+    *earlier, last = (stage for _, stage in STAGES)
+    docs, stored = read_documents(spark, sf_dir), ExitStack()
+    for stage in earlier:
+        with stored.pop_all(), scratch_scope():
+            docs = stored.enter_context(staged(stage(spark, docs, sf_dir), spark))
+    with stored:
+        return materialize(last(spark, docs, sf_dir))
 
 
 def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
