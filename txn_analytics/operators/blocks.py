@@ -54,6 +54,13 @@ def rows_of(batches: Batches) -> Iterator[tuple]:
     return (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
 
 
+def with_fewer_tasks(frame: DataFrame) -> tuple[DataFrame, int]:
+    """A scan in which each task reads several splits, as far as all cores stay busy, and its number of tasks."""
+    splits, cores = frame.rdd.getNumPartitions(), frame.sparkSession.sparkContext.defaultParallelism
+    tasks = max(splits // _SPLITS_PER_TASK, _TASKS_PER_CORE * cores)
+    return (frame.coalesce(tasks), tasks) if tasks < splits else (frame, splits)
+
+
 @dataclass(frozen=True)
 class Blocks:
     """A table whose partitions reach tasks as matrices of shape (columns, rows), with NaN for null."""
@@ -66,9 +73,7 @@ class Blocks:
     def of(cls, frame: DataFrame, columns: Sequence[str]) -> "Blocks":
         """The given columns or SQL expressions of ``frame``, which should be cheap to read again."""
         numbers = frame.selectExpr(*(f"double({column}) as c{index}" for index, column in enumerate(columns)))
-        splits, cores = numbers.rdd.getNumPartitions(), frame.sparkSession.sparkContext.defaultParallelism
-        partitions = max(splits // _SPLITS_PER_TASK, _TASKS_PER_CORE * cores)
-        return cls(numbers.coalesce(partitions) if partitions < splits else numbers, min(partitions, splits))
+        return cls(*with_fewer_tasks(numbers))
 
     @contextmanager
     def cached(self) -> Iterator["Blocks"]:
