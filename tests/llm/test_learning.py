@@ -6,7 +6,7 @@ import pytest
 from tests.comparison import assert_same_rows, to_pandas
 from tests.llm.documents import documents
 from txn_analytics.llm.corpus import held_out
-from txn_analytics.llm.learning import bounded_sample, fit_network, fit_temperature, softmax
+from txn_analytics.llm.learning import bounded_sample, fit_network, fit_temperature, softmax, sum_over_rows
 
 
 def test_a_sample_is_bounded_per_class_and_independent_of_partitioning(spark):
@@ -16,6 +16,23 @@ def test_a_sample_is_bounded_per_class_and_independent_of_partitioning(spark):
     assert_same_rows(bounded_sample(rows.repartition(5), 50, seed=1, per="kind"), sample)
 
 
+def test_copies_do_not_crowd_other_rows_out_of_a_sample(spark):
+    rows = spark.range(200_000).selectExpr("if(id % 2 = 0, 'copied', 'mixed') as kind", "if(id < 200, id, 1) as id")
+    rows = rows.where("kind = 'mixed' or id = 1")
+    sample = bounded_sample(rows, 50, seed=1, per="kind")
+    assert dict(sample.groupBy("kind").count().collect()) == {"copied": 1, "mixed": 50}
+    assert_same_rows(bounded_sample(rows.distinct(), 50, seed=1, per="kind"), sample)
+
+
+def test_many_splits_share_a_copy_of_the_sum(spark):
+    def add(total, batch):
+        total[:] = total[0] + batch["id"].to_numpy().sum(), 1
+
+    splits = 8 * spark.sparkContext.defaultParallelism
+    total, copies = sum_over_rows(spark.range(0, 10_000, numPartitions=splits), add, (2,))
+    assert total == sum(range(10_000)) and copies == splits / 2
+
+
 def test_the_network_learns_what_one_layer_cannot():
     inputs = np.random.default_rng(1).normal(100, 9, (800, 2))
     classes = ((inputs[:, 0] > 100) ^ (inputs[:, 1] > 100)).astype(int)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txn_analytics.operators.blocks import Batches, rows_of
+from txn_analytics.operators.blocks import Batches, rows_of, with_fewer_tasks
 from txn_analytics.runtime import collect_at_most
 
 MAX_CLASSES = 1000
@@ -26,11 +26,12 @@ def uniform(*columns: Column | str) -> Column:
 def bounded_sample(frame: DataFrame, limit: int, seed: int, per: str | None = None) -> DataFrame:
     """At most ``limit`` different random rows, or that many ``per`` class, numbered from 1 in ``draw``.
 
-    The sample depends on the rows' values alone. A filter on their hashes comes first, so that only about
-    twice the sample is shuffled and ranked, however large the table or one of its classes.
+    The sample depends on the rows' values alone, not on how often they repeat. A filter on their hashes comes first,
+    so that only about twice the sample is shuffled and ranked, however large the table or one of its classes.
     """
     lots = frame.withColumns({"draw": uniform(F.lit(seed), *frame.columns), "stratum": F.col(per) if per else F.lit(0)})
-    sizes = collect_at_most(lots.groupBy("stratum").count(), MAX_CLASSES, f"the list of {per} values")
+    different = lots.groupBy("stratum").agg(F.approx_count_distinct("draw"))
+    sizes = collect_at_most(different, MAX_CLASSES, f"the list of {per} values")
     shares = F.create_map(*(F.lit(entry) for stratum, size in sizes for entry in (stratum, 2 * (limit + 16) / size)))
     drawn = lots.where(F.col("draw") < (shares[F.col("stratum")] if sizes else 0)).distinct()
     ranked = drawn.withColumn("draw", F.row_number().over(Window.partitionBy("stratum").orderBy("draw")))
@@ -40,7 +41,8 @@ def bounded_sample(frame: DataFrame, limit: int, seed: int, per: str | None = No
 def sum_over_rows(frame: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple) -> np.ndarray:
     """The array of a fixed shape that results when ``add`` adds every batch of rows to it.
 
-    Each task fills its own copy. The copies are shuffled in slices and summed as they stream in.
+    Each task fills its own copy, from several splits if there are many. The copies are shuffled in slices and summed
+    as they stream in.
     """
     slices = math.ceil(math.prod(shape) / _SLICE_CELLS)
 
@@ -62,7 +64,8 @@ def sum_over_rows(frame: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch],
 
     schema, result = "slice long, cells binary", np.zeros(shape)
     parts = np.array_split(result.ravel(), slices)
-    for no, cells in frame.mapInArrow(fill, schema).repartition("slice").mapInArrow(merge, schema).collect():
+    scan, _ = with_fewer_tasks(frame)
+    for no, cells in scan.mapInArrow(fill, schema).repartition("slice").mapInArrow(merge, schema).collect():
         parts[no][:] = np.frombuffer(cells)
     return result
 
