@@ -53,6 +53,18 @@ def test_odd_rows_are_scanned_one_by_one(spark):
     assert scanned(docs) == in_order(plain_scan(*row) for row in rows)
 
 
+def test_a_long_template_is_found_at_every_offset_and_short_ones_keep_short_blocks(spark):
+    # A license of 200 different words, made up for the test.
+    terms = " ".join(f"term{no}" for no in range(200))
+    templates = [Template("long", terms), Template("short", "for our eyes")]
+    rows = [(no, f"for {prose(no, no)} {terms} our {prose(300, -no)} eyes") for no in range(0, 300, 7)]
+    rows += [(-1, terms[: len(terms) // 2]), (-2, f"{terms} for our eyes")]
+    found = {row.doc_id: row for row in scan_licenses(documents(spark, rows), templates, threshold=1.0).collect()}
+    assert (found.pop(-1).labels, found.pop(-2).labels) == ("", "long,short")
+    assert {row.labels for row in found.values()} == {"long"}
+    assert all(0 <= no + 1 - match.first_word <= 512 - 200 for no, row in found.items() for match in row.matches)
+
+
 def test_no_rows_and_own_templates(spark):
     assert scanned(documents(spark, [])) == []
     docs, own = documents(spark, [(1, "For our eyes only. MIT License")]), [Template("secret", "only for our eyes")]

@@ -9,7 +9,9 @@ template to verify, without losing a match.
 import math
 import re
 import string
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -74,16 +76,17 @@ def scan_licenses(
     - ``n_base``, the places where one of the ``names`` stands word for word; ``first_word`` and ``last_word``, the
       smallest and largest of their starts, from 0, or null; and ``base_labels``.
     - ``matches``: each block, by its first word, and label of a template that it contains to ``threshold`` or more.
-      Blocks start every ``stride`` words and are twice as long, so no notice of up to ``stride`` words is torn apart.
+      Blocks start every ``stride`` words and are twice as long. For a longer template, such as a license's full text,
+      the stride is doubled until it fits, so no notice is torn apart and short ones still need their words close by.
     - ``labels`` of names and matches together, distinct, sorted and joined by commas; and ``score``, 1 for a name,
       else the best containment of a match, else 0.
 
     A null text is empty, and a long one is scanned to its end. Rows with a null or repeated id are scanned each on
     its own, and no rows give none. Templates that tie all count. Other columns play no part, whatever their names.
     """
-    if not 0 < threshold <= 1 or not all(template.words for template in (*templates, *names)):
-        raise ValueError("templates need words, and the threshold must be above 0 and at most 1")
-    vocabulary = sorted({word for template in templates for word in template.words})
+    if stride < 1 or not 0 < threshold <= 1 or not all(template.words for template in (*templates, *names)):
+        raise ValueError("templates and the stride need words, and the threshold must be above 0 and at most 1")
+    groups = _by_stride(templates, stride)
     lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     worded = docs.select("doc_id", F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
     scanned = materialize(
@@ -92,13 +95,17 @@ def scan_licenses(
             "doc_id",
             F.size("words").cast("long").alias("n_words"),
             _places(F.col("words"), names).alias("places"),
-            _blocks(F.col("words"), vocabulary, stride).alias("blocks"),
+            *(_blocks(F.col("words"), group, step).alias(f"blocks_{step}") for step, group in groups.items()),
         )
     )
-    blocks = scanned.select("row_id", F.posexplode("blocks").alias("block_no", "words"))
-    match = F.struct((F.col("block_no").cast("long") * stride).alias("first_word"), "label", "containment")
-    found = _containment_join(blocks, templates, vocabulary, threshold).groupBy("row_id")
-    matches = found.agg(F.sort_array(F.collect_list(match)).alias("matches"))
+
+    def matches_at(step: int) -> DataFrame:
+        blocks = scanned.select("row_id", F.posexplode(f"blocks_{step}").alias("block_no", "words"))
+        match = F.struct((F.col("block_no").cast("long") * step).alias("first_word"), "label", "containment")
+        return _containment_join(blocks, groups[step], threshold).select("row_id", match.alias("match"))
+
+    found = reduce(DataFrame.union, map(matches_at, groups)).groupBy("row_id")
+    matches = found.agg(F.sort_array(F.collect_list("match")).alias("matches"))
     return (
         scanned.join(matches, "row_id", "left")
         .withColumn("matches", F.coalesce("matches", F.array()))
@@ -116,6 +123,18 @@ def scan_licenses(
     )
 
 
+def _by_stride(templates: Sequence[Template], least: int) -> dict[int, list[Template]]:
+    """The templates by the first of the strides ``least``, twice that and so on that is no shorter than they are."""
+    groups = defaultdict(list)
+    for template in templates:
+        groups[least << ((len(template.words) - 1) // least).bit_length()].append(template)
+    return groups or {least: []}
+
+
+def _vocabulary(templates: Sequence[Template]) -> list[str]:
+    return sorted({word for template in templates for word in template.words})
+
+
 def _places(words: Column, names: Sequence[Template]) -> Column:
     """The start and label of every place where a name's words stand in a row."""
     first_words = [name.words[0] for name in names]
@@ -131,8 +150,9 @@ def _places(words: Column, names: Sequence[Template]) -> Column:
     return F.array_compact(F.flatten(F.transform(starts, names_at)))
 
 
-def _blocks(words: Column, vocabulary: list[str], stride: int) -> Column:
+def _blocks(words: Column, templates: Sequence[Template], stride: int) -> Column:
     """Each block as the set of its words that occur in any template; the others cannot add to an overlap."""
+    vocabulary = _vocabulary(templates)
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - stride, F.lit(1)), F.lit(stride))
     return F.transform(
         starts,
@@ -140,14 +160,13 @@ def _blocks(words: Column, vocabulary: list[str], stride: int) -> Column:
     )
 
 
-def _containment_join(
-    blocks: DataFrame, templates: Sequence[Template], vocabulary: list[str], threshold: float
-) -> DataFrame:
+def _containment_join(blocks: DataFrame, templates: Sequence[Template], threshold: float) -> DataFrame:
     """The blocks that contain a template, once for each, with its label and the containment."""
     frequencies = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
     # A word's token is its place in this list, so the rarest word has the highest.
-    by_frequency = sorted(vocabulary, key=lambda word: -frequencies.get(word, 0))
-    sets = [sorted({by_frequency.index(word) + 1 for word in template.words}, reverse=True) for template in templates]
+    by_frequency = sorted(_vocabulary(templates), key=lambda word: -frequencies.get(word, 0))
+    token_of = {word: token for token, word in enumerate(by_frequency, start=1)}
+    sets = [sorted({token_of[word] for word in template.words}, reverse=True) for template in templates]
     needs = [max(math.ceil(threshold * len(tokens) - 1e-9), 1) for tokens in sets]
     least_need = min(needs, default=1)
 
