@@ -82,6 +82,15 @@ def test_a_crowded_part_is_tiled_and_ties_go_to_the_smaller_id(spark, many_parti
     assert sorted(search.neighbors.collect()) == brute_force(ids, vectors, ids % 4 == 0, 5)
 
 
+def test_parts_that_share_a_shelf_give_what_they_give_alone(spark):
+    vectors, ids = np.random.default_rng(3).normal(size=(2400, 24)), np.arange(2400)
+    rows = embeddings(spark, enumerate(vectors))
+    index, asked = build_index(rows, parts=64), rows.where("vec_id % 30 = 0")
+    shared, alone = (sorted(index.search(asked, 5, tile_rows=size).neighbors.collect()) for size in (None, 30))
+    assert shared == alone
+    assert recall(shared, brute_force(ids, vectors, ids % 30 == 0, 5)) >= 0.9
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1.0, 0.0]), (2, [-1.0, 2.0]), (3, [1e-30, 0.0])]
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 2.0, 3.0]]

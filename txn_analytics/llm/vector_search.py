@@ -3,6 +3,8 @@
 Every vector is filed under the part that a small classifier finds likeliest for it. A query visits its likeliest
 parts, and their vectors are ranked exactly. How many parts it visits is not guessed: some queries are answered by
 brute force, and the number is the least that reaches the wanted recall on them.
+
+Small parts stand together on shelves, and a query travels once to each shelf however many of its parts it visits.
 """
 
 import math
@@ -23,8 +25,8 @@ from txn_analytics.operators.blocks import Batches
 from txn_analytics.runtime import materialize
 from txn_analytics.sources.files import Documents
 
-# The most vectors, and the most queries, that one task is dealt at a time, give or take the luck of the hash.
-TILE_ROWS = 8192
+# The most components of vectors, and of queries, that one task is dealt at a time, give or take the luck of the hash.
+TILE_COMPONENTS = 1 << 21
 _SCORES_AT_ONCE = 1 << 21
 _SAMPLE_ROWS_PER_PART = 32
 _FOUND = "query_id long, vec_id long, part int, score double"
@@ -82,14 +84,16 @@ class VectorIndex:
         count: int,
         recall: float = 0.95,
         trial_queries: int = 256,
-        tile_rows: int = TILE_ROWS,
+        tile_rows: int | None = None,
         seed: int = 42,
     ) -> Search:
         """The ``count`` nearest rows found for each query (vec_id, embedding), or all rows if there are fewer.
 
         A query never finds its own id. Scores are exact inner products in double precision, and ties go to the
         smaller id. Queries that are not usable or of another width find nothing, as does any in an empty index.
+        ``tile_rows`` bounds a task's memory and leaves the result alone; by default wider vectors get smaller tiles.
         """
+        tile_rows = tile_rows or TILE_COMPONENTS // max(self.width, 1)
         queries = materialize(usable_vectors(queries).where(F.size("embedding") == self.width))
         trials = bounded_sample(queries, trial_queries, seed).toArrow().sort_by("vec_id")
         probes, measured = self._least_probes(trials, count, recall)
@@ -103,14 +107,11 @@ class VectorIndex:
 
         routed = queries.withColumn("route", F.arrow_udf(route, "array<int>")("embedding"))
         # The likeliest part sets a score to beat, which keeps nearly all candidates of the others out of the shuffle.
-        at_home = routed.selectExpr("vec_id", "embedding", "route[0] as part", "double('-inf') as floor")
+        at_home = routed.selectExpr("vec_id", "embedding", "slice(route, 1, 1) as parts", "double('-inf') as floor")
         first = materialize(_best(self._rerank(at_home, count, tile_rows), count))
         floors = first.where(F.col("rank") == count).selectExpr("query_id as vec_id", "score")
         abroad = routed.join(floors, "vec_id", "left").selectExpr(
-            "vec_id",
-            "embedding",
-            "explode(slice(route, 2, size(route))) as part",
-            "coalesce(score, double('-inf')) as floor",
+            "vec_id", "embedding", "slice(route, 2, size(route)) as parts", "coalesce(score, double('-inf')) as floor"
         )
         found = _best(first.drop("rank").unionByName(self._rerank(abroad, count, tile_rows)), count)
         return Search(found.select("query_id", "rank", "vec_id", "score"), probes, measured)
@@ -132,20 +133,26 @@ class VectorIndex:
         probes = min(int(np.searchsorted(reached, recall)) + 1, len(reached))
         return probes, float(reached[probes - 1])
 
-    def _rerank(self, visits: DataFrame, count: int, tile_rows: int) -> DataFrame:
-        """The best candidates of each visit. A part with many rows or visits is dealt into a grid of tiles."""
+    def _rerank(self, routed: DataFrame, count: int, tile_rows: int) -> DataFrame:
+        """The best candidates in each query's ``parts``. A shelf with many rows or visits becomes a grid of tiles."""
+        rows_per_core = int(self.sizes.sum()) // self.rows.sparkSession.sparkContext.defaultParallelism
+        shelves = _shelves(self.sizes, min(tile_rows, rows_per_core))
+        shelf = f"{integers(shelves)}[part]"
+        visits = routed.selectExpr("*", f"explode(array_distinct(transform(parts, part -> {shelf}))) as shelf")
+        visits = visits.withColumn("parts", F.expr(f"filter(parts, part -> {shelf} = shelf)"))
 
-        def tiles(sizes: Mapping[int, int]) -> str:
-            return f"{integers(sizes.get(part, 0) // tile_rows + 1 for part in range(len(self.sizes)))}[part]"
+        def tiles(sizes: Mapping[int, float]) -> str:
+            return f"{integers(int(sizes.get(no, 0)) // tile_rows + 1 for no in range(shelves[-1] + 1))}[shelf]"
 
-        row_tiles = tiles(dict(enumerate(self.sizes.tolist())))
-        query_tiles = tiles(dict(visits.groupBy("part").count().collect()))
+        row_tiles = tiles(dict(enumerate(np.bincount(shelves, self.sizes))))
+        query_tiles = tiles(dict(visits.groupBy("shelf").count().collect()))
         own, every = "pmod(xxhash64(vec_id), {}) as {}".format, "explode(sequence(0, {} - 1)) as {}".format
         left = visits.selectExpr("*", own(query_tiles, "query_tile"), every(row_tiles, "row_tile"))
-        right = self.rows.selectExpr("*", own(row_tiles, "row_tile"), every(query_tiles, "query_tile"))
-        cell = ("part", "query_tile", "row_tile")
+        shelved = self.rows.withColumn("shelf", F.expr(shelf))
+        right = shelved.selectExpr("*", own(row_tiles, "row_tile"), every(query_tiles, "query_tile"))
+        cell = ("shelf", "query_tile", "row_tile")
         return left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(
-            lambda queries, rows: _nearest(queries, rows, count), _FOUND
+            lambda queries, rows: _nearest_on_shelf(queries, rows, count), _FOUND
         )
 
 
@@ -196,6 +203,17 @@ def _part_sizes(rows: DataFrame, parts: int) -> np.ndarray:
     return np.array([sizes.get(part, 0) for part in range(parts)])
 
 
+def _shelves(sizes: np.ndarray, room: int) -> list[int]:
+    """Each part's shelf. Parts share one as long as their rows fit its ``room``; a larger part stands alone."""
+    shelves, shelf, filled = [], 0, 0
+    for size in sizes.tolist():
+        if filled and filled + size > room:
+            shelf, filled = shelf + 1, 0
+        shelves.append(shelf)
+        filled += size
+    return shelves
+
+
 def _matrix(embeddings: pa.ListArray) -> np.ndarray:
     return embeddings.flatten().to_numpy().reshape(len(embeddings), -1).astype(np.float64)
 
@@ -209,6 +227,20 @@ def _best(candidates: DataFrame, count: int) -> DataFrame:
     return candidates.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
+def _nearest_on_shelf(queries: pa.Table, rows: pa.Table, count: int) -> pa.Table:
+    """Candidates that include each query's ``count`` nearest rows in its own ``parts``."""
+    wishes, held = queries["parts"].combine_chunks(), rows["part"].to_numpy()
+    askers, wanted = wishes.value_parent_indices().to_numpy(), wishes.flatten().to_numpy()
+    found = _nearest(queries[:0], rows[:0], count)
+    for part in np.intersect1d(wanted, held):
+        nearest = _nearest(queries.take(askers[wanted == part]), rows.filter(held == part), count)
+        found = pa.concat_tables([found, nearest])
+        if len(found) > 2 * count * len(queries):
+            found = found.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
+            found = found.take(_first_of_each(found["query_id"].to_numpy(), np.arange(len(found)), count))
+    return found
+
+
 def _nearest(queries: pa.Table, rows: pa.Table, count: int) -> pa.Table:
     """For each query, its ``count`` nearest rows among those that may reach its ``floor``."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
