@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.builders import plain_matrix
 from txn_analytics.models import neighbors
 from txn_analytics.models.neighbors import NeighborIndex
+from txn_analytics.models.store import NeighborVote
 from txn_analytics.operators.splits import expanding_folds
 
 
@@ -40,3 +41,14 @@ def test_the_search_of_all_folds_shuffles_a_row_once_for_each_side(matrix, point
     folds = [*expanding_folds(matrix.split.train_rows), matrix.split.holdout]
     assert NeighborIndex(matrix).exact(folds).count() == 7 * 480
     assert points.nbytes < sum(dealt_bytes) < 2 * points.nbytes
+
+
+def test_a_kept_neighbor_vote_shuffles_each_new_row_once(matrix, points, dealt_bytes):
+    model = NeighborVote(matrix.split.train, matrix.split.train_rows)
+    assert model.score(matrix.split.test.select(*matrix.features), matrix.scaler).count() == 120
+    assert points.nbytes < sum(dealt_bytes) < 1.4 * points.nbytes
+
+
+def test_a_kept_neighbor_vote_scores_an_empty_delivery(matrix):
+    model = NeighborVote(matrix.split.train, matrix.split.train_rows)
+    assert model.score(matrix.split.test.select(*matrix.features).limit(0), matrix.scaler).count() == 0
