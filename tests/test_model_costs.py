@@ -4,9 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests import brute_force
 from tests.builders import plain_matrix
+from tests.comparison import to_pandas
 from txn_analytics.models import neighbors
 from txn_analytics.models.neighbors import NeighborIndex
+from txn_analytics.models.shards import PAIRS_SCHEMA
 from txn_analytics.models.store import NeighborVote
 from txn_analytics.operators.splits import expanding_folds
 
@@ -52,3 +55,21 @@ def test_a_kept_neighbor_vote_shuffles_each_new_row_once(matrix, points, dealt_b
 def test_a_kept_neighbor_vote_scores_an_empty_delivery(matrix):
     model = NeighborVote(matrix.split.train, matrix.split.train_rows)
     assert model.score(matrix.split.test.select(*matrix.features).limit(0), matrix.scaler).count() == 0
+
+
+def test_the_candidates_to_rank_do_not_grow_with_the_shards(matrix, points, monkeypatch):
+    frames, candidates = type(matrix.split.frame), []
+    apply = frames.mapInArrow
+
+    def counted(frame, task, schema):
+        result = apply(frame, task, schema)
+        if schema == PAIRS_SCHEMA:
+            candidates.append(result.count())
+        return result
+
+    monkeypatch.setattr(neighbors, "SHARD_ROWS", 24)
+    monkeypatch.setattr(frames, "mapInArrow", counted)
+    found = to_pandas(NeighborIndex(matrix).exact([matrix.split.holdout]), "row_no", "place")
+    _, distances = brute_force.neighbors(points[:480], np.arange(480), points[480:])
+    assert found.distance.tolist() == pytest.approx(distances.ravel())
+    assert candidates == [3 * len(found)]
