@@ -8,9 +8,11 @@ from tests import brute_force
 from tests.builders import plain_matrix
 from tests.comparison import to_pandas
 from txn_analytics.models import neighbors
+from txn_analytics.models.linear import LinearSvm
 from txn_analytics.models.neighbors import NeighborIndex
 from txn_analytics.models.shards import PAIRS_SCHEMA
 from txn_analytics.models.store import NeighborVote
+from txn_analytics.operators import blocks
 from txn_analytics.operators.splits import expanding_folds
 
 
@@ -73,3 +75,15 @@ def test_the_candidates_to_rank_do_not_grow_with_the_shards(matrix, points, monk
     _, distances = brute_force.neighbors(points[:480], np.arange(480), points[480:])
     assert found.distance.tolist() == pytest.approx(distances.ravel())
     assert candidates == [3 * len(found)]
+
+
+def test_descent_over_many_partitions_collects_one_summary_per_pass(matrix, monkeypatch):
+    frames, collected, svm = type(matrix.split.frame), [], LinearSvm(steps=3)
+    collect = frames.collect
+    with matrix.examples() as examples:
+        (expected,) = svm.fit(examples, [480])
+        scattered = blocks.Blocks(examples.blocks.frame.repartition(8), 8, packed=True)
+        monkeypatch.setattr(frames, "collect", lambda frame: collected.append(collect(frame)) or collected[-1])
+        (fitted,) = svm.fit(examples._replace(blocks=scattered), [480])
+    assert {len(summaries) for summaries in collected} == {1}
+    assert fitted.weights == pytest.approx(expected.weights, abs=1e-12)
