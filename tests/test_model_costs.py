@@ -87,3 +87,8 @@ def test_descent_over_many_partitions_collects_one_summary_per_pass(matrix, monk
         (fitted,) = svm.fit(examples._replace(blocks=scattered), [480])
     assert {len(summaries) for summaries in collected} == {1}
     assert fitted.weights == pytest.approx(expected.weights, abs=1e-12)
+
+
+def test_the_approximate_search_shuffles_each_row_once(matrix, points, dealt_bytes):
+    assert NeighborIndex(matrix).approximate().count() == 7 * 120
+    assert points.nbytes < sum(dealt_bytes) < 1.4 * points.nbytes
