@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import plain_matrix
 from tests.comparison import to_pandas
-from txn_analytics.models import neighbors
+from txn_analytics.models import linkage, neighbors
 from txn_analytics.models.linear import LinearSvm
 from txn_analytics.models.neighbors import NeighborIndex
 from txn_analytics.models.shards import PAIRS_SCHEMA
@@ -92,3 +92,13 @@ def test_descent_over_many_partitions_collects_one_summary_per_pass(matrix, monk
 def test_the_approximate_search_shuffles_each_row_once(matrix, points, dealt_bytes):
     assert NeighborIndex(matrix).approximate().count() == 7 * 120
     assert points.nbytes < sum(dealt_bytes) < 1.4 * points.nbytes
+
+
+def test_linkage_derives_the_distances_of_merged_groups_from_their_parts(points, monkeypatch):
+    plane, measure, measured = points[:80, :2], linkage._mean_distance, []
+    monkeypatch.setattr(linkage, "_mean_distance", lambda *pair: measured.append(pair) or measure(*pair))
+    members, parts = [np.array([[x], [y], [1], [0]]) for x, y in plane], [[place] for place in range(80)]
+    for kept, gone, height in linkage._undisputed_merges(members, plane.T.copy(), lambda centre: np.inf, 512):
+        assert height == pytest.approx(np.linalg.norm(plane[parts[kept], None] - plane[parts[gone]], axis=2).mean())
+        parts[kept] += parts[gone]
+    assert len(parts[kept]) == 80 and not measured
