@@ -12,7 +12,7 @@ from txn_analytics.models.linear import LinearSvm
 from txn_analytics.models.neighbors import NeighborIndex
 from txn_analytics.models.shards import PAIRS_SCHEMA
 from txn_analytics.models.store import NeighborVote
-from txn_analytics.operators import blocks
+from txn_analytics.operators import blocks, quantiles
 from txn_analytics.operators.splits import expanding_folds
 
 
@@ -102,3 +102,18 @@ def test_linkage_derives_the_distances_of_merged_groups_from_their_parts(points,
         assert height == pytest.approx(np.linalg.norm(plane[parts[kept], None] - plane[parts[gone]], axis=2).mean())
         parts[kept] += parts[gone]
     assert len(parts[kept]) == 80 and not measured
+
+
+def test_examples_are_packed_once_before_any_fit_starts(spark, matrix, monkeypatch):
+    pack, packed_rows = blocks._packed, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(blocks, "_packed", lambda block: packed_rows.add(block.shape[1]) or pack(block))
+    with matrix.examples() as examples:
+        assert packed_rows.value == 480
+        assert examples.blocks.reduce(lambda block: block.shape[1]) == packed_rows.value == 480
+
+
+@pytest.mark.parametrize("shift", [1, 30, 50, 63])
+def test_a_quantile_pass_picks_exactly_the_keys_of_its_cells(points, shift):
+    keys = quantiles._flip(points.ravel().view(np.int64))
+    cells = keys[:20] >> shift
+    assert quantiles._Sieve(cells, shift).pick(keys).tolist() == keys[np.isin(keys >> shift, cells)].tolist()

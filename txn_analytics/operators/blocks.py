@@ -83,6 +83,8 @@ class Blocks:
         """
         packed = self.map(lambda blocks: map(_packed, blocks), "packed binary").persist()
         try:
+            # Filled first, because passes that start side by side would each fill it on executors of their own.
+            packed.count()
             yield Blocks(packed, self.partitions, packed=True)
         finally:
             packed.unpersist()

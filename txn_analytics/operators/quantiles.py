@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cache
 from itertools import groupby
 from typing import NamedTuple
 
@@ -31,6 +32,7 @@ EXACT_CELLS = 65_536
 TASK_CELLS, FEWEST_CELLS, MOST_CELLS = 1 << 20, 256, 4096
 
 _UNREAD = 64
+_SIEVE_SLOTS = 1024
 _COUNTS_SCHEMA = "group_no long, origin long, shift long, cells binary, counts binary"
 _FOUND_SCHEMA = (
     "group_no long, total long, remaining long, shift long, cells array<long>, ranks array<long>, few array<double>"
@@ -111,12 +113,15 @@ class _Histogram(NamedTuple):
 def _combine(parts: Sequence[_Histogram], limit: int) -> _Histogram:
     """The finest histogram of at most ``limit`` cells over all the keys of ``parts``."""
     counted = [part for part in parts if len(part.counts)]
+    shift = max((part.shift for part in counted), default=0)
     if len(counted) < len(parts):
         keys = np.concatenate([part.cells for part in parts if not len(part.counts)])
-        counted.append(_Histogram(0, *np.unique(keys, return_counts=True)))
+        keys >>= shift
+        keys.sort()
+        bounds = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True])))
+        counted.append(_Histogram(shift, keys[bounds[:-1]], bounds[1:] - bounds[:-1]))
     whole = counted[0]
     if len(counted) > 1:
-        shift = max(part.shift for part in counted)
         cells = np.concatenate([part.cells >> (shift - part.shift) for part in counted])
         order = np.argsort(cells, kind="stable")
         whole = _sum_equal_cells(shift, cells[order], np.concatenate([part.counts for part in counted])[order])
@@ -133,6 +138,19 @@ def _sum_equal_cells(shift: int, cells: np.ndarray, counts: np.ndarray) -> _Hist
     return _Histogram(shift, cells[starts], np.add.reduceat(counts, starts))
 
 
+class _Sieve:
+    """Picks the keys that lie in a few cells, without sorting: a table of the cells' last bits rules out most."""
+
+    def __init__(self, cells: np.ndarray, shift: int) -> None:
+        self._cells, self._shift, self._slots = np.sort(cells), shift, np.zeros(_SIEVE_SLOTS, bool)
+        self._slots[cells & (_SIEVE_SLOTS - 1)] = True
+
+    def pick(self, keys: np.ndarray) -> np.ndarray:
+        keys = keys.compress(self._slots.take((keys >> self._shift) & (_SIEVE_SLOTS - 1)))
+        cells = keys >> self._shift
+        return keys.compress(self._cells.take(self._cells.searchsorted(cells), mode="clip") == cells)
+
+
 @dataclass
 class _Search:
     """For each group, the cells known to hold its wanted ranks, and those ranks among the cells' values."""
@@ -155,6 +173,7 @@ class _Search:
         """Map side: histograms of the values that are still in play."""
         limits, shifts, origin = self.limits(), self.shifts.tolist(), TaskContext.get().partitionId()
         small = (self.remaining <= EXACT_CELLS).tolist()
+        sieve = cache(lambda group: _Sieve(self.cells[group], shifts[group]))
         pending: dict[int, list[_Histogram]] = defaultdict(list)
         for block in blocks:
             ready = []
@@ -163,7 +182,7 @@ class _Search:
                     continue
                 keys = _flip((values + 0.0).view(np.int64))
                 if shifts[group] != _UNREAD:
-                    keys = keys[np.isin(keys >> shifts[group], np.unique(self.cells[group]), kind="sort")]
+                    keys = sieve(group).pick(keys)
                 if not len(keys):
                     continue
                 if small[group]:
