@@ -1,6 +1,9 @@
 """What fitting and searching may shuffle, collect and hold, however large the table."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,3 +120,14 @@ def test_a_quantile_pass_picks_exactly_the_keys_of_its_cells(points, shift):
     keys = quantiles._flip(points.ravel().view(np.int64))
     cells = keys[:20] >> shift
     assert quantiles._Sieve(cells, shift).pick(keys).tolist() == keys[np.isin(keys >> shift, cells)].tolist()
+
+
+def test_a_batch_of_arrays_is_not_copied_out_at_once():
+    batch = pa.record_batch({"number": range(200), "array": [bytes(100_000)] * 200})
+    tracemalloc.start()
+    try:
+        numbers = [number for number, _ in blocks.rows_of([batch.slice(0, 0), batch])]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert numbers == list(range(200)) and peak < batch.nbytes / 5

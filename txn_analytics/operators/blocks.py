@@ -23,6 +23,7 @@ BLOCK_ROWS = 30_000
 FAN_IN = 64
 # Every task sends a summary, so on a table with many more splits than cores each task reads several.
 _SPLITS_PER_TASK, _TASKS_PER_CORE = 8, 4
+_COPIED_BYTES = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -50,8 +51,14 @@ def uniform_hash(numbers: np.ndarray, seed: int = 0) -> np.ndarray:
 
 
 def rows_of(batches: Batches) -> Iterator[tuple]:
-    """The rows of Arrow batches as tuples; meant for rows that each carry a whole array."""
-    return (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    """The rows of Arrow batches as tuples; meant for rows that each carry a whole array.
+
+    They are copied out a few at a time, so that a large batch is not held twice.
+    """
+    for batch in batches:
+        step = max(batch.num_rows * _COPIED_BYTES // max(batch.nbytes, 1), 1)
+        for start in range(0, batch.num_rows, step):
+            yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns))
 
 
 def with_fewer_tasks(frame: DataFrame) -> tuple[DataFrame, int]:
