@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import plain_matrix
 from tests.comparison import to_pandas
-from txn_analytics.models import linkage, neighbors
+from txn_analytics.models import linkage, neighbors, scoring
 from txn_analytics.models.linear import LinearSvm
 from txn_analytics.models.neighbors import NeighborIndex
 from txn_analytics.models.shards import PAIRS_SCHEMA
@@ -131,3 +131,11 @@ def test_a_batch_of_arrays_is_not_copied_out_at_once():
     finally:
         tracemalloc.stop()
     assert numbers == list(range(200)) and peak < batch.nbytes / 5
+
+
+def test_shallow_trees_predict_without_dividing_the_rows(monkeypatch):
+    forks = {1: scoring.Node(0.0, feature=0, threshold=1.0), 3: scoring.Node(0.0, feature=1, threshold=0.0)}
+    tree = forks | {node_no: scoring.Node(float(node_no)) for node_no in (2, 6, 7)}
+    model = scoring.TreeEnsemble(features=["a", "b"], trees=[tree, {1: scoring.Node(10.0)}])
+    monkeypatch.setattr(scoring, "route", lambda *arguments: pytest.fail("the rows were divided"))
+    assert model.predict(np.array([[1.0, 2.0, 2.0, np.nan], [5.0, 0.0, np.nan, -1.0]])).tolist() == [12, 16, 17, 16]

@@ -154,7 +154,11 @@ class _Level:
                     yield slots[tree, node_no], rows
 
     def values(self, block: np.ndarray, slot: int, rows: np.ndarray) -> np.ndarray:
-        return np.array([block[feature].take(rows) for feature in self.features[slot]])
+        values = np.empty((self.features.shape[1], len(rows)))
+        for feature, own in zip(self.features[slot], values):
+            # The rows are all in range; this mode only spares numpy a second copy.
+            block[feature].take(rows, out=own, mode="clip")
+        return values
 
     def quantiles(self, examples: Examples, sample: int | None = None) -> Quantiles:
         """The candidate quantiles of each node and feature: exact, or around these from a sample of that size."""

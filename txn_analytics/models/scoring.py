@@ -21,6 +21,8 @@ LINKS = {
 }
 # Up to this many stumps are spelled out as generated code.
 _SQL_STUMPS = 2000
+# Up to this depth, testing every split on all rows is cheaper than dividing the rows at each.
+_SHALLOW_DEPTH = 3
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -92,6 +94,23 @@ def route(tree: Tree, features: np.ndarray, rows: np.ndarray, slack: float) -> I
             waiting += [(2 * node_no, rows.compress(left)), (2 * node_no + 1, rows.compress(~left))]
 
 
+def _leaf_values(tree: Tree, features: np.ndarray, slack: float) -> np.ndarray:
+    """For each row, the value of the leaf that it reaches."""
+    if max(tree).bit_length() > _SHALLOW_DEPTH + 1:
+        values = np.empty(features.shape[1])
+        for leaf, rows in route(tree, features, np.arange(len(values)), slack):
+            values[rows] = tree[leaf].value
+        return values
+    reached, values = np.ones(features.shape[1], np.uint8), np.zeros(max(tree) + 1)
+    for node_no, node in sorted(tree.items()):
+        if node.feature is None:
+            values[node_no] = node.value
+        else:
+            left = features[node.feature] <= node.threshold + slack
+            reached += (reached == node_no) * (np.uint8(node_no + 1) - left)
+    return values.take(reached)
+
+
 @dataclass(frozen=True, kw_only=True)
 class TreeEnsemble(Model):
     """``base`` plus ``rate`` times the sum, or the mean, of the trees' leaf values.
@@ -110,12 +129,9 @@ class TreeEnsemble(Model):
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """Margins for a matrix with one row per feature."""
-        total, rows = np.zeros(features.shape[1]), np.arange(features.shape[1])
+        total = np.zeros(features.shape[1])
         for tree in self.trees:
-            values = np.empty_like(total)
-            for leaf, reached in route(tree, features, rows, self.slack):
-                values[reached] = tree[leaf].value
-            total += values
+            total += _leaf_values(tree, features, self.slack)
         return self.base + self.rate * (total / max(len(self.trees), 1) if self.averaged else total)
 
     def margin(self) -> Column:

@@ -12,6 +12,8 @@ from txn_analytics.runtime import small_frame
 CANDIDATES = 10
 # Values this close to a threshold count as equal to it, so that rounding cannot part equal values.
 SLACK = 1e-9
+# This many values stay in the processor's cache while they are compared with one edge after another.
+_TILE_VALUES = 1 << 15
 
 
 def candidate_levels(count: int) -> list[Fraction]:
@@ -46,8 +48,9 @@ def bin_sums(values: np.ndarray, edges: np.ndarray, *weights: np.ndarray | None)
     """
     width, bins = edges.shape[0], edges.shape[1] + 1
     above = np.zeros(values.shape, dtype=np.uint8)
-    for edge in edges.T:
-        above += (values > edge[:, None]).view(np.uint8)
+    step = max(_TILE_VALUES // max(values.shape[1], 1), 1)
+    for tile in (slice(start, start + step) for start in range(0, width, step)):
+        (values[tile] > edges[tile].T[:, :, None]).view(np.uint8).sum(axis=0, dtype=np.uint8, out=above[tile])
     return [
         np.array([np.bincount(feature, weight, bins) for feature in above]).reshape(width, bins) for weight in weights
     ]
