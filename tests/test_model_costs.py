@@ -62,6 +62,24 @@ def test_a_kept_neighbor_vote_scores_an_empty_delivery(matrix):
     assert model.score(matrix.split.test.select(*matrix.features).limit(0), matrix.scaler).count() == 0
 
 
+def test_a_kept_neighbor_vote_hands_new_rows_to_each_task_once(matrix, points, monkeypatch):
+    frames, handed = type(matrix.split.frame), []
+    apply = frames.mapInArrow
+
+    def measured(frame, task, schema):
+        if schema == PAIRS_SCHEMA:
+            handed.append(frame.agg(F.sum(F.length("party"))).first()[0])
+        return apply(frame, task, schema)
+
+    monkeypatch.setattr(neighbors, "SHARD_ROWS", 60)
+    monkeypatch.setattr(frames, "mapInArrow", measured)
+    model, new_rows = NeighborVote(matrix.split.train, 480), matrix.split.test.select("source_row_id", *matrix.features)
+    scored = to_pandas(model.score(new_rows, matrix.scaler), "source_row_id")[::-1]
+    places, _ = brute_force.neighbors(points[:480], np.arange(480), points[480:])
+    assert scored.score.tolist() == pytest.approx((points[places, 0] > 1).mean(axis=1))
+    assert points[480:].nbytes < sum(handed) < 3 * points[480:].nbytes
+
+
 def test_the_candidates_to_rank_do_not_grow_with_the_shards(matrix, points, monkeypatch):
     frames, candidates = type(matrix.split.frame), []
     apply = frames.mapInArrow
