@@ -3,6 +3,9 @@
 import time
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+
 from txn_analytics.operators import quantiles
 
 
@@ -25,3 +28,13 @@ def test_a_quantile_pass_frees_its_shuffle_and_leaves_its_input_readable(spark):
     assert not files_left(spark, before)
     assert quantiles.column_quantiles(rows, ["id"], [quantiles.MEDIAN], 1001).at(0) == 500
     assert len(rows.collect()) == 1001
+
+
+def test_a_shuffled_histogram_compresses_to_a_few_bytes_a_cell():
+    keys = quantiles._flip(np.random.default_rng(6).normal(size=50_000).view(np.int64))
+    keys[:2] = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+    counted = quantiles._combine([quantiles._Histogram(0, keys)], 4096)
+    (batch,) = quantiles._encode([(0, 0, counted)])
+    assert len(pa.compress(batch["cells"][0].as_py() + batch["counts"][0].as_py(), "lz4")) < 3 * len(counted.cells)
+    for histogram in (counted, quantiles._Histogram(0, keys), quantiles._Histogram(0, keys[:2], np.array([1, 2**40]))):
+        np.testing.assert_equal(quantiles._Histogram.unpack(*histogram.pack()), histogram)
