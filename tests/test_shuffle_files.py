@@ -6,7 +6,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
+from tests.builders import frame, transactions
 from txn_analytics.operators import quantiles
+from txn_analytics.plans.loading import load_transactions
+from txn_analytics.plans.preparation import rebuild_tables
 
 
 def shuffle_files(spark) -> set[Path]:
@@ -38,3 +41,11 @@ def test_a_shuffled_histogram_compresses_to_a_few_bytes_a_cell():
     assert len(pa.compress(batch["cells"][0].as_py() + batch["counts"][0].as_py(), "lz4")) < 3 * len(counted.cells)
     for histogram in (counted, quantiles._Histogram(0, keys), quantiles._Histogram(0, keys[:2], np.array([1, 2**40]))):
         np.testing.assert_equal(quantiles._Histogram.unpack(*histogram.pack()), histogram)
+
+
+def test_rebuilding_the_tables_frees_its_shuffles_and_restores_the_settings(spark, warehouse):
+    load_transactions(warehouse, frame(spark, "raw_transactions", transactions(60)))
+    before, options = shuffle_files(spark), spark.conf.getAll
+    prepared = rebuild_tables(warehouse)
+    assert not files_left(spark, before) and spark.conf.getAll == options
+    assert prepared.features.frame.count() == prepared.features.rows > 0
